@@ -18,14 +18,23 @@ _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _AMOUNT = r"(?i)\A\s*+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|nan)\s*+\z"
 
 
+def _if_spelled(text: Column, pattern: str) -> Column:
+    """``text`` if it may be cast, else null.
+
+    Spark's extras all show at the first or last character, so most cells can skip the pattern.
+    """
+    is_plain = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(is_plain | (text == "0") | text.rlike(pattern), text)
+
+
 def parse_integer(text: Column, data_type: DataType) -> Column:
     """An optional sign and ASCII digits that fit ``data_type``; anything else is null."""
-    return F.when(text.rlike(_INTEGER), text).try_cast(data_type)
+    return _if_spelled(text, _INTEGER).try_cast(data_type)
 
 
 def parse_amount(text: Column) -> Column:
     """A decimal number or ``nan`` as a float; anything else, or an overflow, is null."""
-    amount = F.when(text.rlike(_AMOUNT), text).try_cast("float")
+    amount = _if_spelled(text, _AMOUNT).try_cast("float")
     # Adding zero turns minus zero into zero, so the two are one value in every key and state.
     return F.when((amount != math.inf) & (amount != -math.inf), amount + F.lit(0).cast("float"))
 

@@ -14,6 +14,13 @@ _READABLE = (
 )
 
 
+def time_parts(text: Column | str) -> Column:
+    """Readable text as an array of its date and up to three clock parts; otherwise null."""
+    text = as_column(text)
+    readable = F.when(text.rlike(_READABLE), F.rtrim(text))
+    return F.split(F.replace(readable, F.lit(" "), F.lit(":")), ":")
+
+
 @dataclass(frozen=True)
 class WrittenTime:
     """The parts of ``year-month-day[ hours:minutes[:seconds]]`` as a terminal wrote them.
@@ -29,9 +36,11 @@ class WrittenTime:
     @classmethod
     def parse(cls, text: Column | str) -> WrittenTime:
         """Take date-time text apart, ignoring trailing spaces."""
-        text = as_column(text)
-        readable = F.when(text.rlike(_READABLE), F.rtrim(text))
-        parts = F.split(F.replace(readable, F.lit(" "), F.lit(":")), ":")
+        return cls.of(time_parts(text))
+
+    @classmethod
+    def of(cls, parts: Column) -> WrittenTime:
+        """Read the result of ``time_parts``."""
         clock = [F.coalesce(F.get(parts, index).cast("int"), F.lit(0)) for index in (1, 2, 3)]
         return cls(F.get(parts, 0).try_cast("date"), *clock)
 
@@ -53,9 +62,3 @@ class WrittenTime:
         overflows_once = (hours < 48) & (minutes < 120) & (seconds < 120)
         carries_fit = (hours % 24 + minutes / 60 < 24) & (minutes % 60 + seconds / 60 < 60)
         return F.when(overflows_once & carries_fit, self.full_carry())
-
-
-def repaired_time(text: Column | str = "tx_datetime", full_carry: bool = False) -> Column:
-    """The UTC timestamp that date-time text stands for, or null if it cannot be repaired."""
-    written = WrittenTime.parse(text)
-    return written.full_carry() if full_carry else written.single_carry()

@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 from cardsift.concurrency import concurrently
 from cardsift.functions import utc
-from cardsift.functions.datetimes import repaired_time
 from cardsift.functions.filenames import file_month
 from cardsift.operators.impute import fill_from_history
-from cardsift.operators.prepare import (
-    computed_once,
-    repair_times,
-    training_rows,
-    with_month_partition,
-)
+from cardsift.operators.prepare import repair_times, training_rows, with_month_partition
 from cardsift.operators.statistics import Statistics
 from cardsift.sources.scratch import materialize, save_table, scratch_scope
 from cardsift.sources.store import PartitionedStore
@@ -36,7 +30,7 @@ def late_months(history: DataFrame, arrivals: DataFrame) -> list[str]:
 
 
 def _with_row_month(raw: DataFrame) -> DataFrame:
-    return computed_once(raw, "tx_month", utc.month_label(repaired_time()))
+    return repair_times(raw, into="tx_month").withColumn("tx_month", utc.month_label("tx_month"))
 
 
 @scratch_scope()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import utc
 from cardsift.functions.casts import parse_field
-from cardsift.functions.datetimes import repaired_time
+from cardsift.functions.datetimes import WrittenTime, time_parts
 from cardsift.schema import FIELDS, LABEL_FIELDS
 
 # Training drops a row in which one of these is null, if the feed has the column at all.
@@ -15,10 +15,10 @@ REQUIRED_FOR_TRAINING = ("tx_datetime", "customer_id", *LABEL_FIELDS)
 
 
 def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a costly column that later filters test instead of recomputing.
+    """Add a costly column that later steps read instead of recomputing.
 
     Spark pushes a filter below a projection by pasting the column's whole expression into each
-    mention of it. A filter cannot pass a generator, so the value goes through a one-element one.
+    mention of it. Nothing is pasted across a generator, so the value passes a one-element one.
     """
     return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
 
@@ -37,12 +37,18 @@ def training_rows(raw: DataFrame) -> DataFrame:
     """
     fields = [name for name in FIELDS if name in raw.columns]
     required = [name for name in REQUIRED_FOR_TRAINING if name in fields]
-    return cast_fields(raw.select(*fields)).dropna(subset=required).distinct()
+    typed = computed_once(cast_fields(raw), "typed", F.struct(*fields)).select("typed.*")
+    return typed.dropna(subset=required).distinct()
 
 
-def repair_times(rows: DataFrame, full_carry: bool = False) -> DataFrame:
-    """Turn ``tx_datetime`` from text into a timestamp, null where it cannot be repaired."""
-    return computed_once(rows, "tx_datetime", repaired_time("tx_datetime", full_carry))
+def repair_times(rows: DataFrame, full_carry: bool = False, into: str = "tx_datetime") -> DataFrame:
+    """Turn the ``tx_datetime`` text into a UTC timestamp, null where it cannot be repaired.
+
+    The timestamp replaces the text, unless ``into`` names another column for it.
+    """
+    written = WrittenTime.of(F.col(into))
+    time = written.full_carry() if full_carry else written.single_carry()
+    return computed_once(computed_once(rows, into, time_parts("tx_datetime")), into, time)
 
 
 def with_month_partition(rows: DataFrame) -> DataFrame:

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import utc
 from cardsift.functions.casts import parse_field
-from cardsift.functions.datetimes import WrittenTime, repaired_time
+from cardsift.functions.datetimes import WrittenTime
 from cardsift.functions.filenames import file_month, month_number
 from cardsift.functions.validity import FILLED_FIELDS, is_valid_amount, is_valid_terminal
 from cardsift.operators.prepare import cast_fields, computed_once, repair_times, training_rows
 from cardsift.schema import FIELDS
+from cardsift.sources.scratch import materialize
 
 # The day from which the feed's tx_time_seconds and tx_time_days count.
 COUNTER_EPOCH = "2023-01-01"
 
+_CELL_STATES = ("missing", "unreadable", "invalid", "valid")
 # Why training drops a row, by the field that is null, in the order of precedence.
 _DROP_REASONS = {
     "tx_datetime": "no_time",
@@ -39,7 +41,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     """
     typed = {name: parse_field(name, F.col(name)) for name in _DROP_REASONS}
     reason = F.coalesce(_drop_reason(typed), F.when(F.col("repaired").isNull(), "bad_time"))
-    judged = computed_once(computed_once(raw, "repaired", repaired_time()), "reason", reason)
+    judged = computed_once(repair_times(raw, into="repaired"), "reason", reason)
     return judged.where(F.col("reason").isNotNull()).select(
         *raw.columns, "reason", (F.col("reason") != "bad_time").alias("dropped")
     )
@@ -51,11 +53,8 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     Of equal rows, the one in the first file by name is the original.
     """
     originals = cast_fields(raw).groupBy(*FIELDS).agg(F.min("source_file").alias("source_file"))
-    judged = originals.withColumns(
-        {
-            "reason": _drop_reason({name: F.col(name) for name in _DROP_REASONS}),
-            "repaired": repaired_time(),
-        }
+    judged = repair_times(originals, into="repaired").withColumn(
+        "reason", _drop_reason({name: F.col(name) for name in _DROP_REASONS})
     )
     reason = F.col("reason")
     is_kept = reason.isNull()
@@ -83,29 +82,30 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Per file and field, the number of missing, unreadable, invalid and valid cells."""
-
-    def value(name: str) -> Column:
-        return repaired_time() if name == "tx_datetime" else parse_field(name, F.col(name))
-
-    def counts(name: str) -> Column:
-        present, readable = F.count_if(f"has_{name}"), F.count(name)
-        valid = F.count_if(FILLED_FIELDS[name](name)) if name in FILLED_FIELDS else readable
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            (F.count("*") - present).alias("n_missing"),
-            (present - readable).alias("n_unreadable"),
-            (readable - valid).alias("n_invalid"),
-            valid.alias("n_valid"),
-        )
-
-    cells = raw.select(
-        "source_file",
-        *((F.col(name) != "").alias(f"has_{name}") for name in FIELDS),
-        *(value(name).alias(name) for name in FIELDS),
+    """Per file and field, the number of missing, unreadable, invalid and valid cells.
+
+    Rows are counted by their few patterns of cell states, and only those are taken apart by field.
+    """
+
+    def state(name: str) -> Column:
+        """How many of the three hurdles a cell clears, as a position in ``_CELL_STATES``."""
+        value = parse_field(name, F.col(name)) if name != "tx_datetime" else F.col("repaired")
+        is_valid = FILLED_FIELDS.get(name, F.isnotnull)(value)
+        is_present = F.coalesce(F.col(name) != "", F.lit(False))
+        return is_present.cast("int") + value.isNotNull().cast("int") + is_valid.cast("int")
+
+    patterns = (
+        repair_times(raw, into="repaired")
+        .withColumns({name: state(name) for name in FIELDS})
+        .groupBy("source_file", *FIELDS)
+        .count()
     )
-    per_file = cells.groupBy("source_file").agg(F.array(*map(counts, FIELDS)).alias("columns"))
-    return per_file.select("source_file", F.inline("columns"))
+    cells = patterns.unpivot(["source_file", "count"], list(FIELDS), "column_name", "state")
+    counts = [
+        F.sum(F.when(F.col("state") == position, F.col("count")).otherwise(0)).alias(f"n_{name}")
+        for position, name in enumerate(_CELL_STATES)
+    ]
+    return cells.groupBy("source_file", "column_name").agg(*counts)
 
 
 def datetime_profile(raw: DataFrame) -> DataFrame:
@@ -148,17 +148,13 @@ def id_conflicts(raw: DataFrame) -> DataFrame:
     compared = [name for name in FIELDS if name != "transaction_id"]
     differing = F.concat_ws(",", *(F.when(_varies(name), name) for name in compared))
     same_after_repair = (differing == "tx_datetime") & ~_varies("repaired")
-    return (
-        training_rows(raw)
-        .where(F.col("transaction_id").isNotNull())
-        .withColumn("repaired", repaired_time())
-        .groupBy("transaction_id")
-        .agg(
-            F.count("*").alias("n_versions"),
-            differing.alias("differing_fields"),
-            same_after_repair.alias("same_after_repair"),
-        )
-        .where(F.col("n_versions") > 1)
+    rows = materialize(training_rows(raw).where(F.col("transaction_id").isNotNull()))
+    repeated = materialize(rows.groupBy("transaction_id").count().where(F.col("count") > 1))
+    versions = repair_times(rows.join(repeated, "transaction_id"), into="repaired")
+    return versions.groupBy("transaction_id").agg(
+        F.count("*").alias("n_versions"),
+        differing.alias("differing_fields"),
+        same_after_repair.alias("same_after_repair"),
     )
 
 
@@ -180,7 +176,7 @@ def counter_mismatches(raw: DataFrame, epoch: str = COUNTER_EPOCH) -> DataFrame:
 def month_spillover(raw: DataFrame) -> DataFrame:
     """Per file, its rows in each month, and how many months after that the file is dated."""
     return (
-        raw.withColumn("repaired", repaired_time())
+        repair_times(raw, into="repaired")
         .groupBy("source_file", utc.month_label("repaired").alias("tx_month"))
         .agg(F.count("*").alias("n_rows"))
         .withColumn("file_month", file_month())

@@ -10,19 +10,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.utc import HOUR_SECONDS, SECOND_MICROS
+from cardsift.functions import utc
 from cardsift.operators.ordered import Scan, preceding_totals, spread_preceding_totals
-from cardsift.operators.skew import HEAVY_ROWS, by_group_size
+from cardsift.operators.skew import by_group_size
 from cardsift.sources.scratch import materialize
 
 # Spark adds up a sliding frame afresh for every row, so frames only pay off for small keys.
 FRAME_ROWS = 2_000
+# A key's day is sliced beyond this many instants and probes; whole seconds stay below it.
+DAY_ROWS = 500_000
 
-_HOUR_MICROS = HOUR_SECONDS * SECOND_MICROS
+_DAY_MICROS = utc.DAY_SECONDS * utc.SECOND_MICROS
 
 
 class Span(NamedTuple):
-    """The times later than ``start_days`` before a row and not later than ``end_days`` before it."""
+    """The times later than ``start_days`` before a row and not later than ``end_days`` before."""
 
     start_days: int
     end_days: int = 0
@@ -43,28 +45,26 @@ class TrailingSums:
     def framed(self, rows: DataFrame) -> DataFrame:
         """The sums by sliding window frames: one shuffle, for keys of up to ``FRAME_ROWS`` rows."""
         in_time = Window.partitionBy(self.key).orderBy("micros")
-        day = 24 * _HOUR_MICROS
-        sums = {
-            name: F.sum(value).over(in_time.rangeBetween(1 - start * day, -end * day))
-            for name, value, (start, end) in self._outputs()
-        }
+        sums = {}
+        for name, value, (start, end) in self._outputs():
+            frame = in_time.rangeBetween(1 - start * _DAY_MICROS, -end * _DAY_MICROS)
+            sums[name] = F.sum(value).over(frame)
         return rows.withColumn("micros", F.unix_micros(self.time)).withColumns(sums).drop("micros")
 
-    def spread(self, rows: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    def spread(self, rows: DataFrame, day_rows: int = DAY_ROWS) -> DataFrame:
         """The same sums for keys of any size, in linear time.
 
-        A window is the rest of the clock hour in which it starts, some whole hours, and the first
-        part of the hour in which it ends. Whole hours come from hourly totals and the two parts
-        from running sums within single hours. Nothing is subtracted, so one huge amount cannot
-        wipe out the precision of later windows.
+        A window is the rest of the day on which it starts, some whole days, and the first part of
+        the day on which it ends. Whole days come from daily totals and the two parts from running
+        sums within single days. Nothing is subtracted, so one huge amount cannot wipe out the
+        precision of later windows.
         """
         timed = rows.withColumn("micros", F.unix_micros(self.time))
         instants = materialize(timed.groupBy(self.key, "micros").agg(*self._value_sums()))
         names = [name for name, _, _ in self._outputs()]
         sums = (
-            self._part_hours(instants, heavy_rows)
-            .withColumn("hour", _hour(F.col("micros")))
-            .join(self._whole_hours(instants), [self.key, "hour"])
+            _with_day(self._part_days(instants, day_rows))
+            .join(self._whole_days(instants), [self.key, "day"])
             .select(self.key, "micros", *(_add(name, f"whole_{name}") for name in names))
         )
         return timed.join(sums, [self.key, "micros"], "left").select(*rows.columns, *names)
@@ -77,42 +77,42 @@ class TrailingSums:
     def _value_sums(self) -> list[Column]:
         return [F.sum(value).alias(value) for value in self.values]
 
-    def _whole_hours(self, instants: DataFrame) -> DataFrame:
-        """Per key and hour, the sums of the hours that lie wholly inside its rows' windows."""
-        hour = _hour(F.col("micros")).alias("hour")
-        in_time = Window.partitionBy(self.key).orderBy("hour")
+    def _whole_days(self, instants: DataFrame) -> DataFrame:
+        """Per key and day, the sums of the days that lie wholly inside its rows' windows."""
+        in_time = Window.partitionBy(self.key).orderBy("day")
         sums = {
-            f"whole_{name}": F.sum(value).over(in_time.rangeBetween(1 - start * 24, -1 - end * 24))
+            f"whole_{name}": F.sum(value).over(in_time.rangeBetween(1 - start, -1 - end))
             for name, value, (start, end) in self._outputs()
+            if start - end > 1
         }
-        hours = instants.groupBy(self.key, hour).agg(*self._value_sums())
-        return hours.withColumns(sums).drop(*self.values)
+        none_inside = {f"whole_{name}": F.lit(None) for name, _, _ in self._outputs()}
+        days = _with_day(instants).groupBy(self.key, "day").agg(*self._value_sums())
+        return days.withColumns(none_inside | sums).drop(*self.values)
 
-    def _part_hours(self, instants: DataFrame, heavy_rows: int) -> DataFrame:
-        """Per key and instant, the sums of the two part hours of each of its windows.
+    def _part_days(self, instants: DataFrame, day_rows: int) -> DataFrame:
+        """Per key and instant, the sums of the two part days of each of its windows.
 
         Every instant sends a probe to each edge of its windows. Sorted in among the instants of
-        that hour, a probe reads off what lies before and after it.
+        that day, a probe reads off what lies before and after it.
         """
         edges = sorted({days for span in self.spans.values() for days in span})
         probes = instants.select(
             self.key, F.col("micros").alias("asker"), F.explode(F.lit(edges)).alias("edge_days")
-        ).withColumn("micros", F.col("asker") - F.col("edge_days") * (24 * _HOUR_MICROS))
-        events = instants.unionByName(probes, allowMissingColumns=True)
-        events = events.withColumn("hour", _hour(F.col("micros")))
-        hour = [self.key, "hour"]
+        ).withColumn("micros", F.col("asker") - F.col("edge_days") * _DAY_MICROS)
+        events = _with_day(instants.unionByName(probes, allowMissingColumns=True))
+        day = [self.key, "day"]
 
         def both_ways(rows: DataFrame, scan: Scan) -> DataFrame:
             # Nulls sort first, so an instant right on an edge counts as before its probes.
             for side, direction in (("before", F.asc), ("after", F.desc)):
                 totals = {f"{side}_{value}": (F.sum, value) for value in self.values}
-                rows = scan(rows, hour, [direction("micros"), direction("edge_days")], totals)
+                rows = scan(rows, day, [direction("micros"), direction("edge_days")], totals)
             return rows
 
         light = partial(both_ways, scan=preceding_totals)
         heavy = partial(both_ways, scan=spread_preceding_totals)
         edge = F.col("edge_days")
-        answered = by_group_size(events, hour, light, heavy, heavy_rows).where(edge.isNotNull())
+        answered = by_group_size(events, day, light, heavy, day_rows).where(edge.isNotNull())
 
         def inside(value: str, span: Span) -> Column:
             at_start = F.when(edge == span.start_days, F.col(f"after_{value}"))
@@ -123,8 +123,8 @@ class TrailingSums:
         )
 
 
-def _hour(micros: Column) -> Column:
-    return F.floor(F.unix_seconds(F.timestamp_micros(micros)) / HOUR_SECONDS)
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.unix_date(utc.date_of(F.timestamp_micros("micros"))))
 
 
 def _add(name: str, other: str) -> Column:

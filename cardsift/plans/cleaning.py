@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.datetimes import WrittenTime, repaired_time
+from cardsift.functions.datetimes import WrittenTime
 from cardsift.jobs.backfill import run_backfill
 from cardsift.jobs.latest_versions import LatestVersions
 from cardsift.jobs.monthly import clean_batch
@@ -35,8 +35,8 @@ def _written_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row's time as written and as repaired, with the partition that it gives."""
-    times = _written_times(spark, data_dir).withColumn("tx_datetime", repaired_time("raw_datetime"))
-    return with_month_partition(times)
+    repaired = WrittenTime.parse("raw_datetime").single_carry()
+    return with_month_partition(_written_times(spark, data_dir).withColumn("tx_datetime", repaired))
 
 
 def repair_datetime_full(spark: SparkSession, data_dir: str) -> DataFrame:

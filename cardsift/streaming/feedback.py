@@ -20,13 +20,14 @@ REPORT_PERIOD_DAYS = 30
 
 
 def start_feedback_matching(
-    feed: DataFrame, reports: DataFrame, examples: Sink, run: StreamRun, shards: int = 4
+    feed: DataFrame, reports: DataFrame, examples: Sink, run: StreamRun, shards: int = 1
 ) -> StreamingQuery:
     """Pair each decisive report with its transaction, if it came within 30 days of it.
 
-    Both sides are streams and either may come first. Reports are dealt into ``shards`` and each
-    transaction waits in all of them, so a flood of reports on one transaction is divided between
-    that many tasks, at the price of that many times the state.
+    Both sides are streams and either may come first. Each row is a state entry of its own, so a
+    flood of reports on one transaction is never held in memory. To divide such a flood between
+    tasks as well, raise ``shards``: reports are salted into that many, and each transaction waits
+    in all of them, at the price of that many times the state.
     """
     transactions = run.without_copies(feed, "transaction_id", "received_at").select(
         F.col("transaction_id").alias("waiting_id"),
