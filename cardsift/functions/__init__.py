@@ -1,11 +1,6 @@
-"""Column expressions. All are built-in Spark functions and behave alike with ANSI mode on or off."""
+"""Column expressions. All are built-in Spark functions and behave alike with ANSI mode on or off.
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def as_column(column: Column | str) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(column) if isinstance(column, str) else column
+The rules that nearly every job applies take column names and are written as SQL text. Spark parses
+such a rule in one call, where each Python operator would cost a few milliseconds in every plan and
+micro-batch.
+"""

@@ -1,16 +1,14 @@
 """Tolerant casts: text that is not a number of the declared type becomes null.
 
-Each cast checks the spelling first. Spark's own casts accept more (``'1d'``, hexadecimal floats,
-control characters as padding) and raise an exception internally for every cell they refuse.
+Spark's own casts accept too much, such as ``1d``, hexadecimal floats and control characters as
+padding, so the spelling is checked. Ordinary cells pass a cheap test and never reach the pattern.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FloatType, StringType
+from pyspark.sql.types import FloatType, StringType
 
 from cardsift.schema import FIELD_TYPES
 
@@ -18,32 +16,34 @@ _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _AMOUNT = r"(?i)\A\s*+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|nan)\s*+\z"
 
 
-def _if_spelled(text: Column, pattern: str) -> Column:
-    """``text`` if it may be cast, else null.
-
-    Spark's extras all show at the first or last character, so most cells can skip the pattern.
-    """
-    is_plain = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
-    return F.when(is_plain | (text == "0") | text.rlike(pattern), text)
+def _starts_with_nonzero_digit(text: str) -> str:
+    return f"{text} >= '1' AND {text} < ':'"
 
 
-def parse_integer(text: Column, data_type: DataType) -> Column:
+def parse_integer(text: str, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits that fit ``data_type``; anything else is null."""
-    return _if_spelled(text, _INTEGER).try_cast(data_type)
+    number = f"try_cast({text} AS {data_type})"
+    # A number with as many digits as its text has bytes leaves no room for anything else.
+    is_plain = f"{_starts_with_nonzero_digit(text)} AND {number} >= pow(10, octet_length({text}) - 1)"
+    return F.expr(
+        f"CASE WHEN {text} = '0' OR {is_plain} OR {text} RLIKE r'{_INTEGER}' THEN {number} END"
+    )
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(text: str) -> Column:
     """A decimal number or ``nan`` as a float; anything else, or an overflow, is null."""
-    amount = _if_spelled(text, _AMOUNT).try_cast("float")
+    # All of Spark's extra spellings show at the first or the last character.
+    is_plain = f"{_starts_with_nonzero_digit(text)} AND substr({text}, -1) BETWEEN '0' AND '9'"
+    amount = f"try_cast(if({is_plain} OR {text} RLIKE r'{_AMOUNT}', {text}, NULL) AS float)"
     # Adding zero turns minus zero into zero, so the two are one value in every key and state.
-    return F.when((amount != math.inf) & (amount != -math.inf), amount + F.lit(0).cast("float"))
+    return F.expr(f"{amount} + if(abs({amount}) = float('inf'), NULL, 0F)")
 
 
-def parse_field(name: str, text: Column) -> Column:
-    """``text`` in the declared type of the transaction field ``name``."""
+def parse_field(name: str) -> Column:
+    """The text column ``name`` in the declared type of that transaction field."""
     data_type = FIELD_TYPES[name]
     if isinstance(data_type, StringType):
-        return F.when(text != "", text)
+        return F.expr(f"nullif({name}, '')")
     if isinstance(data_type, FloatType):
-        return parse_amount(text)
-    return parse_integer(text, data_type)
+        return parse_amount(name)
+    return parse_integer(name, data_type.simpleString())

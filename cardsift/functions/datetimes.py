@@ -2,55 +2,44 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsift.functions import as_column, utc
-
 _READABLE = (
     r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?: [0-9]{1,4}:[0-9]{1,4}(?::[0-9]{1,4})?)? *+\z"
 )
 
 
-def time_parts(text: Column | str) -> Column:
-    """Readable text as an array of its date and up to three clock parts; otherwise null."""
-    text = as_column(text)
-    readable = F.when(text.rlike(_READABLE), F.rtrim(text))
-    return F.split(F.replace(readable, F.lit(" "), F.lit(":")), ":")
+def time_parts(text: str) -> Column:
+    """``year-month-day[ hours:minutes[:seconds]]`` as an array of its date and clock parts.
 
-
-@dataclass(frozen=True)
-class WrittenTime:
-    """The parts of ``year-month-day[ hours:minutes[:seconds]]`` as a terminal wrote them.
-
-    ``date`` is null if the text is unreadable or names no real day. Absent time parts are 0.
+    Trailing spaces are ignored. Any other text gives null.
     """
+    readable = f"if({text} RLIKE r'{_READABLE}', rtrim({text}), NULL)"
+    return F.expr(f"split(replace({readable}, ' ', ':'), ':')")
+
 
-    date: Column
-    hours: Column
-    minutes: Column
-    seconds: Column
+class WrittenTime:
+    """A time as a terminal wrote it, read from a column of ``time_parts``. Absent parts are 0."""
 
-    @classmethod
-    def parse(cls, text: Column | str) -> WrittenTime:
-        """Take date-time text apart, ignoring trailing spaces."""
-        return cls.of(time_parts(text))
+    def __init__(self, parts: str) -> None:
+        self._date = f"try_cast(get({parts}, 0) AS date)"
+        self._clock = [f"coalesce(int(get({parts}, {index})), 0)" for index in (1, 2, 3)]
 
-    @classmethod
-    def of(cls, parts: Column) -> WrittenTime:
-        """Read the result of ``time_parts``."""
-        clock = [F.coalesce(F.get(parts, index).cast("int"), F.lit(0)) for index in (1, 2, 3)]
-        return cls(F.get(parts, 0).try_cast("date"), *clock)
+    def date(self) -> Column:
+        """The written date; null if the text is unreadable or names no real day."""
+        return F.expr(self._date)
 
     def is_in_range(self) -> Column:
         """Whether the clock reading needs no repair."""
-        return (self.hours < 24) & (self.minutes < 60) & (self.seconds < 60)
+        hours, minutes, seconds = self._clock
+        return F.expr(f"{hours} < 24 AND {minutes} < 60 AND {seconds} < 60")
 
     def full_carry(self) -> Column:
-        """Midnight plus the clock reading, however large: ``23:59:60`` is the next midnight."""
-        return utc.start_of(self.date, (self.hours * 60 + self.minutes) * 60 + self.seconds)
+        """UTC midnight plus the clock reading, however large: ``23:59:60`` is the next midnight."""
+        hours, minutes, seconds = self._clock
+        midnight = f"unix_date({self._date}) * 86400L"
+        return F.expr(f"timestamp_seconds({midnight} + {hours} * 3600 + {minutes} * 60 + {seconds})")
 
     def single_carry(self) -> Column:
         """The same instant, but only where one carry per part, hours first, settles the clock.
@@ -58,7 +47,7 @@ class WrittenTime:
         Each part may overflow once, and a carry must not overflow the part that receives it.
         So ``24:10:00`` and ``10:60:05`` are repaired, while ``48:00:00`` and ``23:60:00`` are null.
         """
-        hours, minutes, seconds = self.hours, self.minutes, self.seconds
-        overflows_once = (hours < 48) & (minutes < 120) & (seconds < 120)
-        carries_fit = (hours % 24 + minutes / 60 < 24) & (minutes % 60 + seconds / 60 < 60)
-        return F.when(overflows_once & carries_fit, self.full_carry())
+        hours, minutes, seconds = self._clock
+        overflows_once = f"{hours} < 48 AND {minutes} < 120 AND {seconds} < 120"
+        carries_fit = f"{hours} % 24 + {minutes} DIV 60 < 24 AND {minutes} % 60 + {seconds} DIV 60 < 60"
+        return F.when(F.expr(f"{overflows_once} AND {carries_fit}"), self.full_carry())

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH_IN_NAME = r"(20[0-9]{2})-([0-9]{1,2})"
-_CLEANED_FILE = r"\Amonth_year=([0-9]{4})-([0-9]{1,2})/[^/]*\.parquet\z"
+_MONTH_IN_NAME = r"(20[0-9]{2}-[0-9]{1,2})"
+_CLEANED_FILE = r"\Amonth_year=([0-9]{4}-[0-9]{1,2})/[^/]*\.parquet\z"
 
 
 def _month_matching(text: Column | str, pattern: str) -> Column:
-    year = F.regexp_extract(text, pattern, 1)
-    month = F.lpad(F.regexp_extract(text, pattern, 2), 2, "0")
-    return F.when(month.between("01", "12"), F.concat_ws("-", year, month))
+    found = F.regexp_extract(text, pattern, 1)
+    month = F.lpad(F.substring(found, 6, 2), 2, "0")
+    return F.concat(F.substring(found, 1, 5), F.when(month.between("01", "12"), month))
 
 
 def file_month(path: Column | str = "source_file") -> Column:

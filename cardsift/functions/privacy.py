@@ -6,8 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions import as_column
-
 # The longest decimal form of a 64-bit id, sign included.
 _ID_WIDTH = 20
 
@@ -23,21 +21,21 @@ def secret(spark: SparkSession, value: str | bytes) -> Column:
     return spark.createDataFrame(pa.table({"secret": [value]})).scalar()
 
 
-def token(identifier: Column | str, kind: str, salt: Column) -> Column:
+def token(identifier: str, kind: str, salt: Column) -> Column:
     """Hexadecimal SHA-256 of ``salt:kind:id``: stable for joins, and distinct between kinds."""
-    return F.sha2(F.concat(salt, F.lit(f":{kind}:"), as_column(identifier).cast("string")), 256)
+    return F.sha2(F.concat(salt, F.lit(f":{kind}:"), F.col(identifier).cast("string")), 256)
 
 
-def encrypt_id(identifier: Column | str, kind: str, key: Column) -> Column:
+def encrypt_id(identifier: str, kind: str, key: Column) -> Column:
     """AES-GCM under a fresh nonce, padded so that the length says nothing about the id.
 
     ``kind`` is authenticated, so a ciphertext moved to another column does not decrypt.
     """
-    padded = F.lpad(as_column(identifier).cast("string"), _ID_WIDTH, " ")
+    padded = F.lpad(F.col(identifier).cast("string"), _ID_WIDTH, " ")
     return F.aes_encrypt(padded, key, F.lit("GCM"), aad=F.lit(kind))
 
 
-def decrypt_id(ciphertext: Column | str, kind: str, key: Column) -> Column:
+def decrypt_id(ciphertext: str, kind: str, key: Column) -> Column:
     """The id behind a ciphertext. A wrong key or altered bytes fail the job."""
     padded = F.aes_decrypt(ciphertext, key, F.lit("GCM"), aad=F.lit(kind))
     return padded.cast("string").cast("long")

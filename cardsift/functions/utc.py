@@ -15,9 +15,14 @@ SECOND_MICROS = 1_000_000
 UNKNOWN_MONTH = "unknown"
 
 
+def day_number(instant: Column | str) -> Column:
+    """Whole days from the epoch to a timestamp."""
+    return F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int")
+
+
 def date_of(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))
+    return F.date_from_unix_date(day_number(instant))
 
 
 def hour_of(instant: Column | str) -> Column:

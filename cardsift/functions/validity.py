@@ -5,52 +5,54 @@ The ``is_`` tests are never null, so a test and its negation divide the rows bet
 
 from __future__ import annotations
 
-import math
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsift.functions import as_column
 
-
-def is_valid_terminal(terminal: Column | str = "terminal_id") -> Column:
+def is_valid_terminal(terminal: str = "terminal_id") -> Column:
     """Terminals are numbered from 0; negative ids are placeholders."""
-    terminal = as_column(terminal)
-    return terminal.isNotNull() & (terminal >= 0)
+    return F.expr(f"{terminal} IS NOT NULL AND {terminal} >= 0")
 
 
-def is_valid_amount(amount: Column | str = "tx_amount") -> Column:
+def is_valid_amount(amount: str = "tx_amount") -> Column:
     """Finite and above 0."""
-    amount = as_column(amount)
-    # NaN is named because Parquet statistics omit it: bounds alone could skip its row group.
-    return amount.isNotNull() & ~F.isnan(amount) & (amount > 0) & (amount < math.inf)
+    return F.expr(f"{_is_number(amount)} AND {amount} > 0 AND {amount} < float('inf')")
 
 
-def is_usable_score(score: Column | str = "score") -> Column:
+def is_usable_score(score: str = "score") -> Column:
     """From 0 to 1. Failed model calls log null, NaN or -1."""
-    score = as_column(score)
-    return score.isNotNull() & ~F.isnan(score) & score.between(0, 1)
+    return F.expr(f"{_is_number(score)} AND {score} >= 0 AND {score} <= 1")
+
+
+def _is_number(value: str) -> str:
+    # NaN is named because Parquet statistics omit it: bounds alone could skip its row group.
+    return f"{value} IS NOT NULL AND NOT isnan({value})"
 
 
 # The fields whose bad cells are filled, with the test that a cell has to pass.
 FILLED_FIELDS = {"terminal_id": is_valid_terminal, "tx_amount": is_valid_amount}
 
 
-def valid_terminal(terminal: Column | str = "terminal_id") -> Column:
+def needs_no_fill() -> Column:
+    """Whether a row's terminal and amount are both valid."""
+    return is_valid_terminal() & is_valid_amount()
+
+
+def valid_terminal(terminal: str = "terminal_id") -> Column:
     """The terminal, or null for a placeholder."""
-    return F.when(is_valid_terminal(terminal), as_column(terminal))
+    return F.when(is_valid_terminal(terminal), F.col(terminal))
 
 
-def valid_amount(amount: Column | str = "tx_amount") -> Column:
+def valid_amount(amount: str = "tx_amount") -> Column:
     """The amount, or null if it is invalid, so that aggregates skip it."""
-    return F.when(is_valid_amount(amount), as_column(amount))
+    return F.when(is_valid_amount(amount), F.col(amount))
 
 
-def known_label(label: Column | str = "tx_fraud") -> Column:
+def known_label(label: str = "tx_fraud") -> Column:
     """1 for fraud, 0 for legitimate and null for any other code."""
-    label = as_column(label)
-    return F.when(label.isin(0, 1), label)
+    return F.expr(f"if({label} IN (0, 1), {label}, NULL)")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -58,7 +60,7 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def verdict_label(verdict: Column | str = "verdict") -> Column:
+def verdict_label(verdict: str = "verdict") -> Column:
     """A customer's verdict as a label: 1 for ``fraud``, 0 for ``legit``, otherwise null."""
     word = ascii_lower(F.trim(verdict))
     return F.when(word == "fraud", 1).when(word == "legit", 0)

@@ -1,10 +1,11 @@
-"""The backfill job: rebuild cleaned months for which late or resent files have arrived."""
+"""The backfill job: rebuild training months for which late or resent files have arrived."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.concurrency import concurrently
@@ -13,14 +14,15 @@ from cardsift.functions.filenames import file_month
 from cardsift.operators.impute import fill_from_history
 from cardsift.operators.prepare import repair_times, training_rows, with_month_partition
 from cardsift.operators.statistics import Statistics
+from cardsift.sources.raw_files import ReaderOptions, file_names, list_deliveries, read_csv
 from cardsift.sources.scratch import materialize, save_table, scratch_scope
-from cardsift.sources.store import PartitionedStore
+from cardsift.sources.store import PartitionedStore, load_name
 
 log = logging.getLogger(__name__)
 
 
 def late_months(history: DataFrame, arrivals: DataFrame) -> list[str]:
-    """The ``yyyy-MM`` months that both sides have a file for; names can give 1,200 at most."""
+    """The ``yyyy-MM`` months that both sides have a ``source_file`` for; 1,200 at most."""
 
     def months(raw: DataFrame) -> DataFrame:
         return raw.select("source_file").distinct().select(file_month().alias("month"))
@@ -34,36 +36,71 @@ def _with_row_month(raw: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def run_backfill(
+def rebuild_months(
+    months: Sequence[str],
     history: DataFrame,
     arrivals: DataFrame,
-    output_path: str,
-    statistics_path: str,
+    store: PartitionedStore,
+    statistics: Statistics,
     set_aside_path: str,
 ) -> DataFrame:
-    """Rebuild the partitions of months with late files, and return their new content.
+    """Rebuild the partitions of ``yyyy-MM`` months, and return their new content.
 
-    ``history`` holds the raw rows behind the store and ``arrivals`` the raw rows that came since,
-    both with ``source_file``. An arrived file is late if ``history`` has a file of its month. Such
-    months are rebuilt from all their rows, whichever file held them, under the training rules, so
-    resent rows count once. Late rows of other months are written to ``set_aside_path``.
+    ``history`` holds the raw rows that training saw and ``arrivals`` the raw rows that came since,
+    both with ``source_file``. The months are rebuilt under the training rules from the history and
+    their own late files, so resent rows count once. Rows of those files that belong to other months
+    are written to ``set_aside_path``.
 
-    Other partitions and the saved statistics are not touched, and a second run changes nothing.
+    Other partitions and the rows of monthly loads are not touched. A second run changes nothing.
     """
-    spark = history.sparkSession
-    months = late_months(history, arrivals)
-    log.info("rebuilding months %s", months)
-    store = PartitionedStore(spark, output_path)
-    late = _with_row_month(arrivals.where(file_month().isin(months)))
-    is_rebuilt = F.col("tx_month").isin(months)
+    late = _with_row_month(arrivals.where(file_month().isin(*months)))
+    is_rebuilt = F.col("tx_month").isin(*months)
+    partitions = [month.replace("-0", "-") for month in months]
 
     def rebuild() -> None:
         pool = _with_row_month(history).unionByName(late).where(is_rebuilt)
         prepared = materialize(repair_times(training_rows(pool)))
-        filled = fill_from_history(prepared, Statistics.load(spark, statistics_path))
-        store.replace_partitions(with_month_partition(filled))
+        cleaned = with_month_partition(fill_from_history(prepared, statistics))
+        store.rebuild_partitions(cleaned, partitions)
 
     if months:
-        concurrently(spark, rebuild, lambda: save_table(late.where(~is_rebuilt), set_aside_path))
-    partitions = [month.replace("-0", "-") for month in months]
+        concurrently(
+            history.sparkSession,
+            rebuild,
+            lambda: save_table(late.where(~is_rebuilt), set_aside_path),
+        )
     return store.read().where(F.col("month_year").isin(partitions))
+
+
+def run_backfill(
+    spark: SparkSession,
+    raw_path: str,
+    output_path: str,
+    statistics_path: str,
+    set_aside_path: str,
+    csv_options: ReaderOptions | None = None,
+) -> list[str]:
+    """Merge late files below ``raw_path`` into the months that training wrote, and name them.
+
+    A file is late if the store has not seen it but was trained on a file of the same month. The
+    saved statistics stay as they are.
+    """
+    store = PartitionedStore(spark, output_path)
+    store.finish_loads()
+    trained = store.full_load_files()
+    unseen = store.unseen_files(list_deliveries(spark, raw_path))
+    months = late_months(trained, unseen)
+    log.info("rebuilding months %s", months)
+    if not months:
+        return []
+    earlier, late = file_names(trained), file_names(unseen.where(file_month().isin(months)))
+    rebuild_months(
+        months,
+        read_csv(spark, raw_path, earlier, options=csv_options),
+        read_csv(spark, raw_path, late, options=csv_options),
+        store,
+        Statistics.load(spark, statistics_path),
+        f"{set_aside_path}/load={load_name(late)}",
+    )
+    store.record_full_load([*earlier, *late])
+    return late

@@ -10,6 +10,7 @@ from cardsift.functions.casts import parse_field
 from cardsift.functions.filenames import file_month
 from cardsift.operators.prepare import cast_fields
 from cardsift.schema import FIELD_TYPES
+from cardsift.sources.filesystem import checked_name
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.scratch import save_table
 
@@ -30,16 +31,17 @@ class LatestVersions:
 
         Rows without a readable id cannot be keyed and are set aside as their original text.
         """
-        has_id = parse_field("transaction_id", F.col("transaction_id")).isNotNull()
+        has_id = parse_field("transaction_id").isNotNull()
         versions = cast_fields(raw.where(has_id)).select(
             "transaction_id",
             F.struct(file_month().alias("file_month"), *_VALUE_FIELDS).alias("version"),
             F.lit(1).alias("n_rows"),
         )
+        set_aside_path = f"{self._set_aside_path}/batch={checked_name(batch)}"
         concurrently(
             raw.sparkSession,
             lambda: self._table.upsert(versions, batch),
-            lambda: save_table(raw.where(~has_id), f"{self._set_aside_path}/batch={batch}"),
+            lambda: save_table(raw.where(~has_id), set_aside_path),
         )
 
     def read(self) -> DataFrame:

@@ -10,27 +10,29 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.filenames import file_month
 from cardsift.operators.discovery import CLEANED_PREFIX, RAW_PREFIX, new_files
-from cardsift.operators.impute import BATCH_FIRST, batch_lookups, fill
-from cardsift.operators.prepare import cast_fields, repair_times, with_month_partition
+from cardsift.operators.impute import Batch
+from cardsift.operators.prepare import with_month_partition
 from cardsift.operators.statistics import Statistics
 from cardsift.schema import FIELDS
-from cardsift.sources.raw_files import ReaderOptions, list_deliveries, list_files, read_csv
+from cardsift.sources.raw_files import (
+    ReaderOptions,
+    file_names,
+    list_deliveries,
+    list_files,
+    read_csv,
+)
 from cardsift.sources.scratch import materialize, scratch_scope
 from cardsift.sources.store import PartitionedStore, is_appended_file, load_name
 
 log = logging.getLogger(__name__)
 
 
-def clean_batch(
-    raw: DataFrame, history: Statistics, order: Sequence[str] = BATCH_FIRST, by: Sequence[str] = ()
-) -> DataFrame:
-    """Type, repair and fill newly arrived rows from their own and the saved statistics.
+def clean_batch(raw: DataFrame, history: Statistics, by: Sequence[str] = ()) -> DataFrame:
+    """Newly arrived raw rows as the store holds them, filled from their own statistics first.
 
-    These rows are to be scored, so unlike in training none is dropped. With ``by``, such as
-    ``["source_file"]``, each group is filled from its own statistics alone.
+    With ``by``, such as ``["source_file"]``, each group is cleaned as a batch of its own.
     """
-    batch = materialize(repair_times(cast_fields(raw)))
-    return fill(batch, batch_lookups(batch, history, by), order)
+    return with_month_partition(Batch.prepare(raw, by).filled(history))
 
 
 def _below(prefix: str, listing: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def due_files(listing: DataFrame, store: PartitionedStore, include_late: bool =
     )
     key = "source_file" if include_late else "file_month"
     done = store.source_files().withColumn("file_month", file_month()).select(key)
-    return sorted(row.source_file for row in candidates.join(done, key, "left_anti").collect())
+    return file_names(candidates.join(done, key, "left_anti"))
 
 
 @scratch_scope()
@@ -86,7 +88,7 @@ def load_due_files(
     log.info("%d new raw files in %s", len(names), raw_path)
     if names:
         raw = read_csv(spark, raw_path, names, options=csv_options).select(*FIELDS)
-        store.append(with_month_partition(clean_batch(raw, history)), load_name(names), names)
+        store.append(clean_batch(raw, history), load_name(names), names)
     return names
 
 

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from cardsift.operators.prepare import cast_fields, repair_times
 from cardsift.operators.scoring import LinearModel, with_features, with_score
 from cardsift.operators.statistics import Statistics
+from cardsift.sources.filesystem import checked_name
 from cardsift.sources.scratch import save_table
+from cardsift.sources.tables import read_models
 
 _LOGGED = ("transaction_id", "tx_datetime", "terminal_id", "tx_amount")
 
 
 def score_batch(
-    raw: DataFrame, statistics_path: str, model_versions: DataFrame, log_path: str, batch: str
+    raw: DataFrame, statistics_path: str, models_path: str, log_path: str, batch: str
 ) -> DataFrame:
     """Clean and score every raw row with the newest linear model, and return the logged rows.
 
@@ -21,6 +23,6 @@ def score_batch(
     """
     history = Statistics.load(raw.sparkSession, statistics_path)
     featured = with_features(repair_times(cast_fields(raw)), history)
-    scored = with_score(featured, LinearModel.newest(model_versions))
+    scored = with_score(featured, LinearModel.newest(read_models(raw.sparkSession, models_path)))
     predictions = scored.select(*_LOGGED, "model_id", "score", "flagged")
-    return save_table(predictions, f"{log_path}/batch={batch}")
+    return save_table(predictions, f"{log_path}/batch={checked_name(batch)}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from cardsift.operators.impute import fill_from_history
 from cardsift.operators.prepare import repair_times, training_rows, with_month_partition
 from cardsift.operators.statistics import SUMMARIZED_FIELDS, Statistics
 from cardsift.schema import FIELDS, UNLABELED_FIELDS, text_schema
-from cardsift.sources.raw_files import ReaderOptions, delivery_names, read_csv
+from cardsift.sources.raw_files import ReaderOptions, file_names, list_deliveries, read_csv
 from cardsift.sources.scratch import materialize, save_table, scratch_scope
 from cardsift.sources.store import PartitionedStore
 
@@ -73,7 +72,6 @@ def clean_history(
     *,
     rules: CleaningRules = STANDARD,
     quarantine_path: str | None = None,
-    source_files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Clean raw text rows into a new store, replacing the earlier one, and return its content.
 
@@ -81,8 +79,7 @@ def clean_history(
     from the statistics of these same rows, which are saved. The label columns may be absent.
 
     Rows whose time cannot be repaired stay, under a null month. With ``quarantine_path`` they go
-    there instead, with their text, and count in no statistic. ``source_files`` names the files
-    behind ``raw``, so that the monthly job knows they are done.
+    there instead, with their text, and count in no statistic.
     """
     prepared = _prepare(raw, rules, quarantine_path)
     counted = prepared
@@ -92,7 +89,7 @@ def clean_history(
 
     cleaned = with_month_partition(fill_from_history(prepared, statistics))
     store = PartitionedStore(raw.sparkSession, output_path)
-    store.replace(cleaned, source_files)
+    store.replace(cleaned)
     return store.read(cleaned.schema)
 
 
@@ -107,15 +104,19 @@ def run_training(
     labeled: bool = True,
     csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
-    """Run ``clean_history`` on every CSV delivery below ``raw_path``."""
-    names = delivery_names(spark, raw_path)
+    """Run ``clean_history`` on every CSV delivery below ``raw_path``.
+
+    The store notes the files, so that the monthly job knows they are done.
+    """
+    names = file_names(list_deliveries(spark, raw_path), "object_key")
     log.info("training on %d raw files from %s", len(names), raw_path)
+    store = PartitionedStore(spark, output_path)
+    if not names and store.partitions():
+        raise ValueError(f"no raw files below {raw_path}; the store is left as it is")
     schema = text_schema(*(FIELDS if labeled else UNLABELED_FIELDS))
-    return clean_history(
-        read_csv(spark, raw_path, names, schema=schema, options=csv_options),
-        output_path,
-        statistics_path,
-        rules=rules,
-        quarantine_path=quarantine_path,
-        source_files=names,
+    raw = read_csv(spark, raw_path, names, schema=schema, options=csv_options)
+    cleaned = clean_history(
+        raw, output_path, statistics_path, rules=rules, quarantine_path=quarantine_path
     )
+    store.record_full_load(names)
+    return cleaned

@@ -6,14 +6,18 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsift.jobs.monthly import clean_batch
-from cardsift.operators.prepare import with_month_partition
 from cardsift.operators.statistics import Statistics
 from cardsift.operators.uploads import parse_uploads
 from cardsift.schema import FIELDS
-from cardsift.sources.raw_files import ReaderOptions, delivery_name, list_deliveries, read_lines
+from cardsift.sources.raw_files import (
+    ReaderOptions,
+    delivery_name,
+    file_names,
+    list_deliveries,
+    read_lines,
+)
 from cardsift.sources.scratch import scratch_scope
 from cardsift.sources.store import PartitionedStore, load_name
 
@@ -54,12 +58,10 @@ def run_uploads(
     """
     store = PartitionedStore(spark, output_path)
     store.finish_loads()
-    is_loaded = F.col("object_key") == F.col("source_file")
-    unseen = list_deliveries(spark, upload_path).join(store.source_files(), is_loaded, "left_anti")
-    names = sorted(row.object_key for row in unseen.collect())
+    names = file_names(store.unseen_files(list_deliveries(spark, upload_path)))
     log.info("%d new uploads in %s", len(names), upload_path)
     if names:
         raw = ingest_uploads(spark, upload_path, names, quarantine_path, text_options)
         cleaned = clean_batch(raw.select(*FIELDS), Statistics.load(spark, statistics_path))
-        store.append(with_month_partition(cleaned), load_name(names), names)
+        store.append(cleaned, load_name(names), names)
     return names

@@ -1,14 +1,12 @@
-"""A class-weighted fraud classifier on top of Spark ML."""
+"""A class-weighted fraud classifier: logistic, focal-loss or a random forest."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Model
 from pyspark.ml.classification import (
     LogisticRegression,
-    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -16,25 +14,30 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.models.focal import fit_focal
+from cardsift.operators.scoring import linear_score
 from cardsift.sources.scratch import save_table
 from cardsift.sources.tables import local_table
 
-# Each kind of model: its estimator, and the class that loads it.
-_KINDS = {
-    "logistic": (LogisticRegression, LogisticRegressionModel),
-    "forest": (RandomForestClassifier, RandomForestClassificationModel),
-}
-_CARD_SCHEMA = "kind string, features array<string>, threshold double, is_fitted boolean"
-_UNDECIDED = 0.5
+KINDS = ("logistic", "focal", "forest")
+
+_CARD_SCHEMA = (
+    "features array<string>, weights map<string, double>, threshold double, has_forest boolean"
+)
+_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A kind of model, ``logistic`` or ``forest``, and the settings for its Spark ML estimator."""
+    """One of ``KINDS`` with its settings: those of the Spark ML estimator, or the focal ``gamma``."""
 
     kind: str
     settings: Mapping[str, object] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS:
+            raise ValueError(f"unknown kind of model {self.kind!r}; choose from {KINDS}")
+
 
 BASELINE = Candidate("logistic", {"regParam": 0.001})
 
@@ -44,16 +47,28 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
+def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows placed by their content alone.
+
+    A forest draws its random numbers by position, so without this its trees would change with the
+    layout of the files, or when a lost task is run again.
+    """
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+    content = F.xxhash64(*rows.columns)
+    return rows.repartition(n_tasks, content).sortWithinPartitions(content)
+
+
 @dataclass(frozen=True)
 class FraudClassifier:
     """A fitted model with the columns it reads and, once tuned, the score at which it flags.
 
-    ``model`` is missing if training saw only one class, and every score is then 0.5.
+    A linear model is kept as its ``weights`` and scores as a plain column expression. If training
+    saw only one class there are no weights, and every score is 0.5.
     """
 
-    kind: str
     features: Sequence[str]
-    model: Model | None
+    weights: Mapping[str, float] = field(default_factory=dict)
+    forest: RandomForestClassificationModel | None = None
     threshold: float | None = None
 
     @classmethod
@@ -61,30 +76,39 @@ class FraudClassifier:
         cls, examples: DataFrame, features: Sequence[str], candidate: Candidate = BASELINE
     ) -> FraudClassifier:
         """Train on rows with a ``label``, weighting each class by the share of the other."""
-        fraud_share = examples.agg(F.avg("label")).first()[0]
+        if candidate.kind == "focal":
+            return cls(features, fit_focal(examples, features, **candidate.settings).weights or {})
+        n_rows, fraud_share = examples.agg(F.count("*"), F.avg("label")).first()
         if fraud_share in (None, 0, 1):
-            return cls(candidate.kind, features, None)
-        weight = F.when(F.col("label") == 1, 1 - fraud_share).otherwise(fraud_share)
-        weighted = with_vector(examples, features).select("features", "label", weight.alias("weight"))
-        estimator = _KINDS[candidate.kind][0](weightCol="weight", **candidate.settings)
-        return cls(candidate.kind, features, estimator.fit(weighted))
+            return cls(features)
+
+        def weighted(rows: DataFrame) -> DataFrame:
+            weight = F.when(F.col("label") == 1, 1 - fraud_share).otherwise(fraud_share)
+            return with_vector(rows, features).select("features", "label", weight.alias("weight"))
+
+        if candidate.kind == "forest":
+            forest = RandomForestClassifier(weightCol="weight", **candidate.settings)
+            return cls(features, forest=forest.fit(weighted(in_fixed_order(examples, n_rows))))
+        model = LogisticRegression(weightCol="weight", **candidate.settings).fit(weighted(examples))
+        coefficients = dict(zip(features, model.coefficients.toArray().tolist()))
+        return cls(features, {"intercept": model.intercept, **coefficients})
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the fraud score, from 0 to 1."""
-        if self.model is None:
-            return rows.withColumn(name, F.lit(_UNDECIDED))
-        predicted = self.model.transform(with_vector(rows, self.features))
+        if self.forest is None:
+            return rows.withColumn(name, linear_score(self.weights))
+        predicted = self.forest.transform(with_vector(rows, self.features))
         return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier at ``path``, replacing one that is there."""
-        if self.model is not None:
-            self.model.write().overwrite().save(f"{path}/model")
+        if self.forest is not None:
+            self.forest.write().overwrite().save(f"{path}/forest")
         card = {
-            "kind": self.kind,
             "features": list(self.features),
+            "weights": list(self.weights.items()),
             "threshold": self.threshold,
-            "is_fitted": self.model is not None,
+            "has_forest": self.forest is not None,
         }
         save_table(local_table(spark, [card], _CARD_SCHEMA), f"{path}/card")
 
@@ -92,5 +116,5 @@ class FraudClassifier:
     def load(cls, spark: SparkSession, path: str) -> FraudClassifier:
         """The classifier that ``save`` stored at ``path``."""
         card = spark.read.schema(_CARD_SCHEMA).parquet(f"{path}/card").first()
-        model = _KINDS[card.kind][1].load(f"{path}/model") if card.is_fitted else None
-        return cls(card.kind, card.features, model, card.threshold)
+        forest = RandomForestClassificationModel.load(f"{path}/forest") if card.has_forest else None
+        return cls(card.features, card.weights, forest, card.threshold)

@@ -11,7 +11,7 @@ from cardsift.concurrency import concurrently
 from cardsift.functions import utc
 from cardsift.functions.validity import is_valid_amount, valid_amount, valid_terminal
 from cardsift.operators import scoring
-from cardsift.operators.features import RISK_DAYS, with_terminal_record
+from cardsift.operators.features import RISK_DAYS, daily_terminal_record
 from cardsift.operators.prepare import one_per_transaction, repair_times, training_rows
 from cardsift.operators.snapshots import with_snapshot
 from cardsift.operators.statistics import Statistics
@@ -44,22 +44,25 @@ def history_examples(raw: DataFrame, train_before: date, statistics_path: str) -
     So a later example's features hold nothing that was unknown at its time.
     """
     labeled = repair_times(training_rows(raw).where(F.col("tx_fraud").isin(0, 1)))
-    rows = materialize(labeled.dropna(subset=["tx_datetime"]).drop("tx_time_seconds", "tx_time_days"))
-    statistics, recorded = concurrently(
+    dated = labeled.dropna(subset=["tx_datetime"])
+    rows = materialize(dated.drop("tx_time_seconds", "tx_time_days"))
+    statistics, record = concurrently(
         raw.sparkSession,
         lambda: Statistics.build(rows.where(before(train_before)), statistics_path),
-        lambda: with_terminal_record(rows),
+        lambda: materialize(daily_terminal_record(rows)),
     )
     risks = {
         name: F.col(f"frauds_{span}") / (F.col(f"labeled_{span}") + _RISK_SMOOTHING)
         for name, span in _TERMINAL_FEATURES.items()
     }
-    described = recorded.withColumns(
-        {"label": F.col("tx_fraud"), "amount_filled": (~is_valid_amount()).cast("double"), **risks}
-    )
-    examples = scoring.with_features(described, statistics).select(
-        "transaction_id", "tx_datetime", "tx_amount", "tx_fraud_scenario", "label", *HISTORY_FEATURES
+    described = (
+        rows.withColumnRenamed("tx_fraud", "label")
+        .withColumn("day", utc.day_number("tx_datetime"))
+        .join(record, ["terminal_id", "day"], "left")
+        .withColumns({"amount_filled": (~is_valid_amount()).cast("double"), **risks})
     )
+    kept = ["transaction_id", "tx_datetime", "tx_amount", "tx_fraud_scenario", "label"]
+    examples = scoring.with_features(described, statistics).select(*kept, *HISTORY_FEATURES)
     return materialize(examples.fillna(0.0, list(HISTORY_FEATURES)))
 
 
@@ -80,7 +83,7 @@ def online_examples(feed: DataFrame, snapshots: DataFrame) -> DataFrame:
             "terminal_id": F.coalesce(valid_terminal(), "usual_terminal"),
         }
     )
-    features = scoring.scoring_features(F.col("median_amount"), F.col("usual_terminal"))
+    features = scoring.scoring_features(F.col("median_amount"), "usual_terminal")
     examples = filled.withColumns(features).select(
         "transaction_id",
         "tx_datetime",

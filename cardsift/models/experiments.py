@@ -27,8 +27,8 @@ from cardsift.sources.tables import local_table
 SEARCH_SPACE = (
     BASELINE,
     Candidate("logistic", {"regParam": 0.05, "elasticNetParam": 0.5}),
-    Candidate("forest", {"numTrees": 20, "maxDepth": 4, "seed": 1}),
-    Candidate("forest", {"numTrees": 20, "maxDepth": 7, "minInstancesPerNode": 20, "seed": 1}),
+    Candidate("focal", {"gamma": 2.0}),
+    Candidate("forest", {"numTrees": 20, "maxDepth": 6, "minInstancesPerNode": 20, "seed": 1}),
 )
 
 

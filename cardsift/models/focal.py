@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.ranking import FOCAL_GAMMA
+from cardsift.operators.scoring import linear_margin
 from cardsift.sources.scratch import materialize, scratch_scope
 
 MAX_STEPS = 200
@@ -38,11 +39,15 @@ class _Slope(NamedTuple):
     curvature: np.ndarray
 
 
+def _named(weights: np.ndarray, features: Sequence[str]) -> dict[str, float]:
+    return dict(zip(["intercept", *features], weights.tolist()))
+
+
 def _objective(
     cells: DataFrame, features: Sequence[str], gamma: float
 ) -> Callable[[np.ndarray], _Slope]:
     """The loss over ``cells``, which have a ``weight`` and a ``sign`` of 1 for fraud, else -1."""
-    inputs = [F.col("sign"), *(F.col("sign") * F.col(name) for name in features)]
+    inputs = ["1", *features]
     margin, log_p, p, q = map(F.col, ("margin", "log_p", "p", "q"))
     # p is the probability given to the true class and q is 1 - p, both computed without overflow.
     stable_log_p = F.least(margin, F.lit(0.0)) - F.log1p(F.exp(-F.abs(margin)))
@@ -56,13 +61,13 @@ def _objective(
     upper = np.triu_indices(len(inputs))
     sums = [
         F.sum("loss"),
-        F.array(*(F.sum(F.col("slope") * value) for value in inputs)),
-        F.array(*(F.sum(F.col("bend") * inputs[row] * inputs[col]) for row, col in zip(*upper))),
+        F.array(*(F.expr(f"sum(slope * sign * {value})") for value in inputs)),
+        F.array(*(F.expr(f"sum(bend * {inputs[row]} * {inputs[col]})") for row, col in zip(*upper))),
     ]
 
     def evaluate(weights: np.ndarray) -> _Slope:
         loss, gradient, triangle = (
-            cells.withColumn("margin", sum(x * w for x, w in zip(inputs, weights.tolist())))
+            cells.withColumn("margin", F.col("sign") * linear_margin(_named(weights, features)))
             .withColumn("log_p", stable_log_p)
             .withColumns(chances)
             .withColumns(by_margin)
@@ -114,4 +119,4 @@ def fit_focal(examples: DataFrame, features: Sequence[str], gamma: float = FOCAL
         {"weight": class_weight * count / n_rows, "sign": F.when(is_fraud, 1.0).otherwise(-1.0)}
     )
     weights, loss, n_steps = _minimize(_objective(weighted, features, gamma), len(features) + 1)
-    return FocalFit(n_rows, dict(zip(["intercept", *features], weights.tolist())), loss, n_steps)
+    return FocalFit(n_rows, _named(weights, features), loss, n_steps)

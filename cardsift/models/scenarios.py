@@ -10,7 +10,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.models.classifier import with_vector
+from cardsift.models.classifier import in_fixed_order, with_vector
 from cardsift.models.examples import HISTORY_FEATURES, before, history_examples
 from cardsift.sources.scratch import save_table, scratch_scope
 
@@ -33,14 +33,14 @@ def predict_scenarios(raw: DataFrame, test_from: date, path: str) -> DataFrame:
     """
     examples = history_examples(raw, test_from, f"{path}/statistics")
     has_scenario = (F.col("label") == 1) & (F.col("tx_fraud_scenario") > 0)
-    frauds = with_vector(examples.where(has_scenario), HISTORY_FEATURES)
+    frauds = examples.where(has_scenario)
     earlier, later = frauds.where(before(test_from)), frauds.where(~before(test_from))
-    if earlier.isEmpty():
-        named = later.withColumn("scenario_name", F.lit(None))
-    else:
-        model = fit_scenario_model(earlier)
+    if n_earlier := earlier.count():
+        model = fit_scenario_model(with_vector(in_fixed_order(earlier, n_earlier), HISTORY_FEATURES))
         model.write().overwrite().save(f"{path}/classifier")
-        named = model.transform(later)
+        named = model.transform(with_vector(later, HISTORY_FEATURES))
+    else:
+        named = later.withColumn("scenario_name", F.lit(None))
     predicted = F.col("scenario_name").cast("int").alias("predicted_scenario")
     result = named.select("transaction_id", "tx_datetime", "tx_fraud_scenario", predicted)
     return save_table(result, f"{path}/scores")

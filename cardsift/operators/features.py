@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.utc import SECOND_MICROS
-from cardsift.functions.validity import is_valid_amount, is_valid_terminal, known_label, valid_amount
+from cardsift.functions import utc
+from cardsift.functions.validity import (
+    is_valid_amount,
+    is_valid_terminal,
+    known_label,
+    valid_amount,
+)
 from cardsift.operators.ordered import Scan, preceding_totals, spread_preceding_totals
 from cardsift.operators.skew import HEAVY_ROWS, Transform, by_group_size
 from cardsift.operators.trailing import FRAME_ROWS, Span, TrailingSums
@@ -75,19 +80,18 @@ def customer_activity(feed: DataFrame, heavy_rows: int = FRAME_ROWS) -> DataFram
     )
 
 
-def _with_label_counts(rows: DataFrame) -> DataFrame:
-    label = known_label()
-    return rows.withColumns({"labeled": label.isNotNull().cast("int"), "frauds": label})
-
-
 def terminal_risk(feed: DataFrame, heavy_rows: int = FRAME_ROWS) -> DataFrame:
     """The terminal's labelled transactions and fraud rate over 7 and 30 days.
 
     The windows end ``LABEL_DELAY_DAYS`` before the transaction, since newer labels would not have
     been known when it was scored.
     """
-    values = _with_label_counts(feed).select(
-        "transaction_id", "terminal_id", "tx_datetime", *_RISK.values
+    values = feed.select(
+        "transaction_id",
+        "terminal_id",
+        "tx_datetime",
+        known_label().isNotNull().cast("int").alias("labeled"),
+        known_label().alias("frauds"),
     )
     sums = _per_transaction(
         values, "terminal_id", is_valid_terminal(), _RISK.framed, _RISK.spread, heavy_rows
@@ -101,18 +105,23 @@ def terminal_risk(feed: DataFrame, heavy_rows: int = FRAME_ROWS) -> DataFrame:
     )
 
 
-def with_terminal_record(rows: DataFrame, heavy_rows: int = FRAME_ROWS) -> DataFrame:
-    """Add the counts behind ``terminal_risk``, such as ``frauds_30d`` and ``labeled_30d``.
+def daily_terminal_record(rows: DataFrame) -> DataFrame:
+    """Per terminal and ``day`` with a transaction, counts like ``frauds_30d`` and ``labeled_30d``.
 
-    Every row is kept and counted, so ``rows`` needs no unique id. It should be a scan.
+    This is ``terminal_risk`` as a table that is refreshed once a day: its windows are whole days,
+    and end ``LABEL_DELAY_DAYS`` before the day starts. Even the busiest terminal has one row a day.
     """
-    values = _with_label_counts(rows)
-    is_placed = is_valid_terminal() & F.col("tx_datetime").isNotNull()
-    placed = by_group_size(
-        values.where(is_placed), ["terminal_id"], _RISK.framed, _RISK.spread, heavy_rows
+    placed = rows.where(is_valid_terminal() & F.col("tx_datetime").isNotNull())
+    days = placed.groupBy("terminal_id", utc.day_number("tx_datetime").alias("day")).agg(
+        F.count(known_label()).alias("labeled"), F.sum(known_label()).alias("frauds")
     )
-    unplaced = values.where(~is_placed)
-    return placed.unionByName(unplaced, allowMissingColumns=True).drop(*_RISK.values)
+    in_time = Window.partitionBy("terminal_id").orderBy("day")
+    sums = {
+        f"{value}_{name}": F.sum(value).over(in_time.rangeBetween(-start_days, -end_days - 1))
+        for value in _RISK.values
+        for name, (start_days, end_days) in _RISK.spans.items()
+    }
+    return days.withColumns(sums).drop(*_RISK.values)
 
 
 def _with_customer_past(rows: DataFrame, scan: Scan) -> DataFrame:
@@ -161,7 +170,7 @@ def customer_sequence(feed: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFram
     gap_micros = F.unix_micros("tx_datetime") - F.unix_micros("previous_time")
     return past.select(
         "transaction_id",
-        (gap_micros / SECOND_MICROS).alias("gap_seconds"),
+        (gap_micros / utc.SECOND_MICROS).alias("gap_seconds"),
         F.try_divide("spend", F.try_divide("earlier_spend", "earlier_valid")).alias("amount_ratio"),
         F.when(is_valid_terminal(), F.col("is_first_visit")).alias("new_terminal"),
     )

@@ -7,30 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.validity import FILLED_FIELDS, valid_amount, valid_terminal
-from cardsift.operators.impute import (
-    BATCH_FIRST,
-    Lookup,
-    batch_lookups,
-    fill_source,
-    with_candidates,
-)
+from cardsift.functions.validity import FILLED_FIELDS, needs_no_fill, valid_amount, valid_terminal
+from cardsift.operators.impute import BATCH_FIRST, Batch, Lookup, fill_source, with_candidates
 from cardsift.operators.statistics import Statistics
 
 
-def fill_audit(
-    batch: DataFrame, history: Statistics, order: Sequence[str] = BATCH_FIRST
-) -> DataFrame:
-    """Per file and filled field, the cells and customers that each source supplies.
-
-    ``batch`` holds typed rows with their ``source_file``, and should be a scan.
-    """
+def fill_audit(batch: Batch, history: Statistics, order: Sequence[str] = BATCH_FIRST) -> DataFrame:
+    """Per ``source_file`` and filled field, the cells and customers that each source supplies."""
     cells = [
         F.struct(F.lit(field).alias("column_name"), fill_source(field, order).alias("fill_source"))
         for field in FILLED_FIELDS
     ]
+    is_whole = needs_no_fill()
     return (
-        with_candidates(batch, batch_lookups(batch, history))
+        with_candidates(batch.rows.where(~is_whole), batch.lookups(history))
+        .unionByName(batch.rows.where(is_whole), allowMissingColumns=True)
         .select("source_file", "customer_id", F.inline(F.array(*cells)))
         .groupBy("source_file", "column_name", "fill_source")
         .agg(F.count("*").alias("n_cells"), F.count_distinct("customer_id").alias("n_customers"))

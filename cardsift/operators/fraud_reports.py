@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cardsift.concurrency import concurrently
 from cardsift.functions import utc
 from cardsift.functions.validity import is_valid_amount
-from cardsift.operators.impute import fill_from_history
-from cardsift.operators.statistics import Statistics
+from cardsift.operators.medians import median_amounts
+from cardsift.sources.scratch import materialize
 from cardsift.targets import MONTHLY_LOSS_LIMIT
 
 
@@ -31,23 +32,42 @@ def label_balance(rows: DataFrame) -> DataFrame:
     )
 
 
-def fraud_losses(
-    rows: DataFrame, statistics: Statistics, limit: float = MONTHLY_LOSS_LIMIT
-) -> DataFrame:
+def _with_guessed_amount(unpriced: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``guess``: the customer's median in ``rows``, else everyone's, else 0.
+
+    Medians are worked out only for the few customers who need one.
+    """
+
+    def victims_medians() -> DataFrame:
+        victims = materialize(unpriced.select("customer_id").distinct())
+        purchases = rows.select("customer_id", "tx_amount").join(victims, "customer_id", "left_semi")
+        return materialize(median_amounts(materialize(purchases), ["customer_id"]))
+
+    own, overall = concurrently(
+        rows.sparkSession, victims_medians, lambda: materialize(median_amounts(rows, []))
+    )
+    guess = F.coalesce("median_amount", overall.scalar(), F.lit(0.0))
+    return unpriced.join(own, "customer_id", "left").select(*unpriced.columns, guess.alias("guess"))
+
+
+def fraud_losses(rows: DataFrame, limit: float = MONTHLY_LOSS_LIMIT) -> DataFrame:
     """Per month, the frauds, their victims and the money lost, set against ``limit``.
 
     An invalid amount counts as its fill value; ``imputed_loss`` is the part of the loss so guessed.
+    ``rows`` is read several times, so it should be a scan.
     """
-    filled = fill_from_history(rows.withColumn("is_imputed", ~is_valid_amount()), statistics)
     is_fraud = F.col("tx_fraud") == 1
-    amount = F.coalesce(F.when(is_fraud, F.col("tx_amount")), F.lit(0.0))
+    is_unpriced = is_fraud & ~is_valid_amount()
+    priced = rows.where(~is_unpriced).unionByName(
+        _with_guessed_amount(rows.where(is_unpriced), rows), allowMissingColumns=True
+    )
     return (
-        _by_month(filled)
+        _by_month(priced)
         .agg(
             F.count_if(is_fraud).alias("n_frauds"),
             F.count_distinct(F.when(is_fraud, F.col("customer_id"))).alias("n_victims"),
-            F.sum(amount).alias("loss"),
-            F.sum(F.when(F.col("is_imputed"), amount).otherwise(0.0)).alias("imputed_loss"),
+            F.sum(F.when(is_fraud, F.coalesce("guess", "tx_amount")).otherwise(0.0)).alias("loss"),
+            F.coalesce(F.sum("guess"), F.lit(0.0)).alias("imputed_loss"),
         )
         .withColumn("over_limit", F.col("loss") > limit)
     )

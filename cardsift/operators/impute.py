@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.concurrency import concurrently
-from cardsift.functions.validity import FILLED_FIELDS, is_valid_amount, is_valid_terminal
+from cardsift.functions.validity import FILLED_FIELDS, needs_no_fill
+from cardsift.operators.prepare import cast_fields, repair_times
 from cardsift.operators.statistics import Statistics, customer_summaries, global_summary
 from cardsift.sources.scratch import materialize
 
@@ -59,27 +60,6 @@ def history_lookups(history: Statistics) -> list[Lookup]:
     ]
 
 
-def batch_lookups(batch: DataFrame, history: Statistics, by: Sequence[str] = ()) -> list[Lookup]:
-    """All four candidates for the rows of ``batch``. Each ``by`` group counts as its own batch.
-
-    The two customer candidates share one table, so the transactions are joined by customer once.
-    """
-    keys = [*by, "customer_id"]
-    saved_customers, saved_overall = history_lookups(history)
-
-    def per_customer() -> DataFrame:
-        candidate = _candidate("batch_customer", "terminal_id")
-        own = customer_summaries(batch, by).select(*keys, candidate)
-        return materialize(saved_customers.attach(own))
-
-    def overall() -> DataFrame:
-        candidate = _candidate("batch_global", "most_freq_terminal")
-        return materialize(global_summary(batch, by).select(*by, candidate))
-
-    customer_table, overall_table = concurrently(batch.sparkSession, per_customer, overall)
-    return [Lookup(customer_table, keys), Lookup(overall_table, by), saved_overall]
-
-
 def with_candidates(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """``rows`` with one more column for each candidate."""
     for lookup in lookups:
@@ -87,8 +67,8 @@ def with_candidates(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return rows
 
 
-def _values_in_order(field: str, order: Sequence[str]) -> dict[str, Column]:
-    return {"own": F.col(field)} | {name: F.col(f"{name}.{field}") for name in order}
+def _values_in_order(field: str, order: Sequence[str]) -> dict[str, str]:
+    return {"own": field} | {name: f"{name}.{field}" for name in order}
 
 
 def filled_fields(order: Sequence[str]) -> dict[str, Column]:
@@ -96,7 +76,8 @@ def filled_fields(order: Sequence[str]) -> dict[str, Column]:
     filled = {}
     for field, is_valid in FILLED_FIELDS.items():
         *preferred, last = _values_in_order(field, order).values()
-        filled[field] = F.coalesce(*(F.when(is_valid(value), value) for value in preferred), last)
+        valid_values = (F.when(is_valid(value), F.col(value)) for value in preferred)
+        filled[field] = F.coalesce(*valid_values, last)
     return filled
 
 
@@ -114,7 +95,7 @@ def fill(rows: DataFrame, lookups: Sequence[Lookup], order: Sequence[str]) -> Da
     Only rows with a bad cell are joined; the others are never shuffled. ``rows`` is read twice, so
     it should be a scan.
     """
-    is_whole = is_valid_terminal() & is_valid_amount()
+    is_whole = needs_no_fill()
     mended = with_candidates(rows.where(~is_whole), lookups).withColumns(filled_fields(order))
     return rows.where(is_whole).unionByName(mended.select(*rows.columns))
 
@@ -122,3 +103,45 @@ def fill(rows: DataFrame, lookups: Sequence[Lookup], order: Sequence[str]) -> Da
 def fill_from_history(rows: DataFrame, history: Statistics) -> DataFrame:
     """Fill from the customer's saved statistics, else from the global ones."""
     return fill(rows, history_lookups(history), HISTORY_ONLY)
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Newly arrived rows, typed and repaired, with the candidates that they yield themselves.
+
+    These rows are to be scored, so unlike in training none is dropped.
+    """
+
+    rows: DataFrame
+    per_customer: Lookup
+    overall: Lookup
+
+    @classmethod
+    def prepare(cls, raw: DataFrame, by: Sequence[str] = ()) -> Batch:
+        """Parse raw rows once and summarise them.
+
+        With ``by``, such as ``["source_file"]``, each group has statistics of its own.
+        """
+        rows = materialize(repair_times(cast_fields(raw)))
+        keys = [*by, "customer_id"]
+        customer = _candidate("batch_customer", "terminal_id")
+        everyone = _candidate("batch_global", "most_freq_terminal")
+        per_customer, overall = concurrently(
+            raw.sparkSession,
+            lambda: materialize(customer_summaries(rows, by).select(*keys, customer)),
+            lambda: materialize(global_summary(rows, by).select(*by, everyone)),
+        )
+        return cls(rows, Lookup(per_customer, keys), Lookup(overall, by))
+
+    def lookups(self, history: Statistics) -> list[Lookup]:
+        """All four candidates.
+
+        The two customer candidates share one table, so the rows are joined by customer once.
+        """
+        saved_customers, saved_overall = history_lookups(history)
+        both = materialize(saved_customers.attach(self.per_customer.table))
+        return [Lookup(both, self.per_customer.keys), self.overall, saved_overall]
+
+    def filled(self, history: Statistics, order: Sequence[str] = BATCH_FIRST) -> DataFrame:
+        """The rows, filled from their own and the saved statistics in the given order."""
+        return fill(self.rows, self.lookups(history), order)

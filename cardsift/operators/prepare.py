@@ -13,6 +13,9 @@ from cardsift.schema import FIELDS, LABEL_FIELDS
 # Training drops a row in which one of these is null, if the feed has the column at all.
 REQUIRED_FOR_TRAINING = ("tx_datetime", "customer_id", *LABEL_FIELDS)
 
+_TIME_PARTS = "time_parts"
+WRITTEN_TIME = WrittenTime(_TIME_PARTS)
+
 
 def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that later steps read instead of recomputing.
@@ -26,7 +29,7 @@ def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
 def cast_fields(raw: DataFrame) -> DataFrame:
     """Give the transaction fields their declared types. A bad value nulls its cell, not its row."""
     present = [name for name in FIELDS if name in raw.columns]
-    return raw.withColumns({name: parse_field(name, F.col(name)) for name in present})
+    return raw.withColumns({name: parse_field(name) for name in present})
 
 
 def training_rows(raw: DataFrame) -> DataFrame:
@@ -41,14 +44,18 @@ def training_rows(raw: DataFrame) -> DataFrame:
     return typed.dropna(subset=required).distinct()
 
 
+def with_time_parts(rows: DataFrame) -> DataFrame:
+    """Add the column that ``WRITTEN_TIME`` reads, so that the text is taken apart only once."""
+    return rows.withColumn(_TIME_PARTS, time_parts("tx_datetime"))
+
+
 def repair_times(rows: DataFrame, full_carry: bool = False, into: str = "tx_datetime") -> DataFrame:
     """Turn the ``tx_datetime`` text into a UTC timestamp, null where it cannot be repaired.
 
     The timestamp replaces the text, unless ``into`` names another column for it.
     """
-    written = WrittenTime.of(F.col(into))
-    time = written.full_carry() if full_carry else written.single_carry()
-    return computed_once(computed_once(rows, into, time_parts("tx_datetime")), into, time)
+    time = WRITTEN_TIME.full_carry() if full_carry else WRITTEN_TIME.single_carry()
+    return computed_once(with_time_parts(rows), into, time).drop(_TIME_PARTS)
 
 
 def with_month_partition(rows: DataFrame) -> DataFrame:

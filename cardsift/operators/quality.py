@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import utc
 from cardsift.functions.casts import parse_field
-from cardsift.functions.datetimes import WrittenTime
 from cardsift.functions.filenames import file_month, month_number
 from cardsift.functions.validity import FILLED_FIELDS, is_valid_amount, is_valid_terminal
-from cardsift.operators.prepare import cast_fields, computed_once, repair_times, training_rows
+from cardsift.operators.prepare import (
+    WRITTEN_TIME,
+    cast_fields,
+    computed_once,
+    repair_times,
+    training_rows,
+    with_time_parts,
+)
 from cardsift.schema import FIELDS
 from cardsift.sources.scratch import materialize
 
@@ -39,7 +45,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     ``reason`` names the first missing field, or is ``bad_time``; only the latter is not ``dropped``.
     """
-    typed = {name: parse_field(name, F.col(name)) for name in _DROP_REASONS}
+    typed = {name: parse_field(name) for name in _DROP_REASONS}
     reason = F.coalesce(_drop_reason(typed), F.when(F.col("repaired").isNull(), "bad_time"))
     judged = computed_once(repair_times(raw, into="repaired"), "reason", reason)
     return judged.where(F.col("reason").isNotNull()).select(
@@ -86,16 +92,16 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     Rows are counted by their few patterns of cell states, and only those are taken apart by field.
     """
+    values = {f"{name}_value": parse_field(name) for name in FIELDS if name != "tx_datetime"}
 
     def state(name: str) -> Column:
-        """How many of the three hurdles a cell clears, as a position in ``_CELL_STATES``."""
-        value = parse_field(name, F.col(name)) if name != "tx_datetime" else F.col("repaired")
-        is_valid = FILLED_FIELDS.get(name, F.isnotnull)(value)
-        is_present = F.coalesce(F.col(name) != "", F.lit(False))
-        return is_present.cast("int") + value.isNotNull().cast("int") + is_valid.cast("int")
+        """A cell's position in ``_CELL_STATES``."""
+        is_valid = FILLED_FIELDS.get(name, F.isnotnull)(f"{name}_value")
+        fault = f"CASE WHEN {name}_value IS NOT NULL THEN 2 WHEN {name} != '' THEN 1 ELSE 0 END"
+        return F.when(is_valid, 3).otherwise(F.expr(fault))
 
     patterns = (
-        repair_times(raw, into="repaired")
+        repair_times(raw.withColumns(values), into="tx_datetime_value")
         .withColumns({name: state(name) for name in FIELDS})
         .groupBy("source_file", *FIELDS)
         .count()
@@ -113,13 +119,12 @@ def datetime_profile(raw: DataFrame) -> DataFrame:
 
     ``n_next_day`` counts the rows that the repair moves to a later date.
     """
-    written = WrittenTime.parse("tx_datetime")
-    parsed = raw.select(
+    parsed = with_time_parts(raw).select(
         "source_file",
-        parse_field("tx_datetime", F.col("tx_datetime")).isNull().alias("is_missing"),
-        written.date.alias("written_date"),
-        written.is_in_range().alias("is_in_range"),
-        utc.date_of(written.single_carry()).alias("repaired_date"),
+        parse_field("tx_datetime").isNull().alias("is_missing"),
+        WRITTEN_TIME.date().alias("written_date"),
+        WRITTEN_TIME.is_in_range().alias("is_in_range"),
+        utc.date_of(WRITTEN_TIME.single_carry()).alias("repaired_date"),
     )
     outcome = (
         F.when(F.col("is_missing"), "missing")
@@ -136,25 +141,31 @@ def datetime_profile(raw: DataFrame) -> DataFrame:
 
 def _varies(name: str) -> Column:
     """An aggregate of constant size: whether a group holds two values, null being one."""
-    partly_null = F.count(name).between(1, F.count("*") - 1)
-    return partly_null | ~F.min(name).eqNullSafe(F.max(name))
+    is_partly_null = f"count({name}) > 0 AND count({name}) < count(*)"
+    return F.expr(f"{is_partly_null} OR min({name}) IS DISTINCT FROM max({name})")
 
 
 def id_conflicts(raw: DataFrame) -> DataFrame:
     """Transactions that reach training in several versions, and the fields in which they differ.
 
-    ``same_after_repair`` marks those that only spell one instant in different ways.
+    ``same_after_repair`` marks those that only spell one instant in different ways. The ids are
+    counted on their own first, so only rows with a repeated id are typed and compared.
     """
     compared = [name for name in FIELDS if name != "transaction_id"]
     differing = F.concat_ws(",", *(F.when(_varies(name), name) for name in compared))
     same_after_repair = (differing == "tx_datetime") & ~_varies("repaired")
-    rows = materialize(training_rows(raw).where(F.col("transaction_id").isNotNull()))
-    repeated = materialize(rows.groupBy("transaction_id").count().where(F.col("count") > 1))
-    versions = repair_times(rows.join(repeated, "transaction_id"), into="repaired")
-    return versions.groupBy("transaction_id").agg(
-        F.count("*").alias("n_versions"),
-        differing.alias("differing_fields"),
-        same_after_repair.alias("same_after_repair"),
+    keyed = computed_once(raw, "id", parse_field("transaction_id"))
+    repeated = materialize(keyed.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    rows = training_rows(keyed.join(repeated, "id", "left_semi"))
+    return (
+        repair_times(rows, into="repaired")
+        .groupBy("transaction_id")
+        .agg(
+            F.count("*").alias("n_versions"),
+            differing.alias("differing_fields"),
+            same_after_repair.alias("same_after_repair"),
+        )
+        .where(F.col("n_versions") > 1)
     )
 
 

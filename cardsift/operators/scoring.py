@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import utc
-from cardsift.functions.validity import is_valid_terminal
+from cardsift.functions.validity import valid_terminal
 from cardsift.operators.impute import HISTORY_ONLY, filled_fields, history_lookups, with_candidates
 from cardsift.operators.statistics import Statistics
 
@@ -22,9 +22,9 @@ def is_night(instant: Column | str = "tx_datetime") -> Column:
     return utc.hour_of(instant) < NIGHT_ENDS_AT_HOUR
 
 
-def scoring_features(typical_amount: Column, usual_terminal: Column) -> dict[str, Column]:
+def scoring_features(typical_amount: Column, usual_terminal: str) -> dict[str, Column]:
     """The linear model's features of a filled row, given what is normal for its customer."""
-    is_away = is_valid_terminal(usual_terminal) & (usual_terminal != F.col("terminal_id"))
+    is_away = valid_terminal(usual_terminal) != F.col("terminal_id")
     return {
         "log_amount": F.log1p("tx_amount"),
         "log_ratio": F.log(F.col("tx_amount") / typical_amount),
@@ -34,23 +34,32 @@ def scoring_features(typical_amount: Column, usual_terminal: Column) -> dict[str
 
 
 def with_features(rows: DataFrame, history: Statistics) -> DataFrame:
-    """Fill repaired rows from the saved statistics and add ``FEATURES``, with a single join."""
+    """Fill repaired rows from the saved statistics and add ``FEATURES``, with a single join.
+
+    A feature is null where what it needs is unknown.
+    """
     typical_amount = F.coalesce("history_customer.tx_amount", "history_global.tx_amount")
     return (
         with_candidates(rows, history_lookups(history))
         .withColumns(filled_fields(HISTORY_ONLY))
-        .withColumns(scoring_features(typical_amount, F.col("history_customer.terminal_id")))
+        .withColumns(scoring_features(typical_amount, "history_customer.terminal_id"))
         .select(*rows.columns, *FEATURES)
     )
 
 
+def linear_margin(weights: Mapping[str, float | None]) -> Column:
+    """``intercept`` plus each other weight times the column of its name. Nulls add 0."""
+    terms = [
+        f"coalesce({1 if name == 'intercept' else name} * double('{weight}'), 0)"
+        for name, weight in sorted(weights.items())
+        if weight is not None
+    ]
+    return F.expr(" + ".join(terms) or "0D")
+
+
 def linear_score(weights: Mapping[str, float | None]) -> Column:
-    """The logistic function of ``intercept`` plus each weight times its column. Nulls add 0."""
-    margin = F.lit(weights.get("intercept") or 0.0)
-    for name, weight in weights.items():
-        if name != "intercept" and weight is not None:
-            margin += F.coalesce(F.col(name) * weight, F.lit(0.0))
-    return 1 / (1 + F.exp(-margin))
+    """The logistic function of ``linear_margin``."""
+    return 1 / (1 + F.exp(-linear_margin(weights)))
 
 
 @dataclass(frozen=True)

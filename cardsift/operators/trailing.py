@@ -124,7 +124,7 @@ class TrailingSums:
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", F.unix_date(utc.date_of(F.timestamp_micros("micros"))))
+    return rows.withColumn("day", utc.day_number(F.timestamp_micros("micros")))
 
 
 def _add(name: str, other: str) -> Column:

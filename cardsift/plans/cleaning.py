@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.datetimes import WrittenTime
-from cardsift.jobs.backfill import run_backfill
+from cardsift.concurrency import concurrently
+from cardsift.functions.casts import parse_field
+from cardsift.jobs.backfill import late_months, rebuild_months
 from cardsift.jobs.latest_versions import LatestVersions
-from cardsift.jobs.monthly import clean_batch
 from cardsift.jobs.training import STRICT, clean_history
-from cardsift.operators.impute import HISTORY_FIRST
-from cardsift.operators.prepare import cast_fields, training_rows, with_month_partition
+from cardsift.operators.impute import HISTORY_FIRST, Batch
+from cardsift.operators.prepare import (
+    WRITTEN_TIME,
+    cast_fields,
+    training_rows,
+    with_month_partition,
+    with_time_parts,
+)
+from cardsift.operators.statistics import Statistics
 from cardsift.plans.inputs import history_statistics
 from cardsift.schema import LABEL_FIELDS
 from cardsift.sources.scratch import scratch_folder
+from cardsift.sources.store import PartitionedStore
 from cardsift.sources.tables import read_table
 
 
@@ -28,23 +36,25 @@ def train_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(read_table(spark, data_dir, "tx_history"))
 
 
-def _written_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = read_table(spark, data_dir, "tx_history")
-    return cast_fields(history.select("transaction_id", F.col("tx_datetime").alias("raw_datetime")))
+def _beside_written_time(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
+    return with_time_parts(read_table(spark, data_dir, "tx_history")).select(
+        parse_field("transaction_id").alias("transaction_id"),
+        F.col("tx_datetime").alias("raw_datetime"),
+        *(column.alias(name) for name, column in columns.items()),
+    )
 
 
 def repair_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row's time as written and as repaired, with the partition that it gives."""
-    repaired = WrittenTime.parse("raw_datetime").single_carry()
-    return with_month_partition(_written_times(spark, data_dir).withColumn("tx_datetime", repaired))
+    repaired = WRITTEN_TIME.single_carry()
+    return with_month_partition(_beside_written_time(spark, data_dir, tx_datetime=repaired))
 
 
 def repair_datetime_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row's time with complete carrying, marked where only that recovers it."""
-    written = WrittenTime.parse("raw_datetime")
-    recovered = written.date.isNotNull() & written.single_carry().isNull()
-    times = _written_times(spark, data_dir)
-    return times.withColumns({"tx_datetime": written.full_carry(), "recovered": recovered})
+    repaired = WRITTEN_TIME.full_carry()
+    recovered = repaired.isNotNull() & WRITTEN_TIME.single_carry().isNull()
+    return _beside_written_time(spark, data_dir, tx_datetime=repaired, recovered=recovered)
 
 
 def clean_train_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +81,24 @@ def late_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "tx_history")
     arrivals = read_table(spark, data_dir, "tx_arrivals")
     work = scratch_folder(spark)
-    store, statistics = f"{work}/cleaned", f"{work}/statistics"
-    clean_history(history, store, statistics)
-    return run_backfill(history, arrivals, store, statistics, f"{work}/set_aside")
+    store, statistics_path = PartitionedStore(spark, f"{work}/cleaned"), f"{work}/statistics"
+    months, _ = concurrently(
+        spark,
+        lambda: late_months(history, arrivals),
+        lambda: clean_history(history, store.path, statistics_path),
+    )
+    statistics = Statistics.load(spark, statistics_path)
+    return rebuild_months(months, history, arrivals, store, statistics, f"{work}/set_aside")
 
 
 def impute_history_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals filled from history before their own file, which says little about anyone."""
-    arrivals = read_table(spark, data_dir, "tx_arrivals")
-    return clean_batch(arrivals, history_statistics(spark, data_dir), HISTORY_FIRST, ["source_file"])
+    batch, history = concurrently(
+        spark,
+        lambda: Batch.prepare(read_table(spark, data_dir, "tx_arrivals"), by=["source_file"]),
+        lambda: history_statistics(spark, data_dir),
+    )
+    return batch.filled(history, HISTORY_FIRST)
 
 
 def dedup_by_transaction_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from cardsift.operators.scoring import is_night
 from cardsift.plans.features import feature_store_snapshots
 from cardsift.plans.inputs import history_statistics_path
 from cardsift.sources.scratch import save_table, scratch_folder
-from cardsift.sources.tables import local_table, read_table
+from cardsift.sources.tables import local_table, read_table, table_path
 
 BACKTEST_FROM = date(2023, 7, 1)
 TUNE_FROM = date(2023, 8, 1)
@@ -39,7 +39,7 @@ def score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_batch(
         read_table(spark, data_dir, "tx_arrivals"),
         history_statistics_path(spark, data_dir),
-        read_table(spark, data_dir, "model_versions"),
+        table_path(data_dir, "model_versions"),
         scratch_folder(spark),
         "arrivals",
     )

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.operators import decisions, ranking, traffic
 from cardsift.operators.fraud_reports import fraud_losses, label_balance
 from cardsift.operators.prepare import repair_times, training_rows
-from cardsift.operators.statistics import SUMMARIZED_FIELDS, Statistics
-from cardsift.sources.scratch import materialize, scratch_folder
+from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_table
 
 _PER_MODEL = ["model_id"]
@@ -23,8 +22,8 @@ def label_balance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_loss_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' fraud losses in each month of the history, against the limit."""
     rows = repair_times(training_rows(read_table(spark, data_dir, "tx_history")))
-    rows = materialize(rows.select("tx_datetime", "tx_fraud", *SUMMARIZED_FIELDS))
-    return fraud_losses(rows, Statistics.build(rows, scratch_folder(spark)))
+    needed = rows.select("tx_datetime", "customer_id", "tx_amount", "tx_fraud")
+    return fraud_losses(materialize(needed))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from cardsift.concurrency import concurrently
 from cardsift.operators import quality
 from cardsift.operators.discovery import new_files
 from cardsift.operators.fill_quality import fill_audit, fill_backtest
+from cardsift.operators.impute import Batch
 from cardsift.operators.prepare import cast_fields
-from cardsift.operators.statistics import SUMMARIZED_FIELDS
 from cardsift.plans.inputs import all_raw_rows, history_statistics
 from cardsift.sources.scratch import materialize, save_table, scratch_folder
 from cardsift.sources.tables import read_table
@@ -55,11 +55,11 @@ def file_month_spillover(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the terminals and amounts of the next monthly run would come from."""
     due = new_files(read_table(spark, data_dir, "store_objects"))
-    arrivals = read_table(spark, data_dir, "tx_arrivals").select("source_file", *SUMMARIZED_FIELDS)
+    arrivals = read_table(spark, data_dir, "tx_arrivals")
 
-    def next_batch() -> DataFrame:
+    def next_batch() -> Batch:
         is_due = F.col("source_file") == F.col("object_key")
-        return materialize(cast_fields(arrivals.join(materialize(due), is_due, "left_semi")))
+        return Batch.prepare(arrivals.join(materialize(due), is_due, "left_semi"))
 
     batch, history = concurrently(spark, next_batch, lambda: history_statistics(spark, data_dir))
     return fill_audit(batch, history)

@@ -39,8 +39,8 @@ def customer_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The global record with the median by sketch, which takes one pass instead of two."""
-    return global_summary(statistics_input(read_table(spark, data_dir, "tx_history")), exact=False)
+    """The global record with the median by sketch, which needs no working table."""
+    return global_summary(training_rows(read_table(spark, data_dir, "tx_history")), exact=False)
 
 
 def customer_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:

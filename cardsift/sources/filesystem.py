@@ -6,6 +6,16 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Writer option that makes Spark leave a _SUCCESS file, whatever the cluster's default is.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def checked_name(name: str) -> str:
+    """The name of a batch or load, refused unless it is safe to use as one folder's name."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise ValueError(f"a batch name is a letter or digit, then those or '_.-': {name!r}")
+    return name
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers, which expand wildcards, take ``path`` literally."""
@@ -17,7 +27,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._file_system = root.getFileSystem(context._jsc.hadoopConfiguration())
         self._root = self._file_system.makeQualified(root)

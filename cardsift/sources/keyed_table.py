@@ -1,25 +1,43 @@
 """A Parquet table with one row per key that batches are upserted into.
 
 An upsert writes only its own keys, into a new numbered folder, and reading merges the folders by
-key. Every few upserts the merged table is written out as a new base, so reads stay short.
+key. Folders of like size are combined as they pile up, so reads stay short without the whole table
+being rewritten every few batches.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.sources.filesystem import Folder
-from cardsift.sources.store import MARK_SUCCESS
+from cardsift.sources.filesystem import MARK_SUCCESS, Folder, checked_name
 
-_BASE = "base"
-_DIGITS = 10
+
+class _Part(NamedTuple):
+    """The folder that holds the upserts numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
+    label: str
+
+    @classmethod
+    def named(cls, name: str) -> _Part:
+        first, last, label = name.split("-", 2)
+        return cls(int(first), int(last), label)
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:010d}-{self.last:010d}-{self.label}"
+
+    @property
+    def n_upserts(self) -> int:
+        return self.last - self.first + 1
 
 
 @dataclass(frozen=True)
@@ -35,14 +53,11 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
     summed: Sequence[str] = ()
-    compact_every: int = 16
+    combine_every: int = 16
 
     def read(self) -> DataFrame:
         """The table as it stands now; later upserts do not change the returned rows."""
-        parts = self._current(self._parts())
-        paths = [f"{self.path}/{part}" for part in parts]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return self._merge(rows) if len(parts) > 1 else rows
+        return self._read(_current(self._parts()))
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge ``rows`` into the table, unless a batch of this name was merged before.
@@ -51,35 +66,36 @@ class KeyedTable:
         """
         if batch is None and self.summed:
             raise ValueError("a table with summed columns needs a name for each batch")
-        batch = batch or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w.-]+", batch):
-            raise ValueError(f"a batch name may hold letters, digits and '_.-' only: {batch!r}")
-        if self.has_batch(batch):
+        label = _batch_label(batch or uuid.uuid4().hex)
+        parts = self._parts()
+        if any(part.label == label for part in parts):
             return
-        self._write(self._merge(rows), f"batch-{batch}")
-        if len(self._current(self._parts())) > self.compact_every:
-            self.compact()
+        number = _version(parts) + 1
+        added = self._write(self._merge(rows), _Part(number, number, label))
+        self._combine([*_current(parts), added])
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been merged."""
-        return bool(Folder(self.spark, self.path).glob(f"{'?' * _DIGITS}-batch-{batch}/_SUCCESS"))
+        return any(part.label == _batch_label(batch) for part in self._parts())
 
     def version(self) -> int:
-        """A number that rises with every write."""
-        return max((int(part[:_DIGITS]) for part in self._parts()), default=0)
-
-    def compact(self) -> None:
-        """Write the merged table as a new base."""
-        self._write(self.read(), _BASE)
+        """The number of upserts so far."""
+        return _version(self._parts())
 
     def superseded(self) -> list[str]:
-        """Folders that a base has replaced, for a retention policy to clear.
+        """Folders that have been combined into another, for a retention policy to clear.
 
-        Their data files can go once no reader needs them. Their ``_SUCCESS`` markers are what
-        stops an old batch from being merged again.
+        Their data files can go once no reader needs them. Their ``_SUCCESS`` markers must stay for
+        as long as their batch could be offered again.
         """
         parts = self._parts()
-        return [f"{self.path}/{part}" for part in parts[: len(parts) - len(self._current(parts))]]
+        return [f"{self.path}/{part.name}" for part in sorted(set(parts) - set(_current(parts)))]
+
+    def _combine(self, parts: list[_Part]) -> None:
+        older, newest = parts[: -self.combine_every], parts[-self.combine_every :]
+        if len(newest) == self.combine_every and newest[0].n_upserts <= newest[-1].n_upserts:
+            combined = _Part(newest[0].first, newest[-1].last, "combined")
+            self._combine([*older, self._write(self._read(newest), combined)])
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]
@@ -87,19 +103,33 @@ class KeyedTable:
             *((F.sum if name in self.summed else F.max)(name).alias(name) for name in values)
         )
 
-    def _parts(self) -> list[str]:
-        """The completely written folders, oldest first."""
-        return [marker.split("/")[0] for marker in Folder(self.spark, self.path).glob("*/_SUCCESS")]
+    def _parts(self) -> list[_Part]:
+        """The completely written folders."""
+        markers = Folder(self.spark, self.path).glob("*/_SUCCESS")
+        return [_Part.named(marker.split("/")[0]) for marker in markers]
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        paths = [f"{self.path}/{part.name}" for part in parts]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return self._merge(rows) if len(parts) > 1 else rows
+
+    def _write(self, rows: DataFrame, part: _Part) -> _Part:
+        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(f"{self.path}/{part.name}")
+        return part
+
+
+def _batch_label(batch: str) -> str:
+    return f"batch-{checked_name(batch)}"
 
-    @staticmethod
-    def _current(parts: list[str]) -> list[str]:
-        bases = [index for index, part in enumerate(parts) if _label(part) == _BASE]
-        return parts[max(bases, default=0) :]
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
-        writer.parquet(f"{self.path}/{self.version() + 1:0{_DIGITS}d}-{label}")
+def _version(parts: Sequence[_Part]) -> int:
+    return max((part.last for part in parts), default=0)
 
 
-def _label(part: str) -> str:
-    return part.partition("-")[2]
+def _current(parts: Sequence[_Part]) -> list[_Part]:
+    """The parts that no other includes, oldest first."""
+    current: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not current or part.first > current[-1].last:
+            current.append(part)
+    return current

@@ -17,6 +17,9 @@ from cardsift.sources.filesystem import Folder, escape_glob
 
 ReaderOptions = Mapping[str, str | bool | int]
 
+# By default a file stream skips any file that is dated a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _CSV_OPTIONS = {"header": True, "escape": '"', "recursiveFileLookup": True}
 _PART_FILE = r"/part-[0-9]{5}[^/]*\z"
 
@@ -61,9 +64,9 @@ def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def delivery_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of the deliveries below ``path``, sorted."""
-    return sorted(row.object_key for row in list_deliveries(spark, path).collect())
+def file_names(files: DataFrame, column: str = "source_file") -> list[str]:
+    """The sorted names in a table with one row per file, as Spark's readers need them."""
+    return sorted(row[column] for row in files.select(column).collect())
 
 
 def read_csv(
@@ -88,7 +91,8 @@ def read_csv(
 def watch_csv(spark: SparkSession, path: str, options: ReaderOptions | None = None) -> DataFrame:
     """The rows of ``read_csv`` as a stream of the deliveries that are moved into ``path``."""
     folder = Folder(spark, path)
-    reader = spark.readStream.schema(RAW).options(**{**_CSV_OPTIONS, **(options or {})})
+    settings = {**_CSV_OPTIONS, **ANY_FILE_AGE, **(options or {})}
+    reader = spark.readStream.schema(RAW).options(**settings)
     return reader.csv(folder.path).withColumn("source_file", delivery_name(_relative_path(folder)))
 
 

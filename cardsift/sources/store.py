@@ -9,19 +9,19 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.schema import CLEANED, as_struct
-from cardsift.sources.filesystem import Folder
-
-# Writer option that makes Spark leave a _SUCCESS file, whatever the cluster's default is.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+from cardsift.sources.filesystem import MARK_SUCCESS, Folder, checked_name
 
 _FULL_LOAD_SOURCES = "_loads/sources.json"
 _APPENDED_FILE_PREFIX = "load-"
+# An object store moves a file by copying it, so many moves are kept under way.
+_PARALLEL_MOVES = 16
 
 
 def load_name(source_files: Sequence[str]) -> str:
@@ -57,16 +57,40 @@ class PartitionedStore:
         """The partition values as their folders spell them, sorted."""
         return [name.partition("=")[2] for name in self._folder.glob(f"{self._partition_by}=*")]
 
-    def replace(self, rows: DataFrame, source_files: Sequence[str] | None = None) -> None:
-        """Make ``rows`` the whole content, forgetting earlier loads."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, the *full load*, the whole content and forget earlier loads.
+
+        A folder that holds anything but such a store is refused, so a mistaken path costs no data.
+        """
+        own_entries = (f"{self._partition_by}=", "_", ".")
+        foreign = [name for name in self._folder.glob("*") if not name.startswith(own_entries)]
+        if foreign:
+            raise ValueError(f"{self.path} is not a store to replace: it holds {foreign[0]!r}")
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
-        if source_files is not None:
-            self._record_sources(_FULL_LOAD_SOURCES, source_files)
+
+    def record_full_load(self, source_files: Sequence[str]) -> None:
+        """Note which raw files the content came from, apart from appended loads."""
+        self._record_sources(_FULL_LOAD_SOURCES, source_files)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def rebuild_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Replace the full load's share of ``partitions``, keeping what was appended to them.
+
+        The appended files wait in their load's folder meanwhile. After a stop, ``finish_loads``
+        brings them back.
+        """
+        for value in partitions:
+            partition = f"{self._partition_by}={value}"
+            prefix = f"{partition}/{_APPENDED_FILE_PREFIX}"
+            for name in self._folder.glob(f"{prefix}*"):
+                load, _, number = name.removeprefix(prefix).rpartition("-part-")
+                self._folder.move(name, f"_loads/{load}/rows/{partition}/part-{number}")
+        self.replace_partitions(rows)
+        self.finish_loads()
+
     def append(self, rows: DataFrame, load: str, source_files: Sequence[str] = ()) -> None:
         """Add ``rows`` once under the name ``load``; calling again only finishes that load.
 
@@ -74,7 +98,7 @@ class PartitionedStore:
         Its files are then moved into the partitions. A stop before the marker leaves the store as
         it was, and a stop after it is completed by moving the files that are left.
         """
-        if not self.has_load(load):
+        if not self.has_load(checked_name(load)):
             if source_files:
                 self._record_sources(f"_loads/{load}/sources.json", source_files)
             writer = self._writer(rows).option("partitionOverwriteMode", "static")
@@ -95,12 +119,23 @@ class PartitionedStore:
         """Whether ``source_files`` accounts for the whole content, not just for appended loads."""
         return self._folder.exists(_FULL_LOAD_SOURCES)
 
+    def full_load_files(self) -> DataFrame:
+        """One ``source_file`` row for each raw file of the full load."""
+        return self._read_sources(self._folder.glob(_FULL_LOAD_SOURCES))
+
     def source_files(self) -> DataFrame:
         """One ``source_file`` row for each raw file that a committed load has recorded."""
         committed = self._committed_loads()
         records = self._folder.glob("_loads/*/sources.json")
         records = [name for name in records if name.split("/")[1] in committed]
-        records += self._folder.glob(_FULL_LOAD_SOURCES)
+        return self._read_sources(records + self._folder.glob(_FULL_LOAD_SOURCES))
+
+    def unseen_files(self, listing: DataFrame) -> DataFrame:
+        """One ``source_file`` row for each ``object_key`` that no load has recorded."""
+        listed = listing.select(F.col("object_key").alias("source_file"))
+        return listed.join(self.source_files(), "source_file", "left_anti")
+
+    def _read_sources(self, records: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in records]
         return self._spark.read.schema("source_file string").json(paths)
 
@@ -112,10 +147,13 @@ class PartitionedStore:
         self._folder.write_text(name, "".join(lines))
 
     def _publish(self, staged_files: Sequence[str]) -> None:
-        for staged in staged_files:
+        def move_into_place(staged: str) -> None:
             _, load, _, partition, file_name = staged.split("/")
             self._folder.move(staged, f"{partition}/{_APPENDED_FILE_PREFIX}{load}-{file_name}")
 
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move_into_place, staged_files))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing merges small partitions and splits large ones, so files come out evenly sized
         # and a month with a third of the rows is still written by many tasks.

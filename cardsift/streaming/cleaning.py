@@ -24,10 +24,11 @@ def start_decoding(
     messages: DataFrame, decoded: Sink, dead_letters: Sink, run: StreamRun
 ) -> StreamingQuery:
     """Write every message's status and typed fields, and broken messages whole as dead letters."""
+    is_broken = F.col("status") != OK
 
     def deliver(rows: DataFrame, batch: str) -> None:
         typed = rows.select("message_id", "status", *UNLABELED_FIELDS)
-        broken = rows.where(F.col("status") != OK).select(*messages.columns, "status")
+        broken = rows.where(is_broken).select(*messages.columns, "status")
         with cached(rows):
             concurrently(
                 rows.sparkSession,
@@ -35,7 +36,8 @@ def start_decoding(
                 lambda: dead_letters.write(broken, batch),
             )
 
-    return run.start(decode_requests(messages), deliver)
+    kept_payload = F.when(is_broken, F.col("payload"))
+    return run.start(decode_requests(messages).withColumn("payload", kept_payload), deliver)
 
 
 def first_requests(messages: DataFrame, run: StreamRun) -> DataFrame:
@@ -80,7 +82,7 @@ def start_file_cleaning(
 
     def deliver(raw: DataFrame, batch: str) -> None:
         history = Statistics.load(raw.sparkSession, statistics_path)
-        cleaned = with_month_partition(clean_batch(raw, history, by=["source_file"]))
+        cleaned = clean_batch(raw, history, by=["source_file"])
         PartitionedStore(raw.sparkSession, output_path).append(cleaned, batch)
 
     return run.start(watch_csv(spark, landing_path, csv_options), deliver)

@@ -5,20 +5,21 @@ Kafka needs Spark's Kafka connector on the class path.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.sources.raw_files import ReaderOptions
+from cardsift.sources.raw_files import ANY_FILE_AGE, ReaderOptions
 from cardsift.sources.store import PartitionedStore
 from cardsift.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, which bounds what one key can put on one task.
 BATCH_LIMIT = {"maxBytesPerTrigger": 2**30}
 
+_KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
 
 
@@ -30,8 +31,8 @@ def file_stream(
     options: ReaderOptions | None = None,
 ) -> DataFrame:
     """The files that appear at ``path``, with the schema of one of the service's tables."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**(options or BATCH_LIMIT))
-    return reader.load(path, file_format)
+    settings = {**ANY_FILE_AGE, **(options or BATCH_LIMIT)}
+    return spark.readStream.schema(SCHEMAS[table]).options(**settings).load(path, file_format)
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -110,3 +111,24 @@ class KafkaSink:
         """Send the batch."""
         settings = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}
         self.records(rows).write.format("kafka").options(**settings).save()
+
+
+def _servers_and_topic(address: str) -> tuple[str, str]:
+    servers, _, topic = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not topic:
+        raise ValueError(f"expected {_KAFKA_SCHEME}SERVERS/TOPIC, not {address!r}")
+    return servers, topic
+
+
+def open_messages(spark: SparkSession, address: str) -> DataFrame:
+    """The stream of broker messages at ``kafka://SERVERS/TOPIC`` or in a folder of Parquet files."""
+    if address.startswith(_KAFKA_SCHEME):
+        return kafka_messages(spark, *_servers_and_topic(address))
+    return file_stream(spark, address, "broker_messages")
+
+
+def open_sink(address: str, key: str, folder_sink: Callable[[str], Sink] = TableSink) -> Sink:
+    """The topic at ``kafka://SERVERS/TOPIC`` with records under ``key``, or else a folder."""
+    if address.startswith(_KAFKA_SCHEME):
+        return KafkaSink(*_servers_and_topic(address), key)
+    return folder_sink(address)
