@@ -24,10 +24,9 @@ def parse_integer(text: str, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits that fit ``data_type``; anything else is null."""
     number = f"try_cast({text} AS {data_type})"
     # A number with as many digits as its text has bytes leaves no room for anything else.
-    is_plain = f"{_starts_with_nonzero_digit(text)} AND {number} >= pow(10, octet_length({text}) - 1)"
-    return F.expr(
-        f"CASE WHEN {text} = '0' OR {is_plain} OR {text} RLIKE r'{_INTEGER}' THEN {number} END"
-    )
+    is_all_digits = f"{number} > pow(10, octet_length({text}) - 1)"
+    is_plain = f"{text} = '0' OR {_starts_with_nonzero_digit(text)} AND {is_all_digits}"
+    return F.expr(f"if({is_plain} OR {text} RLIKE r'{_INTEGER}', {number}, NULL)")
 
 
 def parse_amount(text: str) -> Column:

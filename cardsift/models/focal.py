@@ -21,6 +21,8 @@ from cardsift.sources.scratch import materialize, scratch_scope
 MAX_STEPS = 200
 # The search ends when a step promises less than this share of the loss.
 TOLERANCE = 1e-8
+# Classes that a line separates have no minimum, only a loss that shrinks for ever.
+NEGLIGIBLE_LOSS = 1e-12
 
 
 @dataclass(frozen=True)
@@ -88,12 +90,16 @@ def _descent(at: _Slope) -> np.ndarray:
     return -vectors @ (vectors.T @ at.gradient / values)
 
 
+def _is_worth_taking(step: np.ndarray, at: _Slope) -> bool:
+    return at.loss > NEGLIGIBLE_LOSS and -step @ at.gradient > TOLERANCE * at.loss
+
+
 def _minimize(evaluate: Callable[[np.ndarray], _Slope], size: int) -> tuple[np.ndarray, float, int]:
     weights = np.zeros(size)
     here = evaluate(weights)
     step = _descent(here)
     n_steps = 0
-    while n_steps < MAX_STEPS and -step @ here.gradient > TOLERANCE * here.loss:
+    while n_steps < MAX_STEPS and _is_worth_taking(step, here):
         n_steps += 1
         there = evaluate(weights + step)
         if there.loss < here.loss:

@@ -57,7 +57,7 @@ class CustomerProfiles:
             )
             .drop("terminal_id")
         )
-        return run.start(changes, self._table.upsert, "update")
+        return run.start_upserting(changes, self._table)
 
     def read(self) -> DataFrame:
         """The current row of every customer."""
@@ -110,7 +110,7 @@ class CustomerVelocity:
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        return run.start(bursts, self._table.upsert, "update")
+        return run.start_upserting(bursts, self._table)
 
     def read(self) -> DataFrame:
         """The windows as they stand now."""

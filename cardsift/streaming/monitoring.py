@@ -51,7 +51,7 @@ class LoadMonitor:
             .withColumn("hour_start", F.col("window.start"))
             .drop("window", "second")
         )
-        return run.start(changes, self._table.upsert, "update")
+        return run.start_upserting(changes, self._table)
 
     def read(self) -> DataFrame:
         """Every hour seen so far, the open one included."""

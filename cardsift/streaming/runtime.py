@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.scratch import materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -53,7 +54,8 @@ class StreamRun:
         """Call ``handle`` with each micro-batch and its name.
 
         The name is unique across streams and stays the same when a batch is replayed after a stop,
-        which is what lets a handler write exactly once.
+        which is what lets a handler write exactly once. If the stream has state, the handler must
+        read the whole batch even on a replay: only that makes Spark commit the state.
         """
         spark = stream.sparkSession
 
@@ -67,18 +69,21 @@ class StreamRun:
         with _defaults(spark, _STATE_ON_DISK):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
 
-    def start_with_joins(
-        self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start_upserting(self, counts: DataFrame, table: KeyedTable) -> StreamingQuery:
+        """Upsert the changed rows of a streaming aggregation whose values only grow.
+
+        The table keeps the greatest value, so a replayed batch is simply written again.
+        """
+        return self.start(counts, lambda rows, _: table.upsert(rows), "update")
+
+    def start_with_joins(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Like ``start``, for a handler that joins the batch or reads it more than once.
 
         The batch is stored first and reopened in the caller's session. A stateful stream's own
         session has adaptive execution turned off, and so could not split a hot key.
         """
         spark = stream.sparkSession
-        return self.start(
-            stream, lambda rows, batch: handle(materialize(rows, spark), batch), output_mode
-        )
+        return self.start(stream, lambda rows, batch: handle(materialize(rows, spark), batch))
 
 
 @contextmanager
