@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cardsift.concurrency import concurrently
+from cardsift.sources.scratch import scratch_scope
 from cardsift.sources.tables import SCHEMAS
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+
 
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
@@ -61,9 +69,6 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
-
-
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that ``sql`` gives on the tables in ``data_dir``."""
     with connect(data_dir) as connection:
@@ -71,3 +76,29 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert frame.dtypes == list(zip(expected.columns, types)), f"{frame.dtypes} != {types}"
         assert_rows(frame, expected.fetchall())
+
+
+def assert_query_matches_sql(spark: SparkSession, query: Query, sql: str, *data_dirs: str) -> None:
+    """``query`` agrees with ``sql`` on each of the data folders, which are checked side by side."""
+
+    def check(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    with scratch_scope():
+        concurrently(spark, *(partial(check, data_dir) for data_dir in data_dirs))
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB gives for ``sql``."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def roc_auc(scores: Sequence[float], labels: Sequence[int]) -> float | None:
+    """The share of fraud and legitimate pairs that are ranked rightly, ties counting half."""
+    frauds = [score for score, label in zip(scores, labels) if label == 1]
+    legit = sorted(score for score, label in zip(scores, labels) if label == 0)
+    if not frauds or not legit:
+        return None
+    beaten = sum(bisect_left(legit, score) + bisect_right(legit, score) for score in frauds) / 2
+    return beaten / (len(frauds) * len(legit))
