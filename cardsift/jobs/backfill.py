@@ -14,9 +14,10 @@ from cardsift.functions.filenames import file_month
 from cardsift.operators.impute import fill_from_history
 from cardsift.operators.prepare import repair_times, training_rows, with_month_partition
 from cardsift.operators.statistics import Statistics
+from cardsift.sources.manifests import load_name
 from cardsift.sources.raw_files import ReaderOptions, file_names, list_deliveries, read_csv
 from cardsift.sources.scratch import materialize, save_table, scratch_scope
-from cardsift.sources.store import PartitionedStore, load_name
+from cardsift.sources.store import PartitionedStore
 
 log = logging.getLogger(__name__)
 

@@ -58,7 +58,7 @@ class LiveStatistics:
 
     def has_learned(self, batch: str) -> bool:
         """Whether a batch of this name has been counted."""
-        return self._counts.has_batch(batch)
+        return batch in self._counts.batches()
 
     def statistics_for(self, rows: DataFrame) -> Statistics:
         """The current median amount and usual terminal of the customers that occur in ``rows``."""

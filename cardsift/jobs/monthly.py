@@ -14,6 +14,7 @@ from cardsift.operators.impute import Batch
 from cardsift.operators.prepare import with_month_partition
 from cardsift.operators.statistics import Statistics
 from cardsift.schema import FIELDS
+from cardsift.sources.manifests import load_name
 from cardsift.sources.raw_files import (
     ReaderOptions,
     file_names,
@@ -22,7 +23,7 @@ from cardsift.sources.raw_files import (
     read_csv,
 )
 from cardsift.sources.scratch import materialize, scratch_scope
-from cardsift.sources.store import PartitionedStore, is_appended_file, load_name
+from cardsift.sources.store import PartitionedStore, is_appended_file
 
 log = logging.getLogger(__name__)
 

@@ -9,8 +9,15 @@ from cardsift.functions.filenames import file_month
 from cardsift.functions.quantiles import QUANTILE_POINTS, quantile_points
 from cardsift.functions.validity import valid_amount
 from cardsift.operators.prepare import cast_fields, computed_once
-from cardsift.operators.statistics import leading_terminal, summary_columns, tally_columns
+from cardsift.operators.statistics import (
+    SUMMARIZED_FIELDS,
+    leading_terminal,
+    summary_columns,
+    tally_columns,
+)
+from cardsift.sources.filesystem import Folder
 from cardsift.sources.keyed_table import KeyedTable
+from cardsift.sources.manifests import load_name, read_manifests, write_manifest
 from cardsift.sources.scratch import scratch_folder, scratch_scope
 from cardsift.sources.store import PartitionedStore
 
@@ -21,6 +28,7 @@ class CustomerTallies:
     """Row counts and amount sums per customer and terminal, which merge by addition."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._manifests = Folder(spark, f"{path}/_manifests")
         self._table = KeyedTable(
             spark,
             path,
@@ -39,19 +47,21 @@ class CustomerTallies:
     def merge_by_file_month(self, raw: DataFrame) -> None:
         """Merge raw rows as one batch per file month, and one for the files without a month.
 
-        The month names the batch, so ``raw`` must hold all the files of a month or none.
+        Files that an earlier call has merged are skipped.
         """
-        staged = PartitionedStore(raw.sparkSession, scratch_folder(raw.sparkSession), "batch")
-        typed = cast_fields(raw).select(
-            "customer_id",
-            "terminal_id",
-            "tx_amount",
-            F.coalesce(file_month(), F.lit(_UNDATED)).alias("batch"),
-        )
+        month = F.coalesce(file_month(), F.lit(_UNDATED)).alias("month")
+        files = self._unmerged_files(raw).select("source_file", month).collect()
+        unmerged = raw.where(F.col("source_file").isin([file.source_file for file in files]))
+        typed = cast_fields(unmerged).select(*SUMMARIZED_FIELDS, month)
+        staged = PartitionedStore(raw.sparkSession, scratch_folder(raw.sparkSession), "month")
         staged.replace(typed)
+
         rows = staged.read(typed.schema)
-        for batch in staged.partitions():
-            self.merge(rows.where(F.col("batch") == batch), batch)
+        for label in staged.partitions():
+            names = [file.source_file for file in files if file.month == label]
+            batch = f"{label}-{load_name(names)}"
+            write_manifest(self._manifests, batch, names)
+            self.merge(rows.where(F.col("month") == label), batch)
 
     def read(self) -> DataFrame:
         """Per customer: ``n_rows``, ``average_amount`` and the usual ``terminal_id``."""
@@ -59,6 +69,12 @@ class CustomerTallies:
         customers = self._table.read().groupBy("customer_id").agg(*summary_columns())
         return customers.select("customer_id", "n_rows", "average_amount", usual)
 
+    def _unmerged_files(self, raw: DataFrame) -> DataFrame:
+        """A manifest is written before its batch, so it counts only once that is in the table."""
+        manifests = sorted(self._table.batches().intersection(self._manifests.glob("*")))
+        merged = read_manifests(raw.sparkSession, self._manifests, manifests)
+        return raw.select("source_file").distinct().exceptAll(merged)
+
 
 class AmountSummaries:
     """One small summary of the valid amounts per file month: count, sum and quantile points."""

@@ -11,6 +11,8 @@ from cardsift.jobs.monthly import clean_batch
 from cardsift.operators.statistics import Statistics
 from cardsift.operators.uploads import parse_uploads
 from cardsift.schema import FIELDS
+from cardsift.sources.filesystem import Folder
+from cardsift.sources.manifests import load_name
 from cardsift.sources.raw_files import (
     ReaderOptions,
     delivery_name,
@@ -18,8 +20,8 @@ from cardsift.sources.raw_files import (
     list_deliveries,
     read_lines,
 )
-from cardsift.sources.scratch import scratch_scope
-from cardsift.sources.store import PartitionedStore, load_name
+from cardsift.sources.scratch import save_table, scratch_scope
+from cardsift.sources.store import PartitionedStore
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +38,10 @@ def ingest_uploads(
     Files with a wrong header and malformed lines give no rows. They are written with their reason
     to a folder of this load's own below ``quarantine_path``.
     """
-    parsed = parse_uploads(read_lines(spark, upload_path, names, text_options))
-    rejected = parsed.rejected.withColumn("file_path", delivery_name("file_path"))
-    rejected.write.mode("overwrite").parquet(f"{quarantine_path}/load={load_name(names)}")
-    return parsed.rows.withColumn("file_path", delivery_name("file_path"))
+    lines = read_lines(spark, upload_path, names, text_options)
+    parsed = parse_uploads(lines, delivery_name(Folder(spark, upload_path), "file_path"))
+    save_table(parsed.rejected, f"{quarantine_path}/load={load_name(names)}")
+    return parsed.rows
 
 
 @scratch_scope()

@@ -6,27 +6,31 @@ and the cleaned store lies below ``cleaned/``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.filenames import file_month, partition_month
 from cardsift.functions.utc import UNKNOWN_MONTH
+from cardsift.operators.prepare import computed_once
 
 RAW_PREFIX = "raw/"
 CLEANED_PREFIX = "cleaned/"
 
 
+def _dated(files: DataFrame, month: Column) -> DataFrame:
+    return computed_once(files, "file_month", month).dropna(subset=["file_month"])
+
+
 def raw_files(listing: DataFrame) -> DataFrame:
     """The raw files whose name gives a month, with that ``file_month``."""
     raw = listing.where(F.col("object_key").startswith(RAW_PREFIX))
-    return raw.withColumn("file_month", file_month("object_key")).dropna(subset=["file_month"])
+    return _dated(raw, file_month("object_key"))
 
 
 def cleaned_files(listing: DataFrame) -> DataFrame:
     """The data files in month partitions, with ``file_month``. Markers and leftovers are not."""
     cleaned = listing.where(F.col("object_key").startswith(CLEANED_PREFIX))
-    month = partition_month(F.substr("object_key", F.lit(len(CLEANED_PREFIX) + 1)))
-    return cleaned.withColumn("file_month", month).dropna(subset=["file_month"])
+    return _dated(cleaned, partition_month(F.substr("object_key", F.lit(len(CLEANED_PREFIX) + 1))))
 
 
 def new_files(listing: DataFrame) -> DataFrame:

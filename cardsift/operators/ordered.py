@@ -29,26 +29,42 @@ def preceding_totals(
 
 
 def spread_preceding_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Totals
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Totals,
+    group_totals: Totals | None = None,
 ) -> DataFrame:
     """The same totals for groups of any size, provided ``order`` rarely ties.
 
     A range shuffle cuts the ordered rows into slices of even size, wherever the values cluster.
     Each slice is summed up, and gets the totals of the slices before it as one extra leading row.
     The window then runs within single slices.
+
+    ``group_totals`` cover the whole group. They ride on the leading rows, which saves a join.
     """
     ranged = rows.repartitionByRange(*keys, *order)
     # Stored, so that the summary and the rows agree on the slices even if tasks are run again.
     sliced = materialize(ranged.withColumn("slice_no", F.spark_partition_id()))
 
+    group_totals = group_totals or {}
+    wanted = {**totals, **group_totals}
     summaries = sliced.groupBy(*keys, "slice_no").agg(
-        *(total(column).alias(name) for name, (total, column) in totals.items())
+        *(total(column).alias(name) for name, (total, column) in wanted.items())
+    )
+    whole = Window.partitionBy(*keys)
+    openings = preceding_totals(summaries, keys, ["slice_no"], _in_place(totals)).withColumns(
+        {name: total(name).over(whole) for name, (total, _) in group_totals.items()}
     )
-    in_place = {name: (total, name) for name, (total, _) in totals.items()}
-    openings = preceding_totals(summaries, keys, ["slice_no"], in_place)
     members = sliced.withColumns({name: F.col(column) for name, (_, column) in totals.items()})
     together = members.withColumn("is_member", F.lit(True)).unionByName(
         openings.withColumn("is_member", F.lit(False)), allowMissingColumns=True
     )
-    scanned = preceding_totals(together, [*keys, "slice_no"], ["is_member", *order], in_place)
+    in_slice = [*keys, "slice_no"]
+    scanned = preceding_totals(together, in_slice, ["is_member", *order], _in_place(wanted))
     return scanned.where("is_member").drop("slice_no", "is_member")
+
+
+def _in_place(totals: Totals) -> Totals:
+    """The same aggregates, each applied to its own partial results."""
+    return {name: (total, name) for name, (total, _) in totals.items()}

@@ -7,14 +7,15 @@ Every function takes rows with a ``score`` from 0 to 1 and a ``label`` of 0 or 1
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.quantiles import quantile_points
+from cardsift.functions.validity import valid_amount
 from cardsift.operators.ordered import Scan, preceding_totals, spread_preceding_totals
-from cardsift.sources.scratch import materialize
-from cardsift.targets import FALSE_ALARM_PERCENT, MISSED_PER_100
+from cardsift.targets import FALSE_ALARM_PERCENT, MISSED_PER_100, MONTHLY_LOSS_LIMIT
 
 FOCAL_GAMMA = 2.0
 # The floor under a probability, which keeps the loss of a confident mistake finite.
@@ -36,6 +37,12 @@ def _steps(scored: DataFrame, keys: Sequence[str], scan: Scan) -> DataFrame:
     )
 
 
+def _steps_with_class_sizes(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The steps, each with its group's number of ``frauds`` and ``legits``."""
+    sizes = {"frauds": (F.sum, "n_fraud"), "legits": (F.sum, "n_legit")}
+    return _steps(scored, keys, partial(spread_preceding_totals, group_totals=sizes))
+
+
 def _roc_auc() -> Column:
     """An aggregate over steps. Pairs are counted in doubles, since they can outnumber 2**63."""
     frauds_ahead = F.col("tp") - F.col("n_fraud") / 2
@@ -61,6 +68,24 @@ def curve_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def rebalanced_pr_auc(scored: DataFrame, keys: Sequence[str], fraud_share: float) -> DataFrame:
+    """The observed ``pr_auc``, and what it would be if frauds made up ``fraud_share`` of the rows.
+
+    Precision rises with the share of frauds, so only the rebalanced areas can be compared between
+    periods (Siblini et al., 2020). They are null if a class is missing.
+    """
+    tp, fp, n_fraud = F.col("tp"), F.col("fp"), F.col("n_fraud")
+    hits = F.try_divide(tp, "frauds") * fraud_share
+    false_alarms = F.try_divide(fp, "legits") * (1 - fraud_share)
+    precisions = {"pr_auc": tp / (tp + fp), "rebalanced_pr_auc": hits / (hits + false_alarms)}
+    areas = [
+        F.try_divide(F.sum(precision * n_fraud), F.sum(n_fraud)).alias(name)
+        for name, precision in precisions.items()
+    ]
+    observed_share = (F.sum(n_fraud) / F.sum(n_fraud + F.col("n_legit"))).alias("fraud_share")
+    return _steps_with_class_sizes(scored, keys).groupBy(*keys).agg(observed_share, *areas)
+
+
 def approximate_roc_auc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact class counts and ROC AUC to within 0.0025, from one aggregation and no large sort.
 
@@ -90,13 +115,10 @@ def operating_points(
     If no score does, ``threshold`` is null and nothing is flagged. ``missed_ok`` says whether the
     missed frauds are within their target too.
     """
-    steps = _steps(scored, keys, spread_preceding_totals)
-    sizes = [F.sum("n_fraud").alias("frauds"), F.sum("n_legit").alias("legits")]
-    totals = materialize(steps.groupBy(*keys).agg(*sizes))
     is_within = F.col("fp") * 100 <= F.col("legits") * false_alarm_percent
     tp, fp = (F.max(F.when(is_within, F.col(name)).otherwise(0)) for name in ("tp", "fp"))
     frauds, legits = F.max("frauds"), F.max("legits")
-    groups = steps.join(totals, list(keys)).groupBy(*keys)
+    groups = _steps_with_class_sizes(scored, keys).groupBy(*keys)
     return groups.agg(
         F.min(F.when(is_within, F.col("score"))).alias("threshold"),
         tp.alias("tp"),
@@ -107,13 +129,38 @@ def operating_points(
     )
 
 
+def loss_limit_points(
+    scored: DataFrame, keys: Sequence[str], limit: float = MONTHLY_LOSS_LIMIT
+) -> DataFrame:
+    """The highest score that, as a threshold, lets no more than ``limit`` in ``tx_amount`` be lost.
+
+    ``fpr`` is the price in false alarms. Where it is not ``fpr_ok``, no score meets both targets.
+    """
+    stolen = F.sum(F.when(F.col("label") == 1, valid_amount())).alias("stolen")
+    counts = scored.groupBy(*keys, "score").agg(*_class_counts(), stolen)
+    passed = {"missed_amount": (F.sum, "stolen"), "tn": (F.sum, "n_legit")}
+    steps = spread_preceding_totals(counts, keys, ["score"], passed).fillna(0, list(passed))
+
+    def at_limit(name: str) -> Column:
+        return F.max(F.when(F.col("missed_amount") <= limit, F.col(name)))
+
+    fp = F.sum("n_legit") - at_limit("tn")
+    points = steps.groupBy(*keys).agg(
+        at_limit("score").alias("threshold"),
+        at_limit("missed_amount").alias("missed_amount"),
+        fp.alias("fp"),
+        F.coalesce(F.try_divide(fp, F.sum("n_legit")), F.lit(0.0)).alias("fpr"),
+    )
+    return points.withColumn("fpr_ok", F.col("fpr") < FALSE_ALARM_PERCENT / 100)
+
+
 def tuned_threshold(
     scored: DataFrame, false_alarm_percent: float = FALSE_ALARM_PERCENT
 ) -> float | None:
     """The threshold of ``operating_points`` for the scores of a single model."""
-    allowed = scored.where(F.col("label") == 0).count() * false_alarm_percent
-    steps = _steps(scored, [], spread_preceding_totals)
-    return steps.where(F.col("fp") * 100 <= allowed).agg(F.min("score")).first()[0]
+    only_model = scored.withColumn("model", F.lit(0))
+    point = operating_points(only_model, ["model"], false_alarm_percent).first()
+    return point.threshold if point else None
 
 
 def threshold_grid(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -43,14 +43,17 @@ def _field(name: str) -> Column:
     return text.alias(name)
 
 
-def parse_uploads(lines: DataFrame) -> ParsedUploads:
+def parse_uploads(lines: DataFrame, file_name: Column) -> ParsedUploads:
     """Split the data lines of accepted files into fields, and set aside what cannot be trusted.
 
     Empty lines and repeats of the header are skipped. Missing trailing fields are null and surplus
     ones are dropped. Every line of a refused file is rejected as ``reordered_header`` or
     ``unknown_header``, and a line with stray quotes as ``malformed_line``.
+
+    ``file_name`` gives the ``file_path`` to report. It is evaluated once per file, not per line.
     """
-    checked = lines.join(materialize(check_headers(lines)), "file_path", "left")
+    files = materialize(check_headers(lines).withColumn("file_name", file_name))
+    checked = lines.join(files, "file_path", "left").withColumn("file_path", F.col("file_name"))
     line, accepted = F.col("line_text"), F.col("accepted")
     is_data = (line != "") & (csv_text.without_byte_order_mark(line) != F.col("header"))
     well_quoted = csv_text.is_well_quoted(line)

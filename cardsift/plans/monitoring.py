@@ -10,6 +10,9 @@ from cardsift.operators.prepare import repair_times, training_rows
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import read_table
 
+# About the long-run share of frauds among labelled transactions.
+USUAL_FRAUD_SHARE = 0.04
+
 _PER_MODEL = ["model_id"]
 _PER_MODEL_AND_MONTH = ["model_id", "tx_month"]
 
@@ -63,6 +66,12 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.select("model_id", "fraud_share", "pr_auc")
 
 
+def pr_auc_monthly_rebalanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged model's average precision by month, as if the fraud share never changed."""
+    scored = _scored(spark, data_dir)
+    return ranking.rebalanced_pr_auc(scored, _PER_MODEL_AND_MONTH, USUAL_FRAUD_SHARE)
+
+
 def auc_monthly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's ROC AUC by month, from quantile sketches."""
     return ranking.approximate_roc_auc(_scored(spark, data_dir), _PER_MODEL_AND_MONTH)
@@ -78,6 +87,11 @@ def threshold_for_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.operating_points(_scored(spark, data_dir), _PER_MODEL)
 
 
+def threshold_for_loss_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and month, the most lenient threshold within the loss limit, and its false alarms."""
+    return ranking.loss_limit_points(_scored(spark, data_dir), _PER_MODEL_AND_MONTH)
+
+
 def focal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's class-weighted focal loss."""
     return ranking.focal_losses(_scored(spark, data_dir), _PER_MODEL)

@@ -92,6 +92,22 @@ PR_AUC = f"""
     )
     GROUP BY model_id"""
 
+_MONTHLY_SCORES = f"SELECT *, {sql.month_label()} AS tx_month FROM ({LABELED_SCORES})"
+
+REBALANCED_PR_AUC = f"""
+    SELECT model_id, tx_month, avg(tx_fraud) AS fraud_share,
+        avg(share_above) FILTER (tx_fraud = 1) AS pr_auc,
+        avg(0.04 * tpr / (0.04 * tpr + 0.96 * fpr)) FILTER (tx_fraud = 1) AS rebalanced_pr_auc
+    FROM (
+        SELECT *, avg(tx_fraud) OVER above AS share_above,
+            sum(tx_fraud) OVER above / nullif(sum(tx_fraud) OVER whole, 0) AS tpr,
+            sum(1 - tx_fraud) OVER above / nullif(sum(1 - tx_fraud) OVER whole, 0) AS fpr
+        FROM ({_MONTHLY_SCORES})
+        WINDOW whole AS (PARTITION BY model_id, tx_month),
+            above AS (PARTITION BY model_id, tx_month ORDER BY score DESC)
+    )
+    GROUP BY model_id, tx_month"""
+
 THRESHOLD_GRID = f"""
     SELECT model_id, threshold_pct::INT AS threshold_pct,
         count(*) FILTER (tx_fraud = 1 AND score >= threshold_pct / 100) AS tp,
@@ -117,6 +133,25 @@ OPERATING_POINTS = sql.with_steps(
         FROM judged""",
 )
 
+LOSS_LIMIT_POINTS = sql.with_steps(
+    f"""
+    SELECT model_id, tx_month, threshold, {_MISSED_AMOUNT} AS missed_amount,
+        count(*) FILTER (NOT is_fraud AND flagged) AS fp,
+        coalesce(avg(flagged::INT) FILTER (NOT is_fraud), 0) AS fpr, fpr < 0.05 AS fpr_ok
+    FROM decided GROUP BY model_id, tx_month, threshold""",
+    judged=f"""
+        SELECT *, coalesce(sum({sql.valid_amount()}) FILTER (tx_fraud = 1) OVER below, 0) AS lost
+        FROM ({_MONTHLY_SCORES})
+        WINDOW below AS (
+            PARTITION BY model_id, tx_month ORDER BY score RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
+        )""",
+    decided="""
+        SELECT *, tx_fraud = 1 AS is_fraud,
+            max(if(lost <= 500000, score, NULL)) OVER (PARTITION BY model_id, tx_month) AS threshold,
+            score >= threshold AS flagged
+        FROM judged""",
+)
+
 FOCAL_LOSSES = f"""
     SELECT model_id, count(*) AS n_rows, 1 - avg(tx_fraud) AS fraud_weight,
         avg(weight * (1 - p) ** 2 * -ln(p)) AS focal_loss

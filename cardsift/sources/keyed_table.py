@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from cardsift.sources.filesystem import MARK_SUCCESS, Folder, checked_name
 
+_BATCH = "batch-"
+
 
 class _Part(NamedTuple):
     """The folder that holds the upserts numbered ``first`` to ``last``."""
@@ -66,7 +68,7 @@ class KeyedTable:
         """
         if batch is None and self.summed:
             raise ValueError("a table with summed columns needs a name for each batch")
-        label = _batch_label(batch or uuid.uuid4().hex)
+        label = _BATCH + checked_name(batch or uuid.uuid4().hex)
         parts = self._parts()
         if any(part.label == label for part in parts):
             return
@@ -74,9 +76,10 @@ class KeyedTable:
         added = self._write(self._merge(rows), _Part(number, number, label))
         self._combine([*_current(parts), added])
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name has been merged."""
-        return any(part.label == _batch_label(batch) for part in self._parts())
+    def batches(self) -> set[str]:
+        """The names of the batches that have been merged."""
+        labels = (part.label for part in self._parts())
+        return {label.removeprefix(_BATCH) for label in labels if label.startswith(_BATCH)}
 
     def version(self) -> int:
         """The number of upserts so far."""
@@ -118,10 +121,6 @@ class KeyedTable:
         return part
 
 
-def _batch_label(batch: str) -> str:
-    return f"batch-{checked_name(batch)}"
-
-
 def _version(parts: Sequence[_Part]) -> int:
     return max((part.last for part in parts), default=0)
 

@@ -21,19 +21,19 @@ ReaderOptions = Mapping[str, str | bool | int]
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "recursiveFileLookup": True}
+_SCANNED_FILE = "_metadata.file_path"
 _PART_FILE = r"/part-[0-9]{5}[^/]*\z"
 
 
-def _relative_path(folder: Folder) -> Column:
-    """The path of the file being scanned, relative to ``folder``."""
+def _relative_path(folder: Folder, uri: str = _SCANNED_FILE) -> Column:
     # Spark reports a percent-encoded URI, in which a plus sign is not a space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.path) + 2))
+    decoded = F.expr(f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})")
+    return F.substr(decoded, F.lit(len(folder.path) + 2))
 
 
-def delivery_name(relative_path: Column | str) -> Column:
-    """The delivery that a file is, or is a part of."""
-    return F.regexp_replace(relative_path, _PART_FILE, "")
+def delivery_name(folder: Folder, uri: str = _SCANNED_FILE) -> Column:
+    """The delivery below ``folder`` that the file in the column ``uri`` is, or is a part of."""
+    return F.regexp_replace(_relative_path(folder, uri), _PART_FILE, "")
 
 
 def _paths(folder: Folder, names: Sequence[str] | None) -> list[str]:
@@ -59,7 +59,7 @@ def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Like ``list_files``, with the parts of a delivery counted as one object."""
     return (
         list_files(spark, path)
-        .groupBy(delivery_name("object_key").alias("object_key"))
+        .groupBy(F.regexp_replace("object_key", _PART_FILE, "").alias("object_key"))
         .agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
     )
 
@@ -85,7 +85,7 @@ def read_csv(
     folder = Folder(spark, path)
     reader = spark.read.schema(schema).options(**{**_CSV_OPTIONS, **(options or {})})
     rows = reader.csv(_paths(folder, names))
-    return rows.withColumn("source_file", delivery_name(_relative_path(folder)))
+    return rows.withColumn("source_file", delivery_name(folder))
 
 
 def watch_csv(spark: SparkSession, path: str, options: ReaderOptions | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def watch_csv(spark: SparkSession, path: str, options: ReaderOptions | None = No
     folder = Folder(spark, path)
     settings = {**_CSV_OPTIONS, **ANY_FILE_AGE, **(options or {})}
     reader = spark.readStream.schema(RAW).options(**settings)
-    return reader.csv(folder.path).withColumn("source_file", delivery_name(_relative_path(folder)))
+    return reader.csv(folder.path).withColumn("source_file", delivery_name(folder))
 
 
 def read_lines(
@@ -104,13 +104,13 @@ def read_lines(
 ) -> DataFrame:
     """``file_path``, ``line_no`` and ``line_text`` of every line in the named deliveries.
 
-    Large files are read in parallel splits, so ``line_no`` is not a count from 1: it is a value
-    that sorts a file's lines into their order.
+    ``file_path`` is the file's URI. Large files are read in parallel splits, so ``line_no`` is not
+    a count from 1: it is a value that sorts a file's lines into their order.
     """
     folder = Folder(spark, path)
     reader = spark.read.options(recursiveFileLookup=True, **(options or {}))
     return reader.text(_paths(folder, names)).select(
-        _relative_path(folder).alias("file_path"),
+        F.col(_SCANNED_FILE).alias("file_path"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
         F.col("value").alias("line_text"),
     )

@@ -6,8 +6,6 @@ hidden ``_loads`` folder records which raw files each load came from.
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from cardsift.schema import CLEANED, as_struct
 from cardsift.sources.filesystem import MARK_SUCCESS, Folder, checked_name
+from cardsift.sources.manifests import read_manifests, write_manifest
 
 _FULL_LOAD_SOURCES = "_loads/sources.json"
 _APPENDED_FILE_PREFIX = "load-"
@@ -24,11 +23,6 @@ _APPENDED_FILE_PREFIX = "load-"
 _PARALLEL_MOVES = 16
 
 
-def load_name(source_files: Sequence[str]) -> str:
-    """A name that is the same whenever the same files are loaded."""
-    return hashlib.sha256(json.dumps(sorted(source_files)).encode()).hexdigest()[:24]
-
-
 def is_appended_file(path: Column | str) -> Column:
     """Whether a data file was put into its store by ``PartitionedStore.append``."""
     return F.substring_index(path, "/", -1).startswith(_APPENDED_FILE_PREFIX)
@@ -70,7 +64,7 @@ class PartitionedStore:
 
     def record_full_load(self, source_files: Sequence[str]) -> None:
         """Note which raw files the content came from, apart from appended loads."""
-        self._record_sources(_FULL_LOAD_SOURCES, source_files)
+        write_manifest(self._folder, _FULL_LOAD_SOURCES, source_files)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
@@ -100,7 +94,7 @@ class PartitionedStore:
         """
         if not self.has_load(checked_name(load)):
             if source_files:
-                self._record_sources(f"_loads/{load}/sources.json", source_files)
+                write_manifest(self._folder, f"_loads/{load}/sources.json", source_files)
             writer = self._writer(rows).option("partitionOverwriteMode", "static")
             writer.options(**MARK_SUCCESS).parquet(f"{self.path}/_loads/{load}/rows")
         self._publish(self._folder.glob(f"_loads/{load}/rows/*=*/*.parquet"))
@@ -121,31 +115,24 @@ class PartitionedStore:
 
     def full_load_files(self) -> DataFrame:
         """One ``source_file`` row for each raw file of the full load."""
-        return self._read_sources(self._folder.glob(_FULL_LOAD_SOURCES))
+        return read_manifests(self._spark, self._folder, self._folder.glob(_FULL_LOAD_SOURCES))
 
     def source_files(self) -> DataFrame:
         """One ``source_file`` row for each raw file that a committed load has recorded."""
         committed = self._committed_loads()
         records = self._folder.glob("_loads/*/sources.json")
         records = [name for name in records if name.split("/")[1] in committed]
-        return self._read_sources(records + self._folder.glob(_FULL_LOAD_SOURCES))
+        records += self._folder.glob(_FULL_LOAD_SOURCES)
+        return read_manifests(self._spark, self._folder, records)
 
     def unseen_files(self, listing: DataFrame) -> DataFrame:
         """One ``source_file`` row for each ``object_key`` that no load has recorded."""
         listed = listing.select(F.col("object_key").alias("source_file"))
         return listed.join(self.source_files(), "source_file", "left_anti")
 
-    def _read_sources(self, records: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in records]
-        return self._spark.read.schema("source_file string").json(paths)
-
     def _committed_loads(self) -> set[str]:
         return {name.split("/")[1] for name in self._folder.glob("_loads/*/rows/_SUCCESS")}
 
-    def _record_sources(self, name: str, source_files: Sequence[str]) -> None:
-        lines = (json.dumps({"source_file": source_file}) + "\n" for source_file in source_files)
-        self._folder.write_text(name, "".join(lines))
-
     def _publish(self, staged_files: Sequence[str]) -> None:
         def move_into_place(staged: str) -> None:
             _, load, _, partition, file_name = staged.split("/")

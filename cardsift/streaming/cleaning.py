@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.concurrency import concurrently
+from cardsift.functions import utc
 from cardsift.jobs.monthly import clean_batch
 from cardsift.operators.impute import fill_from_history
 from cardsift.operators.messages import OK, decode_requests
@@ -17,7 +18,7 @@ from cardsift.sources.raw_files import ReaderOptions, watch_csv
 from cardsift.sources.scratch import cached
 from cardsift.sources.store import PartitionedStore
 from cardsift.streaming.endpoints import Sink
-from cardsift.streaming.runtime import StreamRun
+from cardsift.streaming.runtime import StreamRun, thin_copies
 
 
 def start_decoding(
@@ -43,11 +44,12 @@ def start_decoding(
 def first_requests(messages: DataFrame, run: StreamRun) -> DataFrame:
     """The seven typed fields of each readable request, unless the same seven have come before."""
     fields = list(UNLABELED_FIELDS)
-    decoded = decode_requests(run.watermarked(messages, "appended_at"))
-    requests = decoded.where(F.col("status") == OK).select("appended_at", *fields)
-    if run.horizon:
-        return requests.dropDuplicatesWithinWatermark(fields).select(*fields)
-    return requests.select(*fields).dropDuplicates()
+    requests = decode_requests(messages).where(F.col("status") == OK)
+    if not run.horizon:
+        return thin_copies(requests.select(*fields)).dropDuplicates()
+    # Whole seconds make the retries of a storm equal in every column.
+    timed = thin_copies(requests.select(*fields, utc.floor_to("appended_at", 1).alias("second")))
+    return run.watermarked(timed, "second").dropDuplicatesWithinWatermark(fields).select(*fields)
 
 
 def start_request_cleaning(

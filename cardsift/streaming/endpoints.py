@@ -12,9 +12,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.sources.filesystem import Folder
 from cardsift.sources.raw_files import ANY_FILE_AGE, ReaderOptions
 from cardsift.sources.store import PartitionedStore
-from cardsift.sources.tables import SCHEMAS
+from cardsift.sources.tables import SCHEMAS, table_path
 
 # A backlog is worked off in batches of this size, which bounds what one key can put on one task.
 BATCH_LIMIT = {"maxBytesPerTrigger": 2**30}
@@ -37,6 +38,8 @@ def file_stream(
 
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the service's tables as a stream."""
+    if not Folder(spark, table_path(data_dir, table)).exists():
+        raise FileNotFoundError(table_path(data_dir, table))
     # As a pattern, the path may name a single file as well as a folder.
     return file_stream(spark, f"{data_dir}/{{{table}.parquet}}", table)
 

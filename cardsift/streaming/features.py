@@ -13,12 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsift.functions.validity import is_valid_terminal, valid_amount, valid_terminal
 from cardsift.operators.statistics import leading_terminal, terminal_standing
 from cardsift.sources.keyed_table import KeyedTable
-from cardsift.streaming.runtime import StreamRun
+from cardsift.streaming.runtime import StreamRun, thin_copies
 
 VELOCITY_WINDOW = "1 hour"
 VELOCITY_SLIDE = "30 minutes"
 MIN_BURST = 2
 
+_PURCHASE = ("transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount")
+
 
 class CustomerProfiles:
     """Each customer's transaction count, mean amount, usual terminal and latest transaction."""
@@ -45,7 +47,7 @@ class CustomerProfiles:
         levels = F.explode(F.array_union(whole_customer, F.array(valid_terminal())))
         latest = F.when(F.col("tx_datetime").isNotNull(), F.struct("tx_datetime", "transaction_id"))
         totals = F.struct(F.count("*").alias("n_tx"), F.avg(valid_amount()).alias("average_amount"))
-        known = feed.where(F.col("customer_id").isNotNull())
+        known = feed.select(*_PURCHASE, "received_at").where(F.col("customer_id").isNotNull())
         changes = (
             run.without_copies(known, "transaction_id", "received_at")
             .withColumn("terminal_id", levels)
@@ -88,7 +90,8 @@ class CustomerVelocity:
         Terminals are counted by their first appearance in a window. Each is a state entry of its
         own, where a set per window would grow without bound.
         """
-        placed = run.watermarked(feed.dropna(subset=["customer_id", "tx_datetime"]), "tx_datetime")
+        known = feed.select(*_PURCHASE).dropna(subset=["customer_id", "tx_datetime"])
+        placed = run.watermarked(thin_copies(known), "tx_datetime")
         window = F.window("tx_datetime", VELOCITY_WINDOW, VELOCITY_SLIDE).alias("window")
         purchases = placed.dropDuplicates(["transaction_id", "tx_datetime"]).select(
             "customer_id", window, "transaction_id", valid_amount().alias("tx_amount")

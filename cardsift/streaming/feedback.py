@@ -18,6 +18,8 @@ from cardsift.targets import MONTHLY_LOSS_LIMIT
 
 REPORT_PERIOD_DAYS = 30
 
+_EXAMPLE_FIELDS = ("customer_id", "tx_amount", "tx_fraud")
+
 
 def start_feedback_matching(
     feed: DataFrame, reports: DataFrame, examples: Sink, run: StreamRun, shards: int = 1
@@ -29,13 +31,11 @@ def start_feedback_matching(
     tasks as well, raise ``shards``: reports are salted into that many, and each transaction waits
     in all of them, at the price of that many times the state.
     """
-    transactions = run.without_copies(feed, "transaction_id", "received_at").select(
-        F.col("transaction_id").alias("waiting_id"),
-        F.explode(F.lit(list(range(shards)))).alias("waiting_shard"),
-        "received_at",
-        "customer_id",
-        "tx_amount",
-        "tx_fraud",
+    needed = feed.select("transaction_id", "received_at", *_EXAMPLE_FIELDS)
+    transactions = (
+        run.without_copies(needed, "transaction_id", "received_at")
+        .withColumnRenamed("transaction_id", "waiting_id")
+        .withColumn("waiting_shard", F.explode(F.lit(list(range(shards)))))
     )
     verdicts = run.without_copies(decisive_reports(reports), "feedback_id", "reported_at")
     shard = F.pmod(F.hash("feedback_id"), F.lit(shards))
@@ -46,8 +46,7 @@ def start_feedback_matching(
         & F.col("reported_at").between(F.col("received_at"), period_end)
     )
     matches = verdicts.withColumn("shard", shard).join(transactions, is_match)
-    columns = [*verdicts.columns, "customer_id", "tx_amount", "tx_fraud"]
-    return run.start(matches.select(*columns), examples.write)
+    return run.start(matches.select(*verdicts.columns, *_EXAMPLE_FIELDS), examples.write)
 
 
 class ReportedLosses:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,21 @@ _STATE_ON_DISK = {
 }
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop the exact repeats that lie near each other, without a shuffle or state.
+
+    Unlike in a batch, Spark's streaming deduplication does not pre-aggregate, so a storm of retries
+    would all go to one task. After this step, that task gets one row per Arrow batch.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """The settings that all streaming jobs share.
@@ -46,7 +62,7 @@ class StreamRun:
 
     def without_copies(self, stream: DataFrame, key: str, event_time: str) -> DataFrame:
         """``stream`` without exact repeats of a row, which share its key and its time."""
-        return self.watermarked(stream, event_time).dropDuplicates([key, event_time])
+        return self.watermarked(thin_copies(stream), event_time).dropDuplicates([key, event_time])
 
     def start(
         self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"

@@ -12,6 +12,7 @@ from cardsift.operators.statistics import customer_summaries
 from cardsift.operators.trailing import Span, TrailingSums
 from cardsift.plans import features_sql, monitoring, monitoring_sql
 from cardsift.sources.tables import read_table
+from cardsift.streaming.runtime import thin_copies
 from tests.compare import assert_matches_sql, assert_rows, tuples
 
 
@@ -44,6 +45,16 @@ def test_running_totals_carry_over_between_slices(spark):
     assert_rows(totals.select("id", "before"), expected)
 
 
+def test_a_storm_of_copies_is_thinned_and_nothing_else_is_lost(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS number", "float('nan') AS amount"
+    )
+    counts = thin_copies(rows).agg(F.count_distinct("number"), F.count_if(F.isnull("number")))
+    [(n_others, n_copies)] = tuples(counts)
+    assert n_others == 20_000
+    assert 1 <= n_copies <= 4
+
+
 def test_statistics_of_hot_customers(spark, odd_dir):
     rows = statistics_input(read_table(spark, odd_dir, "tx_history"))
     assert_rows(customer_summaries(rows, heavy_rows=2), tuples(customer_summaries(rows)))

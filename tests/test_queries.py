@@ -64,8 +64,10 @@ SQL_OF = {
     monitoring.recall_by_scenario: monitoring_sql.SCENARIO_RECALL,
     monitoring.roc_auc: monitoring_sql.ROC_AUC,
     monitoring.pr_auc: monitoring_sql.PR_AUC,
+    monitoring.pr_auc_monthly_rebalanced: monitoring_sql.REBALANCED_PR_AUC,
     monitoring.threshold_curve: monitoring_sql.THRESHOLD_GRID,
     monitoring.threshold_for_targets: monitoring_sql.OPERATING_POINTS,
+    monitoring.threshold_for_loss_limit: monitoring_sql.LOSS_LIMIT_POINTS,
     monitoring.focal_loss: monitoring_sql.FOCAL_LOSSES,
     monitoring.peak_load_daily: monitoring_sql.DAILY_PEAKS,
     models.score_arrivals: models_sql.SCORED_ARRIVALS,

@@ -112,13 +112,16 @@ def test_latest_versions_do_not_depend_on_the_order_of_deliveries(spark, odd_dir
     assert_rows(versions.read().groupBy().sum("n_rows"), [(n_delivered - n_set_aside,)])
 
 
-def test_a_month_that_is_merged_twice_counts_once(spark, tmp_path):
-    january = [raw_row(1, tx_amount=2), raw_row(2, tx_amount=0, source_file="undated.csv")]
-    february = [raw_row(3, tx_amount=4, terminal_id=6, source_file="2023-02.csv")]
+def test_tallies_count_each_file_once_and_take_late_files(spark, tmp_path):
+    first = [raw_row(1, tx_amount=2), raw_row(2, tx_amount=0, source_file="undated.csv")]
+    later = [
+        raw_row(3, tx_amount=4, terminal_id=6, source_file="2023-02.csv"),
+        raw_row(4, tx_amount=9, source_file="2023-01_late.csv"),
+    ]
     tallies = CustomerTallies(spark, str(tmp_path))
-    tallies.merge_by_file_month(table(spark, "tx_arrivals", january))
-    tallies.merge_by_file_month(table(spark, "tx_arrivals", january + february))
-    assert_rows(tallies.read(), [(1, 3, 3.0, 5)])
+    for rows in (first, first + later, later):
+        tallies.merge_by_file_month(table(spark, "tx_arrivals", rows))
+    assert_rows(tallies.read(), [(1, 4, 5.0, 5)])
 
 
 def test_saving_a_summary_replaces_only_its_own_month(spark, tmp_path):
