@@ -153,13 +153,13 @@ def build_parser() -> ArgumentParser:
         return added
 
     train = command("train", _train, "raw store statistics", csv)
-    train.add_argument("--strict", action="store_true", help="recover all times, never fill with -1")
+    train.add_argument("--strict", action="store_true", help="carry fully, never fill with -1")
     train.add_argument("--approximate", action="store_true", help="take medians from sketches")
     train.add_argument("--unlabeled", action="store_true", help="the files have no label columns")
     train.add_argument("--quarantine", help="move rows with unrepairable times here")
 
     monthly = command("monthly", _monthly, "raw store statistics", csv)
-    monthly.add_argument("--include-late", action="store_true", help="also add late files as they are")
+    monthly.add_argument("--include-late", action="store_true", help="append late files too")
 
     command("backfill", _backfill, "raw store statistics quarantine", csv)
     command("uploads", _uploads, "raw store statistics quarantine")
@@ -173,7 +173,7 @@ def build_parser() -> ArgumentParser:
 
     locations = "source sink statistics models features log checkpoint"
     answer = command("answer-requests", _answer_requests, locations, stream)
-    answer.add_argument("--salt-file", required=True, type=Path, help="holds the tokens' secret salt")
+    answer.add_argument("--salt-file", required=True, type=Path, help="holds the secret salt")
 
     query = command("query", _query, "")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")

@@ -39,7 +39,8 @@ class WrittenTime:
         """UTC midnight plus the clock reading, however large: ``23:59:60`` is the next midnight."""
         hours, minutes, seconds = self._clock
         midnight = f"unix_date({self._date}) * 86400L"
-        return F.expr(f"timestamp_seconds({midnight} + {hours} * 3600 + {minutes} * 60 + {seconds})")
+        clock = f"{hours} * 3600 + {minutes} * 60 + {seconds}"
+        return F.expr(f"timestamp_seconds({midnight} + {clock})")
 
     def single_carry(self) -> Column:
         """The same instant, but only where one carry per part, hours first, settles the clock.
@@ -49,5 +50,7 @@ class WrittenTime:
         """
         hours, minutes, seconds = self._clock
         overflows_once = f"{hours} < 48 AND {minutes} < 120 AND {seconds} < 120"
-        carries_fit = f"{hours} % 24 + {minutes} DIV 60 < 24 AND {minutes} % 60 + {seconds} DIV 60 < 60"
-        return F.when(F.expr(f"{overflows_once} AND {carries_fit}"), self.full_carry())
+        hours_fit = f"{hours} % 24 + {minutes} DIV 60 < 24"
+        minutes_fit = f"{minutes} % 60 + {seconds} DIV 60 < 60"
+        is_settled = F.expr(f"{overflows_once} AND {hours_fit} AND {minutes_fit}")
+        return F.when(is_settled, self.full_carry())

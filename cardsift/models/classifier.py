@@ -29,7 +29,7 @@ _ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class Candidate:
-    """One of ``KINDS`` with its settings: those of the Spark ML estimator, or the focal ``gamma``."""
+    """One of ``KINDS``, with settings for its Spark ML estimator or the focal ``gamma``."""
 
     kind: str
     settings: Mapping[str, object] = field(default_factory=dict)

@@ -64,7 +64,7 @@ def _objective(
     sums = [
         F.sum("loss"),
         F.array(*(F.expr(f"sum(slope * sign * {value})") for value in inputs)),
-        F.array(*(F.expr(f"sum(bend * {inputs[row]} * {inputs[col]})") for row, col in zip(*upper))),
+        F.array(*(F.expr(f"sum(bend * {inputs[i]} * {inputs[j]})") for i, j in zip(*upper))),
     ]
 
     def evaluate(weights: np.ndarray) -> _Slope:

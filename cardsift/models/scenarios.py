@@ -36,7 +36,8 @@ def predict_scenarios(raw: DataFrame, test_from: date, path: str) -> DataFrame:
     frauds = examples.where(has_scenario)
     earlier, later = frauds.where(before(test_from)), frauds.where(~before(test_from))
     if n_earlier := earlier.count():
-        model = fit_scenario_model(with_vector(in_fixed_order(earlier, n_earlier), HISTORY_FEATURES))
+        training = with_vector(in_fixed_order(earlier, n_earlier), HISTORY_FEATURES)
+        model = fit_scenario_model(training)
         model.write().overwrite().save(f"{path}/classifier")
         named = model.transform(with_vector(later, HISTORY_FEATURES))
     else:

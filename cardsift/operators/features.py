@@ -97,12 +97,11 @@ def terminal_risk(feed: DataFrame, heavy_rows: int = FRAME_ROWS) -> DataFrame:
         values, "terminal_id", is_valid_terminal(), _RISK.framed, _RISK.spread, heavy_rows
     )
     empty_window = F.when(F.col("terminal_id").isNotNull(), 0)
-    spans = _RISK.spans
-    return sums.select(
-        "transaction_id",
-        *(F.coalesce(f"labeled_{span}", empty_window).alias(f"n_{span}") for span in spans),
-        *(F.try_divide(f"frauds_{span}", f"labeled_{span}").alias(f"risk_{span}") for span in spans),
-    )
+    counts = {f"n_{span}": F.coalesce(f"labeled_{span}", empty_window) for span in _RISK.spans}
+    risks = {
+        f"risk_{span}": F.try_divide(f"frauds_{span}", f"labeled_{span}") for span in _RISK.spans
+    }
+    return sums.withColumns(counts | risks).select("transaction_id", *counts, *risks)
 
 
 def daily_terminal_record(rows: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def _with_guessed_amount(unpriced: DataFrame, rows: DataFrame) -> DataFrame:
 
     def victims_medians() -> DataFrame:
         victims = materialize(unpriced.select("customer_id").distinct())
-        purchases = rows.select("customer_id", "tx_amount").join(victims, "customer_id", "left_semi")
+        amounts = rows.select("customer_id", "tx_amount")
+        purchases = amounts.join(victims, "customer_id", "left_semi")
         return materialize(median_amounts(materialize(purchases), ["customer_id"]))
 
     own, overall = concurrently(

@@ -1,8 +1,8 @@
 """Totals over all the rows that precede a row in its group's order.
 
 ``totals`` maps each new column to an aggregate and the column it reads. The aggregate must be one
-that can be applied to its own partial results: ``sum``, ``min`` or ``max``. A group's first row gets
-nulls. Keys must not be null.
+that can be applied to its own partial results: ``sum``, ``min`` or ``max``. A group's first row
+gets nulls. Keys must not be null.
 """
 
 from __future__ import annotations

@@ -43,7 +43,7 @@ def _drop_reason(typed: dict[str, Column]) -> Column:
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that training drops or cannot place in a month, as their original text.
 
-    ``reason`` names the first missing field, or is ``bad_time``; only the latter is not ``dropped``.
+    ``reason`` names the first missing field, or is ``bad_time``, whose rows are not ``dropped``.
     """
     typed = {name: parse_field(name) for name in _DROP_REASONS}
     reason = F.coalesce(_drop_reason(typed), F.when(F.col("repaired").isNull(), "bad_time"))

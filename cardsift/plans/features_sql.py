@@ -90,6 +90,7 @@ POINT_IN_TIME_EXAMPLES = f"""
         valid_from, n_tx, average_amount, median_amount, usual_terminal
     FROM ({sql.TRANSACTIONS}) t
     JOIN ({CORRECTED_LABELS}) USING (transaction_id)
-    LEFT JOIN ({CUSTOMER_SNAPSHOTS}) s ON t.customer_id = s.customer_id AND valid_from <= received_at
+    LEFT JOIN ({CUSTOMER_SNAPSHOTS}) s
+        ON t.customer_id = s.customer_id AND valid_from <= received_at
     WHERE label IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY valid_from DESC) = 1"""

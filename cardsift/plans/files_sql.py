@@ -41,7 +41,8 @@ HEADER_STATUS = f"""
     SELECT file_path,
         CASE WHEN fields = {list(FIELDS)} THEN 'full'
             WHEN fields = {list(UNLABELED_FIELDS)} THEN 'unlabeled'
-            WHEN list_sort(fields) IN ({sorted(FIELDS)}, {sorted(UNLABELED_FIELDS)}) THEN 'reordered'
+            WHEN list_sort(fields) IN ({sorted(FIELDS)}, {sorted(UNLABELED_FIELDS)})
+                THEN 'reordered'
             ELSE 'unknown' END AS header_status,
         header_status IN ('full', 'unlabeled') AS accepted,
         n_lines

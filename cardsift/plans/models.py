@@ -1,4 +1,4 @@
-"""Training and scoring runs. The default dates suit a history of 2023 and a feed from spring 2024."""
+"""Training and scoring runs. The default dates suit a history of 2023 and a feed of 2024."""
 
 from __future__ import annotations
 

@@ -88,7 +88,7 @@ def threshold_for_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_for_loss_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model and month, the most lenient threshold within the loss limit, and its false alarms."""
+    """Per model and month, the most lenient threshold within the loss limit, and what it costs."""
     return ranking.loss_limit_points(_scored(spark, data_dir), _PER_MODEL_AND_MONTH)
 
 

@@ -147,7 +147,7 @@ LOSS_LIMIT_POINTS = sql.with_steps(
         )""",
     decided="""
         SELECT *, tx_fraud = 1 AS is_fraud,
-            max(if(lost <= 500000, score, NULL)) OVER (PARTITION BY model_id, tx_month) AS threshold,
+            max(score) FILTER (lost <= 500000) OVER (PARTITION BY model_id, tx_month) AS threshold,
             score >= threshold AS flagged
         FROM judged""",
 )

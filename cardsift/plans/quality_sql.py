@@ -48,7 +48,8 @@ def _cell_states(name: str) -> str:
     valid = sql.VALID_VALUE[name](value) if name in sql.VALID_VALUE else value
     return f"""
         SELECT source_file, '{name}' AS column_name,
-            CASE WHEN coalesce({name}, '') = '' THEN 'missing' WHEN {value} IS NULL THEN 'unreadable'
+            CASE WHEN coalesce({name}, '') = '' THEN 'missing'
+                WHEN {value} IS NULL THEN 'unreadable'
                 WHEN {valid} IS NULL THEN 'invalid' ELSE 'valid' END AS state
         FROM pool"""
 
@@ -117,7 +118,7 @@ NEW_ROWS = f"FROM tx_arrivals WHERE source_file IN (SELECT object_key FROM ({NEW
 def _fill_sources(field: str) -> str:
     valid = sql.VALID_VALUE[field]
     values = sql.candidates(field, BATCH_FIRST).items()
-    first_valid = " ".join(f"WHEN {valid(value)} IS NOT NULL THEN '{step}'" for step, value in values)
+    first_valid = " ".join(f"WHEN {valid(cell)} IS NOT NULL THEN '{step}'" for step, cell in values)
     return f"""
         SELECT source_file, own.customer_id, '{field}' AS column_name,
             CASE {first_valid} ELSE 'none' END AS fill_source

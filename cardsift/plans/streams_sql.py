@@ -47,7 +47,7 @@ RESPONSES = sql.with_steps(
     f"""
     SELECT message_id, transaction_id,
         sha256('{EXAMPLE_SALT}:customer:' || customer_id) AS customer_token, model_id, score,
-        CASE WHEN flagged THEN 'decline' WHEN NOT flagged THEN 'approve' ELSE 'error' END AS decision
+        CASE flagged WHEN true THEN 'decline' WHEN false THEN 'approve' ELSE 'error' END AS decision
     FROM broker_messages LEFT JOIN ({scored("requests")}) USING (message_id)""",
     **_DECODING_STEPS,
     requests=sql.repaired("(FROM decoded WHERE status = 'ok')"),
@@ -62,7 +62,8 @@ HOURLY_LOAD = sql.with_steps(
     **_DECODING_STEPS,
     counted=f"""
         SELECT *,
-            count(*) OVER (PARTITION BY partition_no, date_trunc('second', appended_at)) AS in_second
+            count(*) OVER (PARTITION BY partition_no, date_trunc('second', appended_at))
+                AS in_second
         FROM ({sql.repaired("decoded")})""",
 )
 
@@ -88,7 +89,8 @@ CUSTOMER_VELOCITY = f"""
         coalesce(sum({sql.valid_amount()}), 0) AS total_amount
     FROM (
         SELECT *,
-            time_bucket(INTERVAL 30 MINUTE, tx_datetime) - to_minutes(unnest([0, 30])) AS window_start
+            time_bucket(INTERVAL 30 MINUTE, tx_datetime) - to_minutes(unnest([0, 30]))
+                AS window_start
         FROM ({sql.TRANSACTIONS}) WHERE customer_id IS NOT NULL AND tx_datetime IS NOT NULL
     )
     GROUP BY ALL HAVING n_tx > 1"""

@@ -18,5 +18,5 @@ RECOMMENDED_SETTINGS = {
 
 
 def session_builder(app_name: str = "cardsift") -> SparkSession.Builder:
-    """A builder with ``RECOMMENDED_SETTINGS``. The master and the resources are left to the caller."""
+    """A builder with ``RECOMMENDED_SETTINGS``. Master and resources are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)

@@ -78,7 +78,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors inside the block; for short lineages, such as a micro-batch's."""
+    """Keep ``rows`` on the executors inside the block; for short lineages, like a micro-batch's."""
     rows.persist()
     try:
         yield rows

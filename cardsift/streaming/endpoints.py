@@ -124,7 +124,7 @@ def _servers_and_topic(address: str) -> tuple[str, str]:
 
 
 def open_messages(spark: SparkSession, address: str) -> DataFrame:
-    """The stream of broker messages at ``kafka://SERVERS/TOPIC`` or in a folder of Parquet files."""
+    """The stream of broker messages at ``kafka://SERVERS/TOPIC`` or in a Parquet folder."""
     if address.startswith(_KAFKA_SCHEME):
         return kafka_messages(spark, *_servers_and_topic(address))
     return file_stream(spark, address, "broker_messages")

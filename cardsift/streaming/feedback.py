@@ -1,4 +1,4 @@
-"""Streams of customer reports: fresh labelled examples, and the running total of reported losses."""
+"""Streams of customer reports: fresh labelled examples, and running totals of reported losses."""
 
 from __future__ import annotations
 
@@ -86,7 +86,7 @@ class ReportedLosses:
         return run.start(decisive_reports(reports), apply)
 
     def read(self, limit: float = MONTHLY_LOSS_LIMIT) -> DataFrame:
-        """``n_frauds``, ``n_withdrawn``, ``loss`` and ``over_limit`` of each month with a report."""
+        """``n_frauds``, ``n_withdrawn``, ``loss`` and ``over_limit`` per month with a report."""
         totals = self._totals.read().select("tx_month", "totals.*").drop("version")
         return totals.withColumn("over_limit", F.col("loss") > limit)
 

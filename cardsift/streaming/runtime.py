@@ -49,7 +49,7 @@ class StreamRun:
         interval: The time between micro-batches, such as ``"5 seconds"``. Without one, the job
             works through what has arrived and then stops.
         horizon: How late a row or its copy may come, such as ``"14 days"``. Older state is evicted
-            and later rows are dropped. Without one nothing is ever dropped, and state keeps growing.
+            and later rows are dropped. Without one nothing is dropped, and state keeps growing.
     """
 
     checkpoint_path: str

@@ -34,10 +34,11 @@ def answer_requests(
     scored = with_score(with_features(repair_times(decoded), statistics), model)
     is_ok = F.col("status") == OK
     flagged = F.when(is_ok, F.col("flagged"))
+    customer_token = token("customer_id", "customer", secret(decoded.sparkSession, salt))
     return scored.select(
         "message_id",
         "transaction_id",
-        token("customer_id", "customer", secret(decoded.sparkSession, salt)).alias("customer_token"),
+        customer_token.alias("customer_token"),
         "status",
         *FEATURES,
         *(F.when(is_ok, F.col(name)).alias(name) for name in ("model_id", "score")),
@@ -64,7 +65,8 @@ class ScoringService:
         """Answer each message, retries included, from the saved training statistics."""
 
         def serve(decoded: DataFrame, batch: str) -> None:
-            self._serve(decoded, Statistics.load(decoded.sparkSession, statistics_path), salt, batch)
+            history = Statistics.load(decoded.sparkSession, statistics_path)
+            self._serve(decoded, history, salt, batch)
 
         return run.start(decode_requests(messages).drop("payload"), serve)
 

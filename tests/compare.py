@@ -65,12 +65,13 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns, types and rows that ``sql`` gives on the tables in ``data_dir``."""
+    """The frame has the columns, types and rows that ``sql`` gives on ``data_dir``."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]

@@ -27,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Not UTC, and with summer time, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = session_builder("cardsift-tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder().master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

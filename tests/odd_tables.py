@@ -34,6 +34,7 @@ _ARRIVED_FILES = (
     *("raw/2024-18.csv", "raw/2024-03/выгрузка.csv", "raw/2023-6.csv"),
 )
 _ONLINE_START = datetime(2024, 3, 31)
+_SCORING_DELAY = timedelta(microseconds=700)
 
 
 def _sometimes(random: Random, usual: object, odd: Sequence, share: float = 0.15) -> object:
@@ -74,7 +75,9 @@ def _raw_row(random: Random, days: Sequence[str], files: Sequence[str]) -> dict:
 
 def _upload_lines(random: Random) -> list[dict]:
     headers = (
-        *(HEADER, f"\N{BYTE ORDER MARK}{HEADER.upper()}", ", ".join(f'"{name}"' for name in UNLABELED_FIELDS)),
+        HEADER,
+        "\N{BYTE ORDER MARK}" + HEADER.upper(),
+        ", ".join(f'"{name}"' for name in UNLABELED_FIELDS),
         *(",".join(reversed(FIELDS)), f"{HEADER},extra", "1,2,3", ""),
     )
     lines = [{"file_path": "up/header only.csv", "line_no": 1, "line_text": HEADER}]
@@ -82,7 +85,8 @@ def _upload_lines(random: Random) -> list[dict]:
         texts = [header]
         for _ in range(30):
             row = _raw_row(random, ["2024-04-30"], ["unused"])
-            line = ",".join(random.choice(["{}", '"{}"']).format(row[name] or "") for name in FIELDS)
+            cells = (random.choice(["{}", '"{}"']).format(row[name] or "") for name in FIELDS)
+            line = ",".join(cells)
             broken = ("", " ", header, line[:25], f"{line},more", f'{line}"', '"a""b",\\,"",c', ",")
             texts.append(_sometimes(random, line, broken, 0.4))
         lines += [
@@ -117,7 +121,8 @@ def _broker_messages(random: Random) -> list[dict]:
     for _ in range(120):
         row = _raw_row(random, ["2024-10-01"], ["unused"])
         members = {name: row[name] for name in UNLABELED_FIELDS if random.random() < 0.95}
-        members["terminal_id"] = _sometimes(random, row["terminal_id"], (4, -1, True, [4], {"a": 4}))
+        not_text = (4, -1, True, [4], {"a": 4})
+        members["terminal_id"] = _sometimes(random, row["terminal_id"], not_text)
         text = json.dumps(members)
         broken = (None, "", " ", "{}", "7", f"[{text}]", text[:-9], text + text)
         payloads.append({"payload": _sometimes(random, text, broken, 0.25)})
@@ -126,7 +131,7 @@ def _broker_messages(random: Random) -> list[dict]:
         | {
             "message_id": number,
             "partition_no": _hot_or(random, 0, 3),
-            "appended_at": datetime(2024, 10, 1, 11, 59, 58) + timedelta(seconds=random.random() * 4),
+            "appended_at": datetime(2024, 10, 1, 12) + timedelta(seconds=random.uniform(-2, 2)),
         }
         for number, message in enumerate(_with_copies(random, payloads))
     ]
@@ -158,7 +163,7 @@ def _prediction(random: Random, number: int, transaction: dict) -> dict:
         "prediction_id": number,
         "transaction_id": _sometimes(random, transaction["transaction_id"], (None, -5), 0.05),
         "model_id": random.choice((1, 1, 2, 3, 99)),
-        "scored_at": transaction["received_at"] + timedelta(microseconds=random.randrange(-1, 3) * 700),
+        "scored_at": transaction["received_at"] + random.randrange(-1, 3) * _SCORING_DELAY,
         "score": _sometimes(random, random.randrange(41) / 40, scores),
     }
 

@@ -87,7 +87,8 @@ def test_running_median(spark, data_dir):
     query = f"""
         SELECT {sql.file_month()} AS m, {AMOUNTS} FROM ({sql.typed(sql.ALL_RAW_ROWS)})
         WHERE m IS NOT NULL GROUP BY m ORDER BY m"""
-    months = {row["file_month"]: row for row in records(statistics.running_median_merge(spark, data_dir))}
+    result = statistics.running_median_merge(spark, data_dir)
+    months = {row["file_month"]: row for row in records(result)}
     so_far = []
     for month, amounts in sql_rows(query, data_dir):
         so_far = sorted(so_far + amounts)

@@ -142,7 +142,7 @@ def test_a_store_of_unknown_origin_is_judged_by_its_partitions(spark, site):
     assert run_monthly(spark, *site.paths) == ["2023-04.csv"]
 
 
-def test_a_monthly_run_that_stops_while_publishing_is_finished_by_the_next(spark, trained, monkeypatch):
+def test_a_run_that_stops_while_publishing_is_finished_by_the_next(spark, trained, monkeypatch):
     trained.land("2023-03.csv", raw_row(10, tx_datetime="2023-03-01"), raw_row(11))
     move = Folder.move
 
@@ -179,7 +179,7 @@ def test_backfill_merges_resent_rows_and_keeps_those_of_monthly_loads(spark, tra
 def test_uploads_are_validated_and_loaded_once(spark, trained):
     # The broken lines and the swapped header are made up for the test.
     files = {
-        "good.csv": [HEADER, '10,2024-04-01,1,-1,"2",,,0,0', "", HEADER, "11,2024-04-01,1", '12,"x'],
+        "ok.csv": [HEADER, '10,2024-04-01,1,-1,"2",,,0,0', "", HEADER, "11,2024-04-01,1", '12,"x'],
         "swapped.csv": [",".join(reversed(FIELDS)), "13,2024-04-01,1,9,1"],
     }
     uploads, quarantine = trained.root / "uploads", f"{trained.root}/quarantine"
@@ -192,7 +192,7 @@ def test_uploads_are_validated_and_loaded_once(spark, trained):
     added = trained.stored("terminal_id", "tx_amount").where("transaction_id >= 10")
     assert_rows(added, [(10, 5, 2.0), (11, 5, 2.0)])
     reasons = spark.read.parquet(quarantine).groupBy("file_path", "reason").count()
-    assert_rows(reasons, [("good.csv", "malformed_line", 1), ("swapped.csv", "reordered_header", 2)])
+    assert_rows(reasons, [("ok.csv", "malformed_line", 1), ("swapped.csv", "reordered_header", 2)])
 
 
 def test_the_header_of_an_upload_is_found_when_many_tasks_read_it(spark, tmp_path, configure):

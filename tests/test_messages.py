@@ -59,7 +59,9 @@ def test_decoding_agrees_with_a_strict_parser(spark, payloads):
 
 
 def test_numbers_are_typed_from_their_literal_text(spark):
-    payload = '{"transaction_id":9007199254740993,"customer_id":5.0,"terminal_id":" 7","tx_amount":1e2}'
+    payload = (
+        '{"transaction_id":9007199254740993,"customer_id":5.0,"terminal_id":" 7","tx_amount":1e2}'
+    )
     decoded = decode_requests(frame(spark, "payload string", [(payload,)]))
     fields = decoded.select("transaction_id", "customer_id", "terminal_id", "tx_amount")
     assert_rows(fields, [(9007199254740993, None, 7, 100.0)])

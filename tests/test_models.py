@@ -1,4 +1,4 @@
-"""Trained models: accuracy on later data, what they save, and that nothing leaks from the future."""
+"""Trained models: accuracy on later data, what they save, and that the future never leaks in."""
 
 import math
 from collections import Counter
@@ -115,8 +115,8 @@ def test_the_search_keeps_the_candidate_with_the_best_precision(spark, sample_di
 
 def test_the_tuned_threshold_is_the_lowest_within_the_limit(spark, sample_dir, tmp_path):
     history = read_table(spark, sample_dir, "tx_history")
-    result = experiments.train_for_targets(history, models.TUNE_FROM, models.TEST_FROM, str(tmp_path))
-    rows = records(result)
+    periods = models.TUNE_FROM, models.TEST_FROM
+    rows = records(experiments.train_for_targets(history, *periods, str(tmp_path)))
 
     def flagged_share(phase: str, label: int, threshold: float) -> float:
         chosen = [row for row in rows if (row["phase"], row["tx_fraud"]) == (phase, label)]
@@ -128,7 +128,8 @@ def test_the_tuned_threshold_is_the_lowest_within_the_limit(spark, sample_dir, t
     assert flagged_share("test", 1, threshold) > 3 * flagged_share("test", 0, threshold)
     assert FraudClassifier.load(spark, f"{tmp_path}/classifier").threshold == threshold
     recorded = spark.read.parquet(f"{tmp_path}/metrics").select("phase", "fpr")
-    assert_rows(recorded, [(phase, flagged_share(phase, 0, threshold)) for phase in ("tune", "test")])
+    false_alarms = [(phase, flagged_share(phase, 0, threshold)) for phase in ("tune", "test")]
+    assert_rows(recorded, false_alarms)
 
 
 def test_monthly_retraining_starts_from_the_frozen_model(spark, sample_dir):
@@ -136,7 +137,8 @@ def test_monthly_retraining_starts_from_the_frozen_model(spark, sample_dir):
     expected = examples_from(models.BACKTEST_FROM)
     assert_matches_sql(scored.drop("fresh_score", "frozen_score"), expected, sample_dir)
     rows = records(scored)
-    differing = {row["tx_datetime"].month for row in rows if row["fresh_score"] != row["frozen_score"]}
+    refreshed = [row for row in rows if row["fresh_score"] != row["frozen_score"]]
+    differing = {row["tx_datetime"].month for row in refreshed}
     assert differing >= {8, 9, 10, 11, 12} and 7 not in differing
     assert area(rows, "fresh_score") > area_by_amount(models.BACKTEST_FROM, sample_dir)
 
@@ -169,7 +171,8 @@ def test_no_score_depends_on_recent_labels_or_later_rows(spark, sample_dir, tmp_
         rows = records(models.classifier_search(spark, data_dir))
         return sorted(row["scores"] for row in rows if row["tx_datetime"] < datetime(2023, 10, 7))
 
-    changed_dir = write_tables(tmp_path, tx_history=map(rewritten, read_rows(sample_dir, "tx_history")))
+    history = read_rows(sample_dir, "tx_history")
+    changed_dir = write_tables(tmp_path, tx_history=map(rewritten, history))
     original, changed = concurrently(
         spark, partial(first_days, sample_dir), partial(first_days, changed_dir)
     )
@@ -191,7 +194,8 @@ def test_no_score_depends_on_recent_labels_or_later_rows(spark, sample_dir, tmp_
     ],
 )
 def test_training_copes_with_odd_and_empty_tables(spark, odd_dir, empty_dir, query):
-    odd, empty = concurrently(spark, partial(query, spark, odd_dir), partial(query, spark, empty_dir))
+    run = partial(query, spark)
+    odd, empty = concurrently(spark, partial(run, odd_dir), partial(run, empty_dir))
     assert odd.dtypes == empty.dtypes
     assert empty.dropna().isEmpty()
     rows = records(odd)

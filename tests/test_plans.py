@@ -60,7 +60,11 @@ def test_number_of_shuffles(spark, sample_dir, final_plan, query, expected):
 
 @pytest.mark.parametrize(
     "query",
-    [cleaning.repair_datetime_full, quality.time_counter_mismatches, monitoring.label_balance_monthly],
+    [
+        cleaning.repair_datetime_full,
+        quality.time_counter_mismatches,
+        monitoring.label_balance_monthly,
+    ],
 )
 def test_time_text_is_taken_apart_once(spark, sample_dir, final_plan, query):
     optimized_plan = final_plan(query(spark, sample_dir), "cost").split("== Physical Plan ==")[0]

@@ -23,7 +23,8 @@ PURCHASES = "customer_id bigint, terminal_id bigint, tx_amount float"
 
 
 def saved(spark, customers: list[tuple], overall: tuple) -> Statistics:
-    return Statistics(frame(spark, CUSTOMER_SCHEMA, customers), frame(spark, GLOBAL_SCHEMA, [overall]))
+    per_customer = frame(spark, CUSTOMER_SCHEMA, customers)
+    return Statistics(per_customer, frame(spark, GLOBAL_SCHEMA, [overall]))
 
 
 @pytest.mark.parametrize("exact", [True, False])

@@ -4,12 +4,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrame
 
 from cardsift.concurrency import concurrently
 from cardsift.jobs.labels import LabelStore
 from cardsift.jobs.latest_versions import LatestVersions
 from cardsift.jobs.running_statistics import AmountSummaries, CustomerTallies
 from cardsift.plans import cleaning_sql, features_sql
+from cardsift.plans.inputs import all_raw_rows
 from cardsift.sources.filesystem import Folder
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.scratch import materialize, scratch_folder, scratch_root, scratch_scope
@@ -29,6 +31,12 @@ def store(spark, tmp_path) -> PartitionedStore:
     return store
 
 
+@pytest.fixture
+def failing(spark) -> DataFrame:
+    """Rows whose write fails."""
+    return spark.range(1).selectExpr("int(raise_error('lost')) AS number", "'2023-2' AS month_year")
+
+
 def test_a_load_is_added_once_and_keeps_earlier_rows(spark, store):
     for _ in range(2):
         store.append(frame(spark, ROWS, [(3, "2023-2"), (4, None)]), "march", ["march.csv"])
@@ -36,8 +44,7 @@ def test_a_load_is_added_once_and_keeps_earlier_rows(spark, store):
     assert_rows(store.source_files(), [("march.csv",)])
 
 
-def test_a_load_that_fails_while_writing_leaves_no_trace(spark, store):
-    failing = spark.range(1).selectExpr("int(raise_error('lost')) AS number", "'2023-3' AS month_year")
+def test_a_load_that_fails_while_writing_leaves_no_trace(store, failing):
     with pytest.raises(Exception, match="lost"):
         store.append(failing, "march", ["march.csv"])
     store.finish_loads()
@@ -45,9 +52,8 @@ def test_a_load_that_fails_while_writing_leaves_no_trace(spark, store):
     assert store.source_files().isEmpty()
 
 
-def test_rebuilding_a_partition_keeps_appended_rows_through_a_failure(spark, store):
+def test_rebuilding_a_partition_keeps_appended_rows_through_a_failure(spark, store, failing):
     store.append(frame(spark, ROWS, [(3, "2023-2")]), "a-part-b")
-    failing = spark.range(1).selectExpr("int(raise_error('lost')) AS number", "'2023-2' AS month_year")
     with pytest.raises(Exception, match="lost"):
         store.rebuild_partitions(failing, ["2023-2"])
     store.rebuild_partitions(frame(spark, ROWS, [(20, "2023-2")]), ["2023-2"])
@@ -107,7 +113,7 @@ def test_latest_versions_do_not_depend_on_the_order_of_deliveries(spark, odd_dir
     for name in ("tx_arrivals", "tx_history", "tx_arrivals"):
         versions.merge(read_table(spark, odd_dir, name), name)
     assert_matches_sql(versions.read(), cleaning_sql.LATEST_VERSIONS, odd_dir)
-    n_delivered = sum(read_table(spark, odd_dir, name).count() for name in ("tx_arrivals", "tx_history"))
+    n_delivered = all_raw_rows(spark, odd_dir).count()
     n_set_aside = spark.read.parquet(f"{tmp_path}/without_id").count()
     assert_rows(versions.read().groupBy().sum("n_rows"), [(n_delivered - n_set_aside,)])
 
@@ -129,7 +135,8 @@ def test_saving_a_summary_replaces_only_its_own_month(spark, tmp_path):
     for month, amounts in (("2023-01", [99]), ("2023-02", [5, 9]), ("2023-01", [1])):
         rows = [raw_row(tx_amount=amount, source_file=month) for amount in amounts]
         summaries.save(table(spark, "tx_arrivals", rows))
-    assert_rows(summaries.running_statistics(), [("2023-01", 1, 1.0, 1.0), ("2023-02", 3, 5.0, 5.0)])
+    expected = [("2023-01", 1, 1.0, 1.0), ("2023-02", 3, 5.0, 5.0)]
+    assert_rows(summaries.running_statistics(), expected)
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):

@@ -111,7 +111,8 @@ with_and_without_horizon = pytest.mark.parametrize("horizon", [None, "400 days"]
 
 def test_decoding_keeps_broken_messages_as_dead_letters(spark, inbox, sink, odd_dir):
     messages = inbox.stream("broker_messages")
-    inbox.run_through_stops(lambda run: start_decoding(messages, sink("decoded"), sink("dead"), run))
+    sinks = sink("decoded"), sink("dead")
+    inbox.run_through_stops(lambda run: start_decoding(messages, *sinks, run))
     decoded = sink("decoded").read(spark)
     assert_matches_sql(decoded, streams_sql.DECODED_MESSAGES, odd_dir)
     payloads = {row["message_id"]: row["payload"] for row in read_rows(odd_dir, "broker_messages")}
@@ -191,7 +192,8 @@ def test_reports_meet_transactions_whichever_is_first(spark, inbox, sink, odd_di
 
 def test_reported_losses(spark, inbox, odd_dir, tmp_path):
     losses, reports = ReportedLosses(spark, f"{tmp_path}/losses"), inbox.stream("feedback_reports")
-    inbox.run_through_stops(lambda run: losses.start(reports, table_path(odd_dir, "tx_online"), run))
+    feed_path = table_path(odd_dir, "tx_online")
+    inbox.run_through_stops(lambda run: losses.start(reports, feed_path, run))
     assert_matches_sql(losses.read(), streams_sql.REPORTED_LOSSES, odd_dir)
 
 
