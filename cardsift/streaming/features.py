@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsift.functions import utc
 from cardsift.functions.validity import is_valid_terminal, valid_amount, valid_terminal
 from cardsift.operators.statistics import leading_terminal, terminal_standing
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.streaming.runtime import StreamRun, thin_copies
 
-VELOCITY_WINDOW = "1 hour"
-VELOCITY_SLIDE = "30 minutes"
+WINDOW_SECONDS = utc.HOUR_SECONDS
+SLIDE_SECONDS = WINDOW_SECONDS // 2
 MIN_BURST = 2
 
 _PURCHASE = ("transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount")
@@ -91,13 +92,15 @@ class CustomerVelocity:
         own, where a set per window would grow without bound.
         """
         known = feed.select(*_PURCHASE).dropna(subset=["customer_id", "tx_datetime"])
-        placed = run.watermarked(thin_copies(known), "tx_datetime")
-        window = F.window("tx_datetime", VELOCITY_WINDOW, VELOCITY_SLIDE).alias("window")
-        purchases = placed.dropDuplicates(["transaction_id", "tx_datetime"]).select(
+        window = F.window("tx_datetime", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+        purchases = run.without_copies(known, "transaction_id", "tx_datetime").select(
             "customer_id", window, "transaction_id", valid_amount().alias("tx_amount")
         )
+        # Visits within one slide fall in the same windows, so they are copies of each other.
+        slide = utc.floor_to("tx_datetime", SLIDE_SECONDS).alias("tx_datetime")
+        visits = known.where(is_valid_terminal()).select("customer_id", slide, "terminal_id")
         first_visits = (
-            placed.where(is_valid_terminal())
+            run.watermarked(thin_copies(visits), "tx_datetime")
             .select("customer_id", window, "terminal_id")
             .dropDuplicates()
         )
