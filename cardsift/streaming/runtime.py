@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:
@@ -50,11 +52,14 @@ class StreamRun:
             works through what has arrived and then stops.
         horizon: How late a row or its copy may come, such as ``"14 days"``. Older state is evicted
             and later rows are dropped. Without one nothing is dropped, and state keeps growing.
+        state_partitions: How many tasks share the state, which the first start fixes for good. By
+            default ``spark.sql.shuffle.partitions``, or in a local session the number of cores.
     """
 
     checkpoint_path: str
     interval: str | None = None
     horizon: str | None = None
+    state_partitions: int | None = None
 
     def watermarked(self, stream: DataFrame, event_time: str) -> DataFrame:
         """``stream`` with the horizon, if any, as its watermark."""
@@ -82,7 +87,7 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-        with _defaults(spark, _STATE_ON_DISK):
+        with _starting, _temporarily(spark, self._settings(spark)):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_path)
 
     def start_upserting(self, counts: DataFrame, table: KeyedTable) -> StreamingQuery:
@@ -101,15 +106,27 @@ class StreamRun:
         spark = stream.sparkSession
         return self.start(stream, lambda rows, batch: handle(materialize(rows, spark), batch))
 
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        """What this stream sets differently from its session."""
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        context = spark.sparkContext
+        if self.state_partitions or context.master.startswith("local"):
+            partitions = self.state_partitions or context.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        return settings
+
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, while a stream takes its copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change a session's settings just while a starting stream takes its copy of them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

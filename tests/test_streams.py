@@ -79,11 +79,12 @@ class Inbox:
         self, start: Callable[[StreamRun], StreamingQuery], horizon: str | None = None
     ) -> None:
         """Stop after the first half, then replay it and go on to the second."""
+        settings = {"horizon": horizon, "state_partitions": 2}
         self._deliver_half(0)
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            start(StoppingRun(self.checkpoint, horizon=horizon)).awaitTermination()
+            start(StoppingRun(self.checkpoint, **settings)).awaitTermination()
         self._deliver_half(1)
-        start(StreamRun(self.checkpoint, horizon=horizon)).awaitTermination()
+        start(StreamRun(self.checkpoint, **settings)).awaitTermination()
 
     def _deliver_half(self, half: int) -> None:
         for name in self._tables:
@@ -91,8 +92,7 @@ class Inbox:
 
 
 @pytest.fixture
-def inbox(spark, tmp_path, odd_dir, configure) -> Inbox:
-    configure("spark.sql.shuffle.partitions", 2)
+def inbox(spark, tmp_path, odd_dir) -> Inbox:
     return Inbox(spark, tmp_path, odd_dir)
 
 
@@ -173,6 +173,18 @@ def test_a_horizon_drops_only_what_comes_after_it(spark, inbox, tmp_path):
     assert_rows(velocity.read(), [(1, start, 2, 1, 20.0) for start in starts])
 
 
+def test_a_stream_has_its_own_settings_and_leaves_the_sessions_alone(spark, inbox, tmp_path):
+    profiles, feed = CustomerProfiles(spark, f"{tmp_path}/table"), inbox.stream("tx_online")
+    inbox.deliver("tx_online", [online_row(1)])
+    settings = spark.conf.getAll
+    query = profiles.start(feed, StreamRun(inbox.checkpoint, state_partitions=3))
+    query.awaitTermination()
+    assert spark.conf.getAll == settings
+    for state in query.lastProgress.stateOperators:
+        assert state.numShufflePartitions == 3
+        assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+
+
 def test_prediction_archive(spark, inbox, odd_dir, tmp_path):
     archive, calls = PredictionArchive(spark, f"{tmp_path}/archive"), inbox.stream("prediction_log")
     models_path = table_path(odd_dir, "model_versions")
