@@ -44,8 +44,7 @@ class LabelStore:
         """Merge customer reports in, writing only the transactions that they are about."""
         decisive = decisive_reports(reports)
         self._reports.upsert(decisive)
-        touched = decisive.select("transaction_id").distinct()
-        about_touched = self._reports.read().join(touched, "transaction_id", "left_semi")
+        about_touched = self._reports.read(matching=decisive.select("transaction_id"))
         self._labels.upsert(standing_verdicts(about_touched))
 
     def read(self) -> DataFrame:

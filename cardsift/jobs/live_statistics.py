@@ -62,8 +62,7 @@ class LiveStatistics:
 
     def statistics_for(self, rows: DataFrame) -> Statistics:
         """The current median amount and usual terminal of the customers that occur in ``rows``."""
-        wanted = rows.select("customer_id").distinct()
-        counts = self._counts.read().join(wanted, "customer_id", "left_semi")
+        counts = materialize(self._counts.read(matching=rows.select("customer_id")))
         standing = terminal_standing(F.col("terminal_id"), F.col("count"))
         terminals = counts.groupBy("customer_id").agg(
             leading_terminal(F.max(standing)).alias("terminal_id")

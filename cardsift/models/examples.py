@@ -17,8 +17,8 @@ from cardsift.operators.snapshots import with_snapshot
 from cardsift.operators.statistics import Statistics
 from cardsift.sources.scratch import materialize
 
-_TERMINAL_FEATURES = {f"terminal_risk_{days}d": f"{days}d" for days in RISK_DAYS}
-HISTORY_FEATURES = (*scoring.FEATURES, "amount_filled", *_TERMINAL_FEATURES)
+TERMINAL_FEATURES = tuple(f"terminal_risk_{days}d" for days in RISK_DAYS)
+HISTORY_FEATURES = (*scoring.FEATURES, "amount_filled", *TERMINAL_FEATURES)
 ONLINE_FEATURES = (*scoring.FEATURES, "amount_filled", "new_customer")
 
 # Legitimate transactions credited to every terminal, so that one fraud does not make a rate of 1.
@@ -36,6 +36,28 @@ def months_of(rows: DataFrame, time: str = "tx_datetime") -> list[date]:
     return sorted(row.month for row in months.collect())
 
 
+def with_terminal_features(rows: DataFrame, labels_before: date | None = None) -> DataFrame:
+    """Add ``TERMINAL_FEATURES``, from the labels of rows that are at least a week older.
+
+    With ``labels_before``, the labels of later rows stay unseen altogether. ``rows`` is read twice,
+    so it should be a scan.
+    """
+    labeled = rows
+    if labels_before:
+        labeled = rows.withColumn("tx_fraud", F.when(before(labels_before), F.col("tx_fraud")))
+    record = materialize(daily_terminal_record(labeled))
+    risks = [
+        (F.col(f"frauds_{days}d") / (F.col(f"labeled_{days}d") + _RISK_SMOOTHING)).alias(name)
+        for name, days in zip(TERMINAL_FEATURES, RISK_DAYS)
+    ]
+    return (
+        rows.withColumn("day", utc.day_number("tx_datetime"))
+        .join(record, ["terminal_id", "day"], "left")
+        .select(*rows.columns, *risks)
+        .fillna(0.0, list(TERMINAL_FEATURES))
+    )
+
+
 def history_examples(raw: DataFrame, train_before: date, statistics_path: str) -> DataFrame:
     """The training rows with a time and a ``label``, and their ``HISTORY_FEATURES``, as a scan.
 
@@ -46,20 +68,13 @@ def history_examples(raw: DataFrame, train_before: date, statistics_path: str) -
     labeled = repair_times(training_rows(raw).where(F.col("tx_fraud").isin(0, 1)))
     dated = labeled.dropna(subset=["tx_datetime"])
     rows = materialize(dated.drop("tx_time_seconds", "tx_time_days"))
-    statistics, record = concurrently(
+    statistics, with_risks = concurrently(
         raw.sparkSession,
         lambda: Statistics.build(rows.where(before(train_before)), statistics_path),
-        lambda: materialize(daily_terminal_record(rows)),
+        lambda: with_terminal_features(rows),
     )
-    risks = {
-        name: F.col(f"frauds_{span}") / (F.col(f"labeled_{span}") + _RISK_SMOOTHING)
-        for name, span in _TERMINAL_FEATURES.items()
-    }
-    described = (
-        rows.withColumnRenamed("tx_fraud", "label")
-        .withColumn("day", utc.day_number("tx_datetime"))
-        .join(record, ["terminal_id", "day"], "left")
-        .withColumns({"amount_filled": (~is_valid_amount()).cast("double"), **risks})
+    described = with_risks.withColumns(
+        {"label": F.col("tx_fraud"), "amount_filled": (~is_valid_amount()).cast("double")}
     )
     kept = ["transaction_id", "tx_datetime", "tx_amount", "tx_fraud_scenario", "label"]
     examples = scoring.with_features(described, statistics).select(*kept, *HISTORY_FEATURES)
@@ -78,18 +93,13 @@ def online_examples(feed: DataFrame, snapshots: DataFrame) -> DataFrame:
         {
             "amount_filled": (~is_valid_amount()).cast("double"),
             "new_customer": F.col("valid_from").isNull().cast("double"),
-            "own_amount": F.col("tx_amount"),
+            "own": F.struct("terminal_id", "tx_amount"),
             "tx_amount": F.coalesce(valid_amount(), "median_amount"),
             "terminal_id": F.coalesce(valid_terminal(), "usual_terminal"),
         }
     )
     features = scoring.scoring_features(F.col("median_amount"), "usual_terminal")
     examples = filled.withColumns(features).select(
-        "transaction_id",
-        "tx_datetime",
-        "received_at",
-        F.col("own_amount").alias("tx_amount"),
-        "tx_fraud",
-        *ONLINE_FEATURES,
+        "transaction_id", "tx_datetime", "received_at", "own.*", "tx_fraud", *ONLINE_FEATURES
     )
     return materialize(examples.fillna(0.0, list(ONLINE_FEATURES)))

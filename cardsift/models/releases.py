@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 # A threshold is tuned a little under the limit, so that it still holds on the following month.
 TUNED_FALSE_ALARM_PERCENT = 0.8 * FALSE_ALARM_PERCENT
+# A month with fewer frauds than this cannot tell two models apart.
+MIN_TRIAL_FRAUDS = 10
 RELEASE_PREFIX = "retrained-"
 
 _MEASURES = ("fpr", "missed_per_100", "missed_amount")
@@ -70,11 +72,17 @@ def _prepare_challenge(examples: DataFrame, reports: DataFrame, month: date) ->
     return _Challenge(month, fit.n_rows, challenger, trial)
 
 
-def standing(report: Row) -> tuple[bool, int, float]:
+def _standing(report: Row) -> tuple[bool, int, float]:
     """Higher is better: the false-alarm limit first, then the other targets, then money lost."""
     return report.fpr_ok, report.missed_ok + report.loss_ok, -report.missed_amount
 
 
+def wins_trial(challenger: Row, live: Row) -> bool:
+    """Whether the challenger's row of ``target_report`` earns it the live model's place."""
+    has_evidence = challenger.tp + challenger.fn >= MIN_TRIAL_FRAUDS
+    return has_evidence and _standing(challenger) > _standing(live)
+
+
 class ReleaseLoop:
     """Runs each month's trial once, and keeps a journal of the outcomes."""
 
@@ -126,7 +134,7 @@ class ReleaseLoop:
         for role, report in reports.items():
             entry["n_trial"] = report.tp + report.fp + report.fn + report.tn
             entry |= {f"{role}_{measure}": report[measure] for measure in _MEASURES}
-        if reports and standing(reports["challenger"]) > standing(reports["live"]):
+        if reports and wins_trial(reports["challenger"], reports["live"]):
             entry["released_model_id"] = self._release(challenge.challenger, challenge.month)
         return entry
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from cardsift.concurrency import concurrently
 from cardsift.functions.validity import known_label
 from cardsift.models.classifier import FraudClassifier
-from cardsift.models.examples import ONLINE_FEATURES, before, online_examples
+from cardsift.models.examples import (
+    ONLINE_FEATURES,
+    TERMINAL_FEATURES,
+    before,
+    online_examples,
+    with_terminal_features,
+)
 from cardsift.operators.feedback import with_corrected_label
 from cardsift.operators.ranking import curve_areas
 from cardsift.sources.scratch import materialize, save_table, scratch_scope
@@ -35,13 +41,13 @@ def retrain_and_compare(
 
     Version 1 is trained on the bank's labels before ``old_cutoff``. Version 2 is trained on
     everything before ``new_cutoff``, corrected by the reports made by then. Both are saved below
-    ``path``, beside their ``scores`` and ``metrics``.
+    ``path``, beside their ``scores`` and ``metrics``. No feature sees a scored row's label.
     """
     spark = feed.sparkSession
-    examples = online_examples(feed, snapshots)
+    examples = materialize(with_terminal_features(online_examples(feed, snapshots), new_cutoff))
 
     def train(version: int, labeled: DataFrame) -> FraudClassifier:
-        classifier = FraudClassifier.fit(labeled, ONLINE_FEATURES)
+        classifier = FraudClassifier.fit(labeled, ONLINE_FEATURES + TERMINAL_FEATURES)
         classifier.save(spark, f"{path}/classifier/version={version}")
         return classifier
 

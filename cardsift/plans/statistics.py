@@ -9,6 +9,7 @@ from cardsift.jobs.running_statistics import AmountSummaries, CustomerTallies
 from cardsift.jobs.training import statistics_input
 from cardsift.operators.fill_quality import statistics_drift
 from cardsift.operators.prepare import cast_fields, training_rows
+from cardsift.operators.skew import Transform
 from cardsift.operators.statistics import (
     SUMMARIZED_FIELDS,
     customer_statistics,
@@ -17,20 +18,25 @@ from cardsift.operators.statistics import (
     sketched_customer_amounts,
 )
 from cardsift.plans.inputs import all_raw_rows
-from cardsift.sources.scratch import materialize, save_table, scratch_folder
+from cardsift.sources.scratch import materialize, save_table, scratch_folder, scratch_scope
 from cardsift.sources.tables import read_table
 
 
+def _saved(spark: SparkSession, data_dir: str, statistics: Transform) -> DataFrame:
+    path = f"{scratch_folder(spark)}/statistics"
+    with scratch_scope():
+        rows = statistics_input(read_table(spark, data_dir, "tx_history"))
+        return save_table(statistics(rows), path)
+
+
 def customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved table of each customer's mean amount, exact median and usual terminal."""
-    rows = statistics_input(read_table(spark, data_dir, "tx_history"))
-    return save_table(customer_statistics(rows), f"{scratch_folder(spark)}/customer_stats")
+    return _saved(spark, data_dir, customer_statistics)
 
 
 def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved record of the most frequent terminal, mean amount and exact median."""
-    rows = statistics_input(read_table(spark, data_dir, "tx_history"))
-    return save_table(global_statistics(rows), f"{scratch_folder(spark)}/global_stats")
+    return _saved(spark, data_dir, global_statistics)
 
 
 def customer_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:

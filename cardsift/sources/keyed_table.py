@@ -57,9 +57,12 @@ class KeyedTable:
     summed: Sequence[str] = ()
     combine_every: int = 16
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later upserts do not change the returned rows."""
-        return self._read(_current(self._parts()))
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now; later upserts do not change the returned rows.
+
+        ``matching`` holds values of some key columns. Only their rows are then merged and returned.
+        """
+        return self._read(_current(self._parts()), matching)
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge ``rows`` into the table, unless a batch of this name was merged before.
@@ -111,9 +114,11 @@ class KeyedTable:
         markers = Folder(self.spark, self.path).glob("*/_SUCCESS")
         return [_Part.named(marker.split("/")[0]) for marker in markers]
 
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+    def _read(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
         paths = [f"{self.path}/{part.name}" for part in parts]
         rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
         return self._merge(rows) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame, part: _Part) -> _Part:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsift.concurrency import concurrently
 from cardsift.functions import utc
 from cardsift.jobs.monthly import clean_batch
 from cardsift.operators.impute import fill_from_history
@@ -28,14 +27,9 @@ def start_decoding(
     is_broken = F.col("status") != OK
 
     def deliver(rows: DataFrame, batch: str) -> None:
-        typed = rows.select("message_id", "status", *UNLABELED_FIELDS)
-        broken = rows.where(is_broken).select(*messages.columns, "status")
         with cached(rows):
-            concurrently(
-                rows.sparkSession,
-                lambda: decoded.write(typed, batch),
-                lambda: dead_letters.write(broken, batch),
-            )
+            decoded.write(rows.select("message_id", "status", *UNLABELED_FIELDS), batch)
+            dead_letters.write(rows.where(is_broken).select(*messages.columns, "status"), batch)
 
     kept_payload = F.when(is_broken, F.col("payload"))
     return run.start(decode_requests(messages).withColumn("payload", kept_payload), deliver)

@@ -104,9 +104,10 @@ class ScoringService:
                 "score",
             )
             responses = answers.select(*_REQUEST_IDS, "model_id", "score", "decision")
+            # The responses go first: someone is waiting for them, and they fill the cache.
+            self.responses.write(responses, batch)
             concurrently(
                 spark,
-                lambda: self.responses.write(responses, batch),
                 lambda: self.features.write(requests.select(*_REQUEST_IDS, *FEATURES), batch),
                 lambda: self.prediction_log.write(calls, batch),
             )

@@ -8,12 +8,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from cardsift.concurrency import concurrently
 from cardsift.models import experiments
 from cardsift.models.classifier import KINDS, Candidate, FraudClassifier
 from cardsift.models.focal import fit_focal
-from cardsift.models.releases import ReleaseLoop
+from cardsift.models.releases import ReleaseLoop, wins_trial
 from cardsift.plans import features_sql, models, streams
 from cardsift.plans import sql_steps as sql
 from cardsift.sources.tables import read_models, read_table
@@ -160,6 +161,23 @@ def test_the_retrained_model_is_judged_on_corrected_labels(spark, sample_dir):
     assert area(records(scored), "new_score", "label") > roc_auc(amounts, labels)
 
 
+def test_retraining_never_sees_the_labels_that_it_is_judged_on(spark, sample_dir, tmp_path):
+    def rewritten(row: dict) -> dict:
+        is_judged = row["tx_datetime"] and row["tx_datetime"].date() >= models.NEW_MODEL_CUTOFF
+        return row | {"tx_fraud": 1} if is_judged and row["tx_fraud"] == 0 else row
+
+    def scores(data_dir: str) -> list[tuple]:
+        return sorted(tuples(models.retrain_with_feedback(spark, data_dir).drop("label")))
+
+    changed_dir = write_tables(
+        tmp_path,
+        tx_online=map(rewritten, read_rows(sample_dir, "tx_online")),
+        feedback_reports=read_rows(sample_dir, "feedback_reports"),
+    )
+    both = concurrently(spark, partial(scores, sample_dir), partial(scores, changed_dir))
+    np.testing.assert_allclose(*both, rtol=1e-7)
+
+
 def test_no_score_depends_on_recent_labels_or_later_rows(spark, sample_dir, tmp_path):
     def rewritten(row: dict) -> dict:
         time = row["tx_datetime"] or ""
@@ -203,6 +221,22 @@ def test_training_copes_with_odd_and_empty_tables(spark, odd_dir, empty_dir, que
     assert rows and all(0 <= score <= 1 for score in np.ravel(scores))
 
 
+@pytest.mark.parametrize(
+    ("changes", "wins"),
+    [
+        ({}, False),
+        ({"missed_amount": 50.0}, True),
+        ({"missed_amount": 50.0, "fpr_ok": False}, False),
+        ({"missed_amount": 150.0, "missed_ok": True}, True),
+        ({"missed_amount": 50.0, "tp": 1, "fn": 1}, False),
+    ],
+    ids=["equal", "loses less", "too many alarms", "meets another target", "too few frauds"],
+)
+def test_what_wins_a_trial(changes, wins):
+    live = Row(tp=20, fn=20, fpr_ok=True, missed_ok=False, loss_ok=True, missed_amount=100.0)
+    assert wins_trial(Row(**live.asDict() | changes), live) == wins
+
+
 def test_a_challenger_is_released_once_and_only_if_it_beats_the_live_model(spark, tmp_path):
     def purchase(number: int) -> dict:
         is_fraud, time = number % 10 == 0, datetime(2024, 4 + number // 100, 9, 12)
