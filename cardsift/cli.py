@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.jobs.backfill import run_backfill
 from cardsift.jobs.monthly import run_monthly
+from cardsift.jobs.rules import STANDARD, STRICT
 from cardsift.jobs.scoring import score_batch
-from cardsift.jobs.training import STANDARD, STRICT, run_training
+from cardsift.jobs.training import run_training
 from cardsift.jobs.uploads import run_uploads
 from cardsift.plans import (
     cleaning,
@@ -67,14 +68,14 @@ def _csv_options(args: Namespace) -> ReaderOptions:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Clean all raw files into a new store and save the statistics."""
+    rules = STRICT if args.strict else STANDARD
     run_training(
         spark,
         args.raw,
         args.store,
         args.statistics,
-        rules=replace(STRICT if args.strict else STANDARD, exact_medians=not args.approximate),
+        rules=replace(rules, exact_medians=not args.approximate, labeled=not args.unlabeled),
         quarantine_path=args.quarantine,
-        labeled=not args.unlabeled,
         csv_options=_csv_options(args),
     )
 
@@ -136,7 +137,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands. The parsed arguments' ``run`` is the command to call."""
-    parser = ArgumentParser("cardsift", description="Clean and score card transactions on Spark.")
+    parser = ArgumentParser(
+        "cardsift",
+        description="Clean and score card transactions on Spark.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     csv = ArgumentParser(add_help=False)

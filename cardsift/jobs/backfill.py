@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardsift.concurrency import concurrently
 from cardsift.functions import utc
 from cardsift.functions.filenames import file_month
+from cardsift.jobs.rules import CleaningRules
 from cardsift.operators.impute import fill_from_history
 from cardsift.operators.prepare import repair_times, training_rows, with_month_partition
 from cardsift.operators.statistics import Statistics
@@ -32,8 +33,9 @@ def late_months(history: DataFrame, arrivals: DataFrame) -> list[str]:
     return sorted(row.month for row in shared if row.month)
 
 
-def _with_row_month(raw: DataFrame) -> DataFrame:
-    return repair_times(raw, into="tx_month").withColumn("tx_month", utc.month_label("tx_month"))
+def _with_row_month(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    timed = repair_times(raw, rules.full_carry, into="tx_month")
+    return timed.withColumn("tx_month", utc.month_label("tx_month"))
 
 
 @scratch_scope()
@@ -42,34 +44,32 @@ def rebuild_months(
     history: DataFrame,
     arrivals: DataFrame,
     store: PartitionedStore,
-    statistics: Statistics,
+    statistics_path: str,
     set_aside_path: str,
 ) -> DataFrame:
     """Rebuild the partitions of ``yyyy-MM`` months, and return their new content.
 
     ``history`` holds the raw rows that training saw and ``arrivals`` the raw rows that came since,
-    both with ``source_file``. The months are rebuilt under the training rules from the history and
+    both with ``source_file``. The months are rebuilt under that run's rules from the history and
     their own late files, so resent rows count once. Rows of those files that belong to other months
     are written to ``set_aside_path``.
 
     Other partitions and the rows of monthly loads are not touched. A second run changes nothing.
     """
-    late = _with_row_month(arrivals.where(file_month().isin(*months)))
+    spark = history.sparkSession
+    rules = CleaningRules.load(spark, statistics_path)
+    late = _with_row_month(arrivals.where(file_month().isin(*months)), rules)
     is_rebuilt = F.col("tx_month").isin(*months)
     partitions = [month.replace("-0", "-") for month in months]
 
     def rebuild() -> None:
-        pool = _with_row_month(history).unionByName(late).where(is_rebuilt)
-        prepared = materialize(repair_times(training_rows(pool)))
-        cleaned = with_month_partition(fill_from_history(prepared, statistics))
-        store.rebuild_partitions(cleaned, partitions)
+        pool = _with_row_month(history, rules).unionByName(late).where(is_rebuilt)
+        prepared = materialize(repair_times(training_rows(pool), rules.full_carry))
+        filled = fill_from_history(prepared, Statistics.load(spark, statistics_path))
+        store.rebuild_partitions(with_month_partition(filled), partitions)
 
     if months:
-        concurrently(
-            history.sparkSession,
-            rebuild,
-            lambda: save_table(late.where(~is_rebuilt), set_aside_path),
-        )
+        concurrently(spark, rebuild, lambda: save_table(late.where(~is_rebuilt), set_aside_path))
     return store.read().where(F.col("month_year").isin(partitions))
 
 
@@ -95,12 +95,13 @@ def run_backfill(
     if not months:
         return []
     earlier, late = file_names(trained), file_names(unseen.where(file_month().isin(months)))
+    schema = CleaningRules.load(spark, statistics_path).raw_schema
     rebuild_months(
         months,
-        read_csv(spark, raw_path, earlier, options=csv_options),
-        read_csv(spark, raw_path, late, options=csv_options),
+        read_csv(spark, raw_path, earlier, schema=schema, options=csv_options),
+        read_csv(spark, raw_path, late, schema=schema, options=csv_options),
         store,
-        Statistics.load(spark, statistics_path),
+        statistics_path,
         f"{set_aside_path}/load={load_name(late)}",
     )
     store.record_full_load([*earlier, *late])

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.validity import valid_terminal
+from cardsift.jobs.rules import STANDARD, CleaningRules
 from cardsift.operators.impute import fill_from_history
 from cardsift.operators.prepare import repair_times, training_rows, with_month_partition
 from cardsift.operators.statistics import SUMMARIZED_FIELDS, Statistics
-from cardsift.schema import FIELDS, UNLABELED_FIELDS, text_schema
 from cardsift.sources.raw_files import ReaderOptions, file_names, list_deliveries, read_csv
 from cardsift.sources.scratch import materialize, save_table, scratch_scope
 from cardsift.sources.store import PartitionedStore
@@ -20,25 +19,6 @@ from cardsift.sources.store import PartitionedStore
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class CleaningRules:
-    """The choices that a training run can make.
-
-    Attributes:
-        full_carry: Recover every readable time, not only those that one carry per part settles.
-        ignore_placeholders: Keep negative terminals out of the statistics, so none becomes a fill.
-        exact_medians: Compute medians exactly, which makes reruns identical, or else by sketch.
-    """
-
-    full_carry: bool = False
-    ignore_placeholders: bool = False
-    exact_medians: bool = True
-
-
-STANDARD = CleaningRules()
-STRICT = CleaningRules(full_carry=True, ignore_placeholders=True)
-
-
 def statistics_input(raw: DataFrame) -> DataFrame:
     """The three columns of the training rows that statistics are made of, as a working table."""
     return materialize(training_rows(raw).select(*SUMMARIZED_FIELDS))
@@ -86,6 +66,7 @@ def clean_history(
     if rules.ignore_placeholders:
         counted = prepared.withColumn("terminal_id", valid_terminal())
     statistics = Statistics.build(counted, statistics_path, exact=rules.exact_medians)
+    rules.save(raw.sparkSession, statistics_path)
 
     cleaned = with_month_partition(fill_from_history(prepared, statistics))
     store = PartitionedStore(raw.sparkSession, output_path)
@@ -101,7 +82,6 @@ def run_training(
     *,
     rules: CleaningRules = STANDARD,
     quarantine_path: str | None = None,
-    labeled: bool = True,
     csv_options: ReaderOptions | None = None,
 ) -> DataFrame:
     """Run ``clean_history`` on every CSV delivery below ``raw_path``.
@@ -113,8 +93,7 @@ def run_training(
     store = PartitionedStore(spark, output_path)
     if not names and store.partitions():
         raise ValueError(f"no raw files below {raw_path}; the store is left as it is")
-    schema = text_schema(*(FIELDS if labeled else UNLABELED_FIELDS))
-    raw = read_csv(spark, raw_path, names, schema=schema, options=csv_options)
+    raw = read_csv(spark, raw_path, names, schema=rules.raw_schema, options=csv_options)
     cleaned = clean_history(
         raw, output_path, statistics_path, rules=rules, quarantine_path=quarantine_path
     )

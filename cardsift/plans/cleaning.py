@@ -9,7 +9,8 @@ from cardsift.concurrency import concurrently
 from cardsift.functions.casts import parse_field
 from cardsift.jobs.backfill import late_months, rebuild_months
 from cardsift.jobs.latest_versions import LatestVersions
-from cardsift.jobs.training import STRICT, clean_history
+from cardsift.jobs.rules import STRICT
+from cardsift.jobs.training import clean_history
 from cardsift.operators.impute import HISTORY_FIRST, Batch
 from cardsift.operators.prepare import (
     WRITTEN_TIME,
@@ -18,7 +19,6 @@ from cardsift.operators.prepare import (
     with_month_partition,
     with_time_parts,
 )
-from cardsift.operators.statistics import Statistics
 from cardsift.plans.inputs import history_statistics
 from cardsift.schema import LABEL_FIELDS
 from cardsift.sources.scratch import scratch_folder
@@ -87,8 +87,7 @@ def late_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: late_months(history, arrivals),
         lambda: clean_history(history, store.path, statistics_path),
     )
-    statistics = Statistics.load(spark, statistics_path)
-    return rebuild_months(months, history, arrivals, store, statistics, f"{work}/set_aside")
+    return rebuild_months(months, history, arrivals, store, statistics_path, f"{work}/set_aside")
 
 
 def impute_history_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def run(spark, tmp_path):
 
 
 def test_a_season_of_batch_commands(spark, run, tmp_path):
-    places = "--store ~/store --statistics ~/statistics"
+    (tmp_path / "site").write_text(f"--store={tmp_path}/store\n--statistics={tmp_path}/statistics")
+    places = "@~/site"
     write_csv(tmp_path / "raw" / "2023-01.csv", [raw_row(1)])
     run(f"train --raw ~/raw {places} --approximate")
     write_csv(tmp_path / "raw" / "2023-02.csv", [raw_row(2, tx_amount=0)])

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.jobs.backfill import run_backfill
 from cardsift.jobs.monthly import run_monthly
-from cardsift.jobs.training import STRICT, clean_history, run_training
+from cardsift.jobs.rules import STRICT, CleaningRules
+from cardsift.jobs.training import clean_history, run_training
 from cardsift.jobs.uploads import ingest_uploads, run_uploads
 from cardsift.operators.statistics import Statistics
 from cardsift.schema import FIELDS, UNLABELED_FIELDS
@@ -104,7 +105,7 @@ def test_strict_training_recovers_or_quarantines_every_time(spark, site):
 
 def test_training_on_files_without_labels(spark, site):
     write_csv(site.root / "raw" / "2023-01.csv", HISTORY, UNLABELED_FIELDS)
-    cleaned = run_training(spark, *site.paths, labeled=False)
+    cleaned = run_training(spark, *site.paths, rules=CleaningRules(labeled=False))
     assert cleaned.columns == [*UNLABELED_FIELDS, "month_year"]
     assert cleaned.count() == 3
 
@@ -176,6 +177,15 @@ def test_backfill_merges_resent_rows_and_keeps_those_of_monthly_loads(spark, tra
     assert file_states(trained.root / "cleaned" / "month_year=2023-2") == february
 
 
+def test_backfill_follows_the_rules_that_the_store_was_trained_with(spark, site):
+    write_csv(site.root / "raw" / "2023-01.csv", HISTORY, UNLABELED_FIELDS)
+    run_training(spark, *site.paths, rules=CleaningRules(full_carry=True, labeled=False))
+    write_csv(site.root / "raw" / "2023-01_late.csv", [raw_row(20)], UNLABELED_FIELDS)
+    run_backfill(spark, *site.paths, f"{site.root}/set_aside")
+    expected = [(1, "2023-1"), (2, "2023-2"), (3, "2023-1"), (20, "2023-1")]
+    assert_rows(site.stored("month_year"), expected)
+
+
 def test_uploads_are_validated_and_loaded_once(spark, trained):
     # The broken lines and the swapped header are made up for the test.
     files = {
