@@ -17,8 +17,8 @@ from cardsift.sources.raw_files import ANY_FILE_AGE, ReaderOptions
 from cardsift.sources.store import PartitionedStore
 from cardsift.sources.tables import SCHEMAS, table_path
 
-# A backlog is worked off in batches of this size, which bounds what one key can put on one task.
-BATCH_LIMIT = {"maxBytesPerTrigger": 2**30}
+# A backlog is worked off in batches of this size, which bounds the work that a stop can cost.
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
@@ -32,7 +32,10 @@ def file_stream(
     options: ReaderOptions | None = None,
 ) -> DataFrame:
     """The files that appear at ``path``, with the schema of one of the service's tables."""
-    settings = {**ANY_FILE_AGE, **(options or BATCH_LIMIT)}
+    settings = {**ANY_FILE_AGE, **(options or {})}
+    if "maxFilesPerTrigger" not in settings:
+        cores = spark.sparkContext.defaultParallelism
+        settings.setdefault("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     return spark.readStream.schema(SCHEMAS[table]).options(**settings).load(path, file_format)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,40 +13,61 @@ from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import SCHEMAS
 from cardsift.streaming.endpoints import Sink
-from cardsift.streaming.runtime import StreamRun
+from cardsift.streaming.runtime import StreamRun, thin_copies
 from cardsift.targets import MONTHLY_LOSS_LIMIT
 
 REPORT_PERIOD_DAYS = 30
 
 _EXAMPLE_FIELDS = ("customer_id", "tx_amount", "tx_fraud")
+# The reports on one transaction are divided into groups by hour and by this many salts.
+_REPORT_SALTS = 256
+_REPORT_GROUP = ["transaction_id", "report_hour", "salt"]
 
 
 def start_feedback_matching(
-    feed: DataFrame, reports: DataFrame, examples: Sink, run: StreamRun, shards: int = 1
+    feed: DataFrame, reports: DataFrame, examples: Sink, run: StreamRun
 ) -> StreamingQuery:
     """Pair each decisive report with its transaction, if it came within 30 days of it.
 
-    Both sides are streams and either may come first. Each row is a state entry of its own, so a
-    flood of reports on one transaction is never held in memory. To divide such a flood between
-    tasks as well, raise ``shards``: reports are salted into that many, and each transaction waits
-    in all of them, at the price of that many times the state.
+    Both sides are streams and either may come first. A transaction is first copied to each group of
+    reports that asks for it, and then joined with those. So a flood of reports on one transaction
+    is shared between many tasks, while all other transactions are kept only once.
     """
+    decisive = decisive_reports(reports)
+    grouped = decisive.withColumns(
+        {
+            "report_hour": utc.floor_to("reported_at", utc.HOUR_SECONDS),
+            "salt": F.pmod(F.hash("feedback_id"), F.lit(_REPORT_SALTS)),
+        }
+    )
+    groups = run.watermarked(thin_copies(grouped.select(_REPORT_GROUP)), "report_hour")
     needed = feed.select("transaction_id", "received_at", *_EXAMPLE_FIELDS)
-    transactions = (
-        run.without_copies(needed, "transaction_id", "received_at")
-        .withColumnRenamed("transaction_id", "waiting_id")
-        .withColumn("waiting_shard", F.explode(F.lit(list(range(shards)))))
+    copies = _copies_for_groups(
+        run.without_copies(needed, "transaction_id", "received_at"), groups.dropDuplicates()
+    )
+    received_at = F.col("transaction.received_at")
+    matches = (
+        run.without_copies(grouped, "feedback_id", "report_hour")
+        .join(copies, _REPORT_GROUP)
+        .where(F.col("reported_at").between(received_at, _period_end(received_at)))
+        .select(*decisive.columns, *(f"transaction.{name}" for name in _EXAMPLE_FIELDS))
     )
-    verdicts = run.without_copies(decisive_reports(reports), "feedback_id", "reported_at")
-    shard = F.pmod(F.hash("feedback_id"), F.lit(shards))
-    period_end = F.col("received_at") + F.make_interval(hours=F.lit(REPORT_PERIOD_DAYS * 24))
-    is_match = (
-        (F.col("transaction_id") == F.col("waiting_id"))
-        & (F.col("shard") == F.col("waiting_shard"))
-        & F.col("reported_at").between(F.col("received_at"), period_end)
+    return run.start(matches, examples.write)
+
+
+def _period_end(received_at: Column) -> Column:
+    return received_at + F.make_interval(hours=F.lit(REPORT_PERIOD_DAYS * 24))
+
+
+def _copies_for_groups(transactions: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group of reports with its ``transaction``, if its hour touches the reporting period."""
+    received_at = F.col("received_at")
+    first_hour = received_at - F.make_interval(hours=F.lit(1))
+    return (
+        groups.join(transactions, "transaction_id")
+        .where(F.col("report_hour").between(first_hour, _period_end(received_at)))
+        .select(*_REPORT_GROUP, F.struct(received_at, *_EXAMPLE_FIELDS).alias("transaction"))
     )
-    matches = verdicts.withColumn("shard", shard).join(transactions, is_match)
-    return run.start(matches.select(*verdicts.columns, *_EXAMPLE_FIELDS), examples.write)
 
 
 class ReportedLosses:

@@ -5,7 +5,7 @@ The odd tables arrive in two shuffled halves, so copies and related rows lie in
 
 import os
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -193,15 +193,33 @@ def test_prediction_archive(spark, inbox, odd_dir, tmp_path):
     assert (tmp_path / "archive" / "log_date=2024-04-01").is_dir()
 
 
-@pytest.mark.parametrize(("shards", "horizon"), [(1, None), (3, "400 days")])
-def test_reports_meet_transactions_whichever_is_first(spark, inbox, sink, odd_dir, shards, horizon):
+@with_and_without_horizon
+def test_reports_meet_transactions_whichever_is_first(spark, inbox, sink, odd_dir, horizon):
     feed, reports = inbox.stream("tx_online"), inbox.stream("feedback_reports")
     inbox.run_through_stops(
-        lambda run: start_feedback_matching(feed, reports, sink("examples"), run, shards), horizon
+        lambda run: start_feedback_matching(feed, reports, sink("examples"), run), horizon
     )
     assert_matches_sql(sink("examples").read(spark), streams_sql.MATCHED_REPORTS, odd_dir)
 
 
+def test_a_transaction_waits_out_its_reporting_period_and_is_then_forgotten(spark, inbox, sink):
+    feed, reports = inbox.stream("tx_online"), inbox.stream("feedback_reports")
+    run = StreamRun(inbox.checkpoint, "50 milliseconds", horizon="1 day", state_partitions=1)
+    query = start_feedback_matching(feed, reports, sink("examples"), run)
+    try:
+        for day in (0, 28, 30, 100):
+            time = datetime(2024, 4, 1, 12, 30) + timedelta(days=day)
+            report = {"transaction_id": 0, "reported_at": time, "verdict": "fraud"}
+            inbox.deliver("tx_online", [online_row(day, tx_datetime=time)])
+            inbox.deliver("feedback_reports", [report | {"feedback_id": day}])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(sink("examples").read(spark).select("feedback_id"), zip([0, 28, 30]))
+    batches = [progress.stateOperators for progress in query.recentProgress]
+    assert all(any(state.numRowsRemoved for state in operator) for operator in zip(*batches))
+
+
 def test_reported_losses(spark, inbox, odd_dir, tmp_path):
     losses, reports = ReportedLosses(spark, f"{tmp_path}/losses"), inbox.stream("feedback_reports")
     feed_path = table_path(odd_dir, "tx_online")
