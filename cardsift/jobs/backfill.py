@@ -104,5 +104,5 @@ def run_backfill(
         statistics_path,
         f"{set_aside_path}/load={load_name(late)}",
     )
-    store.record_full_load([*earlier, *late])
+    store.record_full_load(late)
     return late

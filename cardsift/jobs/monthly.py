@@ -14,7 +14,6 @@ from cardsift.operators.impute import Batch
 from cardsift.operators.prepare import with_month_partition
 from cardsift.operators.statistics import Statistics
 from cardsift.schema import FIELDS
-from cardsift.sources.manifests import load_name
 from cardsift.sources.raw_files import (
     ReaderOptions,
     file_names,
@@ -89,7 +88,7 @@ def load_due_files(
     log.info("%d new raw files in %s", len(names), raw_path)
     if names:
         raw = read_csv(spark, raw_path, names, options=csv_options).select(*FIELDS)
-        store.append(clean_batch(raw, history), load_name(names), names)
+        store.append_files(clean_batch(raw, history), names)
     return names
 
 

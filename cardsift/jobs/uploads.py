@@ -25,6 +25,8 @@ from cardsift.sources.store import PartitionedStore
 
 log = logging.getLogger(__name__)
 
+_ORIGIN = "upload"
+
 
 def ingest_uploads(
     spark: SparkSession,
@@ -60,10 +62,10 @@ def run_uploads(
     """
     store = PartitionedStore(spark, output_path)
     store.finish_loads()
-    names = file_names(store.unseen_files(list_deliveries(spark, upload_path)))
+    names = file_names(store.unseen_files(list_deliveries(spark, upload_path), _ORIGIN))
     log.info("%d new uploads in %s", len(names), upload_path)
     if names:
         raw = ingest_uploads(spark, upload_path, names, quarantine_path, text_options)
         cleaned = clean_batch(raw.select(*FIELDS), Statistics.load(spark, statistics_path))
-        store.append(cleaned, load_name(names), names)
+        store.append_files(cleaned, names, _ORIGIN)
     return names

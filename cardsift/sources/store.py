@@ -15,9 +15,12 @@ from pyspark.sql.types import StructType
 
 from cardsift.schema import CLEANED, as_struct
 from cardsift.sources.filesystem import MARK_SUCCESS, Folder, checked_name
-from cardsift.sources.manifests import read_manifests, write_manifest
+from cardsift.sources.manifests import load_name, read_manifests, write_manifest
 
-_FULL_LOAD_SOURCES = "_loads/sources.json"
+# File names are relative to their folder, so each folder's loads are recorded under an origin.
+RAW_ORIGIN = "raw"
+
+_FULL_LOAD_MANIFESTS = "_loads/full-*.json"
 _APPENDED_FILE_PREFIX = "load-"
 # An object store moves a file by copying it, so many moves are kept under way.
 _PARALLEL_MOVES = 16
@@ -63,8 +66,12 @@ class PartitionedStore:
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
 
     def record_full_load(self, source_files: Sequence[str]) -> None:
-        """Note which raw files the content came from, apart from appended loads."""
-        write_manifest(self._folder, _FULL_LOAD_SOURCES, source_files)
+        """Note that these raw files, too, are in the full load."""
+        name = f"_loads/full-{load_name(source_files)}.json"
+        if not self._folder.exists(name):
+            # Half a manifest would make the other files look new, so it gets its name when whole.
+            write_manifest(self._folder, f"{name}.partial", source_files)
+            self._folder.move(f"{name}.partial", name)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
@@ -85,50 +92,53 @@ class PartitionedStore:
         self.replace_partitions(rows)
         self.finish_loads()
 
-    def append(self, rows: DataFrame, load: str, source_files: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, load: str) -> None:
         """Add ``rows`` once under the name ``load``; calling again only finishes that load.
 
         The rows are first written aside, and the success marker of that write commits the load.
         Its files are then moved into the partitions. A stop before the marker leaves the store as
         it was, and a stop after it is completed by moving the files that are left.
         """
-        if not self.has_load(checked_name(load)):
-            if source_files:
-                write_manifest(self._folder, f"_loads/{load}/sources.json", source_files)
+        if not self._folder.exists(f"_loads/{checked_name(load)}/rows/_SUCCESS"):
             writer = self._writer(rows).option("partitionOverwriteMode", "static")
             writer.options(**MARK_SUCCESS).parquet(f"{self.path}/_loads/{load}/rows")
         self._publish(self._folder.glob(f"_loads/{load}/rows/*=*/*.parquet"))
 
+    def append_files(
+        self, rows: DataFrame, source_files: Sequence[str], origin: str = RAW_ORIGIN
+    ) -> None:
+        """Append the rows of ``source_files`` as one load, and record the files with it."""
+        load = f"{checked_name(origin)}-{load_name(source_files)}"
+        write_manifest(self._folder, f"_loads/{load}/sources.json", source_files)
+        self.append(rows, load)
+
     def finish_loads(self) -> None:
         """Publish what stopped runs committed but did not move into place."""
         committed = self._committed_loads()
         staged = self._folder.glob("_loads/*/rows/*=*/*.parquet")
         self._publish([name for name in staged if name.split("/")[1] in committed])
 
-    def has_load(self, load: str) -> bool:
-        """Whether a load of this name has been committed."""
-        return self._folder.exists(f"_loads/{load}/rows/_SUCCESS")
-
     def knows_all_sources(self) -> bool:
         """Whether ``source_files`` accounts for the whole content, not just for appended loads."""
-        return self._folder.exists(_FULL_LOAD_SOURCES)
+        return bool(self._folder.glob(_FULL_LOAD_MANIFESTS))
 
     def full_load_files(self) -> DataFrame:
         """One ``source_file`` row for each raw file of the full load."""
-        return read_manifests(self._spark, self._folder, self._folder.glob(_FULL_LOAD_SOURCES))
+        return read_manifests(self._spark, self._folder, self._folder.glob(_FULL_LOAD_MANIFESTS))
 
-    def source_files(self) -> DataFrame:
-        """One ``source_file`` row for each raw file that a committed load has recorded."""
+    def source_files(self, origin: str = RAW_ORIGIN) -> DataFrame:
+        """One ``source_file`` row for each file of ``origin`` that a committed load holds."""
         committed = self._committed_loads()
-        records = self._folder.glob("_loads/*/sources.json")
-        records = [name for name in records if name.split("/")[1] in committed]
-        records += self._folder.glob(_FULL_LOAD_SOURCES)
-        return read_manifests(self._spark, self._folder, records)
-
-    def unseen_files(self, listing: DataFrame) -> DataFrame:
-        """One ``source_file`` row for each ``object_key`` that no load has recorded."""
+        manifests = self._folder.glob(f"_loads/{origin}-*/sources.json")
+        manifests = [name for name in manifests if name.split("/")[1] in committed]
+        if origin == RAW_ORIGIN:
+            manifests += self._folder.glob(_FULL_LOAD_MANIFESTS)
+        return read_manifests(self._spark, self._folder, manifests)
+
+    def unseen_files(self, listing: DataFrame, origin: str = RAW_ORIGIN) -> DataFrame:
+        """One ``source_file`` row for each ``object_key`` that is not in ``source_files``."""
         listed = listing.select(F.col("object_key").alias("source_file"))
-        return listed.join(self.source_files(), "source_file", "left_anti")
+        return listed.join(self.source_files(origin), "source_file", "left_anti")
 
     def _committed_loads(self) -> set[str]:
         return {name.split("/")[1] for name in self._folder.glob("_loads/*/rows/_SUCCESS")}

@@ -1,5 +1,6 @@
 """The batch jobs from CSV files to the cleaned store."""
 
+import shutil
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
@@ -48,19 +49,29 @@ class Site:
         return rows.select("transaction_id", *columns)
 
 
-@pytest.fixture
-def site(spark, tmp_path) -> Site:
-    site = Site(spark, tmp_path)
+def site_with_history(spark: SparkSession, root: Path) -> Site:
+    site = Site(spark, root)
     site.land("2023-01.csv", *HISTORY)
     return site
 
 
 @pytest.fixture
-def trained(spark, site) -> Site:
+def site(spark, tmp_path) -> Site:
+    return site_with_history(spark, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def trained_once(spark, tmp_path_factory) -> Site:
+    site = site_with_history(spark, tmp_path_factory.mktemp("trained"))
     run_training(spark, *site.paths)
     return site
 
 
+@pytest.fixture
+def trained(spark, trained_once, tmp_path) -> Site:
+    return Site(spark, shutil.copytree(trained_once.root, tmp_path / "site"))
+
+
 def test_csv_text_survives_reading(spark, tmp_path):
     rows = {
         "a b+c%41[1].csv": raw_row(1, tx_amount="12,50", tx_datetime=' say "when"\\ '),
@@ -205,6 +216,14 @@ def test_uploads_are_validated_and_loaded_once(spark, trained):
     assert_rows(reasons, [("ok.csv", "malformed_line", 1), ("swapped.csv", "reordered_header", 2)])
 
 
+def test_an_upload_does_not_stand_in_for_a_raw_file_of_the_same_name(spark, trained):
+    write_csv(trained.root / "uploads" / "2023-03.csv", [raw_row(10)])
+    run_uploads(spark, f"{trained.root}/uploads", *trained.paths[1:], f"{trained.root}/quarantine")
+    trained.land("2023-03.csv", raw_row(11))
+    assert run_monthly(spark, *trained.paths) == ["2023-03.csv"]
+    assert_rows(trained.stored(), zip([1, 2, 3, 10, 11]))
+
+
 def test_the_header_of_an_upload_is_found_when_many_tasks_read_it(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     write_csv(tmp_path / "uploads" / "large.csv", map(raw_row, range(300)))

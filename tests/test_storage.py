@@ -39,14 +39,14 @@ def failing(spark) -> DataFrame:
 
 def test_a_load_is_added_once_and_keeps_earlier_rows(spark, store):
     for _ in range(2):
-        store.append(frame(spark, ROWS, [(3, "2023-2"), (4, None)]), "march", ["march.csv"])
+        store.append_files(frame(spark, ROWS, [(3, "2023-2"), (4, None)]), ["march.csv"])
     assert_rows(store.read(ROWS), [(1, "2023-1"), (2, "2023-2"), (3, "2023-2"), (4, None)])
     assert_rows(store.source_files(), [("march.csv",)])
 
 
 def test_a_load_that_fails_while_writing_leaves_no_trace(store, failing):
     with pytest.raises(Exception, match="lost"):
-        store.append(failing, "march", ["march.csv"])
+        store.append_files(failing, ["march.csv"])
     store.finish_loads()
     assert store.read(ROWS).count() == 2
     assert store.source_files().isEmpty()
@@ -62,10 +62,10 @@ def test_rebuilding_a_partition_keeps_appended_rows_through_a_failure(spark, sto
 
 def test_replacing_forgets_all_months_and_loads(spark, store, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    store.append(frame(spark, ROWS, [(3, "2023-3")]), "march", ["march.csv"])
+    store.append_files(frame(spark, ROWS, [(3, "2023-3")]), ["march.csv"])
     store.replace(frame(spark, ROWS, [(9, "2023-9")]))
     assert_rows(store.read(ROWS), [(9, "2023-9")])
-    assert not store.has_load("march")
+    assert store.source_files().isEmpty()
 
 
 def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
