@@ -53,11 +53,11 @@ class CustomerTallies:
         files = self._unmerged_files(raw).select("source_file", month).collect()
         unmerged = raw.where(F.col("source_file").isin([file.source_file for file in files]))
         typed = cast_fields(unmerged).select(*SUMMARIZED_FIELDS, month)
-        staged = PartitionedStore(raw.sparkSession, scratch_folder(raw.sparkSession), "month")
-        staged.replace(typed)
+        staged = f"{scratch_folder(raw.sparkSession)}/by_month"
+        typed.write.partitionBy("month").parquet(staged)
 
-        rows = staged.read(typed.schema)
-        for label in staged.partitions():
+        rows = raw.sparkSession.read.schema(typed.schema).parquet(staged)
+        for label in sorted({file.month for file in files}):
             names = [file.source_file for file in files if file.month == label]
             batch = f"{label}-{load_name(names)}"
             write_manifest(self._manifests, batch, names)

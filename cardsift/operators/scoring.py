@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import utc
-from cardsift.functions.validity import valid_terminal
+from cardsift.functions.validity import is_valid_terminal
 from cardsift.operators.impute import HISTORY_ONLY, filled_fields, history_lookups, with_candidates
 from cardsift.operators.statistics import Statistics
 
@@ -24,7 +24,7 @@ def is_night(instant: Column | str = "tx_datetime") -> Column:
 
 def scoring_features(typical_amount: Column, usual_terminal: str) -> dict[str, Column]:
     """The linear model's features of a filled row, given what is normal for its customer."""
-    is_away = valid_terminal(usual_terminal) != F.col("terminal_id")
+    is_away = is_valid_terminal(usual_terminal) & (F.col(usual_terminal) != F.col("terminal_id"))
     return {
         "log_amount": F.log1p("tx_amount"),
         "log_ratio": F.log(F.col("tx_amount") / typical_amount),
