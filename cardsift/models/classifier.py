@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsift.models.focal import fit_focal
 from cardsift.operators.scoring import linear_score
-from cardsift.sources.scratch import save_table
+from cardsift.sources.scratch import cached, save_table
 from cardsift.sources.tables import local_table
 
 KINDS = ("logistic", "focal", "forest")
@@ -88,7 +88,8 @@ class FraudClassifier:
 
         if candidate.kind == "forest":
             forest = RandomForestClassifier(weightCol="weight", **candidate.settings)
-            return cls(features, forest=forest.fit(weighted(in_fixed_order(examples, n_rows))))
+            with cached(weighted(in_fixed_order(examples, n_rows))) as ordered:
+                return cls(features, forest=forest.fit(ordered))
         model = LogisticRegression(weightCol="weight", **candidate.settings).fit(weighted(examples))
         coefficients = dict(zip(features, model.coefficients.toArray().tolist()))
         return cls(features, {"intercept": model.intercept, **coefficients})

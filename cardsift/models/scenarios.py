@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsift.models.classifier import in_fixed_order, with_vector
 from cardsift.models.examples import HISTORY_FEATURES, before, history_examples
-from cardsift.sources.scratch import save_table, scratch_scope
+from cardsift.sources.scratch import cached, save_table, scratch_scope
 
 
 def fit_scenario_model(frauds: DataFrame) -> PipelineModel:
@@ -36,8 +36,8 @@ def predict_scenarios(raw: DataFrame, test_from: date, path: str) -> DataFrame:
     frauds = examples.where(has_scenario)
     earlier, later = frauds.where(before(test_from)), frauds.where(~before(test_from))
     if n_earlier := earlier.count():
-        training = with_vector(in_fixed_order(earlier, n_earlier), HISTORY_FEATURES)
-        model = fit_scenario_model(training)
+        with cached(in_fixed_order(earlier, n_earlier)) as ordered:
+            model = fit_scenario_model(with_vector(ordered, HISTORY_FEATURES))
         model.write().overwrite().save(f"{path}/classifier")
         named = model.transform(with_vector(later, HISTORY_FEATURES))
     else:

@@ -60,8 +60,10 @@ def spread_preceding_totals(
     together = members.withColumn("is_member", F.lit(True)).unionByName(
         openings.withColumn("is_member", F.lit(False)), allowMissingColumns=True
     )
+    # One task per slice, as before the write. Hashing their numbers would give some tasks several.
+    placed = together.repartitionById(max(len(sliced.inputFiles()), 1), "slice_no")
     in_slice = [*keys, "slice_no"]
-    scanned = preceding_totals(together, in_slice, ["is_member", *order], _in_place(wanted))
+    scanned = preceding_totals(placed, in_slice, ["is_member", *order], _in_place(wanted))
     return scanned.where("is_member").drop("slice_no", "is_member")
 
 

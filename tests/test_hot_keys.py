@@ -45,6 +45,14 @@ def test_running_totals_carry_over_between_slices(spark):
     assert_rows(totals.select("id", "before"), expected)
 
 
+def test_the_slices_of_a_single_group_load_the_tasks_evenly(spark):
+    rows = spark.range(8000).withColumn("key", F.lit(0))
+    totals = spread_preceding_totals(rows, ["key"], ["id"], {"before": (F.sum, "id")})
+    loads = tuples(totals.groupBy(F.spark_partition_id()).agg(F.count("before")))
+    assert len(loads) == 8
+    assert max(n_rows for _, n_rows in loads) < 1500
+
+
 def test_a_storm_of_copies_is_thinned_and_nothing_else_is_lost(spark):
     rows = spark.range(30_000, numPartitions=2).selectExpr(
         "if(id % 3 = 0, NULL, id) AS number", "float('nan') AS amount"
