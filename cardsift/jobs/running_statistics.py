@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,16 +51,18 @@ class CustomerTallies:
 
         Files that an earlier call has merged are skipped.
         """
-        month = F.coalesce(file_month(), F.lit(_UNDATED)).alias("month")
-        files = self._unmerged_files(raw).select("source_file", month).collect()
-        unmerged = raw.where(F.col("source_file").isin([file.source_file for file in files]))
-        typed = cast_fields(unmerged).select(*SUMMARIZED_FIELDS, month)
-        staged = f"{scratch_folder(raw.sparkSession)}/by_month"
+        spark = raw.sparkSession
+        month = F.coalesce(file_month(), F.lit(_UNDATED))
+        files = materialize(self._unmerged_files(raw).withColumn("month", month))
+        typed = cast_fields(raw).join(files, "source_file").select(*SUMMARIZED_FIELDS, "month")
+        staged = f"{scratch_folder(spark)}/by_month"
         typed.write.partitionBy("month").parquet(staged)
+        rows = spark.read.schema(typed.schema).parquet(staged)
 
-        rows = raw.sparkSession.read.schema(typed.schema).parquet(staged)
-        for label in sorted({file.month for file in files}):
-            names = [file.source_file for file in files if file.month == label]
+        names_by_month = defaultdict(list)
+        for file in files.collect():
+            names_by_month[file.month].append(file.source_file)
+        for label, names in sorted(names_by_month.items()):
             batch = f"{label}-{load_name(names)}"
             write_manifest(self._manifests, batch, names)
             self.merge(rows.where(F.col("month") == label), batch)

@@ -61,6 +61,8 @@ def clean_history(
     Rows whose time cannot be repaired stay, under a null month. With ``quarantine_path`` they go
     there instead, with their text, and count in no statistic.
     """
+    store = PartitionedStore(raw.sparkSession, output_path)
+    store.check_replaceable()
     prepared = _prepare(raw, rules, quarantine_path)
     counted = prepared
     if rules.ignore_placeholders:
@@ -69,7 +71,6 @@ def clean_history(
     rules.save(raw.sparkSession, statistics_path)
 
     cleaned = with_month_partition(fill_from_history(prepared, statistics))
-    store = PartitionedStore(raw.sparkSession, output_path)
     store.replace(cleaned)
     return store.read(cleaned.schema)
 

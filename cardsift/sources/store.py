@@ -54,15 +54,16 @@ class PartitionedStore:
         """The partition values as their folders spell them, sorted."""
         return [name.partition("=")[2] for name in self._folder.glob(f"{self._partition_by}=*")]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, the *full load*, the whole content and forget earlier loads.
-
-        A folder that holds anything but such a store is refused, so a mistaken path costs no data.
-        """
+    def check_replaceable(self) -> None:
+        """Refuse a folder that holds anything but a store, so a mistaken path costs no data."""
         own_entries = (f"{self._partition_by}=", "_", ".")
         foreign = [name for name in self._folder.glob("*") if not name.startswith(own_entries)]
         if foreign:
             raise ValueError(f"{self.path} is not a store to replace: it holds {foreign[0]!r}")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, the *full load*, the whole content and forget earlier loads."""
+        self.check_replaceable()
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path)
 
     def record_full_load(self, source_files: Sequence[str]) -> None:

@@ -104,6 +104,14 @@ def test_training_without_files_keeps_the_store(spark, trained):
     assert trained.stored().count() == 3
 
 
+def test_training_into_the_raw_folder_is_refused_before_anything_is_written(spark, site):
+    raw_path, _, statistics_path = site.paths
+    everything = file_states(site.root)
+    with pytest.raises(ValueError, match="not a store"):
+        run_training(spark, raw_path, raw_path, statistics_path)
+    assert file_states(site.root) == everything
+
+
 def test_strict_training_recovers_or_quarantines_every_time(spark, site):
     outage = [raw_row(number, customer_id=2, terminal_id=-1) for number in (6, 7, 8)]
     site.land("2023-01b.csv", raw_row(5, tx_datetime="soon"), *outage)
