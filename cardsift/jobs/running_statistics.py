@@ -20,7 +20,7 @@ from cardsift.operators.statistics import (
 from cardsift.sources.filesystem import Folder
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.manifests import load_name, read_manifests, write_manifest
-from cardsift.sources.scratch import scratch_folder, scratch_scope
+from cardsift.sources.scratch import materialize, scratch_folder, scratch_scope
 from cardsift.sources.store import PartitionedStore
 
 _UNDATED = "undated"
