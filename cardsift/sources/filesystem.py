@@ -40,6 +40,10 @@ class Folder:
         """Whether the entry, or without a name the folder itself, is there."""
         return self._file_system.exists(self._entry(name))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder, or of the file that it names."""
+        return self._file_system.getContentSummary(self._root).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names that match ``pattern``."""
         found = self._file_system.globStatus(
