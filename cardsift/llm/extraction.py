@@ -39,6 +39,8 @@ _COVERED_SHARE = 0.7
 # A repeat is site-wide on this share of the pages; in an article, it also takes this many.
 _SITE_WIDE_SHARE = 0.7
 _SITE_WIDE_PAGES = 5
+# If no more than this share of an article's own slots is unique, it is a copy and stays whole.
+_COPY_SHARE = 0.2
 # What a page weighs in a shard at least, which bounds the number of empty pages in one.
 _LEAST_PAGE_BYTES = 256
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
@@ -77,11 +79,9 @@ def _boilerplate(pages: list[Page], min_tokens: int) -> set[Block]:
 def _main_text(page: Page, boilerplate: set[Block]) -> str:
     unmarked = page.unmarked()
     kept = page.main_blocks([block for block in unmarked if block not in boilerplate])
-    # A repeated headline, or nothing left at all, means a copy of another page's whole article.
-    if not kept or any(
-        block.element.tag == "h1" and block in boilerplate and page.is_prose(block)
-        for block in unmarked
-    ):
+    slots = {block.element.slot for block in kept}
+    in_slots = sum(len(block.text) for block in unmarked if block.element.slot in slots)
+    if sum(len(block.text) for block in kept) <= _COPY_SHARE * in_slots:
         kept = page.main_blocks(unmarked)
     return " ".join(block.text for block in kept)
 

@@ -24,6 +24,8 @@ _FURNITURE_WORDS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of running text, as opposed to containers of it.
 _PROSE = _HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+# A headline's container is passed over, as a mere title box, below this share of the fullest one.
+_TITLED_SHARE = 0.15
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -109,16 +111,20 @@ class Page:
         return has_main | large | {one for one in self.elements if one.tag == "body"}
 
     def _densest(self, blocks: list[Block]) -> list[Block]:
-        """The blocks in the container with the most running text, and in those of its slot."""
+        """The blocks in the headline's container, else the fullest, and in others of its slot."""
         container = {}
         for element in self.elements:
             container[element] = container[element.parent] if element.tag in _PROSE else element
         # Bare text in a container is that container's own paragraph, and counts for its parent.
         holders = [container[block.element.parent or block.element] for block in blocks]
         sizes = _sizes(blocks, holders)
-        best, inside = max(sizes, key=sizes.get), set()
+        titled = {holder for block, holder in zip(blocks, holders) if block.element.tag == "h1"}
+        titled &= {holder for block, holder in zip(blocks, holders) if block.element.tag == "p"}
+        largest = max(sizes.values())
+        titled = {holder for holder in titled if sizes[holder] >= _TITLED_SHARE * largest}
+        best, inside = max(sizes, key=lambda part: (part in titled, sizes[part])), set()
         for element in self.elements:
-            if element.slot == best.slot or element.parent in inside:
+            if (element.slot == best.slot and element in sizes) or element.parent in inside:
                 inside.add(element)
         return [block for block in blocks if block.element in inside]
 
