@@ -19,7 +19,12 @@ _NEXT_SCALAR_MEMBER = rf'\G({_UP_TO_SCALAR})(?:"({_STRING_BODY})"|({_NUMBER}))'
 _SCALAR_MARK = "="
 
 _SEALED_REQUEST = ArrayType(text_schema(*UNLABELED_FIELDS, "seal"))
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON has no extensions, and no limit on depth or length either.
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 
 
 def parse_request(payload: Column) -> Column:

@@ -99,7 +99,9 @@ def _minimize(evaluate: Callable[[np.ndarray], _Slope], size: int) -> tuple[np.n
     here = evaluate(weights)
     step = _descent(here)
     n_steps = 0
-    while n_steps < MAX_STEPS and _is_worth_taking(step, here):
+    while _is_worth_taking(step, here):
+        if n_steps == MAX_STEPS:
+            raise ArithmeticError(f"the focal loss has not converged after {n_steps} steps")
         n_steps += 1
         there = evaluate(weights + step)
         if there.loss < here.loss:
@@ -113,7 +115,8 @@ def _minimize(evaluate: Callable[[np.ndarray], _Slope], size: int) -> tuple[np.n
 def fit_focal(examples: DataFrame, features: Sequence[str], gamma: float = FOCAL_GAMMA) -> FocalFit:
     """Fit to rows with a ``label`` and non-null features, each class weighted by the other's share.
 
-    Equal examples are merged first, so the steps run over distinct rows only.
+    Equal examples are merged first, so the steps run over distinct rows only. A fit that does not
+    converge raises ``ArithmeticError``.
     """
     cells = materialize(examples.groupBy("label", *features).count())
     count, is_fraud = F.col("count"), F.col("label") == 1

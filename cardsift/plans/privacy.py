@@ -22,7 +22,7 @@ def pseudonymize_transactions(
 
 def encrypt_identifiers(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """The stored ciphertexts beside the ids decrypted from them, by default under a one-off key."""
-    key = key or secrets.token_bytes(32)
+    key = secrets.token_bytes(32) if key is None else key
     feed = read_table(spark, data_dir, "tx_online")
     stored = publish_encrypted(feed, f"{scratch_folder(spark)}/encrypted", key)
     ciphers = stored.select("transaction_id", "customer_cipher", "terminal_cipher")

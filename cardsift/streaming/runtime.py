@@ -53,7 +53,7 @@ class StreamRun:
         horizon: How late a row or its copy may come, such as ``"14 days"``. Older state is evicted
             and later rows are dropped. Without one nothing is dropped, and state keeps growing.
         state_partitions: How many tasks share the state, which the first start fixes for good. By
-            default ``spark.sql.shuffle.partitions``, or in a local session the number of cores.
+            default ``spark.sql.shuffle.partitions``.
     """
 
     checkpoint_path: str
@@ -109,10 +109,8 @@ class StreamRun:
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """What this stream sets differently from its session."""
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
-        context = spark.sparkContext
-        if self.state_partitions or context.master.startswith("local"):
-            partitions = self.state_partitions or context.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
 
 

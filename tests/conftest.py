@@ -60,6 +60,8 @@ def either_ansi_mode(request: pytest.FixtureRequest, configure) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables with the usual amount of dirt, large enough to train on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

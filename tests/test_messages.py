@@ -21,6 +21,9 @@ PAYLOADS = (
     '{ "list" : [1, {"a": 2.0}, "x:1"] ,\r\n\t"tx_datetime" : "spaced" }',
     '{"a:\\"1":"\\\\","tx\\u005fdatetime":"quote \\": 5, \\u0416 $1"}',
     json.dumps({"note": 'long "text": 1, ' * 5000, "tx_datetime": "after it"}),
+    f'{{"deep":{"[" * 1200}{"]" * 1200},"tx_datetime":"after a deep member"}}',
+    f'{{"customer_id":{"[" * 1200}{"]" * 1200},"tx_datetime":"after a deep field"}}',
+    f'{{"long":[{"9" * 1200}],"tx_datetime":"after a long number"}}',
 )
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from cardsift.jobs.privacy import publish_encrypted, publish_pseudonymized, with_decrypted_ids
 from cardsift.plans.privacy import encrypt_identifiers
+from cardsift.plans.privacy import encrypt_identifiers
 from tests.builders import online_row, table
 from tests.compare import assert_matches_sql, records
 
@@ -55,7 +56,9 @@ def test_tokens_differ_between_kinds_and_salts(feed, tmp_path):
     assert len(set(tokens)) == len(tokens) == 12
 
 
-def test_weak_secrets_are_refused(feed, tmp_path):
+def test_weak_secrets_are_refused(spark, feed, tmp_path, empty_dir):
+    with pytest.raises(ValueError, match="AES key"):
+        encrypt_identifiers(spark, empty_dir, b"")
     with pytest.raises(ValueError, match="must not be empty"):
         publish_pseudonymized(feed, str(tmp_path), "")
     with pytest.raises(ValueError, match="AES key"):
