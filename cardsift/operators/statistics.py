@@ -13,7 +13,8 @@ from cardsift.concurrency import concurrently
 from cardsift.functions.validity import is_valid_amount, valid_amount
 from cardsift.operators.medians import median_amounts, middle_position
 from cardsift.operators.skew import HEAVY_ROWS, by_group_size
-from cardsift.sources.scratch import save_table
+from cardsift.sources.lookups import rows_matching, save_by_key
+from cardsift.sources.scratch import materialize, save_table
 
 SUMMARIZED_FIELDS = ("customer_id", "terminal_id", "tx_amount")
 CUSTOMER_SCHEMA = (
@@ -160,9 +161,14 @@ class Statistics:
 
         ``rows`` is read several times, so it should be a scan.
         """
+
+        def save_customers() -> DataFrame:
+            customers = customer_statistics(rows, exact=exact)
+            return save_by_key(customers, ["customer_id"], f"{path}/customer_stats")
+
         customers, overall = concurrently(
             rows.sparkSession,
-            lambda: save_table(customer_statistics(rows, exact=exact), f"{path}/customer_stats"),
+            save_customers,
             lambda: save_table(global_statistics(rows, exact=exact), f"{path}/global_stats"),
         )
         return cls(customers, overall)
@@ -174,3 +180,8 @@ class Statistics:
             spark.read.schema(CUSTOMER_SCHEMA).parquet(f"{path}/customer_stats"),
             spark.read.schema(GLOBAL_SCHEMA).parquet(f"{path}/global_stats"),
         )
+
+    def of_customers(self, rows: DataFrame) -> Statistics:
+        """Cut down to the customers of ``rows``, so that a small batch joins a small table."""
+        customers = rows_matching(self.customers, rows.select("customer_id"))
+        return Statistics(materialize(customers), self.overall)

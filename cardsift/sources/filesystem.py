@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 
 # Writer option that makes Spark leave a _SUCCESS file, whatever the cluster's default is.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# An object store answers each request slowly, so many are kept under way.
+PARALLEL_REQUESTS = 16
+
+_LONGEST_FIRST_LINE = 1 << 20
 
 
 def checked_name(name: str) -> str:
@@ -27,9 +31,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._configuration = context._jvm, context._jsc.hadoopConfiguration()
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
-        self._file_system = root.getFileSystem(context._jsc.hadoopConfiguration())
+        self._file_system = root.getFileSystem(self._configuration)
         self._root = self._file_system.makeQualified(root)
         self.path: str = self._root.toString().rstrip("/")
 
@@ -40,16 +45,40 @@ class Folder:
         """Whether the entry, or without a name the folder itself, is there."""
         return self._file_system.exists(self._entry(name))
 
-    def size(self) -> int:
-        """The bytes of all files below the folder, or of the file that it names."""
-        return self._file_system.getContentSummary(self._root).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes in an entry, or without a name in the folder itself."""
+        return self._file_system.getContentSummary(self._entry(name)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names that match ``pattern``."""
-        found = self._file_system.globStatus(
-            self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")
-        )
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found or ())
+        found = self._matching(pattern)
+        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
+
+    def _matching(self, pattern: str):
+        path = self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")
+        return self._file_system.globStatus(path) or ()
+
+    def hidden_data(self) -> list[str]:
+        """The entries, at any depth, that hold data under a name that Spark's readers skip."""
+        found, parents = [], ""
+        while self._matching(f"{parents}*"):
+            found += self.glob(f"{parents}[_.]*")
+            parents += "[!_.]*/"
+        hidden = (name for name in found if not re.search(r"(\A|/)_[^/]*=[^/]*\Z", name))
+        return [name for name in hidden if self.size(name)]
+
+    def first_line(self, name: str, line_end: str | None = None) -> str:
+        """A text file's first line as Spark would read it, or nothing if that is over 1 MB."""
+        hadoop = self._jvm.org.apache.hadoop
+        settings = hadoop.conf.Configuration(self._configuration)
+        settings.setInt("mapreduce.input.linerecordreader.line.maxlength", _LONGEST_FIRST_LINE)
+        opening = hadoop.mapred.FileSplit(self._entry(name), 0, 1, hadoop.mapred.JobConf(False))
+        reader = hadoop.mapred.LineRecordReader(settings, opening, line_end and line_end.encode())
+        try:
+            line = reader.createValue()
+            return line.toString() if reader.next(reader.createKey(), line) else ""
+        finally:
+            reader.close()
 
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""

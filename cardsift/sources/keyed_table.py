@@ -2,7 +2,8 @@
 
 An upsert writes only its own keys, into a new numbered folder, and reading merges the folders by
 key. Folders of like size are combined as they pile up, so reads stay short without the whole table
-being rewritten every few batches.
+being rewritten every few batches. An empty file in ``_current`` names each folder in use, so the
+listing stays as short.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.sources.filesystem import MARK_SUCCESS, Folder, checked_name
+from cardsift.sources.filesystem import Folder, checked_name
+from cardsift.sources.lookups import rows_matching, save_by_key
 
 _BATCH = "batch-"
+_CURRENT = "_current"
+_SUPERSEDED = "_superseded"
 
 
 class _Part(NamedTuple):
@@ -60,7 +64,7 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stands now; later upserts do not change the returned rows.
 
-        ``matching`` holds values of some key columns. Only their rows are then merged and returned.
+        ``matching`` holds values of the first key. Only their rows are then read and returned.
         """
         return self._read(_current(self._parts()), matching)
 
@@ -71,65 +75,64 @@ class KeyedTable:
         """
         if batch is None and self.summed:
             raise ValueError("a table with summed columns needs a name for each batch")
-        label = _BATCH + checked_name(batch or uuid.uuid4().hex)
-        parts = self._parts()
-        if any(part.label == label for part in parts):
+        batch = batch or uuid.uuid4().hex
+        if self.has_batch(batch):
             return
-        number = _version(parts) + 1
-        added = self._write(self._merge(rows), _Part(number, number, label))
-        self._combine([*_current(parts), added])
+        parts = _current(self._parts())
+        number = parts[-1].last + 1 if parts else 1
+        added = self._write(self.merge(rows), _Part(number, number, _BATCH + batch))
+        self._combine([*parts, added])
 
-    def batches(self) -> set[str]:
-        """The names of the batches that have been merged."""
-        labels = (part.label for part in self._parts())
-        return {label.removeprefix(_BATCH) for label in labels if label.startswith(_BATCH)}
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """``rows`` reduced to one per key, by the table's rules."""
+        values = [name for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(
+            *((F.sum if name in self.summed else F.max)(name).alias(name) for name in values)
+        )
 
-    def version(self) -> int:
-        """The number of upserts so far."""
-        return _version(self._parts())
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name has been merged."""
+        label = _BATCH + checked_name(batch)
+        is_current = any(part.label == label for part in self._parts())
+        return is_current or self._folder.exists(f"{_SUPERSEDED}/{label}")
 
     def superseded(self) -> list[str]:
-        """Folders that have been combined into another, for a retention policy to clear.
+        """Folders that have been combined into another, for a retention policy to clear."""
+        markers = self._folder.glob(f"{_SUPERSEDED}/*/*")
+        return sorted(f"{self.path}/{marker.rpartition('/')[2]}" for marker in markers)
 
-        Their data files can go once no reader needs them. Their ``_SUCCESS`` markers must stay for
-        as long as their batch could be offered again.
-        """
-        parts = self._parts()
-        return [f"{self.path}/{part.name}" for part in sorted(set(parts) - set(_current(parts)))]
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     def _combine(self, parts: list[_Part]) -> None:
         older, newest = parts[: -self.combine_every], parts[-self.combine_every :]
         if len(newest) == self.combine_every and newest[0].n_upserts <= newest[-1].n_upserts:
             combined = _Part(newest[0].first, newest[-1].last, "combined")
-            self._combine([*older, self._write(self._read(newest), combined)])
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(
-            *((F.sum if name in self.summed else F.max)(name).alias(name) for name in values)
-        )
+            parts = [*older, self._write(self._read(newest), combined)]
+            for part in set(self._parts()) - set(parts):
+                retired = f"{_SUPERSEDED}/{part.label}/{part.name}"
+                self._folder.move(f"{_CURRENT}/{part.name}", retired)
+            self._combine(parts)
 
     def _parts(self) -> list[_Part]:
-        """The completely written folders."""
-        markers = Folder(self.spark, self.path).glob("*/_SUCCESS")
-        return [_Part.named(marker.split("/")[0]) for marker in markers]
+        """The folders in use, and after a stop perhaps some that have just been combined."""
+        markers = self._folder.glob(f"{_CURRENT}/*")
+        return [_Part.named(marker.partition("/")[2]) for marker in markers]
 
     def _read(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
         paths = [f"{self.path}/{part.name}" for part in parts]
         rows = self.spark.read.schema(self.schema).parquet(*paths)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
-        return self._merge(rows) if len(parts) > 1 else rows
+        if parts and matching is not None:
+            rows = rows_matching(rows, matching)
+        return self.merge(rows) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame, part: _Part) -> _Part:
-        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(f"{self.path}/{part.name}")
+        save_by_key(rows, self.keys, f"{self.path}/{part.name}")
+        self._folder.write_text(f"{_CURRENT}/{part.name}", "")
         return part
 
 
-def _version(parts: Sequence[_Part]) -> int:
-    return max((part.last for part in parts), default=0)
-
-
 def _current(parts: Sequence[_Part]) -> list[_Part]:
     """The parts that no other includes, oldest first."""
     current: list[_Part] = []

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.schema import CLEANED, as_struct
-from cardsift.sources.filesystem import MARK_SUCCESS, Folder, checked_name
+from cardsift.sources.filesystem import MARK_SUCCESS, PARALLEL_REQUESTS, Folder, checked_name
 from cardsift.sources.manifests import load_name, read_manifests, write_manifest
 
 # File names are relative to their folder, so each folder's loads are recorded under an origin.
 RAW_ORIGIN = "raw"
+# How Spark spells a null value in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _FULL_LOAD_MANIFESTS = "_loads/full-*.json"
 _APPENDED_FILE_PREFIX = "load-"
-# An object store moves a file by copying it, so many moves are kept under way.
-_PARALLEL_MOVES = 16
 
 
 def is_appended_file(path: Column | str) -> Column:
@@ -100,9 +100,17 @@ class PartitionedStore:
         Its files are then moved into the partitions. A stop before the marker leaves the store as
         it was, and a stop after it is completed by moving the files that are left.
         """
-        if not self._folder.exists(f"_loads/{checked_name(load)}/rows/_SUCCESS"):
+        if not self.has_load(load):
             writer = self._writer(rows).option("partitionOverwriteMode", "static")
             writer.options(**MARK_SUCCESS).parquet(f"{self.path}/_loads/{load}/rows")
+        self.finish_load(load)
+
+    def has_load(self, load: str) -> bool:
+        """Whether a load of this name has been committed."""
+        return self._folder.exists(f"_loads/{checked_name(load)}/rows/_SUCCESS")
+
+    def finish_load(self, load: str) -> None:
+        """Publish what is left of a committed load."""
         self._publish(self._folder.glob(f"_loads/{load}/rows/*=*/*.parquet"))
 
     def append_files(
@@ -149,7 +157,7 @@ class PartitionedStore:
             _, load, _, partition, file_name = staged.split("/")
             self._folder.move(staged, f"{partition}/{_APPENDED_FILE_PREFIX}{load}-{file_name}")
 
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
             list(pool.map(move_into_place, staged_files))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -48,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The online feed at ``path``."""
+    return spark.read.schema(SCHEMAS["tx_online"]).parquet(path)
+
+
 def read_models(spark: SparkSession, path: str) -> DataFrame:
     """The model versions that are registered at ``path`` right now."""
     return spark.read.schema(SCHEMAS["model_versions"]).parquet(path)

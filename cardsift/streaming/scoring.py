@@ -65,8 +65,9 @@ class ScoringService:
         """Answer each message, retries included, from the saved training statistics."""
 
         def serve(decoded: DataFrame, batch: str) -> None:
-            history = Statistics.load(decoded.sparkSession, statistics_path)
-            self._serve(decoded, history, salt, batch)
+            saved = Statistics.load(decoded.sparkSession, statistics_path)
+            with cached(decoded):
+                self._serve(decoded, saved.of_customers(decoded), salt, batch)
 
         return run.start(decode_requests(messages).drop("payload"), serve)
 
