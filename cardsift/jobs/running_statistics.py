@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.filenames import file_month
 from cardsift.functions.quantiles import QUANTILE_POINTS, quantile_points
 from cardsift.functions.validity import valid_amount
-from cardsift.operators.prepare import cast_fields, computed_once
+from cardsift.operators.prepare import cast_fields
 from cardsift.operators.statistics import (
     SUMMARIZED_FIELDS,
     leading_terminal,
@@ -20,6 +20,7 @@ from cardsift.operators.statistics import (
 from cardsift.sources.filesystem import Folder
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.manifests import load_name, read_manifests, write_manifest
+from cardsift.sources.raw_files import file_names
 from cardsift.sources.scratch import materialize, scratch_folder, scratch_scope
 from cardsift.sources.store import PartitionedStore
 
@@ -75,35 +76,46 @@ class CustomerTallies:
 
     def _unmerged_files(self, raw: DataFrame) -> DataFrame:
         """A manifest is written before its batch, so it counts only once that is in the table."""
-        manifests = sorted(self._table.batches().intersection(self._manifests.glob("*")))
+        manifests = list(filter(self._table.has_batch, self._manifests.glob("*")))
         merged = read_manifests(raw.sparkSession, self._manifests, manifests)
         return raw.select("source_file").distinct().exceptAll(merged)
 
 
 class AmountSummaries:
-    """One small summary of the valid amounts per file month: count, sum and quantile points."""
+    """A small summary of the valid amounts per file month: count, sum and quantile points.
+
+    Files that come late for their month add a further summary to it.
+    """
 
     _SCHEMA = "n_amounts bigint, amount_sum double, points array<float>, file_month string"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._store = PartitionedStore(spark, path, "file_month")
 
+    @scratch_scope()
     def save(self, raw: DataFrame) -> None:
-        """Summarise the months that ``raw`` has files for, replacing only their summaries."""
-        dated = computed_once(cast_fields(raw), "file_month", file_month())
-        amounts = dated.dropna(subset=["file_month"]).withColumn("tx_amount", valid_amount())
-        self._store.replace_partitions(
-            amounts.groupBy("file_month").agg(
-                F.count("tx_amount").alias("n_amounts"),
-                F.sum("tx_amount").alias("amount_sum"),
-                quantile_points("tx_amount").alias("points"),
+        """Add the summaries of the files in ``raw``, skipping those that an earlier call added."""
+        self._store.finish_loads()
+        offered = raw.select(F.col("source_file").alias("object_key")).distinct()
+        unseen = self._store.unseen_files(offered).withColumn("file_month", file_month())
+        files = materialize(unseen).dropna(subset=["file_month"])
+        if names := file_names(files):
+            amounts = cast_fields(raw).join(files, "source_file")
+            summaries = (
+                amounts.withColumn("tx_amount", valid_amount())
+                .groupBy("file_month")
+                .agg(
+                    F.count("tx_amount").alias("n_amounts"),
+                    F.sum("tx_amount").alias("amount_sum"),
+                    quantile_points("tx_amount").alias("points"),
+                )
             )
-        )
+            self._store.append_files(summaries, names)
 
     def running_statistics(self) -> DataFrame:
         """After each month: exact count and mean so far, and the median within 0.11% in rank.
 
-        Only the summaries are read. Each of a month's points stands for an equal share of it.
+        Only the summaries are read. Each of a summary's points stands for an equal share of it.
         """
         summaries = self._store.read(self._SCHEMA)
         months = F.lit(self._store.partitions()).cast("array<string>")

@@ -17,7 +17,6 @@ from cardsift.operators.statistics import (
     global_summary,
     sketched_customer_amounts,
 )
-from cardsift.plans.inputs import all_raw_rows
 from cardsift.sources.scratch import materialize, save_table, scratch_folder, scratch_scope
 from cardsift.sources.tables import read_table
 
@@ -60,7 +59,8 @@ def customer_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_median_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global mean and median after each file month, from saved monthly summaries alone."""
     summaries = AmountSummaries(spark, scratch_folder(spark))
-    summaries.save(all_raw_rows(spark, data_dir))
+    summaries.save(read_table(spark, data_dir, "tx_history"))
+    summaries.save(read_table(spark, data_dir, "tx_arrivals"))
     return summaries.running_statistics()
 
 

@@ -17,7 +17,7 @@ from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.scratch import materialize, scratch_folder, scratch_root, scratch_scope
 from cardsift.sources.store import PartitionedStore
 from cardsift.sources.tables import read_table
-from tests.builders import frame, raw_row, table
+from tests.builders import file_states, frame, raw_row, table
 from tests.compare import assert_matches_sql, assert_rows
 
 ROWS = "number int, month_year string"
@@ -90,7 +90,22 @@ def test_a_keyed_table_counts_each_batch_once_as_folders_are_combined(spark, tmp
     in_use = {Path(file).parent.name for file in counts.read().inputFiles()}
     assert len(in_use) == 2
     superseded = {Path(path).name for path in counts.superseded()}
-    assert superseded == {path.name for path in tmp_path.iterdir()} - in_use
+    assert superseded == {path.name for path in tmp_path.glob("[0-9]*")} - in_use
+
+
+def test_the_listing_of_a_keyed_table_stays_short(spark, tmp_path, monkeypatch):
+    counts = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], summed=["total"])
+    row, listed, glob = frame(spark, COUNTS, [(1, 1, 1)]).coalesce(1), [], Folder.glob
+
+    def counting_glob(folder: Folder, pattern: str) -> list[str]:
+        listed.append(glob(folder, pattern))
+        return listed[-1]
+
+    monkeypatch.setattr(Folder, "glob", counting_glob)
+    for number in [*range(100), 0, 99]:
+        counts.upsert(row, str(number))
+    assert_rows(counts.read(), [(1, 100, 1)])
+    assert max(map(len, listed)) < 25
 
 
 def test_sums_cannot_be_upserted_without_a_batch_name(spark, tmp_path):
@@ -130,12 +145,19 @@ def test_tallies_count_each_file_once_and_take_late_files(spark, tmp_path):
     assert_rows(tallies.read(), [(1, 4, 5.0, 5)])
 
 
-def test_saving_a_summary_replaces_only_its_own_month(spark, tmp_path):
+def test_a_late_file_adds_to_its_months_summary_once(spark, tmp_path):
     summaries = AmountSummaries(spark, str(tmp_path))
-    for month, amounts in (("2023-01", [99]), ("2023-02", [5, 9]), ("2023-01", [1])):
-        rows = [raw_row(tx_amount=amount, source_file=month) for amount in amounts]
+
+    def save(amounts: dict[str, int]) -> None:
+        rows = [raw_row(tx_amount=amount, source_file=name) for name, amount in amounts.items()]
         summaries.save(table(spark, "tx_arrivals", rows))
-    expected = [("2023-01", 1, 1.0, 1.0), ("2023-02", 3, 5.0, 5.0)]
+
+    save({"2023-01.csv": 99, "2023-02.csv": 5})
+    save({"2023-01.csv": 99, "2023-01_late.csv": 1, "undated.csv": 7})
+    saved = file_states(tmp_path)
+    save({"2023-01_late.csv": 1})
+    assert file_states(tmp_path) == saved
+    expected = [("2023-01", 2, 50.0, 1.0), ("2023-02", 3, 35.0, 5.0)]
     assert_rows(summaries.running_statistics(), expected)
 
 
