@@ -39,12 +39,19 @@ def file_stream(
     return spark.readStream.schema(SCHEMAS[table]).options(**settings).load(path, file_format)
 
 
+def growing_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The rows that the Parquet file or folder at ``path`` holds and gains, as a stream."""
+    location = Folder(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(path)
+    # As a pattern, the path may name a single file as well as a folder.
+    parent, _, name = location.path.rpartition("/")
+    return file_stream(spark, f"{parent}/{{{name}}}", table)
+
+
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the service's tables as a stream."""
-    if not Folder(spark, table_path(data_dir, table)).exists():
-        raise FileNotFoundError(table_path(data_dir, table))
-    # As a pattern, the path may name a single file as well as a folder.
-    return file_stream(spark, f"{data_dir}/{{{table}.parquet}}", table)
+    return growing_table(spark, table_path(data_dir, table), table)
 
 
 def messages_from_records(records: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from cardsift.functions.validity import valid_amount
 from cardsift.operators.feedback import VERDICT_TYPE, decisive_reports, ranked_verdict
 from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.scratch import materialize
-from cardsift.sources.tables import SCHEMAS
-from cardsift.streaming.endpoints import Sink
+from cardsift.streaming.endpoints import Sink, growing_table
 from cardsift.streaming.runtime import StreamRun, thin_copies
 from cardsift.targets import MONTHLY_LOSS_LIMIT
 
@@ -22,6 +21,8 @@ _EXAMPLE_FIELDS = ("customer_id", "tx_amount", "tx_fraud")
 # The reports on one transaction are divided into groups by hour and by this many salts.
 _REPORT_SALTS = 256
 _REPORT_GROUP = ["transaction_id", "report_hour", "salt"]
+# The bits of a float's significand, and one to spare.
+_AMOUNT_BITS = 25
 
 
 def start_feedback_matching(
@@ -71,67 +72,80 @@ def _copies_for_groups(transactions: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 class ReportedLosses:
-    """Per month, the frauds that customers currently claim and what they add up to."""
+    """Per month, the frauds that customers currently claim and what they add up to.
+
+    A table keyed by transaction gathers each one's month and amount from the feed, and its standing
+    verdict from the reports, whichever comes first. A batch looks up only its own transactions
+    there, and changes the totals by the difference that it makes to them.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._claims = KeyedTable(
             spark,
             f"{path}/claims",
-            f"tx_month string, transaction_id bigint, tx_amount float, verdict {VERDICT_TYPE}, "
+            f"transaction_id bigint, tx_month string, tx_amount float, verdict {VERDICT_TYPE}, "
             "was_claimed boolean",
-            keys=["tx_month", "transaction_id"],
+            keys=["transaction_id"],
         )
         self._totals = KeyedTable(
             spark,
             f"{path}/totals",
-            "tx_month string, "
-            "totals struct<version bigint, n_frauds bigint, n_withdrawn bigint, loss double>",
-            keys=["tx_month"],
+            "tx_month string, exponent bigint, n_frauds bigint, n_withdrawn bigint, units bigint",
+            keys=["tx_month", "exponent"],
+            summed=["n_frauds", "n_withdrawn", "units"],
         )
 
     def start(self, reports: DataFrame, feed_path: str, run: StreamRun) -> StreamingQuery:
-        """Apply each batch of reports, looking its transactions up in the table at ``feed_path``.
+        """Follow the reports and the growing table at ``feed_path``.
 
-        The months that a batch touches are added up again from their standing claims. A withdrawn
-        claim thus leaves no rounding residue, and a repeated report or batch changes nothing.
+        A report counts as soon as its transaction is there. Repeated reports, transactions and
+        batches change nothing.
         """
-
-        def apply(decisive: DataFrame, batch: str) -> None:
-            feed = self._spark.read.schema(SCHEMAS["tx_online"]).parquet(feed_path)
-            claims = materialize(_claims(decisive, feed))
-            self._claims.upsert(claims, batch)
-            months = [row.tx_month for row in claims.select("tx_month").distinct().collect()]
-            self._totals.upsert(self._totals_of(months), batch)
-
-        return run.start(decisive_reports(reports), apply)
+        transactions = growing_table(self._spark, feed_path, "tx_online").select(
+            "transaction_id",
+            utc.month_label("tx_datetime").alias("tx_month"),
+            valid_amount().alias("tx_amount"),
+        )
+        verdicts = decisive_reports(reports).select(
+            "transaction_id",
+            ranked_verdict().alias("verdict"),
+            (F.col("label") == 1).alias("was_claimed"),
+        )
+        return run.start(transactions.unionByName(verdicts, allowMissingColumns=True), self._apply)
 
     def read(self, limit: float = MONTHLY_LOSS_LIMIT) -> DataFrame:
         """``n_frauds``, ``n_withdrawn``, ``loss`` and ``over_limit`` per month with a report."""
-        totals = self._totals.read().select("tx_month", "totals.*").drop("version")
+        months = self._totals.read().groupBy("tx_month")
+        totals = months.agg(
+            F.sum("n_frauds").alias("n_frauds"),
+            F.sum("n_withdrawn").alias("n_withdrawn"),
+            F.sum(F.col("units") * F.pow(2.0, "exponent")).alias("loss"),
+        )
         return totals.withColumn("over_limit", F.col("loss") > limit)
 
-    def _totals_of(self, months: list[str]) -> DataFrame:
-        stands = F.col("verdict.label") == 1
-        totals = F.struct(
-            F.lit(self._claims.version()).cast("long").alias("version"),
-            F.count_if(stands).alias("n_frauds"),
-            F.count_if(~stands & F.col("was_claimed")).alias("n_withdrawn"),
-            F.coalesce(F.sum(F.when(stands, F.col("tx_amount"))), F.lit(0.0)).alias("loss"),
-        )
-        claims = self._claims.read().where(F.col("tx_month").isin(months))
-        return claims.groupBy("tx_month").agg(totals.alias("totals"))
+    def _apply(self, rows: DataFrame, batch: str) -> None:
+        news = materialize(self._claims.merge(rows), self._spark)
+        before = materialize(self._claims.read(matching=news.select("transaction_id")))
+        after = self._claims.merge(before.unionByName(news))
+        # The totals go first: once the claims have the batch, its difference cannot be found again.
+        self._totals.upsert(_contributions(after, 1).unionByName(_contributions(before, -1)), batch)
+        self._claims.upsert(news, batch)
 
 
-def _claims(decisive: DataFrame, feed: DataFrame) -> DataFrame:
-    """The batch's standing verdict on each known transaction, with its month and amount."""
-    verdicts = decisive.groupBy("transaction_id").agg(
-        F.max(ranked_verdict()).alias("verdict"), F.max(F.col("label") == 1).alias("was_claimed")
-    )
-    return feed.join(materialize(verdicts), "transaction_id").select(
-        utc.month_label("tx_datetime").alias("tx_month"),
-        "transaction_id",
-        valid_amount().alias("tx_amount"),
-        "verdict",
-        "was_claimed",
+def _contributions(claims: DataFrame, sign: int) -> DataFrame:
+    """What the reported, known transactions add to their month's totals, times ``sign``.
+
+    An amount counts as whole ``units`` of a power of two. Those sums are exact, so a withdrawn
+    claim leaves no rounding residue.
+    """
+    stands = F.col("verdict.label") == 1
+    amount = F.coalesce(F.when(stands, F.col("tx_amount").cast("double")), F.lit(0.0))
+    exponent = F.coalesce(F.floor(F.log2(amount)) - _AMOUNT_BITS, F.lit(0))
+    return claims.dropna(subset=["tx_month", "verdict"]).select(
+        "tx_month",
+        exponent.alias("exponent"),
+        (sign * stands.cast("long")).alias("n_frauds"),
+        (sign * (~stands & F.col("was_claimed")).cast("long")).alias("n_withdrawn"),
+        (sign * F.rint(amount / F.pow(2.0, exponent)).cast("long")).alias("units"),
     )
