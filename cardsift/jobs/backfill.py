@@ -1,4 +1,4 @@
-"""The backfill job: rebuild training months for which late or resent files have arrived."""
+"""The backfill job: bring late or resent files into months that are already cleaned."""
 
 from __future__ import annotations
 
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from cardsift.concurrency import concurrently
 from cardsift.functions import utc
 from cardsift.functions.filenames import file_month
+from cardsift.jobs.late_files import run_late_files
 from cardsift.jobs.rules import CleaningRules
 from cardsift.operators.impute import fill_from_history
 from cardsift.operators.prepare import repair_times, training_rows, with_month_partition
 from cardsift.operators.statistics import Statistics
 from cardsift.sources.manifests import load_name
-from cardsift.sources.raw_files import ReaderOptions, file_names, list_deliveries, read_csv
+from cardsift.sources.raw_files import PLAIN_FILES, RawLayout, file_names, list_deliveries, read_csv
 from cardsift.sources.scratch import materialize, save_table, scratch_scope
 from cardsift.sources.store import PartitionedStore
 
@@ -79,30 +80,30 @@ def run_backfill(
     output_path: str,
     statistics_path: str,
     set_aside_path: str,
-    csv_options: ReaderOptions | None = None,
+    layout: RawLayout = PLAIN_FILES,
 ) -> list[str]:
-    """Merge late files below ``raw_path`` into the months that training wrote, and name them.
+    """Merge all late files below ``raw_path`` into the store, and name them.
 
-    A file is late if the store has not seen it but was trained on a file of the same month. The
-    saved statistics stay as they are.
+    A file is late if the store has not seen it but has loaded a file of the same month. Months that
+    training wrote are rebuilt under its rules. Those of the monthly job get their new rows by
+    ``run_late_files``. The saved statistics stay as they are.
     """
     store = PartitionedStore(spark, output_path)
     store.finish_loads()
     trained = store.full_load_files()
-    unseen = store.unseen_files(list_deliveries(spark, raw_path))
-    months = late_months(trained, unseen)
-    log.info("rebuilding months %s", months)
-    if not months:
-        return []
-    earlier, late = file_names(trained), file_names(unseen.where(file_month().isin(months)))
-    schema = CleaningRules.load(spark, statistics_path).raw_schema
-    rebuild_months(
-        months,
-        read_csv(spark, raw_path, earlier, schema=schema, options=csv_options),
-        read_csv(spark, raw_path, late, schema=schema, options=csv_options),
-        store,
-        statistics_path,
-        f"{set_aside_path}/load={load_name(late)}",
-    )
-    store.record_full_load(late)
-    return late
+    unseen = store.unseen_files(list_deliveries(spark, raw_path, layout))
+    late = []
+    if months := late_months(trained, unseen):
+        log.info("rebuilding months %s", months)
+        late = file_names(unseen.where(file_month().isin(months)))
+        schema = CleaningRules.load(spark, statistics_path).raw_schema
+        rebuild_months(
+            months,
+            read_csv(spark, raw_path, file_names(trained), schema=schema, layout=layout),
+            read_csv(spark, raw_path, late, schema=schema, layout=layout),
+            store,
+            statistics_path,
+            f"{set_aside_path}/load={load_name(late)}",
+        )
+        store.record_full_load(late)
+    return late + run_late_files(spark, raw_path, output_path, statistics_path, layout)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.concurrency import concurrently
 from cardsift.functions.filenames import file_month
 from cardsift.operators.discovery import CLEANED_PREFIX, RAW_PREFIX, new_files
 from cardsift.operators.impute import Batch
@@ -15,7 +16,8 @@ from cardsift.operators.prepare import with_month_partition
 from cardsift.operators.statistics import Statistics
 from cardsift.schema import FIELDS
 from cardsift.sources.raw_files import (
-    ReaderOptions,
+    PLAIN_FILES,
+    RawLayout,
     file_names,
     list_deliveries,
     list_files,
@@ -39,31 +41,40 @@ def _below(prefix: str, listing: DataFrame) -> DataFrame:
     return listing.withColumn("object_key", F.concat(F.lit(prefix), "object_key"))
 
 
-def _current_listing(spark: SparkSession, raw_path: str, store: PartitionedStore) -> DataFrame:
-    listing = _below(RAW_PREFIX, list_deliveries(spark, raw_path))
+def _current_listing(
+    spark: SparkSession, raw_path: str, store: PartitionedStore, layout: RawLayout
+) -> DataFrame:
+    listing = _below(RAW_PREFIX, list_deliveries(spark, raw_path, layout))
     if store.knows_all_sources() or not store.exists():
         return listing
     return listing.unionByName(_below(CLEANED_PREFIX, list_files(spark, store.path)))
 
 
-def due_files(listing: DataFrame, store: PartitionedStore, include_late: bool = False) -> list[str]:
+def _raw_name() -> Column:
+    return F.substr("object_key", F.lit(len(RAW_PREFIX) + 1))
+
+
+def due_files(listing: DataFrame, store: PartitionedStore) -> list[str]:
     """The names of the raw files that the next run has to load.
 
     A partition does not prove that its month is done, since late rows and hour rollover put stray
     rows into other months. So a month is done when the store has recorded a file of that month.
     Only output of unrecorded origin is judged by its partition.
-
-    With ``include_late``, further files of a recorded month are due as well. They are appended as
-    they are; the backfill job is the one that merges resent rows.
     """
     is_raw = F.col("object_key").startswith(RAW_PREFIX)
     is_unrecorded = F.lit(not store.knows_all_sources()) & ~is_appended_file("object_key")
     candidates = new_files(listing.where(is_raw | is_unrecorded)).select(
-        F.substr("object_key", F.lit(len(RAW_PREFIX) + 1)).alias("source_file"), "file_month"
+        _raw_name().alias("source_file"), "file_month"
     )
-    key = "source_file" if include_late else "file_month"
-    done = store.source_files().withColumn("file_month", file_month()).select(key)
-    return file_names(candidates.join(done, key, "left_anti"))
+    done = store.source_files().select(file_month().alias("file_month"))
+    return file_names(candidates.join(done, "file_month", "left_anti"))
+
+
+def _unseen_files(listing: DataFrame, store: PartitionedStore) -> dict[str, str | None]:
+    """The month, if any, of each raw file that the store has no record of."""
+    raw = listing.where(F.col("object_key").startswith(RAW_PREFIX))
+    unseen = store.unseen_files(raw.select(_raw_name().alias("object_key")))
+    return dict(unseen.select("source_file", file_month()).collect())
 
 
 @scratch_scope()
@@ -73,8 +84,7 @@ def load_due_files(
     history: Statistics,
     *,
     listing: DataFrame | None = None,
-    include_late: bool = False,
-    csv_options: ReaderOptions | None = None,
+    layout: RawLayout = PLAIN_FILES,
 ) -> list[str]:
     """Finish any stopped load, then add the due files to ``store`` as one batch and name them.
 
@@ -83,11 +93,18 @@ def load_due_files(
     spark = history.customers.sparkSession
     store.finish_loads()
     if listing is None:
-        listing = _current_listing(spark, raw_path, store)
-    names = due_files(listing, store, include_late)
+        listing = _current_listing(spark, raw_path, store, layout)
+    names, unseen = concurrently(
+        spark, lambda: due_files(listing, store), lambda: _unseen_files(listing, store)
+    )
     log.info("%d new raw files in %s", len(names), raw_path)
+    for name in sorted(unseen.keys() - names):
+        if unseen[name]:
+            log.warning("%s is left to the backfill job, as %s is cleaned", name, unseen[name])
+        else:
+            log.warning("%s is skipped, as its name gives no month", name)
     if names:
-        raw = read_csv(spark, raw_path, names, options=csv_options).select(*FIELDS)
+        raw = read_csv(spark, raw_path, names, layout=layout).select(*FIELDS)
         store.append_files(clean_batch(raw, history), names)
     return names
 
@@ -99,19 +116,18 @@ def run_monthly(
     statistics_path: str,
     *,
     listing: DataFrame | None = None,
-    include_late: bool = False,
-    csv_options: ReaderOptions | None = None,
+    layout: RawLayout = PLAIN_FILES,
 ) -> list[str]:
     """Add the new raw files below ``raw_path`` to the store, and return their names.
 
     Earlier rows and the saved statistics stay as they are, and nothing is written when no file is
     new. A run may be stopped at any point and started again: each file is loaded exactly once.
+    Every file that is passed over is named in a warning.
     """
     return load_due_files(
         raw_path,
         PartitionedStore(spark, output_path),
         Statistics.load(spark, statistics_path),
         listing=listing,
-        include_late=include_late,
-        csv_options=csv_options,
+        layout=layout,
     )

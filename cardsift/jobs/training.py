@@ -12,7 +12,7 @@ from cardsift.jobs.rules import STANDARD, CleaningRules
 from cardsift.operators.impute import fill_from_history
 from cardsift.operators.prepare import repair_times, training_rows, with_month_partition
 from cardsift.operators.statistics import SUMMARIZED_FIELDS, Statistics
-from cardsift.sources.raw_files import ReaderOptions, file_names, list_deliveries, read_csv
+from cardsift.sources.raw_files import PLAIN_FILES, RawLayout, file_names, list_deliveries, read_csv
 from cardsift.sources.scratch import materialize, save_table, scratch_scope
 from cardsift.sources.store import PartitionedStore
 
@@ -83,18 +83,18 @@ def run_training(
     *,
     rules: CleaningRules = STANDARD,
     quarantine_path: str | None = None,
-    csv_options: ReaderOptions | None = None,
+    layout: RawLayout = PLAIN_FILES,
 ) -> DataFrame:
     """Run ``clean_history`` on every CSV delivery below ``raw_path``.
 
     The store notes the files, so that the monthly job knows they are done.
     """
-    names = file_names(list_deliveries(spark, raw_path), "object_key")
+    names = file_names(list_deliveries(spark, raw_path, layout), "object_key")
     log.info("training on %d raw files from %s", len(names), raw_path)
     store = PartitionedStore(spark, output_path)
     if not names and store.partitions():
         raise ValueError(f"no raw files below {raw_path}; the store is left as it is")
-    raw = read_csv(spark, raw_path, names, schema=rules.raw_schema, options=csv_options)
+    raw = read_csv(spark, raw_path, names, schema=rules.raw_schema, layout=layout)
     cleaned = clean_history(
         raw, output_path, statistics_path, rules=rules, quarantine_path=quarantine_path
     )

@@ -11,13 +11,13 @@ from cardsift.jobs.monthly import clean_batch
 from cardsift.operators.statistics import Statistics
 from cardsift.operators.uploads import parse_uploads
 from cardsift.schema import FIELDS
-from cardsift.sources.filesystem import Folder
 from cardsift.sources.manifests import load_name
 from cardsift.sources.raw_files import (
-    ReaderOptions,
-    delivery_name,
+    PLAIN_FILES,
+    RawLayout,
     file_names,
     list_deliveries,
+    read_headers,
     read_lines,
 )
 from cardsift.sources.scratch import save_table, scratch_scope
@@ -33,15 +33,15 @@ def ingest_uploads(
     upload_path: str,
     names: Sequence[str],
     quarantine_path: str,
-    text_options: ReaderOptions | None = None,
+    layout: RawLayout = PLAIN_FILES,
 ) -> DataFrame:
     """Read the named CSV files below ``upload_path`` as ``file_path`` and the nine text fields.
 
     Files with a wrong header and malformed lines give no rows. They are written with their reason
     to a folder of this load's own below ``quarantine_path``.
     """
-    lines = read_lines(spark, upload_path, names, text_options)
-    parsed = parse_uploads(lines, delivery_name(Folder(spark, upload_path), "file_path"))
+    lines = read_lines(spark, upload_path, names, layout)
+    parsed = parse_uploads(lines, read_headers(spark, upload_path, names, layout))
     save_table(parsed.rejected, f"{quarantine_path}/load={load_name(names)}")
     return parsed.rows
 
@@ -53,7 +53,7 @@ def run_uploads(
     output_path: str,
     statistics_path: str,
     quarantine_path: str,
-    text_options: ReaderOptions | None = None,
+    layout: RawLayout = PLAIN_FILES,
 ) -> list[str]:
     """Clean the uploads that the store has not seen as one batch, and return their names.
 
@@ -62,10 +62,10 @@ def run_uploads(
     """
     store = PartitionedStore(spark, output_path)
     store.finish_loads()
-    names = file_names(store.unseen_files(list_deliveries(spark, upload_path), _ORIGIN))
+    names = file_names(store.unseen_files(list_deliveries(spark, upload_path, layout), _ORIGIN))
     log.info("%d new uploads in %s", len(names), upload_path)
     if names:
-        raw = ingest_uploads(spark, upload_path, names, quarantine_path, text_options)
+        raw = ingest_uploads(spark, upload_path, names, quarantine_path, layout)
         cleaned = clean_batch(raw.select(*FIELDS), Statistics.load(spark, statistics_path))
         store.append_files(cleaned, names, _ORIGIN)
     return names

@@ -44,19 +44,24 @@ class Lookup:
         )
 
 
-def _candidate(name: str, terminal: str) -> Column:
+def candidate(name: str, terminal: str) -> Column:
+    """The candidate ``name``, from a row of statistics with that ``terminal`` column."""
     return F.struct(
         F.col(terminal).alias("terminal_id"), F.col("median_amount").alias("tx_amount")
     ).alias(name)
 
 
+def global_lookup(overall: DataFrame) -> Lookup:
+    """The ``history_global`` candidate, from the saved global record."""
+    return Lookup(overall.select(candidate("history_global", "most_freq_terminal")))
+
+
 def history_lookups(history: Statistics) -> list[Lookup]:
     """The ``history_customer`` and ``history_global`` candidates."""
-    customer = _candidate("history_customer", "terminal_id")
-    overall = _candidate("history_global", "most_freq_terminal")
+    customer = candidate("history_customer", "terminal_id")
     return [
         Lookup(history.customers.select("customer_id", customer), ["customer_id"]),
-        Lookup(history.overall.select(overall)),
+        global_lookup(history.overall),
     ]
 
 
@@ -122,12 +127,17 @@ class Batch:
 
         With ``by``, such as ``["source_file"]``, each group has statistics of its own.
         """
-        rows = materialize(repair_times(cast_fields(raw)))
+        return cls.of_typed(cast_fields(raw), by)
+
+    @classmethod
+    def of_typed(cls, typed: DataFrame, by: Sequence[str] = ()) -> Batch:
+        """Like ``prepare``, for rows that have their types already."""
+        rows = materialize(repair_times(typed))
         keys = [*by, "customer_id"]
-        customer = _candidate("batch_customer", "terminal_id")
-        everyone = _candidate("batch_global", "most_freq_terminal")
+        customer = candidate("batch_customer", "terminal_id")
+        everyone = candidate("batch_global", "most_freq_terminal")
         per_customer, overall = concurrently(
-            raw.sparkSession,
+            rows.sparkSession,
             lambda: materialize(customer_summaries(rows, by).select(*keys, customer)),
             lambda: materialize(global_summary(rows, by).select(*by, everyone)),
         )

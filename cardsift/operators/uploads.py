@@ -1,4 +1,4 @@
-"""Validation and splitting of uploaded CSV text, given as ``file_path, line_no, line_text``."""
+"""Validation and splitting of uploaded CSV text."""
 
 from __future__ import annotations
 
@@ -19,23 +19,30 @@ class ParsedUploads(NamedTuple):
     rejected: DataFrame
 
 
-def check_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header``, ``header_status``, whether it is ``accepted``, and ``n_lines``.
+def _judged(files: DataFrame) -> DataFrame:
+    """Add the ``header_status`` of each file's ``header``, and whether it is ``accepted``.
 
     Fields bind by position, so a file with swapped or unknown columns would load without an error
     and poison the statistics. Only the declared order, with or without the labels, is accepted.
     """
-    files = lines.groupBy("file_path").agg(
-        F.min_by("line_text", "line_no").alias("header"), (F.count("*") - 1).alias("n_lines")
-    )
     return (
         files.withColumn("header", csv_text.without_byte_order_mark(F.col("header")))
         .withColumn("header_status", csv_text.header_status(F.col("header")))
         .withColumn("accepted", F.col("header_status").isin("full", "unlabeled"))
-        .select("file_path", "header", "header_status", "accepted", "n_lines")
     )
 
 
+def check_headers(lines: DataFrame) -> DataFrame:
+    """Per file: its ``header``, ``header_status``, whether it is ``accepted``, and ``n_lines``.
+
+    ``lines`` has ``file_path``, ``line_no`` and ``line_text``.
+    """
+    files = lines.groupBy("file_path").agg(
+        F.min_by("line_text", "line_no").alias("header"), (F.count("*") - 1).alias("n_lines")
+    )
+    return _judged(files).select("file_path", "header", "header_status", "accepted", "n_lines")
+
+
 def _field(name: str) -> Column:
     text = csv_text.field_text(F.get("fields", FIELDS.index(name)))
     if name in LABEL_FIELDS:
@@ -43,27 +50,31 @@ def _field(name: str) -> Column:
     return text.alias(name)
 
 
-def parse_uploads(lines: DataFrame, file_name: Column) -> ParsedUploads:
+def parse_uploads(lines: DataFrame, headers: DataFrame) -> ParsedUploads:
     """Split the data lines of accepted files into fields, and set aside what cannot be trusted.
 
     Empty lines and repeats of the header are skipped. Missing trailing fields are null and surplus
     ones are dropped. Every line of a refused file is rejected as ``reordered_header`` or
     ``unknown_header``, and a line with stray quotes as ``malformed_line``.
 
-    ``file_name`` gives the ``file_path`` to report. It is evaluated once per file, not per line.
+    ``lines`` has ``file_uri`` and ``line_text``, and is read once. ``headers`` has the ``header``
+    of each ``file_uri``, and the ``file_path`` to report for it.
     """
-    files = materialize(check_headers(lines).withColumn("file_name", file_name))
-    checked = lines.join(files, "file_path", "left").withColumn("file_path", F.col("file_name"))
-    line, accepted = F.col("line_text"), F.col("accepted")
+    line = F.col("line_text")
     is_data = (line != "") & (csv_text.without_byte_order_mark(line) != F.col("header"))
-    well_quoted = csv_text.is_well_quoted(line)
-
-    rows = (
-        checked.where(accepted & is_data & well_quoted)
-        .withColumn("fields", csv_text.split_fields(line))
-        .select("file_path", *map(_field, FIELDS))
+    reason = F.when(~F.col("accepted"), F.concat("header_status", F.lit("_header"))).when(
+        ~csv_text.is_well_quoted(line), "malformed_line"
+    )
+    is_sound = F.col("reason").isNull()
+    classified = materialize(
+        lines.join(_judged(headers), "file_uri")
+        .where(is_data | ~F.col("accepted"))
+        .withColumn("reason", reason)
+        .withColumn("fields", F.when(is_sound, csv_text.split_fields(line)))
+        .withColumn("line_text", F.when(~is_sound, line))
+        .select("file_path", *map(_field, FIELDS), "line_text", "reason")
+    )
+    return ParsedUploads(
+        classified.where(is_sound).select("file_path", *FIELDS),
+        classified.where(~is_sound).select("file_path", "line_text", "reason"),
     )
-    refusal = F.concat("header_status", F.lit("_header"))
-    reason = F.when(accepted, "malformed_line").otherwise(refusal)
-    rejected = checked.where(~accepted | (is_data & ~well_quoted))
-    return ParsedUploads(rows, rejected.select("file_path", "line_text", reason.alias("reason")))

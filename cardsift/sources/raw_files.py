@@ -1,19 +1,24 @@
 """Raw deliveries: listing them, and reading them as CSV rows or as plain lines.
 
-A delivery is one file, or a folder of ``part-NNNNN`` files when it was too large for one writer.
-Either way it goes by its path relative to the raw folder.
+A delivery is one file, and goes by its path relative to the raw folder.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.schema import RAW
-from cardsift.sources.filesystem import Folder, escape_glob
+from cardsift.sources.filesystem import PARALLEL_REQUESTS, Folder, escape_glob
+from cardsift.sources.tables import local_table
+
+log = logging.getLogger(__name__)
 
 ReaderOptions = Mapping[str, str | bool | int]
 
@@ -25,17 +30,37 @@ _SCANNED_FILE = "_metadata.file_path"
 _PART_FILE = r"/part-[0-9]{5}[^/]*\z"
 
 
-def _relative_path(folder: Folder, uri: str = _SCANNED_FILE) -> Column:
+@dataclass(frozen=True)
+class RawLayout:
+    """How the deliveries in a raw folder are written.
+
+    Attributes:
+        options: For Spark's reader. ``enforceSchema=False`` makes a wrong CSV header fail the read,
+            and ``multiLine=True`` allows line breaks in quoted fields.
+        part_folders: The ``part-NNNNN`` files of a subfolder, as Spark writes them, are together
+            one delivery, named after that folder.
+    """
+
+    options: ReaderOptions = field(default_factory=dict)
+    part_folders: bool = False
+
+    def delivery(self, relative_path: Column) -> Column:
+        """The name of the delivery that a file is, or is a part of."""
+        if self.part_folders:
+            return F.regexp_replace(relative_path, _PART_FILE, "")
+        return relative_path
+
+
+PLAIN_FILES = RawLayout()
+
+
+def _relative_path(folder: Folder) -> Column:
     # Spark reports a percent-encoded URI, in which a plus sign is not a space.
+    uri = _SCANNED_FILE
     decoded = F.expr(f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})")
     return F.substr(decoded, F.lit(len(folder.path) + 2))
 
 
-def delivery_name(folder: Folder, uri: str = _SCANNED_FILE) -> Column:
-    """The delivery below ``folder`` that the file in the column ``uri`` is, or is a part of."""
-    return F.regexp_replace(_relative_path(folder, uri), _PART_FILE, "")
-
-
 def _paths(folder: Folder, names: Sequence[str] | None) -> list[str]:
     paths = [folder.path] if names is None else [f"{folder.path}/{name}" for name in names]
     return [escape_glob(path) for path in paths]
@@ -55,11 +80,18 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``list_files``, with the parts of a delivery counted as one object."""
+def report_hidden(spark: SparkSession, path: str) -> None:
+    """Warn, by name, of all data below ``path`` that Spark's readers refuse to open."""
+    for name in Folder(spark, path).hidden_data():
+        log.warning("%s in %s is not loaded while its name begins with '_' or '.'", name, path)
+
+
+def list_deliveries(spark: SparkSession, path: str, layout: RawLayout = PLAIN_FILES) -> DataFrame:
+    """Like ``list_files``, with one row per delivery. Hidden data is reported."""
+    report_hidden(spark, path)
     return (
         list_files(spark, path)
-        .groupBy(F.regexp_replace("object_key", _PART_FILE, "").alias("object_key"))
+        .groupBy(layout.delivery(F.col("object_key")).alias("object_key"))
         .agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
     )
 
@@ -75,42 +107,50 @@ def read_csv(
     names: Sequence[str] | None = None,
     *,
     schema: StructType = RAW,
-    options: ReaderOptions | None = None,
+    layout: RawLayout = PLAIN_FILES,
 ) -> DataFrame:
-    """The named deliveries, or all of them, as text columns bound by position and ``source_file``.
-
-    ``options`` go to Spark's CSV reader: ``enforceSchema=False`` makes a wrong header fail the
-    read, and ``multiLine=True`` allows line breaks in quoted fields.
-    """
+    """The named deliveries, or all, as text columns bound by position and ``source_file``."""
     folder = Folder(spark, path)
-    reader = spark.read.schema(schema).options(**{**_CSV_OPTIONS, **(options or {})})
+    reader = spark.read.schema(schema).options(**{**_CSV_OPTIONS, **layout.options})
     rows = reader.csv(_paths(folder, names))
-    return rows.withColumn("source_file", delivery_name(folder))
+    return rows.withColumn("source_file", layout.delivery(_relative_path(folder)))
 
 
-def watch_csv(spark: SparkSession, path: str, options: ReaderOptions | None = None) -> DataFrame:
+def watch_csv(spark: SparkSession, path: str, layout: RawLayout = PLAIN_FILES) -> DataFrame:
     """The rows of ``read_csv`` as a stream of the deliveries that are moved into ``path``."""
+    report_hidden(spark, path)
     folder = Folder(spark, path)
-    settings = {**_CSV_OPTIONS, **ANY_FILE_AGE, **(options or {})}
-    reader = spark.readStream.schema(RAW).options(**settings)
-    return reader.csv(folder.path).withColumn("source_file", delivery_name(folder))
+    settings = {**_CSV_OPTIONS, **ANY_FILE_AGE, **layout.options}
+    rows = spark.readStream.schema(RAW).options(**settings).csv(folder.path)
+    return rows.withColumn("source_file", layout.delivery(_relative_path(folder)))
 
 
 def read_lines(
-    spark: SparkSession,
-    path: str,
-    names: Sequence[str] | None = None,
-    options: ReaderOptions | None = None,
+    spark: SparkSession, path: str, names: Sequence[str], layout: RawLayout = PLAIN_FILES
 ) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text`` of every line in the named deliveries.
+    """``file_uri`` and ``line_text`` of every line in the named deliveries."""
+    reader = spark.read.options(recursiveFileLookup=True, **layout.options)
+    lines = reader.text(_paths(Folder(spark, path), names))
+    return lines.select(F.col(_SCANNED_FILE).alias("file_uri"), F.col("value").alias("line_text"))
+
 
-    ``file_path`` is the file's URI. Large files are read in parallel splits, so ``line_no`` is not
-    a count from 1: it is a value that sorts a file's lines into their order.
+def read_headers(
+    spark: SparkSession, path: str, names: Sequence[str], layout: RawLayout = PLAIN_FILES
+) -> DataFrame:
+    """``file_uri``, the delivery as ``file_path``, and ``header``, the first line, of each file.
+
+    Only the beginning of each file is read.
     """
     folder = Folder(spark, path)
-    reader = spark.read.options(recursiveFileLookup=True, **(options or {}))
-    return reader.text(_paths(folder, names)).select(
-        F.col(_SCANNED_FILE).alias("file_path"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
-        F.col("value").alias("line_text"),
-    )
+    name = _relative_path(folder)
+    listing = spark.read.load(_paths(folder, names), "binaryFile", recursiveFileLookup=True)
+    files = listing.select(_SCANNED_FILE, layout.delivery(name), name).collect()
+
+    def with_header(file: tuple[str, str, str]) -> dict[str, str]:
+        uri, delivery, relative_path = file
+        header = folder.first_line(relative_path, layout.options.get("lineSep"))
+        return {"file_uri": uri, "file_path": delivery, "header": header}
+
+    with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+        headers = pool.map(with_header, files)
+    return local_table(spark, headers, "file_uri string, file_path string, header string")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.functions import utc
+from cardsift.functions.validity import needs_no_fill
 from cardsift.jobs.monthly import clean_batch
 from cardsift.operators.impute import fill_from_history
 from cardsift.operators.messages import OK, decode_requests
 from cardsift.operators.prepare import repair_times, with_month_partition
 from cardsift.operators.statistics import Statistics
 from cardsift.schema import UNLABELED_FIELDS
-from cardsift.sources.raw_files import ReaderOptions, watch_csv
+from cardsift.sources.raw_files import PLAIN_FILES, RawLayout, report_hidden, watch_csv
 from cardsift.sources.scratch import cached
 from cardsift.sources.store import PartitionedStore
 from cardsift.streaming.endpoints import Sink
@@ -51,11 +52,13 @@ def start_request_cleaning(
 ) -> StreamingQuery:
     """Decode requests, drop retries, repair times and fill from the saved statistics.
 
-    The statistics are loaded for every batch, so a new training run counts without a restart.
+    Every batch looks up the customers that it needs, so a new training run counts without a
+    restart.
     """
 
     def deliver(rows: DataFrame, batch: str) -> None:
-        history = Statistics.load(rows.sparkSession, statistics_path)
+        saved = Statistics.load(rows.sparkSession, statistics_path)
+        history = saved.of_customers(rows.where(~needs_no_fill()))
         sink.write(with_month_partition(fill_from_history(rows, history)), batch)
 
     return run.start_with_joins(repair_times(first_requests(messages, run)), deliver)
@@ -67,18 +70,20 @@ def start_file_cleaning(
     output_path: str,
     statistics_path: str,
     run: StreamRun,
-    csv_options: ReaderOptions | None = None,
+    layout: RawLayout = PLAIN_FILES,
 ) -> StreamingQuery:
-    """Clean each CSV delivery that is moved into ``landing_path`` once, whatever its name.
+    """Clean each CSV delivery that is moved into ``landing_path`` once, dated or not.
 
     A delivery is filled from its own statistics, then from the saved ones, so the result does not
     depend on which arrive together. Do not limit the files per trigger if deliveries are folders of
-    parts, as that could divide one between two batches.
+    parts, as that could divide one between two batches. Spark cannot open files with hidden names;
+    they are named in a warning at the start and with every batch.
     """
 
     def deliver(raw: DataFrame, batch: str) -> None:
+        report_hidden(spark, landing_path)
         history = Statistics.load(raw.sparkSession, statistics_path)
         cleaned = clean_batch(raw, history, by=["source_file"])
         PartitionedStore(raw.sparkSession, output_path).append(cleaned, batch)
 
-    return run.start(watch_csv(spark, landing_path, csv_options), deliver)
+    return run.start(watch_csv(spark, landing_path, layout), deliver)

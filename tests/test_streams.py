@@ -44,7 +44,7 @@ from tests.builders import (
     write_csv,
     write_parquet,
 )
-from tests.compare import assert_matches_sql, assert_rows, records
+from tests.compare import assert_matches_sql, assert_rows, records, tuples
 
 
 class StoppingRun(StreamRun):
@@ -185,6 +185,18 @@ def test_a_stream_has_its_own_settings_and_leaves_the_sessions_alone(spark, inbo
         assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
 
 
+def test_a_stream_keeps_the_sessions_number_of_partitions(inbox, configure):
+    configure("spark.sql.shuffle.partitions", 37)
+    feed, seen = inbox.stream("tx_online"), []
+    inbox.deliver("tx_online", [online_row(1)])
+
+    def note(rows: DataFrame, batch: str) -> None:
+        seen.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    StreamRun(inbox.checkpoint).start(feed, note).awaitTermination()
+    assert seen == ["37"]
+
+
 def test_prediction_archive(spark, inbox, odd_dir, tmp_path):
     archive, calls = PredictionArchive(spark, f"{tmp_path}/archive"), inbox.stream("prediction_log")
     models_path = table_path(odd_dir, "model_versions")
@@ -227,6 +239,27 @@ def test_reported_losses(spark, inbox, odd_dir, tmp_path):
     assert_matches_sql(losses.read(), streams_sql.REPORTED_LOSSES, odd_dir)
 
 
+def test_an_early_report_counts_once_its_transaction_lands(spark, inbox, tmp_path):
+    def report(number: int, transaction: int, verdict: str) -> dict:
+        made = {"feedback_id": number, "reported_at": datetime(2024, 4, 3)}
+        return made | {"transaction_id": transaction, "verdict": verdict}
+
+    losses, reports = ReportedLosses(spark, f"{tmp_path}/losses"), inbox.stream("feedback_reports")
+    (tmp_path / "tx_online").mkdir()
+
+    def totals_after(name: str, *rows: dict) -> list[tuple]:
+        inbox.deliver(name, rows)
+        run = StreamRun(inbox.checkpoint)
+        losses.start(reports, f"{tmp_path}/tx_online", run).awaitTermination()
+        return tuples(losses.read())
+
+    assert totals_after("feedback_reports", report(1, 1, "fraud"), report(2, 2, "fraud")) == []
+    landed = online_row(1, tx_amount=0.25), online_row(2, tx_amount=2.0**100)
+    assert totals_after("tx_online", *landed) == [("2024-04", 2, 0, 2.0**100, True)]
+    withdrawal = report(3, 2, "legit")
+    assert totals_after("feedback_reports", withdrawal) == [("2024-04", 1, 1, 0.25, False)]
+
+
 def test_each_landed_file_is_cleaned_once_and_on_its_own(spark, statistics_path, tmp_path):
     def land(name: str, amount: int) -> Path:
         path = tmp_path / "landing" / name
@@ -239,6 +272,8 @@ def test_each_landed_file_is_cleaned_once_and_on_its_own(spark, statistics_path,
 
     land("2024-01.csv", 1)
     land("no month.csv", 2)
+    land("bank/part-00001.csv", 4)
+    land("bank/part-00002.csv", 5)
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         clean(StoppingRun(f"{tmp_path}/checkpoint"))
     long_ago = datetime(2020, 1, 1).timestamp()
@@ -247,6 +282,7 @@ def test_each_landed_file_is_cleaned_once_and_on_its_own(spark, statistics_path,
 
     stored = PartitionedStore(spark, f"{tmp_path}/store").read(CLEANED_WITH_SOURCE)
     expected = [("2024-01.csv", 1.0), ("no month.csv", 2.0), ("2019-12.csv", 3.0)]
+    expected += [("bank/part-00001.csv", 4.0), ("bank/part-00002.csv", 5.0)]
     assert_rows(stored.select("source_file", "tx_amount"), expected * 2)
 
 
