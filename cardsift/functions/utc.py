@@ -6,6 +6,8 @@ partitions and features are the same on every cluster without touching the sessi
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def start_of(date: Column, plus_seconds: Column | int = 0) -> Column:
     return F.timestamp_seconds(F.unix_date(date).cast("long") * DAY_SECONDS + plus_seconds)
 
 
+def before(day: datetime.date, time: str = "tx_datetime") -> Column:
+    """Whether a row's time lies before the UTC midnight that starts ``day``."""
+    return F.col(time) < start_of(F.lit(day.isoformat()).cast("date"))
+
+
+def month_after(month: datetime.date) -> datetime.date:
+    """The first day of the month that follows that of ``month``."""
+    return (month.replace(day=1) + datetime.timedelta(days=31)).replace(day=1)
+
+
 def floor_to(instant: Column | str, seconds: int) -> Column:
     """A timestamp cut down to a whole multiple of ``seconds``."""
     epoch = F.unix_seconds(instant)

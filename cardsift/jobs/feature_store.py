@@ -2,13 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsift.functions import utc
 from cardsift.operators.feedback import with_corrected_label
 from cardsift.operators.prepare import one_per_transaction
 from cardsift.operators.snapshots import FEATURES, customer_snapshots, with_snapshot
-from cardsift.sources.scratch import save_table, scratch_scope
+from cardsift.sources.scratch import materialize, save_table, scratch_scope
+from cardsift.sources.store import PartitionedStore
+from cardsift.sources.tables import read_feed
+
+_VERSION_SCHEMA = (
+    "customer_id bigint, valid_from timestamp, n_tx bigint, average_amount double, "
+    "median_amount float, usual_terminal bigint"
+)
+
+
+class FeatureStore:
+    """The versions of ``customer_snapshots``, in a lasting store that grows a month at a time.
+
+    Each month is a partition that is written exactly once. A version is closed by the customer's
+    next one, so adding a month rewrites nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._store = PartitionedStore(spark, path, "month")
+
+    @scratch_scope()
+    def add_month(self, feed: DataFrame, month: date) -> None:
+        """Add a version for each customer of whom ``feed`` received a transaction in ``month``.
+
+        Medians are exact, so those customers' earlier transactions are read too. Call this once the
+        month is over: a month that is in the store stays as it is, and a stopped run is finished.
+        """
+        first_day = month.replace(day=1)
+        name = first_day.isoformat()[:7]
+        if self._store.has_load(name):
+            self._store.finish_load(name)
+            return
+        so_far = feed.where(utc.before(utc.month_after(month), "received_at"))
+        active = so_far.where(~utc.before(first_day, "received_at")).select("customer_id")
+        # With all their transactions dated to this month, these customers get just its version.
+        pooled = so_far.join(materialize(active.distinct()), "customer_id", "left_semi").withColumn(
+            "received_at", utc.start_of(F.lit(first_day.isoformat()).cast("date"))
+        )
+        versions = customer_snapshots(pooled).drop("valid_to")
+        self._store.append(versions.withColumn("month", F.lit(name)), name)
+
+    def read(self) -> DataFrame:
+        """All versions, with the columns of ``customer_snapshots``."""
+        in_order = Window.partitionBy("customer_id").orderBy("valid_from")
+        valid_to = F.lead("valid_from").over(in_order).alias("valid_to")
+        versions = self._store.read(_VERSION_SCHEMA)
+        return versions.select("customer_id", "valid_from", valid_to, *FEATURES)
+
+
+def refresh_feature_store(spark: SparkSession, feed_path: str, path: str, month: date) -> None:
+    """Add ``month`` of the online feed at ``feed_path`` to the feature store at ``path``."""
+    FeatureStore(spark, path).add_month(read_feed(spark, feed_path), month)
 
 
 @scratch_scope()

@@ -20,19 +20,25 @@ from cardsift.sources.scratch import cached, save_table
 from cardsift.sources.tables import local_table
 
 KINDS = ("logistic", "focal", "forest")
+# Suits up to some hundred million examples.
+FOREST_TASKS = 32
 
 _CARD_SCHEMA = (
-    "features array<string>, weights map<string, double>, threshold double, has_forest boolean"
+    "features array<string>, weights map<string, double>, threshold double, forest_tasks int"
 )
-_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """One of ``KINDS``, with settings for its Spark ML estimator or the focal ``gamma``."""
+    """One of ``KINDS``, with settings for its Spark ML estimator or the focal ``gamma``.
+
+    A forest's examples are dealt to ``forest_tasks`` tasks. Like a seed, that number decides which
+    trees grow, so it is never taken from the cluster or the data.
+    """
 
     kind: str
     settings: Mapping[str, object] = field(default_factory=dict)
+    forest_tasks: int = FOREST_TASKS
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
@@ -47,13 +53,12 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 
 
-def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The rows placed by their content alone.
+def in_fixed_order(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """The rows placed in ``n_tasks`` partitions by their content alone.
 
     A forest draws its random numbers by position, so without this its trees would change with the
     layout of the files, or when a lost task is run again.
     """
-    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
     content = F.xxhash64(*rows.columns)
     return rows.repartition(n_tasks, content).sortWithinPartitions(content)
 
@@ -69,6 +74,7 @@ class FraudClassifier:
     features: Sequence[str]
     weights: Mapping[str, float] = field(default_factory=dict)
     forest: RandomForestClassificationModel | None = None
+    forest_tasks: int | None = None
     threshold: float | None = None
 
     @classmethod
@@ -78,7 +84,7 @@ class FraudClassifier:
         """Train on rows with a ``label``, weighting each class by the share of the other."""
         if candidate.kind == "focal":
             return cls(features, fit_focal(examples, features, **candidate.settings).weights or {})
-        n_rows, fraud_share = examples.agg(F.count("*"), F.avg("label")).first()
+        fraud_share = examples.agg(F.avg("label")).first()[0]
         if fraud_share in (None, 0, 1):
             return cls(features)
 
@@ -87,9 +93,10 @@ class FraudClassifier:
             return with_vector(rows, features).select("features", "label", weight.alias("weight"))
 
         if candidate.kind == "forest":
-            forest = RandomForestClassifier(weightCol="weight", **candidate.settings)
-            with cached(weighted(in_fixed_order(examples, n_rows))) as ordered:
-                return cls(features, forest=forest.fit(ordered))
+            forest = RandomForestClassifier(weightCol="weight", **{"seed": 0, **candidate.settings})
+            with cached(weighted(in_fixed_order(examples, candidate.forest_tasks))) as ordered:
+                grown = forest.fit(ordered)
+            return cls(features, forest=grown, forest_tasks=candidate.forest_tasks)
         model = LogisticRegression(weightCol="weight", **candidate.settings).fit(weighted(examples))
         coefficients = dict(zip(features, model.coefficients.toArray().tolist()))
         return cls(features, {"intercept": model.intercept, **coefficients})
@@ -109,7 +116,7 @@ class FraudClassifier:
             "features": list(self.features),
             "weights": list(self.weights.items()),
             "threshold": self.threshold,
-            "has_forest": self.forest is not None,
+            "forest_tasks": self.forest_tasks,
         }
         save_table(local_table(spark, [card], _CARD_SCHEMA), f"{path}/card")
 
@@ -117,5 +124,7 @@ class FraudClassifier:
     def load(cls, spark: SparkSession, path: str) -> FraudClassifier:
         """The classifier that ``save`` stored at ``path``."""
         card = spark.read.schema(_CARD_SCHEMA).parquet(f"{path}/card").first()
-        forest = RandomForestClassificationModel.load(f"{path}/forest") if card.has_forest else None
-        return cls(card.features, card.weights, forest, card.threshold)
+        forest = None
+        if card.forest_tasks:
+            forest = RandomForestClassificationModel.load(f"{path}/forest")
+        return cls(card.features, card.weights, forest, card.forest_tasks, card.threshold)

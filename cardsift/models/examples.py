@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.concurrency import concurrently
 from cardsift.functions import utc
-from cardsift.functions.validity import is_valid_amount, valid_amount, valid_terminal
+from cardsift.functions.utc import before
+from cardsift.functions.validity import is_valid_amount
 from cardsift.operators import scoring
 from cardsift.operators.features import RISK_DAYS, daily_terminal_record
+from cardsift.operators.impute import candidate, global_lookup
 from cardsift.operators.prepare import one_per_transaction, repair_times, training_rows
 from cardsift.operators.snapshots import with_snapshot
 from cardsift.operators.statistics import Statistics
@@ -25,11 +27,6 @@ ONLINE_FEATURES = (*scoring.FEATURES, "amount_filled", "new_customer")
 _RISK_SMOOTHING = 2
 
 
-def before(day: date, time: str = "tx_datetime") -> Column:
-    """Whether a row's time lies before the UTC midnight that starts ``day``."""
-    return F.col(time) < utc.start_of(F.lit(day.isoformat()).cast("date"))
-
-
 def months_of(rows: DataFrame, time: str = "tx_datetime") -> list[date]:
     """The first days of the months in which ``rows`` lie, in order."""
     months = rows.select(F.trunc(utc.date_of(time), "month").alias("month")).dropna().distinct()
@@ -81,25 +78,24 @@ def history_examples(raw: DataFrame, train_before: date, statistics_path: str) -
     return materialize(examples.fillna(0.0, list(HISTORY_FEATURES)))
 
 
-def online_examples(feed: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each transaction with a time and its ``ONLINE_FEATURES``, as a scan. Labels are left open.
+def online_examples(feed: DataFrame, snapshots: DataFrame, overall: DataFrame) -> DataFrame:
+    """Each transaction with a time and its ``ONLINE_FEATURES``. Labels are left open.
 
     What is normal for the customer comes from the feature store, as it stood when the transaction
-    was made or received, whichever was earlier.
+    was made or received, whichever was earlier. Where that has nothing, the global record
+    ``overall`` stands in, as it does for the scorers.
     """
     transactions = one_per_transaction(feed.dropna(subset=["tx_datetime"]))
     dated = transactions.withColumn("known_at", F.least("tx_datetime", "received_at"))
-    filled = with_snapshot(dated, snapshots, "known_at").withColumns(
+    described = with_snapshot(dated, snapshots, "known_at").withColumns(
         {
             "amount_filled": (~is_valid_amount()).cast("double"),
             "new_customer": F.col("valid_from").isNull().cast("double"),
             "own": F.struct("terminal_id", "tx_amount"),
-            "tx_amount": F.coalesce(valid_amount(), "median_amount"),
-            "terminal_id": F.coalesce(valid_terminal(), "usual_terminal"),
+            "history_customer": candidate("history_customer", "usual_terminal"),
         }
     )
-    features = scoring.scoring_features(F.col("median_amount"), "usual_terminal")
-    examples = filled.withColumns(features).select(
+    examples = scoring.features_from_candidates(global_lookup(overall).attach(described)).select(
         "transaction_id", "tx_datetime", "received_at", "own.*", "tx_fraud", *ONLINE_FEATURES
     )
-    return materialize(examples.fillna(0.0, list(ONLINE_FEATURES)))
+    return examples.fillna(0.0, list(ONLINE_FEATURES))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cardsift.concurrency import concurrently
 from cardsift.functions import utc
+from cardsift.functions.utc import before
 from cardsift.models.classifier import BASELINE, Candidate, FraudClassifier
-from cardsift.models.examples import HISTORY_FEATURES, before, history_examples, months_of
+from cardsift.models.examples import HISTORY_FEATURES, history_examples, months_of
 from cardsift.operators.decisions import target_report
 from cardsift.operators.ranking import curve_areas, tuned_threshold
 from cardsift.sources.scratch import materialize, save_table, scratch_scope

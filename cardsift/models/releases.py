@@ -8,22 +8,26 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
-from functools import partial
+from datetime import UTC, date, datetime, time
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.concurrency import concurrently
-from cardsift.models.examples import before, months_of, online_examples
+from cardsift.functions import utc
+from cardsift.jobs.feature_store import FeatureStore
+from cardsift.models.examples import months_of, online_examples
 from cardsift.models.focal import fit_focal
 from cardsift.models.retraining import labeled_as_of
 from cardsift.operators.decisions import final_scores, target_report, with_flags
 from cardsift.operators.ranking import tuned_threshold
 from cardsift.operators.scoring import FEATURES, LinearModel, linear_score, with_score
-from cardsift.operators.snapshots import customer_snapshots
+from cardsift.operators.statistics import Statistics
 from cardsift.sources.keyed_table import KeyedTable
+from cardsift.sources.lookups import rows_matching
 from cardsift.sources.scratch import materialize, scratch_scope
+from cardsift.sources.store import PartitionedStore
 from cardsift.sources.tables import SCHEMAS, local_table, read_models
 from cardsift.targets import FALSE_ALARM_PERCENT
 
@@ -33,43 +37,38 @@ log = logging.getLogger(__name__)
 TUNED_FALSE_ALARM_PERCENT = 0.8 * FALSE_ALARM_PERCENT
 # A month with fewer frauds than this cannot tell two models apart.
 MIN_TRIAL_FRAUDS = 10
+# A challenger learns from a full year of seasons.
+TRAINING_MONTHS = 12
 RELEASE_PREFIX = "retrained-"
 
 _MEASURES = ("fpr", "missed_per_100", "missed_amount")
 _JOURNAL_SCHEMA = (
     "trial_month date, n_train bigint, n_trial bigint, live_model_id bigint, live_fpr double, "
     "live_missed_per_100 double, live_missed_amount double, challenger_fpr double, "
-    "challenger_missed_per_100 double, challenger_missed_amount double, released_model_id bigint"
+    "challenger_missed_per_100 double, challenger_missed_amount double, released_model_id bigint, "
+    "logged_model_id bigint, logged_fpr double, logged_missed_per_100 double, "
+    "logged_missed_amount double"
+)
+_EXAMPLE_SCHEMA = (
+    "transaction_id bigint, tx_datetime timestamp, tx_amount float, tx_fraud int, "
+    f"{', '.join(f'{name} double' for name in FEATURES)}, month date"
 )
 
 
 @dataclass(frozen=True)
 class _Challenge:
-    """A model fitted to the months before ``month``, and that month's labelled examples."""
+    """A model fitted to the months before ``month``, and that month's labelled examples.
+
+    ``logged`` has those examples that ``logged_id``, the log's busiest model, scored and perhaps
+    ``flagged``.
+    """
 
     month: date
     n_train: int
     challenger: LinearModel | None
     trial: DataFrame
-
-
-def _month_after(month: date) -> date:
-    return (month + timedelta(days=31)).replace(day=1)
-
-
-def _prepare_challenge(examples: DataFrame, reports: DataFrame, month: date) -> _Challenge:
-    end = _month_after(month)
-    labeled = materialize(labeled_as_of(examples.where(before(end, "received_at")), reports, end))
-    is_earlier = before(month, "received_at")
-    training, trial = labeled.where(is_earlier), labeled.where(~is_earlier)
-    fit = fit_focal(training, FEATURES)
-    challenger = None
-    if fit.weights:
-        scored = training.withColumn("score", linear_score(fit.weights))
-        threshold = tuned_threshold(scored, TUNED_FALSE_ALARM_PERCENT)
-        if threshold is not None:
-            challenger = LinearModel(model_id=0, threshold=threshold, weights=fit.weights)
-    return _Challenge(month, fit.n_rows, challenger, trial)
+    logged_id: int | None
+    logged: DataFrame
 
 
 def _standing(report: Row) -> tuple[bool, int, float]:
@@ -84,15 +83,33 @@ def wins_trial(challenger: Row, live: Row) -> bool:
 
 
 class ReleaseLoop:
-    """Runs each month's trial once, and keeps a journal of the outcomes."""
-
-    def __init__(self, spark: SparkSession, models_path: str, journal_path: str) -> None:
+    """Runs each month's trial once. Its journal and each month's examples are kept at ``path``.
+
+    The live model is the one that the scorers use and a release would displace:
+    ``LinearModel.newest``, whoever registered it. Until there is one, it is the remote model that
+    scored most of the month. Examples fall back on the global statistics at ``statistics_path``,
+    which should be the ones that the scorers use.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        models_path: str,
+        statistics_path: str,
+        features: FeatureStore,
+        path: str,
+        training_months: int = TRAINING_MONTHS,
+    ) -> None:
         self._spark = spark
         self._models_path = models_path
-        self._journal = KeyedTable(spark, journal_path, _JOURNAL_SCHEMA, keys=["trial_month"])
+        self._statistics_path = statistics_path
+        self._features = features
+        self._training_months = training_months
+        self._examples = PartitionedStore(spark, f"{path}/examples", "month")
+        self._journal = KeyedTable(spark, f"{path}/journal", _JOURNAL_SCHEMA, ["trial_month"])
 
     def journal(self) -> DataFrame:
-        """Per trial month: how the live model and the challenger did, and what was released."""
+        """Per month: how the live, the challenging and the logged model did, and the release."""
         return self._journal.read()
 
     @scratch_scope()
@@ -104,73 +121,98 @@ class ReleaseLoop:
         A trial sees only what had been received and reported by the end of its month. Challengers
         are trained side by side; they are then judged in order, as a release changes who is live.
         """
+        self._store_examples(feed.where(utc.before(today.replace(day=1), "received_at")))
         done = {row.trial_month for row in self.journal().collect()}
-        ended = [day for day in months_of(feed, "received_at")[1:] if _month_after(day) <= today]
-        due = [month for month in ended if month not in done]
-        if not due:
-            return
-        examples, logged = concurrently(
-            self._spark,
-            lambda: online_examples(feed, materialize(customer_snapshots(feed))),
-            lambda: materialize(final_scores(prediction_log)),
-        )
-        preparations = [partial(_prepare_challenge, examples, reports, month) for month in due]
+        due = [month for month in self._stored_months()[1:] if month not in done]
+        preparations = [partial(self._prepare, reports, prediction_log, month) for month in due]
         for challenge in concurrently(self._spark, *preparations):
-            entry = self._hold_trial(challenge, logged)
+            entry = self._hold_trial(challenge)
             log.info("trial of %s: %s", challenge.month, entry)
             self._journal.upsert(local_table(self._spark, [entry], _JOURNAL_SCHEMA))
 
-    def _hold_trial(self, challenge: _Challenge, logged: DataFrame) -> dict[str, object]:
+    def _stored_months(self) -> list[date]:
+        return [date.fromisoformat(month) for month in self._examples.partitions()]
+
+    def _store_examples(self, feed: DataFrame) -> None:
+        """Add the months after the last stored one to the feature store and to the examples."""
+        self._examples.finish_loads()
+        new = feed
+        if stored := self._stored_months():
+            new = feed.where(~utc.before(utc.month_after(stored[-1]), "received_at"))
+        if not (months := months_of(new, "received_at")):
+            return
+        concurrently(self._spark, *(partial(self._features.add_month, feed, day) for day in months))
+        overall = Statistics.load(self._spark, self._statistics_path).overall
+        examples = online_examples(new, materialize(self._features.read()), overall)
+        month = F.trunc(utc.date_of("received_at"), "month")
+        self._examples.append(examples.withColumn("month", month), f"through-{months[-1]}")
+
+    def _prepare(self, reports: DataFrame, prediction_log: DataFrame, month: date) -> _Challenge:
+        oldest = F.add_months(F.lit(month), -self._training_months)
+        examples = self._examples.read(_EXAMPLE_SCHEMA).where(F.col("month").between(oldest, month))
+        labeled = materialize(labeled_as_of(examples, reports, utc.month_after(month)))
+        is_tried = F.col("month") == month
+        training, trial = labeled.where(~is_tried), labeled.where(is_tried)
+        fit = fit_focal(training, FEATURES)
+        challenger = None
+        if fit.weights:
+            scored = training.withColumn("score", linear_score(fit.weights))
+            threshold = tuned_threshold(scored, TUNED_FALSE_ALARM_PERCENT)
+            if threshold is not None:
+                challenger = LinearModel(model_id=0, threshold=threshold, weights=fit.weights)
+
+        scores = final_scores(rows_matching(prediction_log, trial.select("transaction_id")))
+        logged = materialize(with_flags(trial.join(scores, "transaction_id"), self._models()))
+        busiest = logged.groupBy("model_id").count().orderBy(F.desc("count"), "model_id").first()
+        logged_id = busiest.model_id if busiest else None
+        logged = logged.where(F.col("model_id") == F.lit(logged_id))
+        return _Challenge(month, fit.n_rows, challenger, trial, logged_id, logged)
+
+    def _hold_trial(self, challenge: _Challenge) -> dict[str, object]:
         entry: dict[str, object] = {"trial_month": challenge.month, "n_train": challenge.n_train}
-        live_id, decided = self._live_decisions(challenge, logged)
+        name = f"{RELEASE_PREFIX}{challenge.month:%Y-%m}"
+        # After a stop, this very challenger may be in the registry already.
+        live = LinearModel.newest(self._models().where(~F.col("model_name").eqNullSafe(name)))
+        live_id = live.model_id if live else challenge.logged_id
         if challenge.challenger is None or live_id is None:
             return entry
-        both = with_score(decided.withColumnRenamed("flagged", "live"), challenge.challenger)
-        roles = both.withColumnRenamed("flagged", "challenger").unpivot(
-            ["label", "tx_amount"], ["live", "challenger"], "role", "flagged"
+
+        decided = with_score(challenge.trial, live) if live else challenge.logged
+        roles = {
+            "live": decided,
+            "challenger": with_score(decided, challenge.challenger),
+            "logged": challenge.logged,
+        }
+        decisions = (
+            rows.select("label", "tx_amount", "flagged", F.lit(role).alias("role"))
+            for role, rows in roles.items()
         )
-        reports = {row.role: row for row in target_report(roles, ["role"]).collect()}
-        entry["live_model_id"] = live_id
+        standings = target_report(reduce(DataFrame.unionByName, decisions), ["role"])
+        reports = {row.role: row for row in standings.collect()}
+        entry |= {"live_model_id": live_id, "logged_model_id": challenge.logged_id}
         for role, report in reports.items():
-            entry["n_trial"] = report.tp + report.fp + report.fn + report.tn
             entry |= {f"{role}_{measure}": report[measure] for measure in _MEASURES}
-        if reports and wins_trial(reports["challenger"], reports["live"]):
-            entry["released_model_id"] = self._release(challenge.challenger, challenge.month)
+        if reports:
+            entry["n_trial"] = sum(reports["live"][count] for count in ("tp", "fp", "fn", "tn"))
+            if wins_trial(reports["challenger"], reports["live"]):
+                entry["released_model_id"] = self._release(challenge, name)
         return entry
 
-    def _live_decisions(
-        self, challenge: _Challenge, logged: DataFrame
-    ) -> tuple[int | None, DataFrame]:
-        """The live model and the trial examples that it scored, with its ``flagged``.
+    def _models(self) -> DataFrame:
+        return read_models(self._spark, self._models_path)
 
-        It is the loop's own latest release, or until there is one, the registered model that
-        scored most of the month.
-        """
-        models = read_models(self._spark, self._models_path)
-        is_own = F.col("model_name").startswith(RELEASE_PREFIX)
-        was_out = before(_month_after(challenge.month), "released_at")
-        own = LinearModel.newest(models.where(is_own & was_out))
-        if own:
-            return own.model_id, with_score(challenge.trial, own)
-        decided = with_flags(challenge.trial.join(logged, "transaction_id"), models)
-        busiest = decided.groupBy("model_id").count().orderBy(F.desc("count"), "model_id").first()
-        live_id = busiest.model_id if busiest else None
-        return live_id, decided.where(F.col("model_id") == F.lit(live_id))
-
-    def _release(self, model: LinearModel, month: date) -> int:
-        """Register ``model`` under the next id, unless a stopped run has already done so."""
-        name = f"{RELEASE_PREFIX}{month:%Y-%m}"
+    def _release(self, challenge: _Challenge, name: str) -> int:
+        """Register the challenger under the next id, unless a stopped run has already done so."""
         same_name = F.when(F.col("model_name") == name, F.col("model_id"))
-        models = read_models(self._spark, self._models_path)
-        last_id, known_id = models.agg(F.max("model_id"), F.max(same_name)).first()
+        last_id, known_id = self._models().agg(F.max("model_id"), F.max(same_name)).first()
         if known_id is not None:
             return known_id
         version = {
             "model_id": last_id + 1,
             "model_name": name,
-            "released_at": datetime.combine(_month_after(month), time(tzinfo=UTC)),
-            "threshold": model.threshold,
-            "weights": model.weights,
+            "released_at": datetime.combine(utc.month_after(challenge.month), time(tzinfo=UTC)),
+            "threshold": challenge.challenger.threshold,
+            "weights": challenge.challenger.weights,
         }
         registered = local_table(self._spark, [version], SCHEMAS["model_versions"])
         registered.write.mode("append").parquet(self._models_path)

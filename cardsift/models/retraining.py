@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.concurrency import concurrently
+from cardsift.functions.utc import before
 from cardsift.functions.validity import known_label
 from cardsift.models.classifier import FraudClassifier
 from cardsift.models.examples import (
     ONLINE_FEATURES,
     TERMINAL_FEATURES,
-    before,
     online_examples,
     with_terminal_features,
 )
 from cardsift.operators.feedback import with_corrected_label
+from cardsift.operators.prepare import one_per_transaction
 from cardsift.operators.ranking import curve_areas
+from cardsift.operators.statistics import SUMMARIZED_FIELDS, global_statistics
 from cardsift.sources.scratch import materialize, save_table, scratch_scope
 
 
@@ -41,10 +43,15 @@ def retrain_and_compare(
 
     Version 1 is trained on the bank's labels before ``old_cutoff``. Version 2 is trained on
     everything before ``new_cutoff``, corrected by the reports made by then. Both are saved below
-    ``path``, beside their ``scores`` and ``metrics``. No feature sees a scored row's label.
+    ``path``, beside their ``scores``, ``metrics`` and the global ``statistics`` that stand in for
+    new customers. No feature sees a scored row's label.
     """
     spark = feed.sparkSession
-    examples = materialize(with_terminal_features(online_examples(feed, snapshots), new_cutoff))
+    earlier = one_per_transaction(feed.where(before(old_cutoff, "received_at")))
+    overall = global_statistics(materialize(earlier.select(*SUMMARIZED_FIELDS)))
+    overall = save_table(overall, f"{path}/statistics/global_stats")
+    examples = materialize(online_examples(feed, snapshots, overall))
+    examples = materialize(with_terminal_features(examples, new_cutoff))
 
     def train(version: int, labeled: DataFrame) -> FraudClassifier:
         classifier = FraudClassifier.fit(labeled, ONLINE_FEATURES + TERMINAL_FEATURES)

@@ -10,9 +10,11 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.models.classifier import in_fixed_order, with_vector
-from cardsift.models.examples import HISTORY_FEATURES, before, history_examples
+from cardsift.functions.utc import before
+from cardsift.models.classifier import FOREST_TASKS, in_fixed_order, with_vector
+from cardsift.models.examples import HISTORY_FEATURES, history_examples
 from cardsift.sources.scratch import cached, save_table, scratch_scope
+from cardsift.sources.tables import local_table
 
 
 def fit_scenario_model(frauds: DataFrame) -> PipelineModel:
@@ -26,19 +28,24 @@ def fit_scenario_model(frauds: DataFrame) -> PipelineModel:
 
 
 @scratch_scope()
-def predict_scenarios(raw: DataFrame, test_from: date, path: str) -> DataFrame:
+def predict_scenarios(
+    raw: DataFrame, test_from: date, path: str, forest_tasks: int = FOREST_TASKS
+) -> DataFrame:
     """Learn from the frauds before ``test_from`` and give each later one a ``predicted_scenario``.
 
-    The prediction is null only if there was nothing to learn from.
+    The prediction is null only if there was nothing to learn from. ``forest_tasks`` is as for a
+    ``Candidate``, and is saved beside the model.
     """
     examples = history_examples(raw, test_from, f"{path}/statistics")
     has_scenario = (F.col("label") == 1) & (F.col("tx_fraud_scenario") > 0)
     frauds = examples.where(has_scenario)
     earlier, later = frauds.where(before(test_from)), frauds.where(~before(test_from))
-    if n_earlier := earlier.count():
-        with cached(in_fixed_order(earlier, n_earlier)) as ordered:
+    if not earlier.isEmpty():
+        with cached(in_fixed_order(earlier, forest_tasks)) as ordered:
             model = fit_scenario_model(with_vector(ordered, HISTORY_FEATURES))
         model.write().overwrite().save(f"{path}/classifier")
+        card = local_table(raw.sparkSession, [{"forest_tasks": forest_tasks}], "forest_tasks int")
+        save_table(card, f"{path}/card")
         named = model.transform(with_vector(later, HISTORY_FEATURES))
     else:
         named = later.withColumn("scenario_name", F.lit(None))

@@ -22,31 +22,30 @@ def is_night(instant: Column | str = "tx_datetime") -> Column:
     return utc.hour_of(instant) < NIGHT_ENDS_AT_HOUR
 
 
-def scoring_features(typical_amount: Column, usual_terminal: str) -> dict[str, Column]:
-    """The linear model's features of a filled row, given what is normal for its customer."""
-    is_away = is_valid_terminal(usual_terminal) & (F.col(usual_terminal) != F.col("terminal_id"))
-    return {
-        "log_amount": F.log1p("tx_amount"),
-        "log_ratio": F.log(F.col("tx_amount") / typical_amount),
-        "night": is_night().cast("double"),
-        "away": is_away.cast("double"),
-    }
-
-
-def with_features(rows: DataFrame, history: Statistics) -> DataFrame:
-    """Fill repaired rows from the saved statistics and add ``FEATURES``, with a single join.
+def features_from_candidates(rows: DataFrame) -> DataFrame:
+    """Fill rows from their ``history_customer`` and ``history_global``, and add ``FEATURES``.
 
-    A feature is null where what it needs is unknown.
+    Training and serving both go through here. A feature is null where what it needs is unknown.
     """
     typical_amount = F.coalesce("history_customer.tx_amount", "history_global.tx_amount")
-    return (
-        with_candidates(rows, history_lookups(history))
-        .withColumns(filled_fields(HISTORY_ONLY))
-        .withColumns(scoring_features(typical_amount, "history_customer.terminal_id"))
-        .select(*rows.columns, *FEATURES)
+    usual_terminal = "history_customer.terminal_id"
+    is_away = is_valid_terminal(usual_terminal) & (F.col(usual_terminal) != F.col("terminal_id"))
+    return rows.withColumns(filled_fields(HISTORY_ONLY)).withColumns(
+        {
+            "log_amount": F.log1p("tx_amount"),
+            "log_ratio": F.log(F.col("tx_amount") / typical_amount),
+            "night": is_night().cast("double"),
+            "away": is_away.cast("double"),
+        }
     )
 
 
+def with_features(rows: DataFrame, history: Statistics) -> DataFrame:
+    """Fill repaired rows from the saved statistics and add ``FEATURES``, with a single join."""
+    featured = features_from_candidates(with_candidates(rows, history_lookups(history)))
+    return featured.select(*rows.columns, *FEATURES)
+
+
 def linear_margin(weights: Mapping[str, float | None]) -> Column:
     """``intercept`` plus each other weight times the column of its name. Nulls add 0."""
     terms = [

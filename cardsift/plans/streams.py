@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardsift.functions import utc
+from cardsift.jobs.feature_store import FeatureStore
 from cardsift.models.releases import ReleaseLoop
+from cardsift.operators.prepare import one_per_transaction
+from cardsift.operators.statistics import Statistics
 from cardsift.plans.inputs import EXAMPLE_SALT, history_statistics_path
 from cardsift.schema import CLEANED_UNLABELED
-from cardsift.sources.scratch import save_table, scratch_folder
+from cardsift.sources.scratch import materialize, save_table, scratch_folder
 from cardsift.sources.store import PartitionedStore
 from cardsift.sources.tables import read_table, table_path
 from cardsift.streaming.cleaning import start_decoding, start_request_cleaning
@@ -21,7 +26,10 @@ from cardsift.streaming.scoring import ScoringService
 
 
 def _new_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_folder(spark))
+    """A fresh run. Unless the session names a number of partitions, it gets one per core."""
+    is_named = spark.conf.get("spark.sql.shuffle.partitions", None) is not None
+    partitions = None if is_named else spark.sparkContext.defaultParallelism
+    return StreamRun(scratch_folder(spark), state_partitions=partitions)
 
 
 def _new_sink(spark: SparkSession) -> TableSink:
@@ -109,10 +117,18 @@ def stream_reported_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The journal of monthly trials of retrained models, released into a copy of the registry."""
+    """The journal of monthly trials of retrained models, released into a copy of the registry.
+
+    The feed's first month, which is never on trial, gives the statistics for new customers.
+    """
     work = scratch_folder(spark)
     save_table(read_table(spark, data_dir, "model_versions"), f"{work}/models")
-    loop = ReleaseLoop(spark, f"{work}/models", f"{work}/journal")
+    feed = read_table(spark, data_dir, "tx_online")
+    first_month_end = feed.agg(utc.month_start(F.min("received_at"), months_ahead=1)).scalar()
+    earliest = one_per_transaction(feed.where(F.col("received_at") < first_month_end))
+    Statistics.build(materialize(earliest), f"{work}/statistics")
+    features = FeatureStore(spark, f"{work}/features")
+    loop = ReleaseLoop(spark, f"{work}/models", f"{work}/statistics", features, f"{work}/trials")
     reports = table_stream(spark, data_dir, "feedback_reports")
     start_retraining(reports, data_dir, f"{work}/reports", loop, _new_run(spark)).awaitTermination()
     return loop.journal()

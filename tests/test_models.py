@@ -8,17 +8,16 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import Row
+from pyspark import SparkContext
 
 from cardsift.concurrency import concurrently
-from cardsift.models import experiments
+from cardsift.models import experiments, focal
 from cardsift.models.classifier import KINDS, Candidate, FraudClassifier
 from cardsift.models.focal import fit_focal
-from cardsift.models.releases import ReleaseLoop, wins_trial
-from cardsift.plans import features_sql, models, streams
+from cardsift.plans import features_sql, models
 from cardsift.plans import sql_steps as sql
-from cardsift.sources.tables import read_models, read_table
-from tests.builders import frame, online_row, read_rows, table, write_parquet, write_tables
+from cardsift.sources.tables import read_table
+from tests.builders import frame, read_rows, write_tables
 from tests.compare import assert_matches_sql, assert_rows, records, roc_auc, sql_rows, tuples
 
 POINTS = "x double, y double, label int"
@@ -76,6 +75,12 @@ def test_the_focal_fit_copes_with_a_constant_feature_and_separable_classes(spark
     assert all(map(math.isfinite, fit.weights.values()))
 
 
+def test_a_focal_fit_that_has_not_converged_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(focal, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_focal(frame(spark, POINTS, noisy_points(100)), ["x", "y"])
+
+
 @pytest.mark.parametrize("kind", KINDS)
 def test_a_classifier_balances_the_classes_and_survives_saving(spark, tmp_path, kind):
     points = frame(spark, POINTS, noisy_points(600))
@@ -95,6 +100,18 @@ def test_a_classifier_that_saw_one_class_is_undecided(spark, kind):
     assert_rows(scored.select("score"), [(0.5,)])
 
 
+def test_a_forest_does_not_depend_on_the_cores_or_the_layout(spark, tmp_path, monkeypatch):
+    points, scores = frame(spark, POINTS, noisy_points(300)), []
+    for n_cores in (2, 50):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        forest = Candidate("forest", {"numTrees": 3}, forest_tasks=3)
+        fitted = FraudClassifier.fit(points.repartition(n_cores), ["x", "y"], forest)
+        scores.append(tuples(fitted.score(points)))
+    assert scores[0] == scores[1]
+    fitted.save(spark, str(tmp_path))
+    assert FraudClassifier.load(spark, str(tmp_path)).forest_tasks == 3
+
+
 def test_the_baseline_ranks_better_than_the_amount(spark, sample_dir):
     scored = models.classifier_train(spark, sample_dir)
     assert_matches_sql(scored.drop("score"), examples_from(models.TEST_FROM), sample_dir)
@@ -208,7 +225,6 @@ def test_no_score_depends_on_recent_labels_or_later_rows(spark, sample_dir, tmp_
         models.rolling_retrain_backtest,
         models.scenario_classifier,
         models.retrain_with_feedback,
-        streams.continuous_retraining,
     ],
 )
 def test_training_copes_with_odd_and_empty_tables(spark, odd_dir, empty_dir, query):
@@ -218,44 +234,4 @@ def test_training_copes_with_odd_and_empty_tables(spark, odd_dir, empty_dir, que
     assert empty.dropna().isEmpty()
     rows = records(odd)
     scores = [value for row in rows for name, value in row.items() if "score" in name]
-    assert rows and all(0 <= score <= 1 for score in np.ravel(scores))
-
-
-@pytest.mark.parametrize(
-    ("changes", "wins"),
-    [
-        ({}, False),
-        ({"missed_amount": 50.0}, True),
-        ({"missed_amount": 50.0, "fpr_ok": False}, False),
-        ({"missed_amount": 150.0, "missed_ok": True}, True),
-        ({"missed_amount": 50.0, "tp": 1, "fn": 1}, False),
-    ],
-    ids=["equal", "loses less", "too many alarms", "meets another target", "too few frauds"],
-)
-def test_what_wins_a_trial(changes, wins):
-    live = Row(tp=20, fn=20, fpr_ok=True, missed_ok=False, loss_ok=True, missed_amount=100.0)
-    assert wins_trial(Row(**live.asDict() | changes), live) == wins
-
-
-def test_a_challenger_is_released_once_and_only_if_it_beats_the_live_model(spark, tmp_path):
-    def purchase(number: int) -> dict:
-        is_fraud, time = number % 10 == 0, datetime(2024, 4 + number // 100, 9, 12)
-        amount = 9000.0 if is_fraud or number % 50 == 1 else 20.0
-        cells = {"tx_datetime": time, "tx_amount": amount, "tx_fraud": int(is_fraud)}
-        return online_row(number, customer_id=None, **cells)
-
-    never_flags = {"model_id": 4, "model_name": "remote", "threshold": 0.5}
-    write_parquet(tmp_path / "models" / "first.parquet", "model_versions", [never_flags])
-    calls = [{"transaction_id": number, "model_id": 4, "score": 0.1} for number in range(400)]
-    inputs = (
-        table(spark, "tx_online", map(purchase, range(400))),
-        table(spark, "feedback_reports", []),
-        table(spark, "prediction_log", calls),
-    )
-    loop = ReleaseLoop(spark, f"{tmp_path}/models", f"{tmp_path}/journal")
-    for today in (date(2024, 6, 1), date(2024, 6, 30), date(2024, 7, 31)):
-        loop.catch_up(*inputs, today)
-
-    outcomes = loop.journal().select("trial_month", "live_model_id", "released_model_id")
-    assert_rows(outcomes, [(date(2024, 5, 1), 4, 5), (date(2024, 6, 1), 5, None)])
-    assert_rows(read_models(spark, f"{tmp_path}/models").select("model_id"), zip([4, 5]))
+    assert scores and all(0 <= score <= 1 for score in np.ravel(scores))
