@@ -7,16 +7,24 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.jobs.backfill import run_backfill
+from cardsift.jobs.feature_store import FeatureStore, refresh_feature_store
+from cardsift.jobs.labels import LabelStore
+from cardsift.jobs.late_files import run_late_files
 from cardsift.jobs.monthly import run_monthly
+from cardsift.jobs.privacy import AnonymizedStore, publish_pseudonymized
+from cardsift.jobs.recovery import recover_scores
 from cardsift.jobs.rules import STANDARD, STRICT
 from cardsift.jobs.scoring import score_batch
 from cardsift.jobs.training import run_training
 from cardsift.jobs.uploads import run_uploads
+from cardsift.models.experiments import search_settings, train_baseline
+from cardsift.models.releases import ReleaseLoop
 from cardsift.plans import (
     cleaning,
     features,
@@ -29,9 +37,17 @@ from cardsift.plans import (
     streams,
 )
 from cardsift.session import session_builder
-from cardsift.sources.raw_files import ReaderOptions, read_csv
+from cardsift.sources.raw_files import RawLayout, read_csv, report_hidden
+from cardsift.sources.tables import read_feed, read_table
 from cardsift.streaming.cleaning import start_file_cleaning, start_request_cleaning
-from cardsift.streaming.endpoints import StoreSink, TableSink, open_messages, open_sink
+from cardsift.streaming.endpoints import (
+    StoreSink,
+    TableSink,
+    open_messages,
+    open_sink,
+    table_stream,
+)
+from cardsift.streaming.retraining import start_retraining
 from cardsift.streaming.runtime import StreamRun
 from cardsift.streaming.scoring import ScoringService
 
@@ -49,6 +65,11 @@ _LOCATIONS = {
     "source": "folder of broker messages, or kafka://SERVERS/TOPIC",
     "sink": "folder, or kafka://SERVERS/TOPIC",
     "checkpoint": "folder for the stream's offsets and state",
+    "tables": "folder of the service's Parquet tables",
+    "feed": "the table of the online feed",
+    "labels": "the label table",
+    "feature-store": "the monthly versions of customer statistics",
+    "output": "folder that keeps what the command makes",
 }
 
 
@@ -62,8 +83,22 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _csv_options(args: Namespace) -> ReaderOptions:
-    return {"enforceSchema": not args.check_headers, "multiLine": args.multiline}
+def _layout(args: Namespace) -> RawLayout:
+    options = {"enforceSchema": not args.check_headers, "multiLine": args.multiline}
+    return RawLayout(options, args.part_folders)
+
+
+def _all_raw_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    report_hidden(spark, args.raw)
+    return read_csv(spark, args.raw, layout=_layout(args))
+
+
+def _salt(args: Namespace) -> str:
+    return args.salt_file.read_text().strip()
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -76,19 +111,20 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         args.statistics,
         rules=replace(rules, exact_medians=not args.approximate, labeled=not args.unlabeled),
         quarantine_path=args.quarantine,
-        csv_options=_csv_options(args),
+        layout=_layout(args),
     )
 
 
 def _monthly(spark: SparkSession, args: Namespace) -> None:
     """Add the raw files of months not yet cleaned to the store."""
-    paths = args.raw, args.store, args.statistics
-    run_monthly(spark, *paths, include_late=args.include_late, csv_options=_csv_options(args))
+    run_monthly(spark, args.raw, args.store, args.statistics, layout=_layout(args))
+    if args.include_late:
+        run_late_files(spark, args.raw, args.store, args.statistics, _layout(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the training months for which late files have arrived."""
-    run_backfill(spark, args.raw, args.store, args.statistics, args.quarantine, _csv_options(args))
+    """Merge late and resent files into the months that are already cleaned."""
+    run_backfill(spark, args.raw, args.store, args.statistics, args.quarantine, _layout(args))
 
 
 def _uploads(spark: SparkSession, args: Namespace) -> None:
@@ -98,15 +134,56 @@ def _uploads(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Clean and score raw files with the newest linear model."""
-    raw = read_csv(spark, args.raw, options=_csv_options(args))
-    score_batch(raw, args.statistics, args.models, args.log, args.batch)
+    score_batch(_all_raw_rows(spark, args), args.statistics, args.models, args.log, args.batch)
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Score the transactions that never got a usable score, and complete the log."""
+    recover_scores(spark, args.feed, args.log, args.statistics, args.models)
+
+
+def _fit(spark: SparkSession, args: Namespace) -> None:
+    """Train a fraud classifier on raw history, and save it with its scores on later data."""
+    train = search_settings if args.search else train_baseline
+    train(_all_raw_rows(spark, args), args.test_from, args.output)
+
+
+def _feedback(spark: SparkSession, args: Namespace) -> None:
+    """Merge the feed's labels and customers' verdicts into the label table."""
+    labels = LabelStore(spark, args.labels)
+    labels.add_transactions(read_table(spark, args.tables, "tx_online"))
+    labels.add_reports(read_table(spark, args.tables, "feedback_reports"))
+
+
+def _refresh_features(spark: SparkSession, args: Namespace) -> None:
+    """Add one month of the feed to the feature store."""
+    refresh_feature_store(spark, args.feed, args.feature_store, args.month)
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Try a retrained model after each month, and release it if it beats the live one."""
+    feature_store = FeatureStore(spark, args.feature_store)
+    loop = ReleaseLoop(spark, args.models, args.statistics, feature_store, args.output)
+    reports = table_stream(spark, args.tables, "feedback_reports")
+    run = StreamRun(args.checkpoint, args.interval)
+    start_retraining(reports, args.tables, f"{args.output}/reports", loop, run).awaitTermination()
+
+
+def _pseudonymize(spark: SparkSession, args: Namespace) -> None:
+    """Publish the feed with salted tokens in place of its ids."""
+    publish_pseudonymized(read_feed(spark, args.feed), f"{args.output}/feed", _salt(args))
+
+
+def _anonymize_store(spark: SparkSession, args: Namespace) -> None:
+    """Bring the copy of the store and its statistics that holds no plain id up to date."""
+    AnonymizedStore(spark, args.output).update(args.store, args.statistics, _salt(args))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Clean each file that lands in the raw folder, as a stream."""
     run = StreamRun(args.checkpoint, args.interval)
     paths = args.raw, args.store, args.statistics
-    start_file_cleaning(spark, *paths, run, _csv_options(args)).awaitTermination()
+    start_file_cleaning(spark, *paths, run, _layout(args)).awaitTermination()
 
 
 def _clean_requests(spark: SparkSession, args: Namespace) -> None:
@@ -121,9 +198,8 @@ def _answer_requests(spark: SparkSession, args: Namespace) -> None:
     """Score and answer the stream of scoring requests."""
     responses = open_sink(args.sink, key="message_id")
     service = ScoringService(args.models, TableSink(args.features), TableSink(args.log), responses)
-    salt = args.salt_file.read_text().strip()
-    run = StreamRun(args.checkpoint, args.interval)
-    service.start(open_messages(spark, args.source), args.statistics, salt, run).awaitTermination()
+    messages, run = open_messages(spark, args.source), StreamRun(args.checkpoint, args.interval)
+    service.start(messages, args.statistics, _salt(args), run).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -148,6 +224,11 @@ def build_parser() -> ArgumentParser:
     csv = ArgumentParser(add_help=False)
     csv.add_argument("--check-headers", action="store_true", help="fail on an undeclared header")
     csv.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
+    csv.add_argument(
+        "--part-folders", action="store_true", help="a folder of part-NNNNN files is one delivery"
+    )
+    salted = ArgumentParser(add_help=False)
+    salted.add_argument("--salt-file", required=True, type=Path, help="holds the secret salt")
     stream = ArgumentParser(add_help=False)
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '5 seconds'")
 
@@ -165,7 +246,7 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--quarantine", help="move rows with unrepairable times here")
 
     monthly = command("monthly", _monthly, "raw store statistics", csv)
-    monthly.add_argument("--include-late", action="store_true", help="append late files too")
+    monthly.add_argument("--include-late", action="store_true", help="add late files' new rows too")
 
     command("backfill", _backfill, "raw store statistics quarantine", csv)
     command("uploads", _uploads, "raw store statistics quarantine")
@@ -178,12 +259,22 @@ def build_parser() -> ArgumentParser:
     clean.add_argument("--horizon", help="forget requests after e.g. '14 days'")
 
     locations = "source sink statistics models features log checkpoint"
-    answer = command("answer-requests", _answer_requests, locations, stream)
-    answer.add_argument("--salt-file", required=True, type=Path, help="holds the secret salt")
+    command("answer-requests", _answer_requests, locations, stream, salted)
+    command("recover", _recover, "feed log statistics models")
+
+    fit = command("fit", _fit, "raw output", csv)
+    fit.add_argument("--test-from", required=True, type=date.fromisoformat, help="as YYYY-MM-DD")
+    fit.add_argument("--search", action="store_true", help="keep the best of several candidates")
+
+    command("feedback", _feedback, "tables labels")
+    refresh = command("refresh-features", _refresh_features, "feed feature-store")
+    refresh.add_argument("--month", required=True, type=_month, help="as YYYY-MM")
+    command("retrain", _retrain, "tables models statistics feature-store output checkpoint", stream)
+    command("pseudonymize", _pseudonymize, "feed output", salted)
+    command("anonymize-store", _anonymize_store, "store statistics output", salted)
 
-    query = command("query", _query, "")
+    query = command("query", _query, "tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--tables", required=True, help="folder of the service's Parquet tables")
     query.add_argument("--output", help="write the result to this new folder instead of showing it")
     return parser
 

@@ -2,15 +2,109 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hmac
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardsift.functions.privacy import decrypt_id, encrypt_id, secret, token
 from cardsift.operators.prepare import one_per_transaction
-from cardsift.schema import LABEL_FIELDS
+from cardsift.operators.statistics import Statistics
+from cardsift.schema import CLEANED, LABEL_FIELDS
+from cardsift.sources.filesystem import Folder
+from cardsift.sources.lookups import save_by_key
+from cardsift.sources.raw_files import list_files
 from cardsift.sources.scratch import save_table
+from cardsift.sources.store import NULL_PARTITION, PartitionedStore
+from cardsift.sources.tables import local_table
 
 _TOKENIZED = ("transaction", "customer", "terminal")
 _ENCRYPTED = ("customer", "terminal")
+_PUBLISHED_SCHEMA = "folder string, fingerprint string"
+_MONTH_FOLDER = "month_year="
+_STATISTICS_FOLDER = "customer_stats"
+
+
+def with_tokens(rows: DataFrame, salt: str) -> DataFrame:
+    """``rows`` with a salted token in the place of each of the three ids that they have."""
+    hidden_salt = secret(rows.sparkSession, salt)
+    tokens = {
+        f"{kind}_id": token(f"{kind}_id", kind, hidden_salt).alias(f"{kind}_token")
+        for kind in _TOKENIZED
+    }
+    return rows.select(*(tokens.get(name, name) for name in rows.columns))
+
+
+def _fingerprints(spark: SparkSession, path: str, salt: str) -> dict[str, str]:
+    """For each subfolder, a value that changes with its files and with the salt."""
+    file = F.xxhash64("object_key", "size_bytes")
+    folders = list_files(spark, path).groupBy(F.substring_index("object_key", "/", 1))
+    return {
+        folder: hmac.digest(salt.encode(), str(files).encode(), "sha256").hex()
+        for folder, files in folders.agg(F.bit_xor(file)).collect()
+    }
+
+
+class AnonymizedStore:
+    """A lasting copy of the cleaned store and its customer statistics, with tokens for all ids."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._transactions = PartitionedStore(spark, f"{path}/transactions")
+
+    def update(self, store_path: str, statistics_path: str, salt: str) -> None:
+        """Publish the months, and the statistics, whose files have changed since the last update.
+
+        Nothing else is touched. A new salt changes everything, so that an id never has two tokens.
+        After a stop, the next update does the same months again.
+        """
+        spark, store = self._spark, PartitionedStore(self._spark, store_path)
+        current = _fingerprints(spark, store_path, salt)
+        current |= _fingerprints(spark, statistics_path, salt)
+        published = self._published()
+        if current == published:
+            return
+        changed = {name for name in current | published if current.get(name) != published.get(name)}
+        self._record({name: current[name] for name in current.keys() - changed})
+
+        if changed <= current.keys():
+            folder = F.concat(F.lit(_MONTH_FOLDER), F.coalesce("month_year", F.lit(NULL_PARTITION)))
+            rows = store.read().where(folder.isin(changed))
+            self._transactions.replace_partitions(with_tokens(rows, salt))
+        else:
+            # A month is gone, which only a new training run brings about.
+            self._transactions.replace(with_tokens(store.read(), salt))
+        if _STATISTICS_FOLDER in changed:
+            customers = with_tokens(Statistics.load(spark, statistics_path).customers, salt)
+            # In their stored order, the tokens would give away the order of the ids.
+            path = f"{self._folder.path}/{_STATISTICS_FOLDER}"
+            save_by_key(customers, ["customer_token"], path)
+        self._record(current)
+
+    def transactions(self) -> DataFrame:
+        """The published rows of the store."""
+        fields = (
+            StructField(field.name.replace("_id", "_token"), StringType())
+            if field.name.removesuffix("_id") in _TOKENIZED
+            else field
+            for field in CLEANED
+        )
+        return self._transactions.read(StructType(list(fields)))
+
+    def customers(self) -> DataFrame:
+        """The published customer statistics."""
+        return self._spark.read.parquet(f"{self._folder.path}/{_STATISTICS_FOLDER}")
+
+    def _published(self) -> dict[str, str]:
+        paths = [f"{self._folder.path}/published"] if self._folder.exists("published") else []
+        return dict(self._spark.read.schema(_PUBLISHED_SCHEMA).parquet(*paths).collect())
+
+    def _record(self, fingerprints: dict[str, str]) -> None:
+        rows = [{"folder": name, "fingerprint": value} for name, value in fingerprints.items()]
+        record = local_table(self._spark, rows, _PUBLISHED_SCHEMA).coalesce(1)
+        save_table(record, f"{self._folder.path}/published")
 
 
 def publish_pseudonymized(feed: DataFrame, path: str, salt: str) -> DataFrame:
@@ -18,10 +112,9 @@ def publish_pseudonymized(feed: DataFrame, path: str, salt: str) -> DataFrame:
 
     Ids are few enough to be tried one by one, so the tokens are only as secret as the salt.
     """
-    hidden_salt = secret(feed.sparkSession, salt)
-    tokens = [token(f"{kind}_id", kind, hidden_salt).alias(f"{kind}_token") for kind in _TOKENIZED]
-    published = one_per_transaction(feed).select(*tokens, "tx_datetime", "tx_amount", *LABEL_FIELDS)
-    return save_table(published, path)
+    ids = [f"{kind}_id" for kind in _TOKENIZED]
+    published = one_per_transaction(feed).select(*ids, "tx_datetime", "tx_amount", *LABEL_FIELDS)
+    return save_table(with_tokens(published, salt), path)
 
 
 def publish_encrypted(feed: DataFrame, path: str, key: bytes) -> DataFrame:

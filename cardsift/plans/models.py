@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import utc
 from cardsift.functions.validity import is_valid_amount
+from cardsift.jobs.recovery import recover_scores
 from cardsift.jobs.scoring import score_batch
 from cardsift.models import experiments
 from cardsift.models.focal import fit_focal
@@ -45,6 +46,19 @@ def score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unscored_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that never got a usable score, scored into a copy of the prediction log."""
+    log_path = f"{scratch_folder(spark)}/prediction_log"
+    save_table(read_table(spark, data_dir, "prediction_log"), log_path)
+    return recover_scores(
+        spark,
+        table_path(data_dir, "tx_online"),
+        log_path,
+        history_statistics_path(spark, data_dir),
+        table_path(data_dir, "model_versions"),
+    )
+
+
 def focal_loss_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved coefficients of a score from amount, night and weekend, fitted by focal loss."""
     feed = read_table(spark, data_dir, "tx_online")

@@ -35,3 +35,15 @@ SCORED_ARRIVALS = sql.with_steps(
     FROM ({scored("batch")})""",
     batch=sql.repaired(f"({sql.typed('tx_arrivals')})"),
 )
+
+RECOVERED_SCORES = sql.with_steps(
+    f"SELECT transaction_id, n_failed_calls, model_id, score, flagged FROM ({scored('unscored')})",
+    calls=f"""
+        SELECT transaction_id, count(DISTINCT prediction_id) AS n_calls,
+            bool_or({sql.IS_USABLE_SCORE}) AS is_scored
+        FROM prediction_log GROUP BY ALL""",
+    unscored=f"""
+        SELECT feed.*, coalesce(n_calls, 0) AS n_failed_calls
+        FROM ({sql.TRANSACTIONS}) feed LEFT JOIN calls USING (transaction_id)
+        WHERE is_scored IS NOT TRUE""",
+)

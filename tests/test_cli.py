@@ -1,10 +1,14 @@
 """The command line, from training through to answering requests."""
 
+from datetime import datetime
+
 import pytest
 
 from cardsift.cli import main, named_queries
+from cardsift.jobs.labels import LabelStore
+from cardsift.models.classifier import FraudClassifier
 from cardsift.schema import FIELDS
-from tests.builders import message, raw_row, write_csv, write_parquet
+from tests.builders import message, online_row, raw_row, write_csv, write_parquet, write_tables
 from tests.compare import assert_rows
 
 
@@ -53,6 +57,41 @@ def test_scoring_commands(spark, run, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/answers").select("decision"), [("decline",)])
 
 
+def test_model_and_privacy_commands_keep_their_results(spark, run, tmp_path):
+    history = [raw_row(n, tx_fraud=n % 2, tx_datetime=f"2023-0{n}-01") for n in range(1, 7)]
+    write_csv(tmp_path / "raw" / "2023-01.csv", history)
+    report = {"feedback_id": 1, "transaction_id": 1, "reported_at": datetime(2024, 6, 1)}
+    write_tables(
+        tmp_path,
+        tx_online=[online_row(1), online_row(2, tx_datetime=datetime(2024, 5, 2))],
+        feedback_reports=[report | {"verdict": "fraud"}],
+        prediction_log=[],
+    )
+    model = {"model_id": 1, "threshold": 0.5, "weights": {"intercept": 0.0}}
+    write_parquet(tmp_path / "models" / "1.parquet", "model_versions", [model])
+    write_parquet(tmp_path / "log" / "0.parquet", "prediction_log", [])
+    # The salt is made up for the test.
+    (tmp_path / "salt").write_text("test salt")
+    feed, serving = "--feed ~/tx_online.parquet", "--statistics ~/statistics --models ~/models"
+    publishing = "--output ~/public --salt-file ~/salt"
+
+    run("train --raw ~/raw --store ~/store --statistics ~/statistics")
+    run("fit --raw ~/raw --output ~/fit --test-from 2023-05-01")
+    run("feedback --tables ~ --labels ~/labels")
+    run(f"refresh-features {feed} --feature-store ~/versions --month 2024-04")
+    run(f"retrain --tables ~ {serving} --feature-store ~/versions --output ~/loop --checkpoint ~/c")
+    run(f"recover {feed} {serving} --log ~/log")
+    run(f"pseudonymize {feed} {publishing}")
+    run(f"anonymize-store --store ~/store --statistics ~/statistics {publishing}")
+
+    assert FraudClassifier.load(spark, f"{tmp_path}/fit/classifier").weights
+    labels = LabelStore(spark, f"{tmp_path}/labels").read()
+    assert_rows(labels.select("transaction_id", "label"), [(1, 1), (2, 0)])
+    sizes = {"versions": 2, "loop/journal/0*": 1, "log": 2, "public/feed": 2}
+    for name, size in (sizes | {"public/transactions": 6}).items():
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == size
+
+
 def test_a_swapped_header_can_be_made_to_fail_the_job(run, tmp_path):
     write_csv(tmp_path / "raw" / "2023-01.csv", [raw_row(1)], FIELDS[::-1])
     with pytest.raises(Exception, match="header does not conform"):

@@ -9,17 +9,20 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.jobs.backfill import run_backfill
+from cardsift.jobs.late_files import run_late_files
 from cardsift.jobs.monthly import run_monthly
+from cardsift.jobs.privacy import AnonymizedStore
 from cardsift.jobs.rules import STRICT, CleaningRules
 from cardsift.jobs.training import clean_history, run_training
 from cardsift.jobs.uploads import ingest_uploads, run_uploads
 from cardsift.operators.statistics import Statistics
 from cardsift.schema import FIELDS, UNLABELED_FIELDS
 from cardsift.sources.filesystem import Folder
-from cardsift.sources.raw_files import read_csv
+from cardsift.sources.raw_files import RawLayout, read_csv
 from cardsift.sources.store import PartitionedStore
 from tests.builders import HEADER, file_states, raw_row, write_csv
-from tests.compare import assert_rows
+from tests.compare import assert_rows, tuples
+from tests.metering import metered
 
 HISTORY = [
     raw_row(1, tx_amount=10),
@@ -147,11 +150,48 @@ def test_the_monthly_job_adds_a_month_that_stray_rows_have_opened(spark, trained
     assert file_states(trained.root) == everything
 
 
-def test_late_files_are_added_only_on_request(spark, trained):
-    trained.land("2023-01_late.csv", raw_row(10))
-    assert run_monthly(spark, *trained.paths) == []
-    assert run_monthly(spark, *trained.paths, include_late=True) == ["2023-01_late.csv"]
+def test_no_file_is_lost_by_its_name_without_a_warning(spark, trained, caplog):
+    passed_over = ["_2023-04.csv", "bank/.2023-05.csv", "2023-01_late.csv", "notes.csv"]
+    for number, name in enumerate(["bank/part-00001-2023-03.csv", *passed_over], start=10):
+        trained.land(name, raw_row(number))
+    trained.land("_held/2023-06.csv", raw_row(20))
+    (trained.root / "raw" / "_SUCCESS").touch()
+
+    assert run_monthly(spark, *trained.paths) == ["bank/part-00001-2023-03.csv"]
     assert_rows(trained.stored(), zip([1, 2, 3, 10]))
+    warned = [record.args[0] for record in caplog.records if record.levelname == "WARNING"]
+    assert sorted(warned) == sorted([*passed_over, "_held"])
+
+
+def test_a_folder_of_parts_is_one_delivery_only_on_request(spark, tmp_path):
+    names = ["2023-03/part-00000.csv", "2023-03/part-00001.csv"]
+    for name in names:
+        write_csv(tmp_path / name, [raw_row()])
+    assert_rows(read_csv(spark, str(tmp_path)).select("source_file"), zip(names))
+    pooled = read_csv(spark, str(tmp_path), layout=RawLayout(part_folders=True))
+    assert_rows(pooled.select("source_file"), [("2023-03",)] * 2)
+
+
+def test_a_late_file_adds_its_new_rows_once_under_any_name(spark, trained):
+    def march(number: int, **cells: object) -> dict:
+        return raw_row(number, tx_datetime="2023-03-01", tx_fraud=None, **cells)
+
+    trained.land("2023-03_a.csv", march(10), march(11, tx_amount=0))
+    run_monthly(spark, *trained.paths)
+    resent = [march(10, tx_amount="10.0"), march(11, tx_amount=0), HISTORY[2]]
+    new = [march(11, tx_amount=8), march(12), march(12), HISTORY[4]]
+    trained.land("2023-03_b.csv", *resent, *new)
+    trained.land("2023-04_not_late.csv", raw_row(40))
+    before = file_states(trained.root)
+    february = file_states(trained.root / "cleaned" / "month_year=2023-2")
+
+    assert run_late_files(spark, *trained.paths) == ["2023-03_b.csv"]
+    trained.land("2023-03_again.csv", *new)
+    assert run_late_files(spark, *trained.paths) == ["2023-03_again.csv"]
+    assert run_late_files(spark, *trained.paths) == []
+    assert_rows(trained.stored(), zip([1, 2, 3, 4, 10, 11, 11, 12]))
+    assert before.items() <= file_states(trained.root).items()
+    assert file_states(trained.root / "cleaned" / "month_year=2023-2") == february
 
 
 def test_a_store_of_unknown_origin_is_judged_by_its_partitions(spark, site):
@@ -185,13 +225,15 @@ def test_backfill_merges_resent_rows_and_keeps_those_of_monthly_loads(spark, tra
     run_monthly(spark, *trained.paths)
     other_month = raw_row(21, tx_datetime="2022-12-31")
     trained.land("2023-01_resent.csv", HISTORY[0], raw_row(20, tx_amount=None), other_month)
-    trained.land("2023-03_late.csv", raw_row(30))
+    trained.land("2023-03_late.csv", raw_row(10, tx_fraud=None), raw_row(30))
     february = file_states(trained.root / "cleaned" / "month_year=2023-2")
     set_aside = f"{trained.root}/set_aside"
 
-    assert run_backfill(spark, *trained.paths, set_aside) == ["2023-01_resent.csv"]
+    late = ["2023-01_resent.csv", "2023-03_late.csv"]
+    assert run_backfill(spark, *trained.paths, set_aside) == late
     assert run_backfill(spark, *trained.paths, set_aside) == []
-    assert_rows(trained.stored("tx_amount"), zip([1, 2, 3, 10, 20], [10.0, 30.0, 10.0, 10.0, 10.0]))
+    amounts = {1: 10.0, 2: 30.0, 3: 10.0, 10: 10.0, 20: 10.0, 30: 10.0}
+    assert_rows(trained.stored("tx_amount"), amounts.items())
     assert_rows(spark.read.parquet(set_aside).select("transaction_id"), [("21",)])
     assert file_states(trained.root / "cleaned" / "month_year=2023-2") == february
 
@@ -232,8 +274,39 @@ def test_an_upload_does_not_stand_in_for_a_raw_file_of_the_same_name(spark, trai
     assert_rows(trained.stored(), zip([1, 2, 3, 10, 11]))
 
 
-def test_the_header_of_an_upload_is_found_when_many_tasks_read_it(spark, tmp_path, configure):
+def test_an_upload_that_many_tasks_share_is_scanned_once(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     write_csv(tmp_path / "uploads" / "large.csv", map(raw_row, range(300)))
-    rows = ingest_uploads(spark, f"{tmp_path}/uploads", ["large.csv"], f"{tmp_path}/quarantine")
-    assert_rows(rows.select("transaction_id"), zip(map(str, range(300))))
+    with metered(spark) as meter:
+        rows = ingest_uploads(spark, f"{tmp_path}/uploads", ["large.csv"], f"{tmp_path}/refused")
+        assert_rows(rows.select("transaction_id"), zip(map(str, range(300))))
+    assert meter["Scan text"] == 301
+
+
+def test_the_anonymized_copy_follows_the_store_and_the_salt(spark, trained):
+    output = trained.root / "anonymized"
+    copy = AnonymizedStore(spark, str(output))
+    # The salts are made up for the test.
+    copy.update(*trained.paths[1:], "first salt")
+    first = file_states(output / "transactions") | file_states(output / "customer_stats")
+    trained.land("2023-03.csv", raw_row(10, tx_datetime="2023-03-01"), raw_row(11, tx_datetime=""))
+    run_monthly(spark, *trained.paths)
+    copy.update(*trained.paths[1:], "first salt")
+    second = file_states(output)
+    rewritten = {path.parent.name for path, _ in first.items() - second.items()}
+    assert rewritten == {"month_year=__HIVE_DEFAULT_PARTITION__"}
+    assert copy.transactions().count() == 5
+
+    copy.update(*trained.paths[1:], "first salt")
+    assert file_states(output) == second
+    assert not any(b"first salt" in path.read_bytes() for path in second)
+    old_token = tuples(copy.customers().select("customer_token"))
+    copy.update(*trained.paths[1:], "second salt")
+    new_token = tuples(copy.customers().select("customer_token"))
+    assert_rows(copy.transactions().select("customer_token"), new_token * 5)
+    assert new_token != old_token
+
+    write_csv(trained.root / "other" / "2022-06.csv", [raw_row(1, tx_datetime="2022-06-01")])
+    run_training(spark, f"{trained.root}/other", *trained.paths[1:])
+    copy.update(*trained.paths[1:], "second salt")
+    assert_rows(copy.transactions().select("month_year"), [("2022-6",)])

@@ -71,6 +71,7 @@ SQL_OF = {
     monitoring.focal_loss: monitoring_sql.FOCAL_LOSSES,
     monitoring.peak_load_daily: monitoring_sql.DAILY_PEAKS,
     models.score_arrivals: models_sql.SCORED_ARRIVALS,
+    models.unscored_recovery_job: models_sql.RECOVERED_SCORES,
     streams.stream_decode_messages: streams_sql.DECODED_MESSAGES,
     streams.stream_clean: streams_sql.CLEANED_REQUESTS,
     streams.stream_score_requests: streams_sql.RESPONSES,
