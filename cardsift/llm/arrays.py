@@ -75,6 +75,12 @@ def to_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)
 
 
+def to_binary(sizes: np.ndarray, data: np.ndarray | bytes) -> pa.LargeBinaryArray:
+    """Runs of bytes as an Arrow column, without a copy."""
+    buffers = [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The lengths and flat values of an Arrow list column without nulls."""
     if isinstance(lists, pa.ChunkedArray):

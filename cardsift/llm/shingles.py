@@ -20,6 +20,7 @@ from cardsift.llm.arrays import (
     ranges,
     run_starts,
     scramble,
+    to_binary,
     to_lists,
     to_struct,
     window_hashes,
@@ -67,7 +68,7 @@ def shared_shingle_counts(docs: DataFrame, width: int, n_postings: int) -> DataF
     """``doc_id`` and ``n_shared``: how many of its shingles other rows have too, if any.
 
     The count is never too low. It may be slightly too high, since a posting crosses the shuffle as
-    only its bucket and 32 more bits: under five bytes, where a row would take twenty.
+    only its bucket and 32 more bits, packed with the other postings of that bucket.
     ``n_postings``, the summed size of all sets, decides the number of buckets.
     """
     n_buckets = max(MIN_BUCKETS, n_postings // BUCKET_POSTINGS)
@@ -80,9 +81,9 @@ def shared_shingle_counts(docs: DataFrame, width: int, n_postings: int) -> DataF
                     doc_ids = np.repeat(batch["doc_id"][part].to_numpy(), sizes)
                     yield _pack(doc_ids, _salted(scramble(shingles)), n_buckets)
 
-    parcels = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        deal, "bucket long, keys binary, doc_steps binary"
-    )
+    # Sorted, so that a task that is run again cuts the same chunks and salts the same postings.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
+    parcels = texts.mapInArrow(deal, "bucket long, keys binary, doc_ids binary")
     counts = parcels.groupBy("bucket").applyInArrow(_count_shared, "doc_id long, n_shared long")
     return counts.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
 
@@ -101,38 +102,31 @@ def _salted(shingles: np.ndarray) -> np.ndarray:
 
 
 def _pack(doc_ids: np.ndarray, shingles: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One parcel per bucket: the shingles' low bits, and compressed steps between their ids."""
+    """One parcel per bucket, with the low bits of its shingles and their documents' ids."""
     buckets = ((shingles >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     starts = np.flatnonzero(run_starts(buckets[order]))
-    doc_ids = doc_ids[order]
-    steps = np.diff(doc_ids, prepend=0)
-    steps[starts] = doc_ids[starts]
-    keys, codec = shingles[order].astype(np.uint32), pa.Codec("zstd")
+    sizes = np.diff(starts, append=len(order))
     return pa.record_batch(
         {
             "bucket": buckets[order[starts]].astype(np.int64),
-            "keys": [part.tobytes() for part in np.split(keys, starts[1:])],
-            "doc_steps": [
-                codec.compress(part, asbytes=True) for part in np.split(steps, starts[1:])
-            ],
+            "keys": to_binary(4 * sizes, shingles[order].astype(np.uint32)).cast(pa.binary()),
+            "doc_ids": to_binary(8 * sizes, doc_ids[order]).cast(pa.binary()),
         }
     )
 
 
 def _unpack(parcels: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The keys and ids of one bucket, in portions of bounded size."""
-    keys, doc_ids, waiting, codec = [], [], 0, pa.Codec("zstd")
+    keys, doc_ids = bytearray(), bytearray()
     for batch in parcels:
-        for packed, steps in zip(batch["keys"].to_pylist(), batch["doc_steps"].to_pylist()):
-            if waiting > 2 * BUCKET_POSTINGS:
-                yield np.concatenate(keys), np.concatenate(doc_ids)
-                keys, doc_ids, waiting = [], [], 0
-            keys.append(np.frombuffer(packed, np.uint32))
-            steps = codec.decompress(steps, 8 * len(keys[-1]))
-            doc_ids.append(np.frombuffer(steps, np.int64).cumsum())
-            waiting += len(keys[-1])
-    yield np.concatenate(keys), np.concatenate(doc_ids)
+        for more_keys, more_ids in zip(batch["keys"].to_pylist(), batch["doc_ids"].to_pylist()):
+            if len(keys) // 4 > 2 * BUCKET_POSTINGS:
+                yield np.frombuffer(keys, np.uint32), np.frombuffer(doc_ids, np.int64)
+                keys, doc_ids = bytearray(), bytearray()
+            keys += more_keys
+            doc_ids += more_ids
+    yield np.frombuffer(keys, np.uint32), np.frombuffer(doc_ids, np.int64)
 
 
 def _count_shared(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsift.llm.arrays import bounds_of, slices_by_weight
+from cardsift.llm.arrays import bounds_of, slices_by_weight, to_binary
 
 # How much text a task works on at once. A longer text is still taken whole.
 CHUNK_BYTES = 2 << 20
@@ -73,9 +73,7 @@ def split_words(texts: pa.Array, classes: bytes, fold_case: bool = True) -> Word
     starts, sizes = edges[:-1][is_word], np.diff(edges)[is_word]
 
     separators = bytes(byte for byte, kind in enumerate(classes) if not kind)
-    buffers = [pa.py_buffer(bounds_of(sizes)), pa.py_buffer(joined.translate(None, separators))]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *buffers])
-    encoded = words.dictionary_encode()
+    encoded = to_binary(sizes, joined.translate(None, separators)).dictionary_encode()
 
     text_starts = bounds_of([len(piece) + 1 for piece in pieces]) + 1
     bounds = np.searchsorted(starts, text_starts)
