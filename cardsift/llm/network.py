@@ -11,6 +11,8 @@ _STEPS = 1200
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.005
 _WEIGHT_DECAY = 0.002
+# A group-lasso penalty on each input's weights, which switches off inputs that only fit noise.
+_INPUT_PENALTY = 0.002
 # Standardised inputs are held within this many deviations, so that odd texts get sane scores.
 _INPUT_RANGE = 6.0
 # One row in this many is kept out of the fit, to set the temperature.
@@ -42,13 +44,14 @@ class Network:
         return _sigmoid(self._forward(features)[2] / self.temperature)
 
     def gradients(self, features: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
-        """Of the mean log loss with weight decay, for each of ``layers``."""
+        """Of the mean log loss with its penalties, for each of ``layers``."""
         first, _, second, _ = self.layers
         inputs, hidden, logits = self._forward(features)
         errors = (_sigmoid(logits) - targets) / len(targets)
         hidden_errors = np.outer(errors, second) * (hidden > 0)
+        reach = np.linalg.norm(first, axis=1, keepdims=True)
         return [
-            inputs.T @ hidden_errors + _WEIGHT_DECAY * first,
+            inputs.T @ hidden_errors + _INPUT_PENALTY * first / (reach + 1e-3),
             hidden_errors.sum(axis=0),
             hidden.T @ errors + _WEIGHT_DECAY * second,
             errors.sum(keepdims=True),

@@ -22,7 +22,9 @@ from cardsift.llm.words import WITH_SYMBOLS, chunks, split_words
 # The entries of an index vector that are +1 or -1.
 _NONZEROS = 4
 # How many pooled values follow the mean and the spread.
-_SUMMARIES = 4
+_SUMMARIES = 5
+# How many pairs of vectors fit into a processor's cache.
+_CACHED_PAIRS = 1024
 
 
 @dataclass(frozen=True)
@@ -99,25 +101,39 @@ def pooled_width(vectors: np.ndarray) -> int:
     return 2 * vectors.shape[1] + _SUMMARIES
 
 
+def _likeness(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine between the vectors of each pair of rows."""
+    cosines = np.empty(len(left), np.float32)
+    for start in range(0, len(left), _CACHED_PAIRS):
+        part = slice(start, start + _CACHED_PAIRS)
+        cosines[part] = np.vecdot(vectors.take(left[part], 0), vectors.take(right[part], 0))
+    return cosines
+
+
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """A vector for each whole text; zeros if it has no words.
 
-    It holds the mean and the spread of the word vectors, the mean's length, how well the words'
-    vectors predict their actual neighbours, and the logarithms of the words and the distinct rows.
+    It holds the mean and the spread of the word vectors, and then the mean's length, how alike
+    adjacent vectors are, how well the vectors predict their actual neighbours, the share of
+    distinct vectors and the logarithm of their number.
     """
     space = WordSpace(*vectors.shape)
     rows, bounds = space.rows(texts)
-    text_of, left, right = _neighbours(rows, bounds)
-    agreement = sum(vectors.take(cells) * signs for cells, signs in space.contexts(left, right))
-    fits = np.bincount(text_of, agreement, len(texts))
-
-    pooled = np.zeros((len(texts), pooled_width(vectors)), np.float32)
+    means, squares = np.zeros((2, len(texts), space.dimensions), np.float32)
+    n_words, n_distinct = np.maximum(np.diff(bounds), 1), np.zeros(len(texts))
     for text in np.flatnonzero(np.diff(bounds)):
-        own = rows[bounds[text] : bounds[text + 1]]
-        distinct, counts = np.unique(own, return_counts=True)
-        shares, used = (counts / len(own)).astype(np.float32), vectors[distinct]
-        mean = shares @ used
-        spread = np.sqrt(shares @ np.square(used - mean))
-        summaries = np.sqrt(mean @ mean), fits[text] / len(own), *np.log([len(own), len(distinct)])
-        pooled[text] = np.concatenate([mean, spread, summaries])
-    return pooled
+        distinct, counts = np.unique(rows[bounds[text] : bounds[text + 1]], return_counts=True)
+        shares, used = (counts / n_words[text]).astype(np.float32), vectors.take(distinct, 0)
+        means[text], squares[text], n_distinct[text] = shares @ used, shares @ used**2, len(used)
+
+    text_of, left, right = _neighbours(rows, bounds)
+    fits = sum(vectors.take(cells) * signs for cells, signs in space.contexts(left, right))
+    summaries = [
+        np.linalg.norm(means, axis=1),
+        np.bincount(text_of, _likeness(vectors, left, right), len(texts)) / n_words,
+        np.bincount(text_of, fits, len(texts)) / n_words,
+        n_distinct / n_words,
+        np.log(n_words),
+    ]
+    spreads = np.sqrt(np.maximum(squares - means**2, 0))
+    return np.column_stack([means, spreads, *summaries]).astype(np.float32)
