@@ -16,6 +16,8 @@ shard is a random sample of the host, and both rules go by shares, so they judge
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -76,13 +78,17 @@ def _boilerplate(pages: list[Page], min_tokens: int) -> set[Block]:
     return {blocks[number] for number in np.flatnonzero(is_boilerplate)}
 
 
-def _main_text(page: Page, boilerplate: set[Block]) -> str:
-    unmarked = page.unmarked()
-    kept = page.main_blocks([block for block in unmarked if block not in boilerplate])
+def _unique_blocks(page: Page, boilerplate: set[Block]) -> list[Block]:
+    return [block for block in page.unmarked if block not in boilerplate]
+
+
+def _main_text(page: Page, boilerplate: set[Block], votes: Counter) -> str:
+    kept = page.main_blocks(_unique_blocks(page, boilerplate), votes)
+    kept = page.without_boxes(kept, boilerplate)
     slots = {block.element.slot for block in kept}
-    in_slots = sum(len(block.text) for block in unmarked if block.element.slot in slots)
+    in_slots = sum(len(block.text) for block in page.unmarked if block.element.slot in slots)
     if sum(len(block.text) for block in kept) <= _COPY_SHARE * in_slots:
-        kept = page.main_blocks(unmarked)
+        kept = page.main_blocks(page.unmarked, votes)
     return " ".join(block.text for block in kept)
 
 
@@ -94,7 +100,8 @@ def _extract_shard(rows: pa.Table, min_tokens: int) -> pa.Table:
         stream = tuple((block.element.slot, block.text, block.n_linked) for block in page.blocks)
         pages.append(distinct.setdefault(stream, page))
     boilerplate = _boilerplate(list(distinct.values()), min_tokens)
-    texts = [_main_text(page, boilerplate) for page in pages]
+    votes = Counter(page.vote(_unique_blocks(page, boilerplate)) for page in distinct.values())
+    texts = [_main_text(page, boilerplate, votes) for page in pages]
     repeated = [sum(len(b.text) for b in page.blocks if b in boilerplate) for page in pages]
     return pa.table(
         {

@@ -7,8 +7,9 @@ a host of one page. These rules choose among the runs of text that the repeats h
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable
+from functools import cached_property
 
 from cardsift.llm.html_blocks import Block, Element, read_blocks
 
@@ -24,6 +25,7 @@ _FURNITURE_WORDS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of running text, as opposed to containers of it.
 _PROSE = _HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+_BOXES = frozenset(["div", "section"])
 # A headline's container is passed over, as a mere title box, below this share of the fullest one.
 _TITLED_SHARE = 0.15
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -35,9 +37,9 @@ class Page:
     def __init__(self, html: str) -> None:
         self.elements, self.blocks = read_blocks(html)
         self._furniture: set[Element] = set()
-        # For each element inside an article, or else a main part, the outermost such element.
+        self._in_main: set[Element] = set()
+        # For each element inside an article, the outermost such article.
         self._article_of: dict[Element, Element] = {}
-        self._main_of: dict[Element, Element] = {}
 
         wrappers = self._wrappers()
         headers = set()
@@ -52,17 +54,16 @@ class Page:
                 self._furniture.add(element)
                 continue
             names = element.names.split()
-            is_article = element.tag == "article" or "articleBody" in names
-            is_main = element.tag == "main" or "main" in names
-            for outermost, opens in ((self._article_of, is_article), (self._main_of, is_main)):
-                if opens or parent in outermost:
-                    outermost[element] = outermost.get(parent, element)
+            if element.tag == "article" or "articleBody" in names or parent in self._article_of:
+                self._article_of[element] = self._article_of.get(parent, element)
+            if element.tag == "main" or "main" in names or parent in self._in_main:
+                self._in_main.add(element)
         # Of an article's own header, only the headings belong to its text.
         self._furniture |= {element for element in headers if element.tag not in _HEADINGS}
 
     def _is_declared(self, element: Element) -> bool:
         """Whether the markup puts the element inside an article or the main part."""
-        return element in self._article_of or element in self._main_of
+        return element in self._article_of or element in self._in_main
 
     def is_prose(self, block: Block) -> bool:
         """Whether the block is plain running text directly in a declared article."""
@@ -74,6 +75,7 @@ class Page:
         is_plain = element.tag in _PROSE and not element.names
         return element is article or (holder is article and is_plain)
 
+    @cached_property
     def unmarked(self) -> list[Block]:
         """The blocks outside furniture, but for lists of links."""
         return [
@@ -83,17 +85,76 @@ class Page:
             and (2 * block.n_linked <= len(block.text) or self._is_linked_prose(block))
         ]
 
-    def main_blocks(self, blocks: list[Block]) -> list[Block]:
-        """The ``blocks`` in the fullest article, else the main part, else the densest place."""
-        for outermost in (self._article_of, self._main_of):
-            sizes = _sizes(blocks, (outermost.get(block.element) for block in blocks))
-            sizes.pop(None, None)
-            if sizes:
-                titled = {outermost.get(b.element) for b in blocks if b.element.tag == "h1"}
-                best = max(sizes, key=lambda part: (part in titled, sizes[part]))
-                body = [block for block in blocks if outermost.get(block.element) is best]
-                return _with_headline(blocks, body)
-        return _with_headline(blocks, self._densest(blocks)) if blocks else []
+    def main_blocks(self, blocks: list[Block], votes: Counter | None = None) -> list[Block]:
+        """The ``blocks`` in the fullest declared article, or else in the best container.
+
+        That is the one whose paragraphs' slot has most ``votes`` from the host's pages, else that
+        of the headline, else the fullest.
+        """
+        if not blocks:
+            return []
+        if article := self._main_article(blocks):
+            body = [block for block in blocks if self._article_of.get(block.element) is article]
+        else:
+            best, _ = self._best_container(blocks, votes or Counter())
+            # An article may be cut into several containers of the same kind.
+            sections = {block.element.parent for block in blocks if block.element.tag in _PROSE}
+            inside = self._with_descendants({best} | {s for s in sections if s.slot == best.slot})
+            body = [block for block in blocks if block.element in inside]
+        return _with_headline(blocks, body)
+
+    def vote(self, blocks: list[Block]) -> int | None:
+        """The slot that this page, if it declares no article, takes for that of its paragraphs."""
+        if not blocks or self._main_article(blocks):
+            return None
+        return self._best_container(blocks, Counter())[1]
+
+    def without_boxes(self, body: list[Block], boilerplate: Container[Block]) -> list[Block]:
+        """``body`` without the boxes that the template frames, as it does comments by a heading.
+
+        A box is a container with a boilerplate block right in it, and none of the article's lead.
+        """
+        boxes = {
+            block.element.parent
+            for block in self.blocks
+            if block in boilerplate and block.element.parent and block.element.parent.tag in _BOXES
+        }
+        lead = next((block for block in body if block.element.tag not in _HEADINGS), None)
+        if not boxes or lead is None:
+            return body
+        around = {block.element for block in body if block.element.slot == lead.element.slot}
+        for element in reversed(self.elements):
+            if element in around:
+                around.add(element.parent)
+        boxed = self._with_descendants(boxes - around)
+        return [block for block in body if block.element not in boxed or block.element.tag == "h1"]
+
+    def _main_article(self, blocks: list[Block]) -> Element | None:
+        sizes = _sizes(blocks, (self._article_of.get(block.element) for block in blocks))
+        sizes.pop(None, None)
+        titled = {self._article_of.get(b.element) for b in blocks if b.element.tag == "h1"}
+        return max(sizes, key=lambda article: (article in titled, sizes[article]), default=None)
+
+    def _best_container(self, blocks: list[Block], votes: Counter) -> tuple[Element, int]:
+        """The container, and the slot of its longest block."""
+        blocks = [block for block in blocks if block.element in self._in_main] or blocks
+        held = defaultdict(list)
+        for block, holder in zip(blocks, self._holders(blocks)):
+            held[holder].append(block)
+        sizes = {holder: sum(len(block.text) for block in own) for holder, own in held.items()}
+        least = _TITLED_SHARE * max(sizes.values())
+
+        def slot(holder: Element) -> int:
+            return max(held[holder], key=lambda block: len(block.text)).element.slot
+
+        def standing(holder: Element) -> tuple:
+            own = [block.element for block in held[holder]]
+            is_titled = 0 < sum(element.tag == "h1" for element in own) < len(own)
+            n_votes = max(votes[element.slot] for element in own)
+            return n_votes, is_titled and sizes[holder] >= least, sizes[holder]
+
+        best = max(held, key=standing)
+        return best, slot(best)
 
     def _is_linked_prose(self, block: Block) -> bool:
         return block.element.tag == "h1" or (self.is_prose(block) and block.element.tag != "li")
@@ -110,23 +171,23 @@ class Page:
         large = {one for one in has_headline & has_paragraph if 2 * sizes[one] > sizes[None]}
         return has_main | large | {one for one in self.elements if one.tag == "body"}
 
-    def _densest(self, blocks: list[Block]) -> list[Block]:
-        """The blocks in the headline's container, else the fullest, and in others of its slot."""
+    def _holders(self, blocks: list[Block]) -> list[Element]:
+        """Each block's container. Like siblings with bare text are their parent's paragraphs."""
         container = {}
         for element in self.elements:
             container[element] = container[element.parent] if element.tag in _PROSE else element
-        # Bare text in a container is that container's own paragraph, and counts for its parent.
-        holders = [container[block.element.parent or block.element] for block in blocks]
-        sizes = _sizes(blocks, holders)
-        titled = {holder for block, holder in zip(blocks, holders) if block.element.tag == "h1"}
-        titled &= {holder for block, holder in zip(blocks, holders) if block.element.tag == "p"}
-        largest = max(sizes.values())
-        titled = {holder for holder in titled if sizes[holder] >= _TITLED_SHARE * largest}
-        best, inside = max(sizes, key=lambda part: (part in titled, sizes[part])), set()
+        siblings = Counter((one.parent, one.slot) for one in {block.element for block in blocks})
+        return [
+            container[element.parent if siblings[element.parent, element.slot] > 1 else element]
+            for element in (block.element for block in blocks)
+        ]
+
+    def _with_descendants(self, tops: set[Element]) -> set[Element]:
+        found = set(tops)
         for element in self.elements:
-            if (element.slot == best.slot and element in sizes) or element.parent in inside:
-                inside.add(element)
-        return [block for block in blocks if block.element in inside]
+            if element.parent in found:
+                found.add(element)
+        return found
 
 
 def _sizes(blocks: list[Block], holders: Iterable[Element | None]) -> Counter:

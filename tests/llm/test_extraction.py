@@ -56,7 +56,7 @@ def test_blocks_of_awkward_markup(html, blocks):
 @settings(deadline=None, database=None)
 def test_no_markup_is_refused(html):
     page = Page(html)
-    assert all(block.text for block in page.main_blocks(page.unmarked()))
+    assert all(block.text for block in page.main_blocks(page.unmarked))
 
 
 @pytest.mark.parametrize(
@@ -76,7 +76,7 @@ def test_no_markup_is_refused(html):
 def test_markup_alone_finds_the_article_of_a_lone_page(html):
     story = "<h1>Title</h1><p>First <a href=/x>linked</a> paragraph.<ul><li>A point</ul><p>End."
     page = Page(html.format(story=story, long="other words " * 20))
-    kept = " ".join(block.text for block in page.main_blocks(page.unmarked()))
+    kept = " ".join(block.text for block in page.main_blocks(page.unmarked))
     assert kept == "Title First linked paragraph. A point End."
 
 
@@ -131,3 +131,15 @@ def test_null_empty_repeated_and_very_long_pages(spark):
 
 def test_an_empty_table_has_no_texts(spark):
     assert tuples(extract_main_text(table(spark, "pages", []))) == []
+
+
+def test_the_host_tells_a_short_article_from_longer_comments(spark):
+    random = Random(3)
+    template = (
+        "<div class=k7><p>{}</p><div class=zq><h3>What our readers say</h3>"
+        "<div class=w><p>{}</p></div></div></div><div class=r2><p>{}</p></div>"
+    )
+    stories = [prose(random, 4), *(prose(random, 90) for _ in range(6))]
+    pages = [template.format(story, prose(random, 30), prose(random, 30)) for story in stories]
+    rows = table(spark, "pages", [(n, "http://a.example", page) for n, page in enumerate(pages)])
+    assert_rows(extract_main_text(rows).select("page_id", "text"), enumerate(stories))
