@@ -8,7 +8,8 @@
    set joins the groups of its prefix shingles, which ships it a few times and not once per shingle.
 4. Groups are cut into blocks of bounded size. A task joins two blocks on their prefix shingles and
    applies the length, positional and suffix filters. A pair is verified only in the group of its
-   rarest common shingle, and so only once.
+   rarest common shingle, and so only once. That shingle must lie in the shorter index prefix of
+   the smaller set, so texts that merely share a long template never meet each other.
 
 Null and wordless texts link with nothing. Rows that repeat a ``doc_id`` are one document; if their
 texts differ, the largest set stands for it. Rows without an id take no part. Other columns are
@@ -36,6 +37,11 @@ THRESHOLD = 0.75
 BLOCK_SETS = 192
 _USUAL_SHINGLES = 256
 
+# A member's kind is a sum of these marks. Two members that share a mark need not be compared.
+_BEYOND_INDEX_PREFIX = 1
+_IN_MAIN_COMPONENT = 2
+_N_KINDS = 4
+
 
 class JaccardJoin:
     """The prepared join of ``docs``; ``pairs``, ``classes`` and ``components`` give its results.
@@ -90,16 +96,18 @@ class JaccardJoin:
         Each block first meets only its neighbours in a binary tree, which connects most of a
         crowd. Then the sets outside their group's main component meet all the others.
         """
-        blocked = self._in_blocks(self._members.withColumn("is_settled", F.lit(False)))
-        block = F.col("block")
-        neighbours = F.array(block, F.shiftright(block, 1), 2 * block, 2 * block + 1)
-        present = F.filter(F.array_distinct(neighbours), lambda other: other < F.col("n_open"))
-        found = self._summaries(blocked.withColumn("partners", present))
+        blocked = self._in_blocks(self._members.withColumn("kind", F.lit(0)))
+        nth = F.expr(f"block div {_N_KINDS}")
+        neighbours = F.array_distinct(F.array(nth, F.shiftright(nth, 1), 2 * nth, 2 * nth + 1))
+        present = F.filter(neighbours, lambda other: other < F.col("n_blocks")[0])
+        partners = F.transform(present, lambda other: other * _N_KINDS)
+        found = self._summaries(blocked.withColumn("partners", partners))
         roots = connected_components(found.select("doc_id", "root"))
 
-        crowded = materialize(blocked.where(F.col("n_open") > 2).select(*self._members.columns))
-        if not crowded.isEmpty():
-            found = self._summaries(self._open_tiles(_settled(crowded, roots)))
+        crowds = materialize(blocked.where(F.col("n_blocks")[0] > 2).select("anchor").distinct())
+        if not crowds.isEmpty():
+            crowded = _mark_main_component(self._members.join(crowds, "anchor"), roots)
+            found = self._summaries(self._all_tiles(crowded))
             roots = connected_components(roots.union(found.select("doc_id", "root")))
         return self._labelled(roots).select("doc_id", "n_rows", "component_id")
 
@@ -168,52 +176,56 @@ class JaccardJoin:
         return materialize(ordered.where(F.col("n_prefix") > 0))
 
     def _group_by_anchor(self) -> DataFrame:
-        """``anchor``, ``doc_id``, the set's ``weight`` in a block and its ``owned`` places."""
+        """``anchor``, ``doc_id``, and the set's ``weight``, ``kind`` and ``owned`` places there."""
+        top, bottom = self._threshold.as_integer_ratio()
         weight = F.least(
             F.greatest(F.size("shingles"), F.lit(_USUAL_SHINGLES)),
             F.lit(max(self._block_weight // 8, _USUAL_SHINGLES)),
         )
-        prefix = F.slice("shingles", 1, F.col("n_prefix"))
-        prefixes = self._sets.select("doc_id", weight.alias("weight"), prefix.alias("prefix"))
-        prefixes = prefixes.select(
-            "doc_id", "weight", F.posexplode("prefix").alias("place", "shingle")
+        # A set shares at least this much with a partner that is no smaller.
+        with_larger = F.expr(f"(n_shingles * {2 * top} + {top + bottom - 1}) div {top + bottom}")
+        prefixes = self._sets.select(
+            "doc_id",
+            weight.alias("weight"),
+            (F.size("shingles") - with_larger + 1).alias("n_indexed"),
+            F.posexplode(F.slice("shingles", 1, F.col("n_prefix"))).alias("place", "shingle"),
         )
+        prefixes = prefixes.withColumn("is_indexed", F.col("place") < F.col("n_indexed"))
         anchors = (
             prefixes.groupBy("shingle")
-            .agg(F.min("doc_id").alias("anchor"), F.count("*").alias("n_sets"))
-            .where(F.col("n_sets") > 1)
-            .select("shingle", "anchor")
+            .agg(
+                F.min("doc_id").alias("anchor"),
+                ((F.count("*") > 1) & F.bool_or("is_indexed")).alias("joins"),
+            )
+            .where("joins")
         )
+        kind = F.when(F.bool_or("is_indexed"), 0).otherwise(_BEYOND_INDEX_PREFIX)
         return materialize(
             prefixes.join(materialize(anchors), "shingle")
             .groupBy("anchor", "doc_id", "weight")
-            .agg(F.collect_list("place").alias("owned"))
+            .agg(kind.alias("kind"), F.collect_list("place").alias("owned"))
         )
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
-        """Deal a group's open members to its first ``n_open`` blocks, and settled ones after."""
-
-        def blocks_for(chosen: Column) -> Column:
-            return F.ceil(F.sum(F.col("weight") * chosen.cast("int")) / self._block_weight)
-
-        is_settled = F.col("is_settled")
+        """Add the group's ``n_blocks`` by kind, and a ``block`` whose remainder is the kind."""
+        kind = F.col("kind")
+        weights = (F.sum(F.col("weight") * (kind == one).cast("int")) for one in range(_N_KINDS))
         groups = members.groupBy("anchor").agg(
-            blocks_for(~is_settled).alias("n_open"), blocks_for(is_settled).alias("n_settled")
+            F.array(*(F.ceil(weight / self._block_weight) for weight in weights)).alias("n_blocks")
         )
-        draw = F.xxhash64("doc_id")
-        block = F.when(is_settled, F.col("n_open") + F.pmod(draw, F.col("n_settled"))).otherwise(
-            F.pmod(draw, F.col("n_open"))
-        )
-        unfinished = lookup_side(groups.where(F.col("n_open") > 0))
-        return members.join(unfinished, "anchor").withColumn("block", block)
-
-    def _open_tiles(self, members: DataFrame) -> DataFrame:
-        """Let any two blocks meet unless both are settled."""
-        n_partners = F.col("n_open") + F.when(F.col("is_settled"), 0).otherwise(F.col("n_settled"))
-        return self._in_blocks(members).withColumn("partners", F.sequence(F.lit(0), n_partners - 1))
+        block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")[kind]) * _N_KINDS + kind
+        return members.join(lookup_side(groups), "anchor").withColumn("block", block)
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
-        return self._open_tiles(members.withColumn("is_settled", F.lit(False)))
+        """Let any two blocks meet unless their kinds share a mark."""
+
+        def blocks_of(count: Column, kind: Column) -> Column:
+            meets = (count > 0) & (kind.bitwiseAND(F.col("kind")) == 0)
+            blocks = F.sequence(kind, count * _N_KINDS - 1, F.lit(_N_KINDS))
+            return F.when(meets, blocks).otherwise(F.array())
+
+        partners = F.flatten(F.transform("n_blocks", blocks_of))
+        return self._in_blocks(members).withColumn("partners", partners)
 
     def _compare(
         self, members: DataFrame, report: Callable[[Tile], pa.Table], schema: str
@@ -241,7 +253,7 @@ class JaccardJoin:
         return labelled.withColumn("component_id", F.coalesce("root", "representative"))
 
 
-def _settled(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _mark_main_component(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Mark the members that lie in the most common component of their group."""
     labelled = materialize(
         members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -250,9 +262,9 @@ def _settled(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
     sizes = labelled.groupBy("anchor", "root").count()
     main = sizes.groupBy("anchor").agg(F.max_by("root", "count").alias("main"))
-    return labelled.join(lookup_side(main), "anchor").select(
-        *members.columns, (F.col("root") == F.col("main")).alias("is_settled")
-    )
+    mark = F.when(F.col("root") == F.col("main"), _IN_MAIN_COMPONENT).otherwise(0)
+    marked = labelled.join(lookup_side(main), "anchor").withColumn("kind", F.col("kind") + mark)
+    return marked.select(members.columns)
 
 
 def drop_near_duplicates(

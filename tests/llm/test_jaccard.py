@@ -8,6 +8,7 @@ import pytest
 
 from cardsift.llm import shingles
 from cardsift.llm.jaccard import JaccardJoin, drop_near_duplicates
+from cardsift.llm.prefix_filters import Tile
 from tests.compare import assert_rows, records, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, with_clashing_columns
@@ -61,6 +62,23 @@ def test_other_thresholds_and_widths(spark, texts, threshold, width):
     assert_rows(join.classes(), expected_classes(texts, threshold, width))
 
 
+def test_crowds_of_near_copies_and_of_one_template_take_linear_work(spark, monkeypatch):
+    random = Random(4)
+    story, template = prose(random, 100), prose(random, 84)
+    crowds = [edited(random, story, 1) for _ in range(400)]
+    crowds += [f"{template} {prose(random, 20)}" for _ in range(400)]
+    shipped, summary = spark.sparkContext.accumulator(0), Tile.summary
+
+    def counted_summary(tile: Tile):
+        shipped.add(len(tile.doc_ids))
+        return summary(tile)
+
+    monkeypatch.setattr(Tile, "summary", counted_summary)
+    found = JaccardJoin(documents(spark, crowds), block_sets=8).components()
+    assert_rows(found, [(number, 1, number * (number >= 400)) for number in range(800)])
+    assert 400 <= shipped.value <= 5 * 400
+
+
 def test_very_long_texts_are_compared_to_their_ends(spark):
     random = Random(2)
     opening, ending = prose(random, 200_000), prose(random, 200_000)
