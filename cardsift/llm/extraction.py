@@ -30,6 +30,8 @@ from cardsift.llm.joins import lookup_side
 from cardsift.llm.page_layout import Page
 from cardsift.llm.suffix_array import streams_sharing
 from cardsift.llm.words import SPACED, split_words
+from cardsift.operators.skew import by_group_size
+from cardsift.sources.scratch import materialize
 
 # The shortest repeat: just a one-word block with its own marks and those of its neighbours.
 MIN_TOKENS = 5
@@ -45,6 +47,7 @@ _SITE_WIDE_PAGES = 5
 _COPY_SHARE = 0.2
 # What a page weighs in a shard at least, which bounds the number of empty pages in one.
 _LEAST_PAGE_BYTES = 256
+_FLOOD_ROWS = 1_000
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
@@ -126,11 +129,12 @@ def extract_main_text(
     Every row gives one result; rows with the same visible content count as one page when repeats
     are sought. Other columns are never read.
     """
+    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     hosted = pages.select(
         "page_id",
         "url",
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
-        F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1).alias("host"),
+        F.xxhash64(host).alias("host"),
     )
     weight = F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES))
     large_hosts = (
@@ -138,10 +142,18 @@ def extract_main_text(
         .agg(F.ceil(F.sum(weight) / shard_bytes).alias("n_shards"))
         .where(F.col("n_shards") > 1)
     )
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_shards", F.lit(1)))
+    # Rows are dealt by their id, unless so many share one that they would flood a shard.
+    salted = by_group_size(
+        hosted,
+        ["page_id"],
+        light=lambda rows: rows.withColumn("salt", F.lit(0).cast("long")),
+        heavy=lambda rows: materialize(rows.withColumn("salt", F.monotonically_increasing_id())),
+        heavy_rows=_FLOOD_ROWS,
+    )
+    shard = F.pmod(F.xxhash64("page_id", "salt"), F.coalesce("n_shards", F.lit(1)))
     results = StructType.fromDDL("text string, n_chars long, n_boilerplate_chars long")
     return (
-        hosted.join(lookup_side(large_hosts), "host", "left")
+        salted.join(lookup_side(large_hosts), "host", "left")
         .withColumn("shard", shard)
         .groupBy("host", "shard")
         .applyInArrow(

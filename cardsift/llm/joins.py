@@ -5,22 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.sources.scratch import materialize
+from cardsift.operators.skew import HEAVY_ROWS, by_group_size
+from cardsift.sources.filesystem import Folder
+from cardsift.sources.scratch import materialize, save_table, scratch_folder
 
 # The session setting for how many narrow rows may be broadcast, and its default (some 50 MB).
 BROADCAST_ROWS_SETTING = "spark.cardsift.llm.broadcastRows"
 BROADCAST_ROWS = 1_000_000
+# However few they are, rows that take more than this as Parquet are not broadcast.
+_BROADCAST_BYTES = 32 << 20
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Store narrow ``rows`` for a join, to be broadcast if a count shows that they are few.
+    """Store narrow ``rows`` for a join, to be broadcast if they prove to be few and small.
 
     More rows are joined by a shuffle. Both sides are then plain scans, which lets adaptive
     execution split a hot key.
     """
-    stored = materialize(rows)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark))
+    stored = save_table(rows, f"{folder.path}/rows")
+    limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+    is_small = folder.size() <= _BROADCAST_BYTES and stored.count() <= limit
+    return F.broadcast(stored) if is_small else stored
 
 
 def filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
@@ -42,10 +49,18 @@ def with_rows(decisions: DataFrame, docs: DataFrame, *columns: str) -> DataFrame
     """One row of ``docs`` for each decision, found by its ``row_key``, with the named ``columns``.
 
     They replace columns of the same name. The texts are shuffled once, and exact repeats of a row
-    are dropped before that.
+    are dropped before that. A row with a flood of decisions is sent to them instead.
     """
+    keyed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
+
+    def light(decided: DataFrame) -> DataFrame:
+        return decided.join(keyed.dropDuplicates(["row_key"]), "row_key")
+
+    def heavy(decided: DataFrame) -> DataFrame:
+        rows = keyed.join(lookup_side(decided.select("row_key").distinct()), "row_key")
+        return decided.join(materialize(rows.dropDuplicates(["row_key"])), "row_key")
+
+    joined = by_group_size(materialize(decisions), ["row_key"], light, heavy, HEAVY_ROWS)
     replaced = {name.lower() for name in columns}
     own = [name for name in docs.columns if name.lower() not in replaced]
-    keyed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
-    joined = decisions.join(keyed.dropDuplicates(["row_key"]), "row_key")
     return joined.select(*(F.col("row")[name].alias(name) for name in own), *columns)

@@ -55,6 +55,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     ).select(F.col("vec_id").cast("long"), vector.alias("embedding"))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Stored with a ``row_no``, by which even a flood of equal rows is dealt out evenly."""
+    return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     lengths, values = from_lists(vectors)
     matrix = np.zeros((len(lengths), max(width, lengths.max(initial=0))), values.dtype)
@@ -155,7 +160,7 @@ class ApproximationFile:
         vectors = _usable(vectors)
         grid = Grid.of(vectors, bits)
         cells = F.arrow_udf(lambda rows: grid.approximate(rows), "binary")("embedding")
-        self.grid, self.rows = grid, materialize(vectors.withColumn("cells", cells))
+        self.grid, self.rows = grid, _numbered(vectors.withColumn("cells", cells))
 
     def search(
         self,
@@ -175,14 +180,13 @@ class ApproximationFile:
         grid, number = self.grid, _number_type(self.rows)
         if _number_type(queries) != number:
             raise TypeError("queries and vectors must both hold integers, or both floats")
-        queries = materialize(_usable(queries).distinct())
+        queries = _numbered(_usable(queries).distinct())
         n_queries, n_vectors = queries.count(), self.rows.count()
         n_query_blocks = max(ceil(n_queries / block_queries), 1)
         n_blocks = max(ceil(n_vectors / block_vectors), 1)
 
         def own(count: int) -> Column:
-            # By the vector too, so that a flood of rows with one id is still dealt out.
-            return F.pmod(F.hash("vec_id", "embedding"), F.lit(count))
+            return F.pmod(F.hash("row_no"), F.lit(count))
 
         def every(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -123,9 +123,9 @@ def test_a_host_of_near_copies_keeps_its_articles(spark, container):
 def test_null_empty_repeated_and_very_long_pages(spark):
     long, short = prose(Random(2), 400_000), "😀 the same page again and again"
     rows = [(1, None, None), (2, "", ""), (None, "::", "<div></div>"), (4, "x", f"<p>{long}")]
-    rows += [(5, "http://a.example", f"<p>{short}")] * 9
+    rows += [(5, "http://a.example", f"<p>{short}")] * 3000
     found = extract_main_text(with_clashing_columns(table(spark, "pages", rows)))
-    texts = ["", "", "", long, *[short] * 9]
+    texts = ["", "", "", long, *[short] * 3000]
     assert_rows(found, [(*row[:2], text, len(text), 0) for row, text in zip(rows, texts)])
 
 

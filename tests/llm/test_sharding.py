@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cardsift.llm import joins
 from cardsift.llm.sharding import assign_shards, write_shards
 from tests.compare import assert_rows, records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns
@@ -46,7 +47,8 @@ def test_sources_of_one_row_are_spread_out(spark):
     assert all(80 < hot_rows[shard] < 120 for shard in range(4))
 
 
-def test_odd_and_repeated_rows_each_get_a_slot_and_keep_their_cells(spark):
+def test_odd_and_repeated_rows_each_get_a_slot_and_keep_their_cells(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HEAVY_ROWS", 2)
     rows = [*enumerate(ODD_TEXTS), *[(1, "twice")] * 2, *[(None, None)] * 3, (2, "long " * 10**6)]
     docs = with_clashing_columns(table(spark, "documents", rows))
     sharded = assign_shards(docs.withColumn("SHARD", F.lit("stale")), 40)
