@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -98,3 +100,8 @@ class Folder:
         self._file_system.mkdirs(target.getParent())
         if not self._file_system.rename(self._entry(name), target):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
+    def move_all(self, new_names: Mapping[str, str]) -> None:
+        """Rename many entries side by side."""
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            list(pool.map(self.move, new_names.keys(), new_names.values()))

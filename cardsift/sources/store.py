@@ -7,14 +7,13 @@ hidden ``_loads`` folder records which raw files each load came from.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.schema import CLEANED, as_struct
-from cardsift.sources.filesystem import MARK_SUCCESS, PARALLEL_REQUESTS, Folder, checked_name
+from cardsift.sources.filesystem import MARK_SUCCESS, Folder, checked_name
 from cardsift.sources.manifests import load_name, read_manifests, write_manifest
 
 # File names are relative to their folder, so each folder's loads are recorded under an origin.
@@ -84,12 +83,14 @@ class PartitionedStore:
         The appended files wait in their load's folder meanwhile. After a stop, ``finish_loads``
         brings them back.
         """
+        set_aside = {}
         for value in partitions:
             partition = f"{self._partition_by}={value}"
             prefix = f"{partition}/{_APPENDED_FILE_PREFIX}"
             for name in self._folder.glob(f"{prefix}*"):
                 load, _, number = name.removeprefix(prefix).rpartition("-part-")
-                self._folder.move(name, f"_loads/{load}/rows/{partition}/part-{number}")
+                set_aside[name] = f"_loads/{load}/rows/{partition}/part-{number}"
+        self._folder.move_all(set_aside)
         self.replace_partitions(rows)
         self.finish_loads()
 
@@ -153,12 +154,11 @@ class PartitionedStore:
         return {name.split("/")[1] for name in self._folder.glob("_loads/*/rows/_SUCCESS")}
 
     def _publish(self, staged_files: Sequence[str]) -> None:
-        def move_into_place(staged: str) -> None:
+        def published(staged: str) -> str:
             _, load, _, partition, file_name = staged.split("/")
-            self._folder.move(staged, f"{partition}/{_APPENDED_FILE_PREFIX}{load}-{file_name}")
+            return f"{partition}/{_APPENDED_FILE_PREFIX}{load}-{file_name}"
 
-        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
-            list(pool.map(move_into_place, staged_files))
+        self._folder.move_all({staged: published(staged) for staged in staged_files})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing merges small partitions and splits large ones, so files come out evenly sized
