@@ -1,3 +1,3 @@
 """Cleaning, features, scoring and monitoring for card transactions on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
