@@ -6,45 +6,70 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from cardsift.functions import utc
 from cardsift.functions.filenames import file_month
 from cardsift.jobs.rules import CleaningRules
 from cardsift.operators.impute import Batch
-from cardsift.operators.prepare import REQUIRED_FOR_TRAINING, cast_fields, with_month_partition
+from cardsift.operators.prepare import (
+    REQUIRED_FOR_TRAINING,
+    cast_fields,
+    repair_times,
+    with_month_partition,
+)
 from cardsift.operators.statistics import Statistics
-from cardsift.schema import FIELDS
+from cardsift.schema import FIELDS, TYPED, with_fields
 from cardsift.sources.raw_files import PLAIN_FILES, RawLayout, file_names, list_deliveries, read_csv
 from cardsift.sources.scratch import materialize, scratch_scope
-from cardsift.sources.store import PartitionedStore
+from cardsift.sources.store import NULL_PARTITION, PartitionedStore
 
 log = logging.getLogger(__name__)
 
+# The store's rows as they were sent, before repair and filling, in the same partitions.
+_SENT_FOLDER = "_as_sent"
+_SENT_SCHEMA = with_fields(TYPED, month_year=StringType())
 
-def unsent_rows(late: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct typed rows of ``late`` that equal no typed row of ``stored``, null for null.
 
-    ``stored`` is by far the larger. It is cut down to its matches first, which needs no shuffle of
-    it while the late rows are few enough to broadcast.
-    """
-    row = F.struct(*FIELDS).alias("row")
-    offered = materialize(late.select(*FIELDS).distinct().select(row))
-    resent = stored.select(row).join(offered, "row", "left_semi").distinct()
-    return offered.join(resent, "row", "left_anti").select("row.*")
+def _as_sent(typed: DataFrame) -> DataFrame:
+    timed = repair_times(typed, into="time")
+    return timed.select(*FIELDS, utc.month_partition("time").alias("month_year"))
 
 
-def _stored_rows(
+def _sent_rows(
     spark: SparkSession,
     raw_path: str,
     store: PartitionedStore,
     rules: CleaningRules,
     layout: RawLayout,
 ) -> DataFrame:
-    """The store's rows as they were before repair and filling, from the raw files it records."""
-    trained = file_names(store.full_load_files())
-    added = sorted(set(file_names(store.source_files())) - set(trained))
-    required = [name for name in REQUIRED_FOR_TRAINING if name in rules.raw_schema.names]
-    history = cast_fields(read_csv(spark, raw_path, trained, layout=layout)).dropna(subset=required)
-    return history.unionByName(cast_fields(read_csv(spark, raw_path, added, layout=layout)))
+    """The rows that the store's raw files put into it. Only files not yet noted are parsed."""
+    sent = PartitionedStore(spark, f"{store.path}/{_SENT_FOLDER}")
+    sent.finish_loads()
+    if missing := set(file_names(store.source_files().subtract(sent.source_files()))):
+        trained = missing.intersection(file_names(store.full_load_files()))
+        history, added = (
+            cast_fields(read_csv(spark, raw_path, sorted(names), layout=layout))
+            for names in (trained, missing - trained)
+        )
+        required = [name for name in REQUIRED_FOR_TRAINING if name in rules.raw_schema.names]
+        sent.append_files(_as_sent(history.dropna(subset=required).union(added)), sorted(missing))
+    return sent.read(_SENT_SCHEMA)
+
+
+def _new_rows(late: DataFrame, sent: DataFrame) -> DataFrame:
+    """The distinct typed rows of ``late`` that equal no row of ``sent``, null for null.
+
+    Only the partitions that the late rows fall in are read. They are cut down to their matches
+    first, which needs no shuffle of them while the late rows are few enough to broadcast.
+    """
+    offered = materialize(_as_sent(late).distinct())
+    partition = F.coalesce("month_year", F.lit(NULL_PARTITION))
+    touched = [value for (value,) in offered.select(partition).distinct().collect()]
+    row = F.struct(*FIELDS).alias("row")
+    offered, earlier = offered.select(row), sent.where(partition.isin(touched)).select(row)
+    resent = earlier.join(offered, "row", "left_semi").distinct()
+    return offered.join(resent, "row", "left_anti").select("row.*")
 
 
 @scratch_scope()
@@ -60,7 +85,9 @@ def run_late_files(
     A row is resent if all nine typed fields equal those of a row that an earlier file put into the
     store, so a corrected amount makes a new row. The new rows, equal ones counting once, are
     cleaned as one batch like a month's. Stored rows and the saved statistics never change, and a
-    stopped or repeated run adds nothing twice. The earlier raw files must still be there.
+    stopped or repeated run adds nothing twice.
+
+    Earlier raw files are noted by the first run that has a late file, and must be there until then.
     """
     store = PartitionedStore(spark, output_path)
     store.finish_loads()
@@ -71,7 +98,7 @@ def run_late_files(
     if names:
         rules = CleaningRules.load(spark, statistics_path)
         late = cast_fields(read_csv(spark, raw_path, names, layout=layout))
-        new = unsent_rows(late, _stored_rows(spark, raw_path, store, rules, layout))
+        new = _new_rows(late, _sent_rows(spark, raw_path, store, rules, layout))
         filled = Batch.of_typed(new).filled(Statistics.load(spark, statistics_path))
         store.append_files(with_month_partition(filled), names)
     return names

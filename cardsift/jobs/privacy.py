@@ -67,7 +67,7 @@ class AnonymizedStore:
         if current == published:
             return
         changed = {name for name in current | published if current.get(name) != published.get(name)}
-        self._record({name: current[name] for name in current.keys() - changed})
+        self._record(published | dict.fromkeys(changed, "under way"))
 
         if changed <= current.keys():
             folder = F.concat(F.lit(_MONTH_FOLDER), F.coalesce("month_year", F.lit(NULL_PARTITION)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.sources.keyed_table import KeyedTable
-from cardsift.sources.scratch import materialize, scratch_scope
+from cardsift.sources.scratch import cached, materialize, scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -95,7 +95,13 @@ class StreamRun:
 
         The table keeps the greatest value, so a replayed batch is simply written again.
         """
-        return self.start(counts, lambda rows, _: table.upsert(rows), "update")
+
+        def upsert(rows: DataFrame, batch: str) -> None:
+            # The table samples the keys before it writes, which must not update the state twice.
+            with cached(rows):
+                table.upsert(rows)
+
+        return self.start(counts, upsert, "update")
 
     def start_with_joins(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Like ``start``, for a handler that joins the batch or reads it more than once.

@@ -187,7 +187,9 @@ def test_a_late_file_adds_its_new_rows_once_under_any_name(spark, trained):
 
     assert run_late_files(spark, *trained.paths) == ["2023-03_b.csv"]
     trained.land("2023-03_again.csv", *new)
-    assert run_late_files(spark, *trained.paths) == ["2023-03_again.csv"]
+    with metered(spark) as meter:
+        assert run_late_files(spark, *trained.paths) == ["2023-03_again.csv"]
+    assert meter["Scan csv"] == len(resent) + 2 * len(new)
     assert run_late_files(spark, *trained.paths) == []
     assert_rows(trained.stored(), zip([1, 2, 3, 4, 10, 11, 11, 12]))
     assert before.items() <= file_states(trained.root).items()
