@@ -121,14 +121,12 @@ def _sample(docs: DataFrame, max_examples: int, max_bytes: int, seed: int) -> pa
     )
     n_languages = docs.select("lang").dropna().distinct().count()
     allowance = max_bytes // max(n_languages, 1)
-    drawn = Window.partitionBy("lang").orderBy("draw", "n_bytes")
+    # Texts compete for a fixed number of places, so a language's many rows are pre-aggregated.
     chosen = (
-        labelled.select("lang", "draw", "n_bytes")
-        .where(F.col("n_bytes") <= allowance)
-        .distinct()
-        .withColumn("nth", F.row_number().over(drawn))
-        .where(F.col("nth") <= max_examples)
-        .withColumn("so_far", F.sum("n_bytes").over(drawn))
+        labelled.where(F.col("n_bytes") <= allowance)
+        .groupBy("lang", F.pmod("draw", F.lit(max_examples)).alias("place"))
+        .agg(F.min("draw").alias("draw"), F.min_by("n_bytes", "draw").alias("n_bytes"))
+        .withColumn("so_far", F.sum("n_bytes").over(Window.partitionBy("lang").orderBy("place")))
         .where(F.col("so_far") <= allowance)
     )
     key = ["lang", "draw", "n_bytes"]
