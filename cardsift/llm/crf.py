@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,40 +24,47 @@ _LEARNING_RATE = 0.1
 _TRANSITION_RATE = 0.5
 
 
-def forward_backward(
-    scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's label probabilities, and the expected number of each transition.
+class ForwardBackward:
+    """The two passes over ``scores``, by word and label, for sequences of ``lengths``.
 
-    ``scores`` has a row per word and a column per label, for sequences of ``lengths``. Words are
-    laid out by their step, longest sequence first, so that one product advances all sequences.
+    Words are laid out by their step, longest sequence first, so that one product advances all
+    sequences. Messages are scaled to sum to 1, so no length underflows.
     """
-    steps = ranges(0, lengths)
-    starts = bounds_of(np.bincount(steps))
-    places = starts[steps] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
-    emitted = np.empty_like(scores)
-    emitted[places] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    moves = np.exp(transitions)
-    edges = starts.tolist()
-    hops = [
-        (slice(earlier, earlier + end - start), slice(start, end))
-        for earlier, start, end in zip(edges, edges[1:], edges[2:])
-    ]
-
-    ones = np.ones_like(moves)
-    forward, backward = emitted.copy(), np.ones_like(emitted)
-    for before, here in hops:
-        reached = forward[before] @ moves
-        forward[here] *= reached / (reached @ ones)
-    for before, here in reversed(hops):
-        remaining = (emitted[here] * backward[here]) @ moves.T
-        backward[before] = remaining / (remaining @ ones)
-
-    later = np.flatnonzero(steps)
-    leaving, entering = forward[places[later - 1]], (emitted * backward)[places[later]]
-    entering /= (leaving @ moves * entering) @ ones
-    joint = (forward * backward)[places]
-    return joint / (joint @ ones), moves * (leaving.T @ entering)
+
+    def __init__(self, scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> None:
+        self._steps = ranges(0, lengths)
+        starts = bounds_of(np.bincount(self._steps))
+        ranks = np.argsort(np.argsort(-lengths, kind="stable"))
+        self._places = starts[self._steps] + np.repeat(ranks, lengths)
+        self._moves = moves = np.exp(transitions)
+        self._emitted = emitted = np.empty_like(scores)
+        emitted[self._places] = np.exp(scores - reduce(np.maximum, scores.T)[:, None])
+        self._forward, self._backward = forward, backward = emitted.copy(), np.ones_like(emitted)
+
+        def hop(step: int) -> tuple[slice, slice]:
+            earlier, start, end = starts[step - 1 : step + 2].tolist()
+            return slice(earlier, earlier + end - start), slice(start, end)
+
+        steps, self._ones = range(1, len(starts) - 1), np.ones_like(moves)
+        for before, here in map(hop, steps):
+            forward[here] *= self._scaled(forward[before].dot(moves))
+        for before, here in map(hop, reversed(steps)):
+            backward[before] = self._scaled((emitted[here] * backward[here]).dot(moves.T))
+
+    def marginals(self) -> np.ndarray:
+        """Each word's label probabilities."""
+        return self._scaled(self._forward * self._backward).take(self._places, axis=0)
+
+    def expected_transitions(self) -> np.ndarray:
+        """How often each label is expected to be followed by each."""
+        later = np.flatnonzero(self._steps)
+        leaving = self._forward[self._places[later - 1]]
+        entering = (self._emitted * self._backward)[self._places[later]]
+        entering /= (leaving @ self._moves * entering) @ self._ones
+        return self._moves * (leaving.T @ entering)
+
+    def _scaled(self, rows: np.ndarray) -> np.ndarray:
+        return rows / rows.dot(self._ones)
 
 
 @dataclass(frozen=True)
@@ -113,7 +121,8 @@ class WordField:
 
     def posteriors(self, vocabulary: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The label probabilities of the words ``vocabulary[ids]``, in sequences of ``lengths``."""
-        return forward_backward(self._scores(vocabulary)[ids], lengths, self.transitions)[0]
+        scores = self._scores(vocabulary).take(ids, axis=0)
+        return ForwardBackward(scores, lengths, self.transitions).marginals()
 
     def fit(
         self, vocabulary: pa.Array, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -123,7 +132,8 @@ class WordField:
         for ids, labels, lengths in batches:
             used, ids = np.unique(ids, return_inverse=True)
             words = vocabulary.take(used)
-            errors, surplus = forward_backward(self._scores(words)[ids], lengths, self.transitions)
+            passes = ForwardBackward(self._scores(words)[ids], lengths, self.transitions)
+            errors, surplus = passes.marginals(), passes.expected_transitions()
             errors[np.arange(len(labels)), labels] -= 1
             later = np.flatnonzero(ranges(0, lengths))
             np.subtract.at(surplus, (labels[later - 1], labels[later]), 1)

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from cardsift.llm.crf import forward_backward
+from cardsift.llm.crf import ForwardBackward
 from cardsift.llm.language import LanguageModel, fit_language_model, keep_languages
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, table, with_clashing_columns
@@ -38,8 +38,9 @@ def test_forward_backward_equals_summing_over_all_paths():
         for path, chance in zip(paths, weights / weights.sum()):
             marginals[rows, path] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)
-    found_marginals, found_moves = forward_backward(scores, lengths, transitions)
-    assert np.allclose(found_marginals, marginals) and np.allclose(found_moves, moves)
+    passes = ForwardBackward(scores, lengths, transitions)
+    assert np.allclose(passes.marginals(), marginals)
+    assert np.allclose(passes.expected_transitions(), moves)
 
 
 def test_unseen_texts_are_identified_in_any_case(spark, model):
