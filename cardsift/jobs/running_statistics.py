@@ -22,7 +22,7 @@ from cardsift.sources.keyed_table import KeyedTable
 from cardsift.sources.manifests import load_name, read_manifests, write_manifest
 from cardsift.sources.raw_files import file_names
 from cardsift.sources.scratch import materialize, scratch_folder, scratch_scope
-from cardsift.sources.store import PartitionedStore
+from cardsift.sources.store import RAW_ORIGIN, PartitionedStore
 
 _UNDATED = "undated"
 
@@ -93,11 +93,14 @@ class AmountSummaries:
         self._store = PartitionedStore(spark, path, "file_month")
 
     @scratch_scope()
-    def save(self, raw: DataFrame) -> None:
-        """Add the summaries of the files in ``raw``, skipping those that an earlier call added."""
+    def save(self, raw: DataFrame, origin: str = RAW_ORIGIN) -> None:
+        """Add the summaries of the files in ``raw``, skipping those that an earlier call added.
+
+        Files of different origins, such as two folders, are different even if their names agree.
+        """
         self._store.finish_loads()
         offered = raw.select(F.col("source_file").alias("object_key")).distinct()
-        unseen = self._store.unseen_files(offered).withColumn("file_month", file_month())
+        unseen = self._store.unseen_files(offered, origin).withColumn("file_month", file_month())
         files = materialize(unseen).dropna(subset=["file_month"])
         if names := file_names(files):
             amounts = cast_fields(raw).join(files, "source_file")
@@ -110,7 +113,7 @@ class AmountSummaries:
                     quantile_points("tx_amount").alias("points"),
                 )
             )
-            self._store.append_files(summaries, names)
+            self._store.append_files(summaries, names, origin)
 
     def running_statistics(self) -> DataFrame:
         """After each month: exact count and mean so far, and the median within 0.11% in rank.

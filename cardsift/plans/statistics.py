@@ -59,8 +59,8 @@ def customer_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_median_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global mean and median after each file month, from saved monthly summaries alone."""
     summaries = AmountSummaries(spark, scratch_folder(spark))
-    summaries.save(read_table(spark, data_dir, "tx_history"))
-    summaries.save(read_table(spark, data_dir, "tx_arrivals"))
+    summaries.save(read_table(spark, data_dir, "tx_history"), "history")
+    summaries.save(read_table(spark, data_dir, "tx_arrivals"), "arrivals")
     return summaries.running_statistics()
 
 

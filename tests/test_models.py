@@ -233,5 +233,8 @@ def test_training_copes_with_odd_and_empty_tables(spark, odd_dir, empty_dir, que
     assert odd.dtypes == empty.dtypes
     assert empty.dropna().isEmpty()
     rows = records(odd)
-    scores = [value for row in rows for name, value in row.items() if "score" in name]
-    assert scores and all(0 <= score <= 1 for score in np.ravel(scores))
+    scores = [row[name] for row in rows for name in row if "score" in name or name == "focal_loss"]
+    scenarios = [row["predicted_scenario"] for row in rows if "predicted_scenario" in row]
+    assert scores or scenarios
+    assert all(0 <= score <= 1 for score in np.ravel(scores))
+    assert all(scenario > 0 for scenario in scenarios)
