@@ -13,7 +13,8 @@ from cardsift.concurrency import concurrently
 from cardsift.functions.validity import is_valid_amount, valid_amount
 from cardsift.operators.medians import median_amounts, middle_position
 from cardsift.operators.skew import HEAVY_ROWS, by_group_size
-from cardsift.sources.lookups import rows_matching, save_by_key
+from cardsift.sources.filesystem import Folder
+from cardsift.sources.lookups import SMALL_TABLE_BYTES, rows_matching, save_by_key
 from cardsift.sources.scratch import materialize, save_table
 
 SUMMARIZED_FIELDS = ("customer_id", "terminal_id", "tx_amount")
@@ -181,7 +182,11 @@ class Statistics:
             spark.read.schema(GLOBAL_SCHEMA).parquet(f"{path}/global_stats"),
         )
 
-    def of_customers(self, rows: DataFrame) -> Statistics:
-        """Cut down to the customers of ``rows``, so that a small batch joins a small table."""
-        customers = rows_matching(self.customers, rows.select("customer_id"))
-        return Statistics(materialize(customers), self.overall)
+    @classmethod
+    def load_for(cls, rows: DataFrame, path: str) -> Statistics:
+        """Like ``load``, but a large table is first cut down to the customers of ``rows``."""
+        saved = cls.load(rows.sparkSession, path)
+        if Folder(rows.sparkSession, path).size("customer_stats") <= SMALL_TABLE_BYTES:
+            return saved
+        customers = rows_matching(saved.customers, rows.select("customer_id"))
+        return cls(materialize(customers), saved.overall)

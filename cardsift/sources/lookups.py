@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from cardsift.sources.scratch import materialize
 
+# A table this small is read whole sooner than any keys are gathered for it.
+SMALL_TABLE_BYTES = 512 << 10
 # Up to this many keys are named in the scan; more are joined as a table.
 MAX_PUSHED_KEYS = 1_000
 # Spark hands Parquet a longer list as little more than its range.

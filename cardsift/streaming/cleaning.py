@@ -57,8 +57,7 @@ def start_request_cleaning(
     """
 
     def deliver(rows: DataFrame, batch: str) -> None:
-        saved = Statistics.load(rows.sparkSession, statistics_path)
-        history = saved.of_customers(rows.where(~needs_no_fill()))
+        history = Statistics.load_for(rows.where(~needs_no_fill()), statistics_path)
         sink.write(with_month_partition(fill_from_history(rows, history)), batch)
 
     return run.start_with_joins(repair_times(first_requests(messages, run)), deliver)

@@ -65,9 +65,8 @@ class ScoringService:
         """Answer each message, retries included, from the saved training statistics."""
 
         def serve(decoded: DataFrame, batch: str) -> None:
-            saved = Statistics.load(decoded.sparkSession, statistics_path)
             with cached(decoded):
-                self._serve(decoded, saved.of_customers(decoded), salt, batch)
+                self._serve(decoded, Statistics.load_for(decoded, statistics_path), salt, batch)
 
         return run.start(decode_requests(messages).drop("payload"), serve)
 
