@@ -11,12 +11,13 @@ So a quotation or a story that merely appears twice stays. The unique runs that
 to the article by the page's own markup.
 
 A large host is dealt by hash into shards of bounded size, each with its own suffix array. Every
-shard is a random sample of the host, and both rules go by shares, so they judge it alike.
+shard is a random sample of the host, and both rules go by shares, so all shards treat it alike.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -81,13 +82,20 @@ def _boilerplate(pages: list[Page], min_tokens: int) -> set[Block]:
     return {blocks[number] for number in np.flatnonzero(is_boilerplate)}
 
 
-def _unique_blocks(page: Page, boilerplate: set[Block]) -> list[Block]:
-    return [block for block in page.unmarked if block not in boilerplate]
+def _article(page: Page, boilerplate: set[Block], votes: Counter | None = None) -> list[Block]:
+    unique = [block for block in page.unmarked if block not in boilerplate]
+    return page.without_boxes(page.main_blocks(unique, votes), boilerplate)
+
+
+def _paragraph_votes(pages: Iterable[Page], boilerplate: set[Block]) -> Counter:
+    """By slot, how many pages have the longest block of their article there."""
+    articles = filter(None, (_article(page, boilerplate) for page in pages))
+    longest = (max(article, key=lambda block: len(block.text)) for article in articles)
+    return Counter(block.element.slot for block in longest)
 
 
 def _main_text(page: Page, boilerplate: set[Block], votes: Counter) -> str:
-    kept = page.main_blocks(_unique_blocks(page, boilerplate), votes)
-    kept = page.without_boxes(kept, boilerplate)
+    kept = _article(page, boilerplate, votes)
     slots = {block.element.slot for block in kept}
     in_slots = sum(len(block.text) for block in page.unmarked if block.element.slot in slots)
     if sum(len(block.text) for block in kept) <= _COPY_SHARE * in_slots:
@@ -103,7 +111,7 @@ def _extract_shard(rows: pa.Table, min_tokens: int) -> pa.Table:
         stream = tuple((block.element.slot, block.text, block.n_linked) for block in page.blocks)
         pages.append(distinct.setdefault(stream, page))
     boilerplate = _boilerplate(list(distinct.values()), min_tokens)
-    votes = Counter(page.vote(_unique_blocks(page, boilerplate)) for page in distinct.values())
+    votes = _paragraph_votes(distinct.values(), boilerplate)
     texts = [_main_text(page, boilerplate, votes) for page in pages]
     repeated = [sum(len(b.text) for b in page.blocks if b in boilerplate) for page in pages]
     return pa.table(

@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Container, Iterable
-from functools import cached_property
 
 from cardsift.llm.html_blocks import Block, Element, read_blocks
 
@@ -25,9 +24,9 @@ _FURNITURE_WORDS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of running text, as opposed to containers of it.
 _PROSE = _HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
-_BOXES = frozenset(["div", "section"])
-# A headline's container is passed over, as a mere title box, below this share of the fullest one.
-_TITLED_SHARE = 0.15
+_BOXES = frozenset(["article", "div", "section"])
+# A part with less than this share of the text is a title box or a teaser, whatever its tags say.
+_LEAST_SHARE = 0.15
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -60,6 +59,13 @@ class Page:
                 self._in_main.add(element)
         # Of an article's own header, only the headings belong to its text.
         self._furniture |= {element for element in headers if element.tag not in _HEADINGS}
+        #: The blocks outside furniture, but for lists of links.
+        self.unmarked = [
+            block
+            for block in self.blocks
+            if block.element not in self._furniture
+            and (2 * block.n_linked <= len(block.text) or self._is_linked_prose(block))
+        ]
 
     def _is_declared(self, element: Element) -> bool:
         """Whether the markup puts the element inside an article or the main part."""
@@ -75,16 +81,6 @@ class Page:
         is_plain = element.tag in _PROSE and not element.names
         return element is article or (holder is article and is_plain)
 
-    @cached_property
-    def unmarked(self) -> list[Block]:
-        """The blocks outside furniture, but for lists of links."""
-        return [
-            block
-            for block in self.blocks
-            if block.element not in self._furniture
-            and (2 * block.n_linked <= len(block.text) or self._is_linked_prose(block))
-        ]
-
     def main_blocks(self, blocks: list[Block], votes: Counter | None = None) -> list[Block]:
         """The ``blocks`` in the fullest declared article, or else in the best container.
 
@@ -96,65 +92,51 @@ class Page:
         if article := self._main_article(blocks):
             body = [block for block in blocks if self._article_of.get(block.element) is article]
         else:
-            best, _ = self._best_container(blocks, votes or Counter())
+            best = self._best_container(blocks, votes or Counter())
             # An article may be cut into several containers of the same kind.
             sections = {block.element.parent for block in blocks if block.element.tag in _PROSE}
             inside = self._with_descendants({best} | {s for s in sections if s.slot == best.slot})
             body = [block for block in blocks if block.element in inside]
         return _with_headline(blocks, body)
 
-    def vote(self, blocks: list[Block]) -> int | None:
-        """The slot that this page, if it declares no article, takes for that of its paragraphs."""
-        if not blocks or self._main_article(blocks):
-            return None
-        return self._best_container(blocks, Counter())[1]
-
     def without_boxes(self, body: list[Block], boilerplate: Container[Block]) -> list[Block]:
-        """``body`` without the boxes that the template frames, as it does comments by a heading.
-
-        A box is a container with a boilerplate block right in it, and none of the article's lead.
-        """
-        boxes = {
-            block.element.parent
-            for block in self.blocks
-            if block in boilerplate and block.element.parent and block.element.parent.tag in _BOXES
-        }
-        lead = next((block for block in body if block.element.tag not in _HEADINGS), None)
-        if not boxes or lead is None:
-            return body
-        around = {block.element for block in body if block.element.slot == lead.element.slot}
-        for element in reversed(self.elements):
-            if element in around:
-                around.add(element.parent)
-        boxed = self._with_descendants(boxes - around)
+        """``body`` without the boxed items under a heading of the template, such as comments."""
+        headings = (block for block in self.blocks if block.element.tag in _HEADINGS)
+        frames = {block.element.parent for block in headings if block in boilerplate}
+        lead = next((block.element for block in body if block.element.tag not in _HEADINGS), None)
+        while lead:
+            frames.discard(lead)
+            lead = lead.parent
+        items = {one for one in self.elements if one.parent in frames and one.tag in _BOXES}
+        boxed = self._with_descendants(items)
         return [block for block in body if block.element not in boxed or block.element.tag == "h1"]
 
     def _main_article(self, blocks: list[Block]) -> Element | None:
+        """An article without a headline is no mere teaser if it is large and alone in its slot."""
         sizes = _sizes(blocks, (self._article_of.get(block.element) for block in blocks))
+        least = _LEAST_SHARE * sizes.total()
         sizes.pop(None, None)
-        titled = {self._article_of.get(b.element) for b in blocks if b.element.tag == "h1"}
-        return max(sizes, key=lambda article: (article in titled, sizes[article]), default=None)
+        in_slot = Counter(article.slot for article in sizes)
+        holds_headline = {self._article_of.get(b.element) for b in blocks if b.element.tag == "h1"}
+        titled = [article for article in sizes if article in holds_headline]
+        alone = [one for one in sizes if in_slot[one.slot] == 1 and sizes[one] >= least]
+        return max(titled or alone, key=sizes.get, default=None)
 
-    def _best_container(self, blocks: list[Block], votes: Counter) -> tuple[Element, int]:
-        """The container, and the slot of its longest block."""
+    def _best_container(self, blocks: list[Block], votes: Counter) -> Element:
         blocks = [block for block in blocks if block.element in self._in_main] or blocks
-        held = defaultdict(list)
-        for block, holder in zip(blocks, self._holders(blocks)):
-            held[holder].append(block)
-        sizes = {holder: sum(len(block.text) for block in own) for holder, own in held.items()}
-        least = _TITLED_SHARE * max(sizes.values())
-
-        def slot(holder: Element) -> int:
-            return max(held[holder], key=lambda block: len(block.text)).element.slot
+        holders, held = self._holders(blocks), defaultdict(list)
+        for block, holder in zip(blocks, holders):
+            held[holder].append(block.element)
+        sizes = _sizes(blocks, holders)
+        least = _LEAST_SHARE * max(sizes.values())
 
         def standing(holder: Element) -> tuple:
-            own = [block.element for block in held[holder]]
+            own = held[holder]
             is_titled = 0 < sum(element.tag == "h1" for element in own) < len(own)
             n_votes = max(votes[element.slot] for element in own)
             return n_votes, is_titled and sizes[holder] >= least, sizes[holder]
 
-        best = max(held, key=standing)
-        return best, slot(best)
+        return max(held, key=standing)
 
     def _is_linked_prose(self, block: Block) -> bool:
         return block.element.tag == "h1" or (self.is_prose(block) and block.element.tag != "li")
@@ -169,7 +151,8 @@ class Page:
                 if element.tag == tag or element in holders:
                     holders.update((element, element.parent))
         large = {one for one in has_headline & has_paragraph if 2 * sizes[one] > sizes[None]}
-        return has_main | large | {one for one in self.elements if one.tag == "body"}
+        titled = {one for one in has_headline if one and one.tag == "article"}
+        return has_main | large | titled | {one for one in self.elements if one.tag == "body"}
 
     def _holders(self, blocks: list[Block]) -> list[Element]:
         """Each block's container. Like siblings with bare text are their parent's paragraphs."""

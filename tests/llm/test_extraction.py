@@ -70,8 +70,10 @@ def test_no_markup_is_refused(html):
         "<div><a href=/>home</a> | <a href=/a>about</a></div><div>{story}<p hidden>no</div><div>c",
         "<table><tr><td><a href=/>home</a><td>{story}<tr><td>small print</table>",
         "<div><div>{story}</div><div><div><p>{long}</p></div><div><p>{long}</p></div></div></div>",
+        "<article class='post tag-social'>{story}</article><footer>{long}</footer>",
+        "<div>{story}</div><div><article><p>{long}</article><article><p>{long}</article></div>",
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_alone_finds_the_article_of_a_lone_page(html):
     story = "<h1>Title</h1><p>First <a href=/x>linked</a> paragraph.<ul><li>A point</ul><p>End."
@@ -143,3 +145,15 @@ def test_the_host_tells_a_short_article_from_longer_comments(spark):
     pages = [template.format(story, prose(random, 30), prose(random, 30)) for story in stories]
     rows = table(spark, "pages", [(n, "http://a.example", page) for n, page in enumerate(pages)])
     assert_rows(extract_main_text(rows).select("page_id", "text"), enumerate(stories))
+
+
+def test_an_advert_in_the_body_does_not_take_the_body_with_it(spark):
+    random = Random(4)
+    template = (
+        "<article><h1>{}</h1><p class=lead>{}</p>"
+        "<div><div class=k>{advert}</div><p>{}</p><p>{}</p></div></article>"
+    )
+    pages = site(random, template, 30)
+    rows = table(spark, "pages", [(n, "http://a.example", page[0]) for n, page in enumerate(pages)])
+    found = extract_main_text(rows).select("page_id", "text")
+    assert_rows(found, [(number, page[1]) for number, page in enumerate(pages)])
