@@ -42,7 +42,8 @@ def row_key(docs: DataFrame) -> Column:
     """``doc_id`` with a hash of all cells, which tells apart different rows of the same id."""
     cells = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
     content = [part for cell in cells for part in (cell.isNull(), cell.cast("string"))]
-    return F.struct("doc_id", F.xxhash64(*content).alias("content"))
+    # With nullable fields like a stored key's, or joining the two would take a cast and a shuffle.
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: long, content: long>")
 
 
 def with_rows(decisions: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
