@@ -36,8 +36,9 @@ from cardsift.sources.scratch import materialize
 
 # The shortest repeat: just a one-word block with its own marks and those of its neighbours.
 MIN_TOKENS = 5
-# The HTML in one suffix array.
-SHARD_BYTES = 3 << 20
+# One suffix array holds about this many pages, or fewer if they have more than this much HTML.
+SHARD_PAGES = 256
+SHARD_BYTES = 8 << 20
 
 # The share of a block's words, or a slot's blocks, that must be repeated.
 _COVERED_SHARE = 0.7
@@ -46,8 +47,6 @@ _SITE_WIDE_SHARE = 0.7
 _SITE_WIDE_PAGES = 5
 # If no more than this share of an article's own slots is unique, it is a copy and stays whole.
 _COPY_SHARE = 0.2
-# What a page weighs in a shard at least, which bounds the number of empty pages in one.
-_LEAST_PAGE_BYTES = 256
 _FLOOD_ROWS = 1_000
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
@@ -126,7 +125,10 @@ def _extract_shard(rows: pa.Table, min_tokens: int) -> pa.Table:
 
 
 def extract_main_text(
-    pages: DataFrame, min_tokens: int = MIN_TOKENS, shard_bytes: int = SHARD_BYTES
+    pages: DataFrame,
+    min_tokens: int = MIN_TOKENS,
+    shard_pages: int = SHARD_PAGES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """``page_id``, ``url``, the main ``text``, its ``n_chars`` and ``n_boilerplate_chars``.
 
@@ -144,7 +146,7 @@ def extract_main_text(
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
         F.xxhash64(host).alias("host"),
     )
-    weight = F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES))
+    weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes // shard_pages))
     large_hosts = (
         hosted.groupBy("host")
         .agg(F.ceil(F.sum(weight) / shard_bytes).alias("n_shards"))
