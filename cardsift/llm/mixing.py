@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.joins import lookup_side, row_key, with_rows
-from cardsift.llm.sequences import explode_range, permuted
+from cardsift.llm.sequences import dealt_out, explode_range, permuted
 from cardsift.llm.words import SPACED_WORD
 from cardsift.operators.ordered import Totals, preceding_totals, spread_preceding_totals
 from cardsift.operators.skew import HEAVY_ROWS
@@ -225,7 +225,7 @@ class Mixture:
         """For each slot the ``block`` that fills it, and ``n_tokens``, how much of it is taken."""
         length = self._recipe.block_tokens
         slots = (
-            counts.repartition("origin", "shard")
+            dealt_out(counts)
             .select("origin", "shard", "earlier", F.posexplode("slots").alias("nth", "slot"))
             .join(self._sources, "origin")
             .withColumn("epoch", F.expr("(earlier + nth) div epoch_draws"))

@@ -11,16 +11,19 @@ RUN_LENGTH = 4096
 SWAP_PASSES = 24
 
 
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """Spread small rows that each stand for much work, which adaptive execution would merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def explode_range(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Each row ``count`` times, numbered from 0 in ``name``. Long ranges are shared among tasks."""
     start = F.col("run_start")
     runs = rows.where(count > 0).withColumn(
         "run_start", F.explode(F.sequence(F.lit(0).cast("long"), count - 1, F.lit(RUN_LENGTH)))
     )
-    # An explicit number, since adaptive execution would merge these few rows into one task.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbers = F.sequence(start, F.least(start + RUN_LENGTH, count) - 1)
-    return runs.repartition(n_tasks).withColumn(name, F.explode(numbers)).drop("run_start")
+    return dealt_out(runs).withColumn(name, F.explode(numbers)).drop("run_start")
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
