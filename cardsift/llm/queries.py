@@ -16,7 +16,7 @@ from cardsift.llm.licenses import scan_licenses
 from cardsift.llm.mixing import Mixture, Recipe
 from cardsift.llm.quality import fit_quality_model
 from cardsift.llm.sharding import assign_shards
-from cardsift.llm.tables import on_all_cores, read_corpus_table
+from cardsift.llm.tables import for_text_work, read_corpus_table
 from cardsift.llm.token_counts import Tokenizer, count_tokens
 from cardsift.llm.vector_search import ApproximationFile
 from cardsift.sources.scratch import materialize, scratch_folder
@@ -33,7 +33,7 @@ RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    return for_text_work(read_corpus_table(spark, data_dir, "documents"))
 
 
 def is_held_out() -> Column:

@@ -23,6 +23,9 @@ from cardsift.sources.tables import table_path
 _ROW_GROUP_BYTES = 128 << 20
 # Less than this is not worth a task of its own.
 _TASK_BYTES = 1 << 20
+# A task holds several copies of a batch outside the heap, and Spark's default allows 64 MB.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,9 +33,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """``table`` itself, unless it is one small file: that is dealt out, as texts are slow work."""
+def for_text_work(table: DataFrame) -> DataFrame:
+    """``table``, ready for the slow work on texts: if it is one small file, that is dealt out.
+
+    A session that does not say how large Arrow batches may be is given a limit that suits texts.
+    """
     files, spark = table.inputFiles(), table.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     size = Folder(spark, unquote(files[0])).size() if len(files) == 1 else 0
     if not _TASK_BYTES < size <= _ROW_GROUP_BYTES:
         return table

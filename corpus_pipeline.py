@@ -20,7 +20,7 @@ from cardsift.llm.language import fit_language_model, keep_languages
 from cardsift.llm.mixing import Mixture
 from cardsift.llm.queries import N_SHARDS, RECIPE
 from cardsift.llm.sharding import assign_shards, write_shards
-from cardsift.llm.tables import on_all_cores, read_corpus_table
+from cardsift.llm.tables import for_text_work, read_corpus_table
 from cardsift.session import session_builder
 from cardsift.sources.scratch import save_table, scratch_folder, scratch_scope
 
@@ -31,7 +31,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The languages are learned from the rows that have a ``lang``. Null texts and those without a
     letter go. Repeated rows share their fate.
     """
-    docs = on_all_cores(docs)
+    docs = for_text_work(docs)
     return keep_languages(docs, fit_language_model(docs))
 
 
@@ -40,12 +40,12 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and wordless texts are copies of nothing, and stay.
     """
-    return drop_near_duplicates(on_all_cores(docs))
+    return drop_near_duplicates(for_text_work(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a benchmark passage. Null and empty texts hold none."""
-    return drop_contaminated(on_all_cores(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(for_text_work(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
