@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.concurrency import concurrently
 from cardsift.sources.scratch import scratch_scope
-from cardsift.sources.tables import SCHEMAS
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -62,11 +61,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
