@@ -11,6 +11,7 @@ Ties go to the language that sorts first. A result depends on nothing but the wh
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from cardsift.llm.arrays import bounds_of, owners, ranges, run_starts, to_lists,
 from cardsift.llm.crf import Lexicon, WordField
 from cardsift.llm.words import ALPHANUMERIC, CHUNK_BYTES, Words, split_words, text_function
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 # The bounds of the training sample: documents per language, and bytes of text in all.
 MAX_EXAMPLES = 1_000
@@ -98,20 +101,30 @@ def fit_language_model(
     """Learn from the ``text`` and non-null ``lang`` of a bounded, seeded sample of ``docs``.
 
     Each language gives whole, distinct texts: at most ``max_examples``, and no more than its equal
-    part of ``max_sample_bytes``. All languages are then trained on equally often.
+    part of ``max_sample_bytes``. All languages are then trained on equally often. A language none
+    of whose texts has letters and fits into its part is not learned, and a warning says so.
     """
-    sample = _sample(docs, max_examples, max_sample_bytes, seed)
+    n_languages = docs.select("lang").dropna().distinct().count()
+    allowance = max_sample_bytes // max(n_languages, 1)
+    sample = _sample(docs, max_examples, allowance, seed)
     words = _letter_words(sample["text"].combine_chunks())
     text_of = owners(words.lengths)
     names, text_labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     learned, labels = np.unique(text_labels[text_of], return_inverse=True)
+    if len(learned) < n_languages:
+        log.warning(
+            "%d of %d languages are not learned: they have no text with letters within %d bytes",
+            n_languages - len(learned),
+            n_languages,
+            allowance,
+        )
     field = WordField(_lexicon(words, labels))
     if len(learned):
         field.fit(words.vocabulary, _spliced(words, labels, np.random.default_rng(seed)))
     return LanguageModel(tuple(names[learned]), field)
 
 
-def _sample(docs: DataFrame, max_examples: int, max_bytes: int, seed: int) -> pa.Table:
+def _sample(docs: DataFrame, max_examples: int, allowance: int, seed: int) -> pa.Table:
     """The sampled ``lang`` and ``text``, chosen on narrow rows so that no other text moves."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
         F.col("lang").cast("string"),
@@ -119,8 +132,6 @@ def _sample(docs: DataFrame, max_examples: int, max_bytes: int, seed: int) -> pa
         F.xxhash64(F.lit(seed), "text").alias("draw"),
         F.octet_length("text").alias("n_bytes"),
     )
-    n_languages = docs.select("lang").dropna().distinct().count()
-    allowance = max_bytes // max(n_languages, 1)
     # Texts compete for a fixed number of places, so a language's many rows are pre-aggregated.
     chosen = (
         labelled.where(F.col("n_bytes") <= allowance)

@@ -83,6 +83,14 @@ def test_the_filter_keeps_clear_rows_unchanged(spark, model):
     assert_rows(keep_languages(docs, model, ["bb"]), tuples(docs)[2:3])
 
 
+def test_a_language_whose_texts_outgrow_the_sample_is_reported(spark, caplog):
+    random = Random(5)
+    rows = [(1, prose(random, 20), "aa"), (2, prose(random, 900, "bb"), "bb")]
+    model = fit_language_model(table(spark, "documents", rows), max_sample_bytes=2000)
+    assert model.languages == ("aa",)
+    assert "1 of 2 languages are not learned" in caplog.text
+
+
 def test_with_nothing_to_learn_from_no_language_is_named(spark):
     model = fit_language_model(documents(spark, []))
     assert identified(spark, model, []) == []
