@@ -11,6 +11,9 @@
    rarest common shingle, and so only once. That shingle must lie in the shorter index prefix of
    the smaller set, so texts that merely share a long template never meet each other.
 
+Twins are sets of one size that differ only in shingles of their own, like the pages of one form
+with different serial numbers. They overlap alike with any set, so links are counted for just one.
+
 Null and wordless texts link with nothing. Rows that repeat a ``doc_id`` are one document; if their
 texts differ, the largest set stands for it. Rows without an id take no part. Other columns are
 never read.
@@ -66,28 +69,41 @@ class JaccardJoin:
         #: ``representative``, and ``n_copies``, the documents with that set.
         self.membership = self._find_copies()
         self._sets = self._rarest_first(self._contenders())
-        self._members = self._group_by_anchor()
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives: ``left_id``, ``right_id``, ``similarity``."""
         schema = "left_id long, right_id long, similarity double"
-        return self._compare(self._all_tiles(self._members), Tile.pairs, schema)
+        tiles = self._all_tiles(self._group_by_anchor(self._sets))
+        return self._compare(self._sets, tiles, Tile.pairs, schema)
 
     def classes(self) -> DataFrame:
         """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, copies included.
 
-        A component's id is the smallest that its links reach. Counting means that every link is
-        verified, though none leaves its task.
+        A component's id is the smallest that its links reach. Counting means that every link
+        between sets that are no twins is verified, though none leaves its task.
         """
-        found = self._summaries(self._all_tiles(self._members))
-        counts = found.groupBy(F.col("doc_id").alias("representative")).agg(
-            F.sum("n_links").alias("n_links")
+        twins = lookup_side(self._twins())
+        leaders = materialize(
+            self._sets.join(twins, "doc_id", "left")
+            .where(F.coalesce("leader", "doc_id") == F.col("doc_id"))
+            .withColumn("n_copies", F.coalesce("n_led", "n_copies"))
+            .select(self._sets.columns)
+        )
+        found = self._summaries(leaders, self._all_tiles(self._group_by_anchor(leaders)))
+        roots = connected_components(found.select("doc_id", "root")).toDF("leader", "root")
+        linked = found.groupBy(F.col("doc_id").alias("leader")).agg(
+            F.sum("n_links").alias("n_outer_links")
         )
-        n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1
+        n_near = F.zeroifnull("n_outer_links") + F.zeroifnull("n_twin_links")
+        root = F.when(n_near > 0, F.coalesce("root", "leader")).otherwise(F.col("representative"))
         return (
-            self._labelled(connected_components(found.select("doc_id", "root")))
-            .join(lookup_side(counts), "representative", "left")
-            .select("doc_id", "n_shingles", "component_id", n_links.alias("n_links"))
+            self.membership.join(
+                twins.withColumnRenamed("doc_id", "representative"), "representative", "left"
+            )
+            .withColumn("leader", F.coalesce("leader", "representative"))
+            .join(lookup_side(linked.join(roots, "leader", "left")), "leader", "left")
+            .withColumns({"component_id": root, "n_links": n_near + F.col("n_copies") - 1})
+            .select("doc_id", "n_shingles", "component_id", "n_links")
         )
 
     def components(self) -> DataFrame:
@@ -96,20 +112,24 @@ class JaccardJoin:
         Each block first meets only its neighbours in a binary tree, which connects most of a
         crowd. Then the sets outside their group's main component meet all the others.
         """
-        blocked = self._in_blocks(self._members.withColumn("kind", F.lit(0)))
+        members = self._group_by_anchor(self._sets)
+        blocked = self._in_blocks(members.withColumn("kind", F.lit(0)))
         nth = F.expr(f"block div {_N_KINDS}")
         neighbours = F.array_distinct(F.array(nth, F.shiftright(nth, 1), 2 * nth, 2 * nth + 1))
         present = F.filter(neighbours, lambda other: other < F.col("n_blocks")[0])
         partners = F.transform(present, lambda other: other * _N_KINDS)
-        found = self._summaries(blocked.withColumn("partners", partners))
+        found = self._summaries(self._sets, blocked.withColumn("partners", partners))
         roots = connected_components(found.select("doc_id", "root"))
 
         crowds = materialize(blocked.where(F.col("n_blocks")[0] > 2).select("anchor").distinct())
         if not crowds.isEmpty():
-            crowded = _mark_main_component(self._members.join(crowds, "anchor"), roots)
-            found = self._summaries(self._all_tiles(crowded))
+            crowded = _mark_main_component(members.join(crowds, "anchor"), roots)
+            found = self._summaries(self._sets, self._all_tiles(crowded))
             roots = connected_components(roots.union(found.select("doc_id", "root")))
-        return self._labelled(roots).select("doc_id", "n_rows", "component_id")
+        roots = lookup_side(roots.withColumnRenamed("node", "representative"))
+        return self.membership.join(roots, "representative", "left").select(
+            "doc_id", "n_rows", F.coalesce("root", "representative").alias("component_id")
+        )
 
     def _find_copies(self) -> DataFrame:
         described = self._texts.select("doc_id", shingle_set("text", self._width).alias("set"))
@@ -175,7 +195,35 @@ class JaccardJoin:
         )
         return materialize(ordered.where(F.col("n_prefix") > 0))
 
-    def _group_by_anchor(self) -> DataFrame:
+    def _twins(self) -> DataFrame:
+        """For each set with twins, their smallest id as its ``leader``.
+
+        ``n_led`` counts the documents of them all, and ``n_twin_links`` those of the other twins
+        if they are similar enough to link.
+        """
+        top, bottom = self._threshold.as_integer_ratio()
+        halves = (F.xxhash64(F.lit(half), "shingles") for half in range(2))
+        shape = F.struct(
+            "n_shingles", F.size("shingles").alias("n_shared"), F.array(*halves).alias("digest")
+        )
+        shapes = self._sets.select("doc_id", "n_copies", shape.alias("shape"))
+        families = (
+            shapes.groupBy("shape")
+            .agg(
+                F.min("doc_id").alias("leader"),
+                F.sum("n_copies").alias("n_led"),
+                F.count("*").alias("n_sets"),
+            )
+            .where(F.col("n_sets") > 1)
+        )
+        overlap = F.col("shape.n_shared").cast("long")
+        are_similar = bottom * overlap >= top * (2 * F.col("shape.n_shingles") - overlap)
+        n_links = F.when(are_similar, F.col("n_led") - F.col("n_copies"))
+        return shapes.join(lookup_side(families), "shape").select(
+            "doc_id", "leader", "n_led", n_links.alias("n_twin_links")
+        )
+
+    def _group_by_anchor(self, sets: DataFrame) -> DataFrame:
         """``anchor``, ``doc_id``, and the set's ``weight``, ``kind`` and ``owned`` places there."""
         top, bottom = self._threshold.as_integer_ratio()
         weight = F.least(
@@ -184,7 +232,7 @@ class JaccardJoin:
         )
         # A set shares at least this much with a partner that is no smaller.
         with_larger = F.expr(f"(n_shingles * {2 * top} + {top + bottom - 1}) div {top + bottom}")
-        prefixes = self._sets.select(
+        prefixes = sets.select(
             "doc_id",
             weight.alias("weight"),
             (F.size("shingles") - with_larger + 1).alias("n_indexed"),
@@ -228,13 +276,13 @@ class JaccardJoin:
         return self._in_blocks(members).withColumn("partners", partners)
 
     def _compare(
-        self, members: DataFrame, report: Callable[[Tile], pa.Table], schema: str
+        self, sets: DataFrame, members: DataFrame, report: Callable[[Tile], pa.Table], schema: str
     ) -> DataFrame:
         """Send each member's set to a tile per partner block, and ``report`` on each tile."""
         threshold = self._threshold
         tiles = (
             members.select("anchor", "doc_id", "owned", "block", "partners")
-            .join(self._sets, "doc_id")
+            .join(sets, "doc_id")
             .withColumn("partner", F.explode("partners"))
             .withColumn("low", F.least("block", "partner"))
             .withColumn("high", F.greatest("block", "partner"))
@@ -243,14 +291,9 @@ class JaccardJoin:
         )
         return tiles.applyInArrow(lambda rows: report(Tile(rows, threshold)), schema)
 
-    def _summaries(self, members: DataFrame) -> DataFrame:
+    def _summaries(self, sets: DataFrame, members: DataFrame) -> DataFrame:
         schema = "doc_id long, root long, n_links long"
-        return materialize(self._compare(members, Tile.summary, schema))
-
-    def _labelled(self, roots: DataFrame) -> DataFrame:
-        roots = lookup_side(roots.withColumnRenamed("node", "representative"))
-        labelled = self.membership.join(roots, "representative", "left")
-        return labelled.withColumn("component_id", F.coalesce("root", "representative"))
+        return materialize(self._compare(sets, members, Tile.summary, schema))
 
 
 def _mark_main_component(members: DataFrame, roots: DataFrame) -> DataFrame:

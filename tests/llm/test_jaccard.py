@@ -62,23 +62,47 @@ def test_other_thresholds_and_widths(spark, texts, threshold, width):
     assert_rows(join.classes(), expected_classes(texts, threshold, width))
 
 
-def test_crowds_of_near_copies_and_of_one_template_take_linear_work(spark, monkeypatch):
-    random = Random(4)
-    story, template = prose(random, 100), prose(random, 84)
-    crowds = [edited(random, story, 1) for _ in range(400)]
-    crowds += [f"{template} {prose(random, 20)}" for _ in range(400)]
-    shipped, summary = spark.sparkContext.accumulator(0), Tile.summary
+@pytest.fixture
+def shipped(spark, monkeypatch):
+    """Counts the sets that are sent to tiles."""
+    count, summary = spark.sparkContext.accumulator(0), Tile.summary
 
     def counted_summary(tile: Tile):
-        shipped.add(len(tile.doc_ids))
+        count.add(len(tile.doc_ids))
         return summary(tile)
 
     monkeypatch.setattr(Tile, "summary", counted_summary)
+    return count
+
+
+def test_crowds_of_near_copies_and_of_one_template_take_linear_work(spark, shipped):
+    random = Random(4)
+    story, template = prose(random, 100), prose(random, 84)
+    crowds = [edited(random, story, 1) for _ in range(400)]
+    crowds += [f"{template} {prose(random, 20)}" for _ in range(400)]
     found = JaccardJoin(documents(spark, crowds), block_sets=8).components()
     assert_rows(found, [(number, 1, number * (number >= 400)) for number in range(800)])
     assert 400 <= shipped.value <= 5 * 400
 
 
+def test_the_links_of_twins_are_counted_through_one_of_them(spark, shipped):
+    random = Random(5)
+    form, bridge, template = (prose(random, 84) for _ in range(3))
+    similar = [f"{form} serial{number % 200}" for number in range(250)]
+    similar += [f"issue{number} {form} page{number}" for number in range(50)]
+    # These twins are too far apart to link, but the first kind all link with the bare passage.
+    distant = [
+        passage + "".join(f" {kind}{number}x{place}" for place in range(20))
+        for kind, passage in (("a", bridge), ("b", template))
+        for number in range(30)
+    ]
+    found = [*similar, *distant, distant[-1], bridge, edited(random, form, 1)]
+    twins = dict(zip(random.sample(range(1000), len(found)), found))
+    join = JaccardJoin(documents(spark, twins), block_sets=8)
+    assert_rows(join.classes(), expected_classes(twins))
+    assert shipped.value <= 15
+
+
 def test_very_long_texts_are_compared_to_their_ends(spark):
     random = Random(2)
     opening, ending = prose(random, 200_000), prose(random, 200_000)
