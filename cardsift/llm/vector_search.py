@@ -6,7 +6,8 @@ every distance from both sides. Exact vectors are then read in the order of thei
 until the next bound lies beyond the kth result.
 
 Queries and vectors are dealt into blocks of bounded size, and a task searches one block of vectors
-for one block of queries. Only its k best per query go on to the final ranking.
+for one block of queries. Only its k best per query go on to the final ranking. Copies of one vector
+all tie, so of a crowd of them a task scans just the few that could win.
 
 Vectors of integers are scored in integers, and others in doubles. A row takes no part if its id or
 vector is null, a component is null or not finite, or it is so long that a score could overflow.
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from cardsift.llm.arrays import from_lists, owners, ranges
+from cardsift.llm.arrays import from_lists, owners, ranges, run_starts
 from cardsift.sources.scratch import materialize
 
 CELL_BITS = 6
@@ -110,12 +111,30 @@ class Grid:
         return ((low + high) / 2)[axes, cells], radii[axes, cells]
 
 
+def _possible_winners(block: pa.Table, k: int, width: int) -> pa.Table:
+    """``block`` without the rows that lose to ``k`` equal vectors, whichever id a query skips."""
+    cells = block["cells"].combine_chunks().dictionary_encode().indices.to_numpy()
+    crowded = np.flatnonzero(np.bincount(cells)[cells] > k)
+    if not len(crowded):
+        return block
+    vectors = _matrix(block["embedding"].take(crowded), width)
+    copy_of = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+    ids = block["vec_id"].to_numpy()[crowded]
+    order = np.lexsort((ids, copy_of))
+    new_vector = run_starts(copy_of[order])
+    run = np.cumsum(new_vector | run_starts(ids[order])) - 1
+    smaller_ids, repeat = run - run[new_vector][copy_of[order]], ranges(0, np.bincount(run))
+    losers = crowded[order[(smaller_ids > k) | (repeat >= k)]]
+    return block.take(np.delete(np.arange(len(block)), losers))
+
+
 def _search_block(
     grid: Grid, queries: pa.Table, block: pa.Table, k: int, skip_own: bool
 ) -> pa.Table:
     """Each query's k best of one block, with ``n_read``, the exact vectors that it had to read."""
-    width, ids = len(grid.marks), block["vec_id"].to_numpy()
-    exact = block["embedding"].combine_chunks()
+    width = len(grid.marks)
+    block = _possible_winners(block, k, width)
+    ids, exact = block["vec_id"].to_numpy(), block["embedding"].combine_chunks()
     centres, radii = grid.boxes(block["cells"])
     results = []
     for batch in queries.combine_chunks().to_batches(_SCAN_QUERIES):

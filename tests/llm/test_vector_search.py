@@ -33,6 +33,21 @@ def test_few_exact_vectors_are_read(spark):
     assert all(5 <= row["n_read"] < 100 for row in records(found))
 
 
+def test_a_crowd_of_copies_is_not_read_through(spark):
+    others = np.random.default_rng(2).integers(-50, 50, (300, 8)).tolist()
+    by_id = dict(enumerate([*others, *[[60] * 8] * 600, [60] * 7 + [61]]))
+    rows = frame(spark, INTEGERS, by_id.items())
+    found = ApproximationFile(rows).search(rows.where("vec_id % 100 = 0"), 5, skip_own=True)
+    assert_rows(found.drop("n_read"), brute_force.top_k(by_id, range(0, 901, 100), 5))
+    assert all(row["n_read"] < 60 for row in records(found))
+
+
+def test_a_query_looks_past_a_flood_of_its_own_row(spark):
+    rows = frame(spark, INTEGERS, [(1, [2])] * 20 + [(2, [2])] + [(3, [2])] * 20)
+    found = ApproximationFile(rows).search(rows.where("vec_id = 1"), 3, skip_own=True)
+    assert_rows(found.drop("n_read"), [(1, 1, 2, 4), (1, 2, 3, 4), (1, 3, 3, 4)])
+
+
 def test_unusable_rows_take_no_part_and_repeats_are_each_found(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [-math.inf, 0.0], [1e200, 0.0]]
     rows = [*enumerate(unusable), (None, [9.0, 9.0]), (10, [1.0, 2.0]), *[(11, [2.0, 0.5])] * 2]
