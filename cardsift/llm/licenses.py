@@ -14,24 +14,30 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from math import log
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
-from cardsift.llm.words import ALPHANUMERIC_WORD
+from cardsift.llm.words import ALPHANUMERIC
 
 # The share of a template's IDF that must be in place.
 MIN_SCORE = 0.7
 # How many postings must agree on a start before it is verified.
 _VOTES = 2
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SEPARATORS = "".join(chr(byte) for byte, kind in enumerate(ALPHANUMERIC) if not kind)
 
 
 def _words(text: str) -> Column:
-    folded = F.translate(F.coalesce(text, F.lit("")), _UPPER_CASE, _UPPER_CASE.lower())
-    return F.regexp_extract_all(folded, F.lit(ALPHANUMERIC_WORD), 0)
+    # No pattern: Java 17 can slow to a crawl when many threads match a class of several ranges.
+    spaced = F.translate(
+        F.coalesce(text, F.lit("")),
+        ascii_uppercase + _SEPARATORS,
+        ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_idf(docs: DataFrame, templates: Sequence[Template]) -> dict[str, float]:

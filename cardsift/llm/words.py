@@ -17,7 +17,7 @@ from cardsift.llm.arrays import bounds_of, slices_by_weight, to_binary
 # How much text a task works on at once. A longer text is still taken whole.
 CHUNK_BYTES = 2 << 20
 
-# The two kinds of word, as patterns for Spark's own functions.
+# The two kinds of word, as patterns.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 

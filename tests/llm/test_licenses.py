@@ -58,6 +58,16 @@ def test_labels_of_plain_cases_and_repeated_rows(spark):
     )
 
 
+def test_just_the_ascii_symbols_and_controls_part_words(spark):
+    texts = [f"{mark}mit{mark}license{mark}{mark}" for mark in map(chr, range(256))]
+    expected = [
+        (number, len(words), ["mit"] * (words == ["mit", "license"]))
+        for number, words in enumerate(map(brute_force.alphanumeric_words, texts))
+    ]
+    scanned = scan_licenses(documents(spark, texts))
+    assert_rows(scanned.select("doc_id", "n_words", "labels"), expected)
+
+
 def test_a_very_long_text_is_scanned_to_its_end(spark):
     text = "mit license " * 20_000 + prose(Random(0), 200_000) + " Apache License"
     row = scan_licenses(documents(spark, [text]).repartition(1)).first()
