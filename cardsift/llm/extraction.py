@@ -1,37 +1,34 @@
 """The main text of web pages, by removing what the pages of a host repeat.
 
-A page becomes a stream of tokens: the words of each block between two marks of its slot in the
-page. A host's streams are concatenated, and a suffix array finds the long substrings that distinct
-pages share. A block that such repeats cover is boilerplate if
+``repeats`` finds the boilerplate with suffix arrays. The unique runs that remain are narrowed to
+the article by the page's own markup, and by where the host's other pages have their articles.
 
-* nearly all the text in its slot is covered too, as with menus, footers and rotating adverts, or
-* the repeats run through most pages of the host, as with a notice among the paragraphs.
-
-So a quotation or a story that merely appears twice stays. The unique runs that remain are narrowed
-to the article by the page's own markup.
-
-A large host is dealt by hash into shards of bounded size, each with its own suffix array. Every
-shard is a random sample of the host, and both rules go by shares, so all shards treat it alike.
+A small host is done in one task. A large one is parsed into a working table and dealt by hash into
+shards of bounded size. Its copies, repeats and votes are all counted over the whole host, so both
+routes give the same texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.llm.arrays import bounds_of, owners, ranges
 from cardsift.llm.html_blocks import Block
 from cardsift.llm.joins import lookup_side
 from cardsift.llm.page_layout import Page
-from cardsift.llm.suffix_array import streams_sharing
-from cardsift.llm.words import SPACED, split_words
-from cardsift.operators.skew import by_group_size
+from cardsift.llm.repeats import (
+    block_columns,
+    boilerplate_across_shards,
+    boilerplate_of_host,
+    map_pages,
+)
+from cardsift.llm.words import chunks
 from cardsift.sources.scratch import materialize
 
 # The shortest repeat: just a one-word block with its own marks and those of its neighbours.
@@ -40,45 +37,26 @@ MIN_TOKENS = 5
 SHARD_PAGES = 256
 SHARD_BYTES = 8 << 20
 
-# The share of a block's words, or a slot's blocks, that must be repeated.
-_COVERED_SHARE = 0.7
-# A repeat is site-wide on this share of the pages; in an article, it also takes this many.
-_SITE_WIDE_SHARE = 0.7
-_SITE_WIDE_PAGES = 5
 # If no more than this share of an article's own slots is unique, it is a copy and stays whole.
 _COPY_SHARE = 0.2
-_FLOOD_ROWS = 1_000
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
+_PARSED = (
+    "host long, n_shards long, digest binary, outline string, "
+    "texts array<string>, slots array<long>, is_prose array<boolean>"
+)
 
+# A page with its boilerplate.
+_Marked = tuple[Page, set[Block]]
 
-def _boilerplate(pages: list[Page], min_tokens: int) -> set[Block]:
-    """The blocks of these distinct pages that their host's template has put there."""
-    blocks = [block for page in pages for block in page.blocks]
-    if not blocks:
-        return set()
-    words = split_words(pa.array([block.text for block in blocks], pa.large_string()), SPACED)
-    slots = np.unique([block.element.slot for block in blocks], return_inverse=True)[1]
-    bounds = bounds_of(words.lengths + 2)
-    places = ranges(bounds[:-1] + 1, words.lengths)
-    tokens = np.repeat(len(words.vocabulary) + slots, words.lengths + 2)
-    tokens[places] = words.ids
-    page_lengths = np.diff(bounds[bounds_of([len(page.blocks) for page in pages])])
-    sharing = streams_sharing(tokens, page_lengths, min_tokens)[places]
-
-    def covered_on(n_pages: float) -> np.ndarray:
-        repeated = np.bincount(owners(words.lengths), sharing >= n_pages, len(blocks))
-        return repeated >= _COVERED_SHARE * words.lengths
-
-    covered = covered_on(2)
-    in_template = (np.bincount(slots, covered) >= _COVERED_SHARE * np.bincount(slots))[slots]
-    most_pages = _SITE_WIDE_SHARE * np.count_nonzero(page_lengths)
-    is_prose = np.array([page.is_prose(block) for page in pages for block in page.blocks])
-    is_boilerplate = np.where(
-        is_prose,
-        covered_on(max(most_pages, _SITE_WIDE_PAGES)),
-        covered & (in_template | covered_on(most_pages)),
-    )
-    return {blocks[number] for number in np.flatnonzero(is_boilerplate)}
+
+def _digest(page: Page) -> bytes:
+    """A hash of the visible content."""
+    lines = (f"{block.element.slot} {block.n_linked} {block.text}" for block in page.blocks)
+    return xxhash.xxh3_128_digest("\n".join(lines).encode())
+
+
+def _marked(page: Page, numbers: Iterable[int]) -> _Marked:
+    return page, {page.blocks[number] for number in numbers}
 
 
 def _article(page: Page, boilerplate: set[Block], votes: Counter | None = None) -> list[Block]:
@@ -86,11 +64,10 @@ def _article(page: Page, boilerplate: set[Block], votes: Counter | None = None)
     return page.without_boxes(page.main_blocks(unique, votes), boilerplate)
 
 
-def _paragraph_votes(pages: Iterable[Page], boilerplate: set[Block]) -> Counter:
-    """By slot, how many pages have the longest block of their article there."""
-    articles = filter(None, (_article(page, boilerplate) for page in pages))
-    longest = (max(article, key=lambda block: len(block.text)) for article in articles)
-    return Counter(block.element.slot for block in longest)
+def _paragraph_vote(page: Page, boilerplate: set[Block]) -> int | None:
+    """The slot of the longest block of the page's article, if it has one."""
+    longest = max(_article(page, boilerplate), key=lambda block: len(block.text), default=None)
+    return longest and longest.element.slot
 
 
 def _main_text(page: Page, boilerplate: set[Block], votes: Counter) -> str:
@@ -102,26 +79,88 @@ def _main_text(page: Page, boilerplate: set[Block], votes: Counter) -> str:
     return " ".join(block.text for block in kept)
 
 
-def _extract_shard(rows: pa.Table, min_tokens: int) -> pa.Table:
-    distinct: dict[tuple, Page] = {}
-    pages = []
-    for html in rows["html"]:
-        page = Page(html.as_py())
-        stream = tuple((block.element.slot, block.text, block.n_linked) for block in page.blocks)
-        pages.append(distinct.setdefault(stream, page))
-    boilerplate = _boilerplate(list(distinct.values()), min_tokens)
-    votes = _paragraph_votes(distinct.values(), boilerplate)
-    texts = [_main_text(page, boilerplate, votes) for page in pages]
-    repeated = [sum(len(b.text) for b in page.blocks if b in boilerplate) for page in pages]
-    return pa.table(
-        {
-            "page_id": rows["page_id"],
-            "url": rows["url"],
-            "text": pa.array(texts, pa.string()),
-            "n_chars": pa.array(map(len, texts), pa.int64()),
-            "n_boilerplate_chars": pa.array(repeated, pa.int64()),
-        }
+def _results(
+    rows: pa.Table | pa.RecordBatch, pages: Iterable[_Marked], votes: Iterable[Counter]
+) -> dict[str, pa.Array]:
+    texts, repeated = [], []
+    for (page, boilerplate), by_slot in zip(pages, votes):
+        texts.append(_main_text(page, boilerplate, by_slot))
+        repeated.append(sum(len(block.text) for block in boilerplate))
+    return {
+        "page_id": rows["page_id"],
+        "url": rows["url"],
+        "text": pa.array(texts, pa.string()),
+        "n_chars": pa.array(map(len, texts), pa.int64()),
+        "n_boilerplate_chars": pa.array(repeated, pa.int64()),
+    }
+
+
+def _extract_host(rows: pa.Table, min_tokens: int) -> pa.Table:
+    pages = [Page(html) for html in rows["html"].to_pylist()]
+    digests = [_digest(page) for page in pages]
+    # Of pages with the same content, that of the least outline votes, whatever the rows' order.
+    distinct: dict[bytes, Page] = {}
+    for digest, page in zip(digests, pages):
+        earlier = distinct.get(digest)
+        distinct[digest] = min(earlier, page, key=Page.outline) if earlier else page
+    numbers = dict(zip(distinct, boilerplate_of_host(list(distinct.values()), min_tokens)))
+    votes = Counter(_paragraph_vote(*_marked(distinct[key], numbers[key])) for key in distinct)
+    marked = (_marked(page, numbers[digest]) for digest, page in zip(digests, pages))
+    return pa.table(_results(rows, marked, [votes] * len(pages)))
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in chunks(batch["html"]):
+            pages = [Page(html) for html in batch["html"][part].to_pylist()]
+            yield pa.record_batch(
+                {
+                    **{name: batch[name][part] for name in ("page_id", "url", "host", "n_shards")},
+                    "digest": pa.array(map(_digest, pages), pa.binary()),
+                    "outline": pa.array(map(Page.outline, pages), pa.string()),
+                    **block_columns(pages),
+                }
+            )
+
+
+def _restored(rows: pa.RecordBatch) -> Iterator[_Marked]:
+    columns = (rows[name].to_pylist() for name in ("outline", "texts", "boilerplate"))
+    for outline, texts, numbers in zip(*columns):
+        yield _marked(Page.restored(outline, texts), numbers or ())
+
+
+def _cast_votes(rows: pa.RecordBatch) -> pa.RecordBatch:
+    slots = pa.array([_paragraph_vote(*page) for page in _restored(rows)], pa.int64())
+    return pa.record_batch({"host": rows["host"], "slot": slots})
+
+
+def _extract_parsed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    votes = (Counter(dict(by_slot or ())) for by_slot in rows["votes"].to_pylist())
+    return pa.record_batch(_results(rows, _restored(rows), votes))
+
+
+def _extract_large_hosts(rows: DataFrame, min_tokens: int, results: StructType) -> DataFrame:
+    schema = StructType([*rows.select("page_id", "url").schema, *StructType.fromDDL(_PARSED)])
+    numbered = rows.mapInArrow(_parse, schema).withColumn("row", F.monotonically_increasing_id())
+    parsed = materialize(numbered, compression="zstd")
+    contents = parsed.where(F.size("slots") > 0).groupBy("host", "digest")
+    firsts = contents.agg(F.min(F.struct("outline", "row")).alias("first")).select("first.row")
+    distinct = parsed.join(lookup_side(firsts), "row")
+
+    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("digest"), F.col("n_shards")))
+    marked = distinct.join(lookup_side(boilerplate_across_shards(dealt, min_tokens)), "row", "left")
+    page = ["outline", "texts", "boilerplate"]
+    ballots = map_pages(marked.select("host", *page), _cast_votes, "host long, slot long")
+    # A page gets the votes of its own slots only, since a host may have any number of them.
+    votes = (
+        distinct.select("host", "row", F.explode(F.array_distinct("slots")).alias("slot"))
+        .join(lookup_side(ballots.groupBy("host", "slot").count()), ["host", "slot"])
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("votes"))
     )
+    decisions = marked.select("host", "digest", "row", "boilerplate").join(votes, "row", "left")
+    decided = parsed.join(lookup_side(decisions.drop("row")), ["host", "digest"], "left")
+    return map_pages(decided.select("page_id", "url", "votes", *page), _extract_parsed, results)
 
 
 def extract_main_text(
@@ -147,27 +186,19 @@ def extract_main_text(
         F.xxhash64(host).alias("host"),
     )
     weight = F.greatest(F.octet_length("html"), F.lit(shard_bytes // shard_pages))
-    large_hosts = (
+    large_hosts = lookup_side(
         hosted.groupBy("host")
         .agg(F.ceil(F.sum(weight) / shard_bytes).alias("n_shards"))
         .where(F.col("n_shards") > 1)
     )
-    # Rows are dealt by their id, unless so many share one that they would flood a shard.
-    salted = by_group_size(
-        hosted,
-        ["page_id"],
-        light=lambda rows: rows.withColumn("salt", F.lit(0).cast("long")),
-        heavy=lambda rows: materialize(rows.withColumn("salt", F.monotonically_increasing_id())),
-        heavy_rows=_FLOOD_ROWS,
-    )
-    shard = F.pmod(F.xxhash64("page_id", "salt"), F.coalesce("n_shards", F.lit(1)))
-    results = StructType.fromDDL("text string, n_chars long, n_boilerplate_chars long")
-    return (
-        salted.join(lookup_side(large_hosts), "host", "left")
-        .withColumn("shard", shard)
-        .groupBy("host", "shard")
-        .applyInArrow(
-            lambda rows: _extract_shard(rows, min_tokens),
-            StructType([*hosted.select("page_id", "url").schema, *results]),
-        )
+    sized, is_small = hosted.join(large_hosts, "host", "left"), F.col("n_shards").isNull()
+    added = StructType.fromDDL("text string, n_chars long, n_boilerplate_chars long")
+    results = StructType([*hosted.select("page_id", "url").schema, *added])
+    texts = (
+        sized.where(is_small)
+        .groupBy("host")
+        .applyInArrow(lambda rows: _extract_host(rows, min_tokens), results)
     )
+    if large_hosts.isEmpty():
+        return texts
+    return texts.unionByName(_extract_large_hosts(sized.where(~is_small), min_tokens, results))

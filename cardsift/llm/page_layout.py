@@ -6,6 +6,7 @@ a host of one page. These rules choose among the runs of text that the repeats h
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Container, Iterable
@@ -34,7 +35,27 @@ class Page:
     """A page's blocks, with the elements that are furniture and those that are declared content."""
 
     def __init__(self, html: str) -> None:
-        self.elements, self.blocks = read_blocks(html)
+        self._lay_out(*read_blocks(html))
+
+    def outline(self) -> str:
+        """All of the page but its blocks' texts, as JSON."""
+        numbers = {element: number for number, element in enumerate(self.elements)}
+        elements = [(e.tag, e.names, numbers.get(e.parent), e.slot) for e in self.elements]
+        return json.dumps([elements, [(numbers[b.element], b.n_linked) for b in self.blocks]])
+
+    @classmethod
+    def restored(cls, outline: str, texts: list[str]) -> Page:
+        """The page with this ``outline`` and these texts, without reading its HTML again."""
+        (tags, places), elements = json.loads(outline), []
+        for tag, names, parent, slot in tags:
+            elements.append(Element(tag, names, None if parent is None else elements[parent], slot))
+        blocks = [Block(text, elements[at], linked) for text, (at, linked) in zip(texts, places)]
+        page = cls.__new__(cls)
+        page._lay_out(elements, blocks)
+        return page
+
+    def _lay_out(self, elements: list[Element], blocks: list[Block]) -> None:
+        self.elements, self.blocks = elements, blocks
         self._furniture: set[Element] = set()
         self._in_main: set[Element] = set()
         # For each element inside an article, the outermost such article.

@@ -66,7 +66,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extract_main_text(for_text_work(read_corpus_table(spark, data_dir, "pages")))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

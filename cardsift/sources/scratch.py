@@ -72,11 +72,13 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` now and return a plain scan of them, in ``session`` if one is given."""
     session = session or rows.sparkSession
     path = f"{scratch_folder(session)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return session.read.schema(rows.schema).parquet(path)
 
 

@@ -113,6 +113,45 @@ def test_repeats_remove_what_no_markup_gives_away(spark, shard_bytes, without_br
     assert_rows(found, [(number, page[2]) for number, page in enumerate(pages)])
 
 
+def test_a_split_host_loses_rare_adverts_and_a_minority_template(spark):
+    random = Random(5)
+    adverts = [prose(random, 8) for _ in range(300)]
+    usual = "<article><h1>{}</h1><p>{}</p><div class=k>{advert}</div><p>{}</p></article>"
+    rare = "<div class=m>Archive of older stories</div><div>{}</div><div>{}</div><div>{}</div>"
+    stories = [[prose(random, 12) for _ in range(3)] for _ in range(603)]
+    pages = [usual.format(*story, advert=advert) for story, advert in zip(stories, adverts * 2)]
+    pages += [rare.format(*story) for story in stories[600:]]
+    rows = table(spark, "pages", [(n, "http://a.example", page) for n, page in enumerate(pages)])
+    whole = extract_main_text(rows, shard_pages=1000)
+    assert_rows(whole.select("page_id", "text"), enumerate(map(" ".join, stories)))
+    assert_rows(extract_main_text(rows), tuples(whole))
+    assert_rows(extract_main_text(rows, shard_pages=8), tuples(whole))
+
+
+@pytest.mark.parametrize("shard_pages, full_filter", [(1, False), (12, False), (12, True)])
+def test_copies_shares_and_votes_are_those_of_the_whole_host(
+    spark, monkeypatch, shard_pages, full_filter, without_broadcasts
+):
+    random, pages = Random(6), []
+    templates = [
+        "<article><h1>{}</h1><p>{}</p><p>{notice}</p><div class=k>{}</div></article>",
+        "<div class=a><p>{}<p>{notice}</div><div class=b><p>{}</p><p>{}</p></div>",
+        "<div class=a><p>{}<p>{notice}</div><div class=b><p>{}</div><div class=b><p>{}</div>",
+    ]
+    for host in range(12):
+        texts = [prose(random, random.randint(1, 20)) for _ in range(30 * (host + 1))]
+        notice, url = prose(random, 9), f"http://h{host}.example"
+        for _ in range(30):
+            parts, shown = random.sample(texts, 3), notice if random.random() < 0.7 else ""
+            chosen = random.choices(templates, k=random.choice([1, 1, 3]))
+            pages += [(url, template.format(*parts, notice=shown)) for template in chosen]
+        pages += [(url, None), (url, "<p>word")]
+    rows = table(spark, "pages", [(number, *page) for number, page in enumerate(pages)])
+    if full_filter:
+        monkeypatch.setattr("cardsift.llm.repeats._FILTER_CELLS", 1)
+    assert_rows(extract_main_text(rows, shard_pages=shard_pages), tuples(extract_main_text(rows)))
+
+
 @pytest.mark.parametrize("container", ["article", "div"])
 def test_a_host_of_near_copies_keeps_its_articles(spark, container):
     story = prose(Random(1), 50)
