@@ -17,8 +17,7 @@ from cardsift.sources.raw_files import (
     RawLayout,
     file_names,
     list_deliveries,
-    read_headers,
-    read_lines,
+    read_lines_and_headers,
 )
 from cardsift.sources.scratch import save_table, scratch_scope
 from cardsift.sources.store import PartitionedStore
@@ -40,8 +39,7 @@ def ingest_uploads(
     Files with a wrong header and malformed lines give no rows. They are written with their reason
     to a folder of this load's own below ``quarantine_path``.
     """
-    lines = read_lines(spark, upload_path, names, layout)
-    parsed = parse_uploads(lines, read_headers(spark, upload_path, names, layout))
+    parsed = parse_uploads(*read_lines_and_headers(spark, upload_path, names, layout))
     save_table(parsed.rejected, f"{quarantine_path}/load={load_name(names)}")
     return parsed.rows
 

@@ -13,8 +13,6 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # An object store answers each request slowly, so many are kept under way.
 PARALLEL_REQUESTS = 16
 
-_LONGEST_FIRST_LINE = 1 << 20
-
 
 def checked_name(name: str) -> str:
     """The name of a batch or load, refused unless it is safe to use as one folder's name."""
@@ -69,19 +67,6 @@ class Folder:
         hidden = (name for name in found if not re.search(r"(\A|/)_[^/]*=[^/]*\Z", name))
         return [name for name in hidden if self.size(name)]
 
-    def first_line(self, name: str, line_end: str | None = None) -> str:
-        """A text file's first line as Spark would read it, or nothing if that is over 1 MB."""
-        hadoop = self._jvm.org.apache.hadoop
-        settings = hadoop.conf.Configuration(self._configuration)
-        settings.setInt("mapreduce.input.linerecordreader.line.maxlength", _LONGEST_FIRST_LINE)
-        opening = hadoop.mapred.FileSplit(self._entry(name), 0, 1, hadoop.mapred.JobConf(False))
-        reader = hadoop.mapred.LineRecordReader(settings, opening, line_end and line_end.encode())
-        try:
-            line = reader.createValue()
-            return line.toString() if reader.next(reader.createKey(), line) else ""
-        finally:
-            reader.close()
-
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._file_system.mkdirs(self._root)

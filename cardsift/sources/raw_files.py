@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.schema import RAW
-from cardsift.sources.filesystem import PARALLEL_REQUESTS, Folder, escape_glob
-from cardsift.sources.tables import local_table
+from cardsift.sources.filesystem import Folder, escape_glob
+from cardsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -125,32 +124,29 @@ def watch_csv(spark: SparkSession, path: str, layout: RawLayout = PLAIN_FILES) -
     return rows.withColumn("source_file", layout.delivery(_relative_path(folder)))
 
 
-def read_lines(
+def read_lines_and_headers(
     spark: SparkSession, path: str, names: Sequence[str], layout: RawLayout = PLAIN_FILES
-) -> DataFrame:
-    """``file_uri`` and ``line_text`` of every line in the named deliveries."""
-    reader = spark.read.options(recursiveFileLookup=True, **layout.options)
-    lines = reader.text(_paths(Folder(spark, path), names))
-    return lines.select(F.col(_SCANNED_FILE).alias("file_uri"), F.col("value").alias("line_text"))
-
+) -> tuple[DataFrame, DataFrame]:
+    """The lines and the headers of the named deliveries, from one scan of their files.
 
-def read_headers(
-    spark: SparkSession, path: str, names: Sequence[str], layout: RawLayout = PLAIN_FILES
-) -> DataFrame:
-    """``file_uri``, the delivery as ``file_path``, and ``header``, the first line, of each file.
-
-    Only the beginning of each file is read.
+    A line has ``file_uri`` and ``line_text``. Each file has ``file_uri``, its delivery as
+    ``file_path``, and its first line as ``header``.
     """
     folder = Folder(spark, path)
-    name = _relative_path(folder)
-    listing = spark.read.load(_paths(folder, names), "binaryFile", recursiveFileLookup=True)
-    files = listing.select(_SCANNED_FILE, layout.delivery(name), name).collect()
-
-    def with_header(file: tuple[str, str, str]) -> dict[str, str]:
-        uri, delivery, relative_path = file
-        header = folder.first_line(relative_path, layout.options.get("lineSep"))
-        return {"file_uri": uri, "file_path": delivery, "header": header}
-
-    with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
-        headers = pool.map(with_header, files)
-    return local_table(spark, headers, "file_uri string, file_path string, header string")
+    reader = spark.read.options(recursiveFileLookup=True, **layout.options)
+    lines = materialize(
+        reader.text(_paths(folder, names)).select(
+            F.col(_SCANNED_FILE).alias("file_uri"),
+            _relative_path(folder).alias("name"),
+            F.col("value").alias("line_text"),
+            # One task reads a split from start to end, so these two put a file's lines in order.
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("turn"),
+        )
+    )
+    headers = (
+        lines.groupBy("file_uri", "name")
+        .agg(F.min_by("line_text", F.struct("split", "turn")).alias("header"))
+        .select("file_uri", layout.delivery(F.col("name")).alias("file_path"), "header")
+    )
+    return lines.select("file_uri", "line_text"), materialize(headers)

@@ -285,6 +285,17 @@ def test_an_upload_that_many_tasks_share_is_scanned_once(spark, tmp_path, config
     assert meter["Scan text"] == 301
 
 
+def test_the_headers_of_many_uploads_are_found_in_tasks(spark, tmp_path, monkeypatch):
+    names = [f"{number}.csv" for number in range(40)]
+    for number, name in enumerate(names):
+        write_csv(tmp_path / "uploads" / name, [raw_row(number)])
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(spark.range(0)), action, lambda *_: pytest.fail("rows left Spark"))
+        rows = ingest_uploads(spark, f"{tmp_path}/uploads", names, f"{tmp_path}/refused")
+    assert_rows(rows.select("file_path", "transaction_id"), zip(names, map(str, range(40))))
+
+
 def test_the_anonymized_copy_follows_the_store_and_the_salt(spark, trained):
     output = trained.root / "anonymized"
     copy = AnonymizedStore(spark, str(output))
