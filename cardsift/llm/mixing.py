@@ -71,7 +71,7 @@ class Recipe:
 class Mixture:
     """The planned mix of ``docs``, which need ``doc_id``, ``text`` and ``source``.
 
-    Planning moves only sizes and indexes. Texts are joined in by ``blocks`` and ``documents``.
+    Planning moves only sizes and indexes. Each view of the mix joins the texts in.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe) -> None:
@@ -93,18 +93,22 @@ class Mixture:
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``.
 
-        ``taken`` is the row's tokens in the mix, repeats counted.
+        ``taken`` counts the row's tokens in the packed blocks, repeats included.
         """
-        untaken = self._packed.withColumn("length", F.lit(0))
+        untaken = self._packed.select(
+            "row_key.doc_id", "origin", "start", "size", F.lit(0).alias("length")
+        )
+        pieces = self._filled_slots().select("origin", F.inline("pieces"))
+        n_spaces = F.octet_length("run") - F.octet_length(F.replace("run", F.lit(" ")))
         taken = (
-            untaken.unionByName(self._pieces().select(*untaken.columns))
+            untaken.unionByName(pieces.withColumn("length", n_spaces + 1).select(*untaken.columns))
             .where(F.col("size") > 0)
-            .groupBy(*self._packed.columns)
+            .groupBy("doc_id", "origin", "start", "size")
             .agg(F.sum("length").alias("length"))
             .unionByName(untaken.where(F.col("size") == 0))
         )
         return taken.join(self._sources, "origin").select(
-            "row_key.doc_id",
+            "doc_id",
             "size",
             "source_size",
             "target",
@@ -117,34 +121,12 @@ class Mixture:
 
         Only the last block of a source's epoch can be shorter than ``block_tokens``.
         """
-        placed = self._packed.select("row_key", F.struct("origin", "start", "size").alias("place"))
-        tokens = F.regexp_extract_all("text", F.lit(SPACED_WORD), 0)
-        texts = with_rows(placed, self._docs, "place").select(
-            "doc_id", "place.*", tokens.alias("tokens")
-        )
-
-        def cut(block: Column) -> Column:
-            first, end = self._overlap(block, self._recipe.block_tokens)
-            piece = F.slice("tokens", first - F.col("start") + 1, end - first)
-            return F.struct(block.alias("block"), first.alias("first"), piece.alias("tokens"))
-
-        pieces = texts.where(F.col("size") > 0).select(
-            "doc_id", "origin", F.inline(F.transform(self._block_range(), cut))
-        )
-        room = F.col("block") * self._recipe.block_tokens + F.col("n_tokens") - F.col("first")
-        piece = F.struct("first", "doc_id", F.slice("tokens", 1, room).alias("tokens"))
-        return (
-            pieces.join(self._draws, ["origin", "block"])
-            .where(room > 0)
-            .groupBy("origin", "block", "shard", "slot")
-            .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-            .select(
-                "shard",
-                "slot",
-                "origin.source",
-                F.flatten("pieces.tokens").alias("tokens"),
-                F.col("pieces.doc_id").alias("doc_ids"),
-            )
+        return self._filled_slots().select(
+            "shard",
+            "slot",
+            "origin.source",
+            F.split(F.array_join("pieces.run", " "), " ").alias("tokens"),
+            F.col("pieces.doc_id").alias("doc_ids"),
         )
 
     def documents(self) -> DataFrame:
@@ -242,6 +224,38 @@ class Mixture:
             "origin", block.alias("block"), "shard", "slot", n_tokens.alias("n_tokens")
         )
 
+    def _filled_slots(self) -> DataFrame:
+        """Each slot with the ``pieces`` of documents in its block, in order.
+
+        A piece's tokens are one ``run`` with single spaces, far smaller in a shuffle than an array.
+        """
+        placed = self._packed.select("row_key", F.struct("origin", "start", "size").alias("place"))
+        tokens = F.regexp_extract_all("text", F.lit(SPACED_WORD), 0)
+        texts = with_rows(placed, self._docs, "place").select(
+            "doc_id", "place.*", tokens.alias("tokens")
+        )
+
+        def cut(block: Column) -> Column:
+            first, end = self._overlap(block, self._recipe.block_tokens)
+            run = F.array_join(F.slice("tokens", first - F.col("start") + 1, end - first), " ")
+            return F.struct(
+                block.alias("block"), first.alias("first"), end.alias("end"), run.alias("run")
+            )
+
+        pieces = texts.where(F.col("size") > 0).select(
+            "doc_id", "origin", "start", "size", F.inline(F.transform(self._block_range(), cut))
+        )
+        room = F.col("block") * self._recipe.block_tokens + F.col("n_tokens") - F.col("first")
+        shortened = F.array_join(F.slice(F.split("run", " "), 1, room), " ")
+        run = F.when(room < F.col("end") - F.col("first"), shortened).otherwise(F.col("run"))
+        piece = F.struct("start", "size", "doc_id", run.alias("run"))
+        return (
+            pieces.join(self._draws, ["origin", "block"])
+            .where(room > 0)
+            .groupBy("origin", "block", "shard", "slot")
+            .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        )
+
     def _block_range(self) -> Column:
         length = self._recipe.block_tokens
         return F.expr(f"sequence(start div {length}, (start + size - 1) div {length})")

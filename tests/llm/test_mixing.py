@@ -65,6 +65,15 @@ def test_the_blocks_hold_exactly_the_tokens_that_are_counted(mixture):
     assert len({block["source"] for block in blocks if block["shard"] == 0}) >= 4
 
 
+def test_tokens_that_reach_no_block_are_not_counted(mixture, monkeypatch):
+    taken = dict(tuples(mixture.usage().select("doc_id", "taken")))
+    lost, with_rows = max(taken, key=taken.get), mixing.with_rows
+    monkeypatch.setattr(
+        mixing, "with_rows", lambda *arguments: with_rows(*arguments).where(f"doc_id != {lost}")
+    )
+    assert_rows(mixture.usage().select("doc_id", "taken"), (taken | {lost: 0}).items())
+
+
 def test_whole_documents_come_near_the_targets(mixture, rows):
     usage = {row["doc_id"]: row for row in records(mixture.usage())}
     mixed, taken = records(mixture.documents()), Counter()
