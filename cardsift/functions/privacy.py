@@ -26,6 +26,16 @@ def token(identifier: str, kind: str, salt: Column) -> Column:
     return F.sha2(F.concat(salt, F.lit(f":{kind}:"), F.col(identifier).cast("string")), 256)
 
 
+def pack_token(text: str) -> Column:
+    """The 32 bytes that a token spells in 64 characters."""
+    return F.unhex(text)
+
+
+def unpack_token(packed: str) -> Column:
+    """The token that ``pack_token`` was given."""
+    return F.lower(F.hex(packed))
+
+
 def encrypt_id(identifier: str, kind: str, key: Column) -> Column:
     """AES-GCM under a fresh nonce, padded so that the length says nothing about the id.
 

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import hmac
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardsift.functions.privacy import decrypt_id, encrypt_id, secret, token
+from cardsift.functions.privacy import (
+    decrypt_id,
+    encrypt_id,
+    pack_token,
+    secret,
+    token,
+    unpack_token,
+)
 from cardsift.operators.prepare import one_per_transaction
 from cardsift.operators.statistics import Statistics
 from cardsift.schema import CLEANED, LABEL_FIELDS
@@ -24,6 +32,13 @@ _ENCRYPTED = ("customer", "terminal")
 _PUBLISHED_SCHEMA = "folder string, fingerprint string"
 _MONTH_FOLDER = "month_year="
 _STATISTICS_FOLDER = "customer_stats"
+# Terminals recur all over a file, and Parquet's default dictionary is full at 15,000 tokens.
+# The other two tokens need none: a transaction hardly recurs, and a customer's rows are adjacent.
+_TOKEN_ENCODING = {
+    "parquet.dictionary.page.size": 64 << 20,
+    "parquet.enable.dictionary#transaction_token": False,
+    "parquet.enable.dictionary#customer_token": False,
+}
 
 
 def with_tokens(rows: DataFrame, salt: str) -> DataFrame:
@@ -36,6 +51,32 @@ def with_tokens(rows: DataFrame, salt: str) -> DataFrame:
     return rows.select(*(tokens.get(name, name) for name in rows.columns))
 
 
+def _convert_tokens(rows: DataFrame, convert: Callable[[str], Column]) -> DataFrame:
+    names = [name for name in rows.columns if name.endswith("_token")]
+    return rows.withColumns({name: convert(name) for name in names})
+
+
+def join_by_token(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``lookup`` for their token ``key``, null where it has none.
+
+    Every column named ``*_token`` must hold tokens. They are shuffled as bytes, because shuffle
+    compression cannot shorten their text.
+    """
+    packed_rows, packed_lookup = (_convert_tokens(side, pack_token) for side in (rows, lookup))
+    joined = _convert_tokens(packed_rows.join(packed_lookup, key, "left"), unpack_token)
+    return joined.select(*rows.columns, *lookup.drop(key).columns)
+
+
+def _tokenized_by_customer(rows: DataFrame, salt: str) -> DataFrame:
+    """``with_tokens``, with each task's rows of a month and customer together, so they compress.
+
+    The rows are sorted while they are still narrow, in an order that says nothing about the ids.
+    """
+    place = F.xxhash64(token("customer_id", "customer", secret(rows.sparkSession, salt)))
+    ordered = rows.withColumn("place", place).sortWithinPartitions("month_year", "place")
+    return with_tokens(ordered.drop("place"), salt)
+
+
 def _fingerprints(spark: SparkSession, path: str, salt: str) -> dict[str, str]:
     """For each subfolder, a value that changes with its files and with the salt."""
     file = F.xxhash64("object_key", "size_bytes")
@@ -52,7 +93,9 @@ class AnonymizedStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._transactions = PartitionedStore(spark, f"{path}/transactions")
+        self._transactions = PartitionedStore(
+            spark, f"{path}/transactions", rebalance=False, options=_TOKEN_ENCODING
+        )
 
     def update(self, store_path: str, statistics_path: str, salt: str) -> None:
         """Publish the months, and the statistics, whose files have changed since the last update.
@@ -72,10 +115,10 @@ class AnonymizedStore:
         if changed <= current.keys():
             folder = F.concat(F.lit(_MONTH_FOLDER), F.coalesce("month_year", F.lit(NULL_PARTITION)))
             rows = store.read().where(folder.isin(changed))
-            self._transactions.replace_partitions(with_tokens(rows, salt))
+            self._transactions.replace_partitions(_tokenized_by_customer(rows, salt))
         else:
             # A month is gone, which only a new training run brings about.
-            self._transactions.replace(with_tokens(store.read(), salt))
+            self._transactions.replace(_tokenized_by_customer(store.read(), salt))
         if _STATISTICS_FOLDER in changed:
             customers = with_tokens(Statistics.load(spark, statistics_path).customers, salt)
             # In their stored order, the tokens would give away the order of the ids.

@@ -34,11 +34,12 @@ def _prepare(raw: DataFrame, rules: CleaningRules, quarantine_path: str | None)
     """The training rows with repaired times, parsed and deduplicated once for all later steps."""
     rows = training_rows(raw)
     if quarantine_path is None:
-        return materialize(repair_times(rows, rules.full_carry))
+        return materialize(repair_times(rows, rules.full_carry), compression="zstd")
     has_no_time = F.col("tx_datetime").isNull()
     repaired = repair_times(rows.withColumn("raw_datetime", F.col("tx_datetime")), rules.full_carry)
     repaired = materialize(
-        repaired.withColumn("raw_datetime", F.when(has_no_time, F.col("raw_datetime")))
+        repaired.withColumn("raw_datetime", F.when(has_no_time, F.col("raw_datetime"))),
+        compression="zstd",
     )
     save_table(repaired.where(has_no_time).drop("tx_datetime"), quarantine_path)
     return repaired.where(~has_no_time).drop("raw_datetime")

@@ -6,7 +6,7 @@ hidden ``_loads`` folder records which raw files each load came from.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +31,26 @@ def is_appended_file(path: Column | str) -> Column:
 
 
 class PartitionedStore:
-    """A table with one partition column and one writer at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "month_year") -> None:
+    """A table with one partition column and one writer at a time.
+
+    ``options`` go to the Parquet writer. Without ``rebalance``, rows are written by the tasks that
+    hold them, which suits rows that come from another store's files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str = "month_year",
+        *,
+        rebalance: bool = True,
+        options: Mapping[str, str | bool | int] | None = None,
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._rebalance = rebalance
+        self._options = {"compression": "zstd", **(options or {})}
         self.path = self._folder.path
 
     def exists(self) -> bool:
@@ -163,5 +177,6 @@ class PartitionedStore:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing merges small partitions and splits large ones, so files come out evenly sized
         # and a month with a third of the rows is still written by many tasks.
-        balanced = rows.hint("rebalance", self._partition_by)
-        return balanced.write.mode("overwrite").partitionBy(self._partition_by)
+        if self._rebalance:
+            rows = rows.hint("rebalance", self._partition_by)
+        return rows.write.mode("overwrite").options(**self._options).partitionBy(self._partition_by)

@@ -1,4 +1,4 @@
-"""How many rows the scans and shuffles of a piece of code handled, by Spark's own SQL metrics."""
+"""How much the scans and shuffles of a piece of code handled, by Spark's own metrics."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COUNTED = {"Scan": "number of output rows", "Exchange": "shuffle records written"}
 
@@ -35,3 +35,16 @@ def metered(spark: SparkSession) -> Iterator[Counter]:
                 for metric in as_java(node.metrics()):
                     if metric.name() == counted:
                         rows[name] += int(values.get(metric.accumulatorId(), "0").replace(",", ""))
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """The size of the shuffle files that computing ``rows`` writes."""
+    context = rows.sparkSession.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    rows.write.format("noop").mode("overwrite").save()
+    return so_far() - before
