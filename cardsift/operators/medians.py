@@ -15,9 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.validity import is_valid_amount
+from cardsift.functions.validity import is_valid_amount, valid_amount
 
 _BANDS_PER_DOUBLING = 256
+# Below the band of every positive float.
+_INVALID_BAND = -(1 << 20)
 
 
 def middle_position(count: Column) -> Column:
@@ -25,8 +27,17 @@ def middle_position(count: Column) -> Column:
     return F.shiftright(count + 1, 1)
 
 
+def _band(amount: Column) -> Column:
+    return F.floor(F.log2(amount) * _BANDS_PER_DOUBLING)
+
+
+def with_band(rows: DataFrame) -> DataFrame:
+    """Add the ``band`` of each row's amount. It is never null: invalid amounts have their own."""
+    return rows.withColumn("band", F.coalesce(_band(valid_amount()), F.lit(_INVALID_BAND)))
+
+
 def _banded_amounts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    band = F.floor(F.log2("tx_amount") * _BANDS_PER_DOUBLING)
+    band = _band(F.col("tx_amount"))
     return rows.where(is_valid_amount()).select(*keys, "tx_amount", band.alias("band"))
 
 
@@ -67,12 +78,25 @@ def _median_in_band(amount_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return found.select(*keys, F.col("tx_amount").alias("median_amount"))
 
 
-def median_amounts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``median_amount`` of each group's valid amounts; without keys, one row for all of them."""
+def median_amounts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    band_counts: DataFrame | None = None,
+    amount_counts: DataFrame | None = None,
+) -> DataFrame:
+    """``median_amount`` of each group's valid amounts; without keys, one row for all of them.
+
+    A caller that has each group's ``count`` of valid amounts per ``band``, or with keys also per
+    ``band`` and ``tx_amount``, spares a scan of ``rows`` for each.
+    """
     amounts = _banded_amounts(rows, keys)
-    middle = middle_values(amounts.groupBy(*keys, "band").count(), keys, "band")
+    if band_counts is None:
+        band_counts = amounts.groupBy(*keys, "band").count()
+    middle = middle_values(band_counts, keys, "band")
     if keys:
-        counts = amounts.groupBy(*keys, "band", "tx_amount").count().join(middle, [*keys, "band"])
+        if amount_counts is None:
+            amount_counts = amounts.groupBy(*keys, "band", "tx_amount").count()
+        counts = amount_counts.join(middle, [*keys, "band"])
     else:
         # An aggregate without keys is exactly one row, so it can filter before the shuffle.
         counts = amounts.join(F.broadcast(middle), "band").groupBy("position", "tx_amount").count()

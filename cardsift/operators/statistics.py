@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsift.concurrency import concurrently
 from cardsift.functions.validity import is_valid_amount, valid_amount
-from cardsift.operators.medians import median_amounts, middle_position
+from cardsift.operators.medians import median_amounts, middle_position, with_band
 from cardsift.operators.skew import HEAVY_ROWS, by_group_size
 from cardsift.sources.filesystem import Folder
 from cardsift.sources.lookups import SMALL_TABLE_BYTES, rows_matching, save_by_key
@@ -65,7 +65,7 @@ def summary_columns() -> list[Column]:
 
 def _summarize(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     median = F.max("median_amount").alias("median_amount")
-    return tallies.groupBy(*keys).agg(*summary_columns(), median)
+    return tallies.groupBy(*keys).agg(*summary_columns(), median).drop("n_rows")
 
 
 def _summaries_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,16 +82,45 @@ def _summaries_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _summarize(tallies, keys)
 
 
+def _group_tallies_and_medians(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """One scan counts each row under its terminal and, apart from that, under its amount.
+
+    Tallies and medians all read those counts unfiltered, so they share one shuffle.
+    """
+    fields = ("terminal_id", "tx_amount")
+    either = F.stack(F.lit(2), "terminal_id", F.lit(None), F.lit(None), valid_amount())
+    counts = rows.select(*keys, either.alias(*fields)).groupBy(*keys, *fields).count()
+    amount, count = F.col("tx_amount"), F.col("count")
+    n_amounts = F.when(amount.isNotNull(), count).otherwise(0)
+    tallies = counts.withColumns(
+        {"n_rows": count, "n_amounts": n_amounts, "amount_sum": amount.cast("double") * count}
+    )
+    amount_counts = with_band(counts.select(*keys, amount, n_amounts.alias("count")))
+    band_counts = amount_counts.groupBy(*keys, "band").agg(F.sum(count).alias("count"))
+    return tallies, median_amounts(rows, keys, band_counts, amount_counts)
+
+
+def _overall_tallies_and_median(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One scan tallies terminals and bands, and a second counts the amounts of the middle band."""
+    grouped = with_band(rows).groupingSets([["terminal_id"], ["band"]], "terminal_id", "band")
+    tallies = materialize(grouped.agg(*tally_columns()))
+    is_band = F.col("band").isNotNull()
+    band_counts = tallies.where(is_band).select("band", F.col("n_amounts").alias("count"))
+    return tallies.where(~is_band), median_amounts(rows, [], band_counts)
+
+
 def _spread_summaries(
     rows: DataFrame, keys: Sequence[str], sketch_accuracy: int | None = None
 ) -> DataFrame:
     """Summaries of groups of any size, from counts that are pre-aggregated where the rows lie."""
-    if sketch_accuracy is None:
-        medians = median_amounts(rows, keys)
-    else:
+    if sketch_accuracy is not None:
         sketch = F.percentile_approx(valid_amount(), 0.5, sketch_accuracy)
         medians = rows.groupBy(*keys).agg(sketch.alias("median_amount"))
-    tallies = rows.groupBy(*keys, "terminal_id").agg(*tally_columns())
+        tallies = rows.groupBy(*keys, "terminal_id").agg(*tally_columns())
+    elif keys:
+        tallies, medians = _group_tallies_and_medians(rows, keys)
+    else:
+        tallies, medians = _overall_tallies_and_median(rows)
     return _summarize(tallies.unionByName(medians, allowMissingColumns=True), keys)
 
 
