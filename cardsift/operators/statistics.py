@@ -193,7 +193,8 @@ class Statistics:
         """
 
         def save_customers() -> DataFrame:
-            customers = customer_statistics(rows, exact=exact)
+            # Saving in key order reads its input twice, first to choose the ranges.
+            customers = materialize(customer_statistics(rows, exact=exact))
             return save_by_key(customers, ["customer_id"], f"{path}/customer_stats")
 
         customers, overall = concurrently(

@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardsift.operators.statistics import customer_summaries, global_summary
+from cardsift.operators import statistics
+from cardsift.operators.statistics import Statistics, customer_summaries, global_summary
 from cardsift.sources.scratch import materialize
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -43,6 +45,20 @@ def test_the_global_summary_scans_the_rows_twice(spark, purchases):
     assert meter["Scan parquet"] // N_ROWS == 2
 
 
+def test_saving_computes_each_customer_once(spark, purchases, tmp_path, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(customer):
+        computed.add(1)
+        return customer
+
+    customers = statistics.customer_statistics(purchases)
+    customers = customers.withColumn("customer_id", counted("customer_id"))
+    monkeypatch.setattr(statistics, "customer_statistics", lambda rows, exact: customers)
+    assert Statistics.build(purchases, str(tmp_path)).customers.count() == computed.value == 101
+
+
 def test_hot_customers_with_copies_nulls_and_invalid_amounts(spark):
     summaries = customer_summaries(frame(spark, PURCHASES, ODD_PURCHASES), heavy_rows=1)
     assert_rows(summaries, [(1, 4, 4.0, 1.0, 3), (2, 1, 4.0, 4.0, None), (3, 0, None, None, -1)])
