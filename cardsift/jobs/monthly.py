clean_incremental_resume: scan the raw listing once per monthly run

Symptom: Every monthly run went through the listing of all raw files twice, even when nothing was new.
Evidence: Due files and unseen files were separate queries. On 2.56 million raw rows, six runs made 12 listing scans in 304 tasks.
Fix: Find the unseen files first and pick the due ones from those names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1536 -> 825 s, shuffle 2.44 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.05 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5358 -> 3195 s, shuffle 15.84 -> 15.89 GB, spill 0.00 -> 0.00 GB, read 20.25 -> 18.33 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 846 -> 817 s, shuffle 2.41 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.concurrency import concurrently
 from cardsift.functions.filenames import file_month
 from cardsift.operators.discovery import CLEANED_PREFIX, RAW_PREFIX, new_files
 from cardsift.operators.impute import Batch
@@ -25,6 +24,7 @@ from cardsift.sources.raw_files import (
 )
 from cardsift.sources.scratch import scratch_scope
 from cardsift.sources.store import PartitionedStore, is_appended_file
+from cardsift.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
@@ -70,11 +70,23 @@ def due_files(listing: DataFrame, store: PartitionedStore) -> list[str]:
     return file_names(candidates.join(done, "file_month", "left_anti"))
 
 
-def _unseen_files(listing: DataFrame, store: PartitionedStore) -> dict[str, str | None]:
-    """The month, if any, of each raw file that the store has no record of."""
+def _unseen_files(listing: DataFrame, store: PartitionedStore) -> list[tuple[str, str | None]]:
+    """The name and the month, if any, of each raw file that the store has no record of."""
     raw = listing.where(F.col("object_key").startswith(RAW_PREFIX))
     unseen = store.unseen_files(raw.select(_raw_name().alias("object_key")))
-    return dict(unseen.select("source_file", file_month()).collect())
+    return unseen.select("source_file", file_month()).collect()
+
+
+def _due_among(names: Sequence[str], listing: DataFrame, store: PartitionedStore) -> list[str]:
+    """The due ones of these raw files. ``listing`` is read only for output of unrecorded origin."""
+    if not names:
+        return []
+    keys = ({"object_key": RAW_PREFIX + name} for name in names)
+    files = local_table(listing.sparkSession, keys, "object_key string")
+    if not store.knows_all_sources():
+        cleaned = listing.where(F.col("object_key").startswith(CLEANED_PREFIX))
+        files = files.unionByName(cleaned.select("object_key"))
+    return due_files(files, store)
 
 
 @scratch_scope()
@@ -94,13 +106,13 @@ def load_due_files(
     store.finish_loads()
     if listing is None:
         listing = _current_listing(spark, raw_path, store, layout)
-    names, unseen = concurrently(
-        spark, lambda: due_files(listing, store), lambda: _unseen_files(listing, store)
-    )
+    unseen = _unseen_files(listing, store)
+    names = _due_among([name for name, month in unseen if month], listing, store)
     log.info("%d new raw files in %s", len(names), raw_path)
-    for name in sorted(unseen.keys() - names):
-        if unseen[name]:
-            log.warning("%s is left to the backfill job, as %s is cleaned", name, unseen[name])
+    months = dict(unseen)
+    for name in sorted(months.keys() - names):
+        if months[name]:
+            log.warning("%s is left to the backfill job, as %s is cleaned", name, months[name])
         else:
             log.warning("%s is skipped, as its name gives no month", name)
     if names:

@@ -20,7 +20,7 @@ from cardsift.schema import FIELDS, UNLABELED_FIELDS
 from cardsift.sources.filesystem import Folder
 from cardsift.sources.raw_files import RawLayout, read_csv
 from cardsift.sources.store import PartitionedStore
-from tests.builders import HEADER, file_states, raw_row, write_csv
+from tests.builders import HEADER, file_states, frame, raw_row, write_csv
 from tests.compare import assert_rows, tuples
 from tests.metering import metered
 
@@ -150,6 +150,25 @@ def test_the_monthly_job_adds_a_month_that_stray_rows_have_opened(spark, trained
     assert file_states(trained.root) == everything
 
 
+def test_a_monthly_run_scans_the_listing_once(spark, trained):
+    trained.land("2023-03.csv", raw_row(10))
+    for due in (["2023-03.csv"], []):
+        with metered(spark) as meter:
+            assert run_monthly(spark, *trained.paths) == due
+        assert meter["Scan binaryFile"] == len(["2023-01.csv", "2023-03.csv"])
+
+
+def test_an_inventory_may_be_empty_or_have_null_and_repeated_keys(spark, trained):
+    trained.land("2023-03.csv", raw_row(10))
+    raw_path, _, statistics_path = trained.paths
+    paths = raw_path, f"{trained.root}/new_store", statistics_path
+    cleaned = ["raw/2023-01.csv", "cleaned/month_year=2023-1/part-0.parquet"]
+    keys = [None, "", "raw/", "raw/notes.txt", *cleaned, "raw/2023-03.csv", "raw/2023-03.csv"]
+    inventory = frame(spark, "object_key string", zip(keys))
+    assert run_monthly(spark, *paths, listing=inventory.limit(0)) == []
+    assert run_monthly(spark, *paths, listing=inventory) == ["2023-03.csv"] * 2
+
+
 def test_no_file_is_lost_by_its_name_without_a_warning(spark, trained, caplog):
     passed_over = ["_2023-04.csv", "bank/.2023-05.csv", "2023-01_late.csv", "notes.csv"]
     for number, name in enumerate(["bank/part-00001-2023-03.csv", *passed_over], start=10):
