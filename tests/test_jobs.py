@@ -152,10 +152,16 @@ def test_the_monthly_job_adds_a_month_that_stray_rows_have_opened(spark, trained
 
 def test_a_monthly_run_scans_the_listing_once(spark, trained):
     trained.land("2023-03.csv", raw_row(10))
-    for due in (["2023-03.csv"], []):
-        with metered(spark) as meter:
-            assert run_monthly(spark, *trained.paths) == due
-        assert meter["Scan binaryFile"] == len(["2023-01.csv", "2023-03.csv"])
+    scans = spark.sparkContext.accumulator(0)
+
+    def scan(_):
+        scans.add(1)
+        return [("raw/2023-01.csv",), ("raw/2023-03.csv",)]
+
+    listing = spark.sparkContext.parallelize([0], 1).flatMap(scan).toDF("object_key string")
+    for runs, due in enumerate([["2023-03.csv"], []], start=1):
+        assert run_monthly(spark, *trained.paths, listing=listing) == due
+        assert scans.value == runs
 
 
 def test_an_inventory_may_be_empty_or_have_null_and_repeated_keys(spark, trained):
